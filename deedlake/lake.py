@@ -41,11 +41,20 @@ class Lake:
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.root / "curated", spec)
 
+    def register_views(self) -> None:
+        """Let ``spark.sql`` query the zone and market tables, as stored now, by their names."""
+        for table in (self.zones, self.market):
+            table.read().createOrReplaceTempView(table.spec.name)
+
     def write_report(self, name: str, period: Period, text: DataFrame) -> None:
         """Store a one-row report as a text file, in place of the period's earlier one."""
         stamped = text.withColumns(period_columns(period))
         replacing(stamped, PERIOD).text((self.root / "reports" / name).path)
 
+    def read_report(self, name: str, period: Period) -> str:
+        folder = self.root / "reports" / name / f"annee={period.year}/mois={period.month}"
+        return self.spark.read.text(folder.path, wholetext=True).head().value
+
     def write_audit(self, name: str, run: datetime | str, rows: DataFrame) -> None:
         """Store audit rows under their run, so that running it again adds none."""
         stamped = rows.withColumn("run", F.lit(_run_label(run)))

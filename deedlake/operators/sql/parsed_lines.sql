@@ -19,10 +19,11 @@ WITH texts AS (
                      AND date_mutation NOT LIKE '%/0000'
                 THEN try_strptime(date_mutation, '%d/%m/%Y')::DATE END AS sale_date,
            nullif(trim(regexp_replace(strip_accents(lower(adresse_nom_voie)), ' +', ' ', 'g'), ' '),
-                  '') AS street
+                  '') AS folded
     FROM texts
 )
-SELECT *,
+SELECT * EXCLUDE (folded),
+       ${decomposed_street} AS street,
        CASE WHEN area > 0 THEN price / area END AS prix_m2,
        coalesce(abs(lon) <= 180 AND abs(lat) <= 90 AND (lon <> 0 OR lat <> 0), false) AS is_located,
        coalesce(type_local = 'Appartement' AND nature_mutation = 'Vente' AND area BETWEEN 9 AND 500

@@ -1,5 +1,7 @@
 """Comparing Spark results with expected rows, whatever their order."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
@@ -52,3 +54,14 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     columns, rows = run_sql(statement, data_dir)
     assert frame.columns == columns
     assert_rows(frame, rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def files_below(folder: Path) -> dict[str, bytes]:
+    """The contents of every file below ``folder``, to show that a job left them untouched."""
+    return {str(file): file.read_bytes() for file in folder.rglob("*") if file.is_file()}
