@@ -11,6 +11,7 @@ from deedlake.operators.joins import lookup_join
 from deedlake.operators.neighbours import nearest_earlier
 from deedlake.operators.quantiles import median, quantile_of_sorted, summarise
 from deedlake.operators.sales import (
+    ADDRESS,
     IS_LOCATED,
     POSTAL_CODES,
     dated,
@@ -22,6 +23,7 @@ from deedlake.operators.sales import (
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
 
 _CELL = ("cell_x", "cell_y")
+_PLACE = ("level", "code_postal", "road", "number")
 
 
 def _cell(size: str) -> list[str]:
@@ -105,13 +107,10 @@ def comparables(lines: DataFrame, k: int = 5, radius_m: int = 200, days: int = 3
     )
 
 
-# The places around a line, from the most precise to the least. A null part leaves a place out.
-_PLACES = """
-    stack(3,
-          1, 'address', street, adresse_numero,
-          2, 'street', street, '',
-          3, 'postal_code', '', '') AS (rank, level, place_street, place_number)"""
-_PLACE = ("rank", "code_postal", "place_street", "place_number")
+def _in_places(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each row at its address, on its street and in its code; a null part matches nothing."""
+    places = "1, street, adresse_numero, 2, street, '', 3, '', ''"
+    return rows.selectExpr(*columns, "code_postal", f"stack(3, {places}) AS (level, road, number)")
 
 
 def filled_coordinates(lines: DataFrame) -> DataFrame:
@@ -119,28 +118,34 @@ def filled_coordinates(lines: DataFrame) -> DataFrame:
 
     Medians are computed only for the addresses, streets and codes that some line asks for.
     """
-    rows, n_rows = checkpoint_counted(
+    rows = checkpoint(
         with_coordinates(with_postal_code(lines))
         .withColumn("street", street("adresse_nom_voie"))
-        .select("line_id", "code_postal", "street", "adresse_numero", "lon", "lat")
+        .select("line_id", *ADDRESS, "lon", "lat")
     )
-    asking = rows.where(f"NOT {IS_LOCATED}").selectExpr("line_id", "code_postal", _PLACES)
-    asked, n_asked = checkpoint_counted(asking.select(*_PLACE).dropna().distinct())
-    donors = rows.where(IS_LOCATED).selectExpr("lon", "lat", "code_postal", _PLACES)
+    asking = _in_places(rows.where(f"NOT {IS_LOCATED}"), "line_id")
+    # Numbering the places lets their donors be grouped on one number rather than on four texts.
+    asked, n_asked = checkpoint_counted(
+        asking.select(*_PLACE)
+        .dropna()
+        .distinct()
+        .withColumn("place", F.monotonically_increasing_id())
+    )
+    donors = _in_places(rows.where(IS_LOCATED), "lon", "lat")
     centres = summarise(
-        lookup_join(donors.dropna(), asked, _PLACE, "left_semi", lookup_rows=n_asked),
-        _PLACE,
+        lookup_join(donors, asked, _PLACE, lookup_rows=n_asked).select("place", "lon", "lat"),
+        ["place"],
         {"longitude": median("lon"), "latitude": median("lat")},
-        size_bound=n_rows,
     )
-    offer = "IF(longitude IS NULL, NULL, struct(rank, level, longitude, latitude))"
+
+    offer = "IF(longitude IS NULL, NULL, struct(level, longitude, latitude))"
     return (
-        lookup_join(asking, centres, _PLACE, "left", lookup_rows=n_asked)
+        lookup_join(asking, asked.join(centres, "place"), _PLACE, "left", lookup_rows=n_asked)
         .groupBy("line_id")
         .agg(F.expr(f"min({offer}) AS best"))
         .selectExpr(
             "line_id",
-            "coalesce(best.level, 'none') AS filled_from",
+            "coalesce(elt(best.level, 'address', 'street', 'postal_code'), 'none') AS filled_from",
             "best.longitude",
             "best.latitude",
         )

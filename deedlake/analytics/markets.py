@@ -16,7 +16,8 @@ from deedlake.sources.scratch import checkpoint_counted
 def national_zone_figures(lines: DataFrame) -> DataFrame:
     """Every postal code's figures, and its median relative to the median of all sales."""
     sales, n_sales = checkpoint_counted(sales_of(lines).select("code_postal", "area", "prix_m2"))
-    zones = zone_figures(sales, ["code_postal"], also={"own": median("prix_m2")}, size_bound=n_sales)
+    unrounded = {"own": median("prix_m2")}
+    zones = zone_figures(sales, ["code_postal"], also=unrounded, size_bound=n_sales)
     nation = summarise(sales, [], {"national": median("prix_m2")}, size_bound=n_sales)
     return side_by_side(zones, nation, []).selectExpr(
         "code_postal", *ZONE_FIGURES, "own / national AS ratio_to_nation"
@@ -57,9 +58,10 @@ def price_rollup(lines: DataFrame) -> DataFrame:
     sales, n_sales = checkpoint_counted(
         dated_sales(lines).select("code_postal", "annee", "price", "prix_m2")
     )
+    places = "stack(3, 'country', '', 'dept', dept, 'zone', code_postal)"
     in_six_groups = (
         sales.withColumn("dept", department("code_postal"))
-        .selectExpr("*", "stack(3, 'country', '', 'dept', dept, 'zone', code_postal) (level, place)")
+        .selectExpr("*", f"{places} AS (level, place)")
         .withColumn("annee", F.expr("explode(array(annee, 0))"))
     )
     measures = {

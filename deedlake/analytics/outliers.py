@@ -1,27 +1,12 @@
 """Sales far from the usual price of their postal code, and means that they do not distort."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from deedlake.operators.joins import hot_groups, lookup_join
+from deedlake.operators.clipping import clip
+from deedlake.operators.joins import lookup_join
 from deedlake.operators.quantiles import Quantile, summarise
 from deedlake.operators.sales import dated_sales, sales_of
-from deedlake.schemas import ddl
-from deedlake.sources.scratch import checkpoint_counted, checkpoint_measured
-
-_CLIPPED = {
-    "code_postal": "string",
-    "n_sales": "bigint",
-    "n_kept": "bigint",
-    "n_rounds": "int",
-    "clipped_mean": "double",
-    "min_kept": "double",
-    "max_kept": "double",
-}
-# A value exactly on the limit stays; floating-point noise must not push it over.
-_SLACK = 1 + 1e-12
+from deedlake.sources.scratch import checkpoint_counted
 
 
 def beyond_quartiles(lines: DataFrame, spread: float = 3, min_sales: int = 10) -> DataFrame:
@@ -41,66 +26,13 @@ def beyond_quartiles(lines: DataFrame, spread: float = 3, min_sales: int = 10) -
 
 
 def clipped_means(lines: DataFrame, deviations: float = 3) -> DataFrame:
-    """Each code's mean price after repeatedly dropping the sales over ``deviations`` from it.
-
-    A code of a checked size is clipped within one task. Hot codes are never gathered: each of
-    their passes is an aggregate that combines on the map side.
-    """
-    limit, key = deviations * _SLACK, ["code_postal"]
-    sales, n_sales = checkpoint_counted(sales_of(lines).select(*key, "prix_m2"))
-    hot, n_hot = hot_groups(sales, key, n_sales)
-    if not n_hot:
-        return _clip_in_tasks(sales, limit)
-    ordinary = lookup_join(sales, hot, key, "left_anti", lookup_rows=n_hot)
-    return _clip_in_tasks(ordinary, limit).unionByName(_clip_by_passes(sales, hot, n_hot, limit))
-
-
-def _clip_in_tasks(sales: DataFrame, limit: float) -> DataFrame:
-    def clip(zone: pa.Table) -> pa.Table:
-        kept, n_passes = np.sort(zone["prix_m2"].to_numpy()), 0
-        while kept[0] < kept[-1]:
-            stays = np.abs(kept - kept.mean()) <= limit * kept.std()
-            if stays.all():
-                break
-            kept, n_passes = kept[stays], n_passes + 1
-        counts = [[len(zone)], [len(kept)], pa.array([n_passes], pa.int32())]
-        figures = [[kept.mean()], kept[:1], kept[-1:]]
-        return pa.table([zone["code_postal"][:1], *counts, *figures], names=list(_CLIPPED))
-
-    return sales.groupBy("code_postal").applyInArrow(clip, ddl(_CLIPPED))
-
-
-def _clip_by_passes(sales: DataFrame, hot: DataFrame, n_hot: int, limit: float) -> DataFrame:
-    """What remains of a code is always a range of prices, so a pass only needs its two ends."""
-    is_open = "min_kept < max_kept AND greatest(max_kept - mean, mean - min_kept) > reach"
-    zones = hot.selectExpr(
+    """Each code's mean price after repeatedly dropping the sales over ``deviations`` from it."""
+    return clip(sales_of(lines), "code_postal", "prix_m2", deviations).selectExpr(
         "code_postal",
-        "_group_rows AS n_sales",
-        "-1 AS n_rounds",
-        "_group_rows AS n_kept",
-        "0D AS mean",
-        "double('inf') AS reach",
-        "double('-inf') AS min_kept",
-        "double('inf') AS max_kept",
-        "true AS is_open",
+        "n_values AS n_sales",
+        "n_kept",
+        "int(n_cuts) AS n_rounds",
+        "mean AS clipped_mean",
+        "least AS min_kept",
+        "most AS max_kept",
     )
-    n_open = n_hot
-    while n_open:
-        clipped = (
-            lookup_join(sales, zones.where("is_open"), ["code_postal"], lookup_rows=n_open)
-            .where("prix_m2 BETWEEN min_kept AND max_kept AND abs(prix_m2 - mean) <= reach")
-            .groupBy("code_postal", "n_sales", F.expr("n_rounds + 1 AS n_rounds"))
-            .agg(
-                F.expr("count(*) AS n_kept"),
-                F.expr("avg(prix_m2) AS mean"),
-                F.expr(f"{limit}D * stddev_pop(prix_m2) AS reach"),
-                F.expr("min(prix_m2) AS min_kept"),
-                F.expr("max(prix_m2) AS max_kept"),
-            )
-            .selectExpr("*", f"{is_open} AS is_open")
-        )
-        zones, measured = checkpoint_measured(
-            clipped.unionByName(zones.where("NOT is_open")), n_open="count_if(is_open)"
-        )
-        n_open = measured["n_open"]
-    return zones.withColumnRenamed("mean", "clipped_mean").select(*_CLIPPED)

@@ -93,7 +93,7 @@ def mix_adjusted_index(lines: DataFrame, base_year: int = 2021) -> DataFrame:
 
 
 def late_revisions(lines: DataFrame, late_after_days: int = 90) -> DataFrame:
-    """Per department and sale month: how late sales arrive, and the median without and with them."""
+    """Per department and month: how late sales arrive, and the median without and with them."""
     keys = ["dept", *PERIOD]
     sales, n_sales = checkpoint_counted(
         dated_sales(lines.where("created_at IS NOT NULL")).selectExpr(

@@ -122,7 +122,8 @@ def busiest_streets(lines: DataFrame, share: float = 0.001) -> DataFrame:
             counts = sums["n_sum"].to_numpy()
             if len(counts) > n_counters:
                 counts = counts - np.partition(counts, -n_counters - 1)[-n_counters - 1]
-            counters = pa.table([*sums.select(keys), counts], schema=schema).filter(pc.field("n") > 0)
+            lowered = pa.table([*sums.select(keys), counts], schema=schema)
+            counters = lowered.filter(pc.field("n") > 0)
         # The lines that no counter holds go in a row without a street, so the total stays exact.
         uncounted = [{"n": n_seen - int(counters["n"].to_numpy().sum())}]
         yield from counters.to_batches()

@@ -1,5 +1,6 @@
 WITH lines AS (${parsed_lines}), donors AS (FROM lines WHERE is_located),
-a AS (SELECT code, street, adresse_numero, median(lon) AS x, median(lat) AS y FROM donors GROUP BY ALL),
+a AS (SELECT code, street, adresse_numero, median(lon) AS x, median(lat) AS y
+      FROM donors GROUP BY ALL),
 s AS (SELECT code, street, median(lon) AS x, median(lat) AS y FROM donors GROUP BY ALL),
 c AS (SELECT code, median(lon) AS x, median(lat) AS y FROM donors GROUP BY ALL)
 SELECT line_id,

@@ -1,5 +1,6 @@
 WITH sales AS (
-    SELECT *, CASE WHEN area < 30 THEN 0 WHEN area < 60 THEN 1 WHEN area < 100 THEN 2 ELSE 3 END AS size
+    SELECT *,
+           CASE WHEN area < 30 THEN 0 WHEN area < 60 THEN 1 WHEN area < 100 THEN 2 ELSE 3 END size
     FROM (${dated_sales})
 ), bases AS (
     SELECT code_postal, size, count(*) AS weight, median(prix_m2) AS base

@@ -7,9 +7,11 @@ WITH sales AS (
                + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2)
            ))))::INT AS metres
     FROM sales a JOIN sales b
-      ON b.lat BETWEEN a.lat - 0.002 AND a.lat + 0.002 AND a.sale_date - b.sale_date BETWEEN 1 AND 365
+      ON b.lat BETWEEN a.lat - 0.002 AND a.lat + 0.002
+     AND a.sale_date - b.sale_date BETWEEN 1 AND 365
 ), nearest AS (
-    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY metres, sale_date DESC, other_id) AS nth
+    SELECT *,
+           row_number() OVER (PARTITION BY line_id ORDER BY metres, sale_date DESC, other_id) AS nth
     FROM pairs WHERE metres <= 200 QUALIFY nth <= 5
 )
 SELECT line_id, count(nth)::INT AS n_comparables, arg_min(other_id, nth) AS nearest_line_id,

@@ -36,12 +36,13 @@ def _one_edit_links(streets: DataFrame) -> DataFrame:
     as 128-bit digests, since a long street would otherwise be shuffled once per character. A
     digest's window is bounded by the street's length times the alphabet.
     """
-    without = "concat(substring(street, 1, gap - 1), substring(street, gap + 1))"
-    whole = "min(IF(gap = 0, node, NULL)) OVER (PARTITION BY digest)"
-    same_gap = "min(node) OVER (PARTITION BY digest ORDER BY gap RANGE CURRENT ROW)"
+    text = "concat(code_postal, substring(street, 1, gap - 1), substring(street, gap + 1))"
+    same_text = "PARTITION BY half_1, half_2"
+    whole = f"min(IF(gap = 0, node, NULL)) OVER ({same_text} ORDER BY gap)"
+    same_gap = f"min(node) OVER ({same_text} ORDER BY gap RANGE CURRENT ROW)"
     return (
         streets.withColumn("gap", F.expr("explode(sequence(0, length(street)))"))
-        .selectExpr("node", "gap", f"unhex(md5(concat(code_postal, {without}))) AS digest")
+        .selectExpr("node", "gap", *(f"xxhash64({seed}, {text}) AS half_{seed}" for seed in (1, 2)))
         .selectExpr("node AS a", f"coalesce({whole}, {same_gap}) AS b")
         .where("a <> b")
     )

@@ -19,9 +19,9 @@ def _number_text(text: str) -> str:
 
 def _number(text: str) -> str:
     value = f"CAST({_number_text(text)} AS DOUBLE)"
-    # Zero times infinity is NaN, which turns an overflow such as '1e999' into null without a
+    # Infinity minus itself is NaN, which turns an overflow such as '1e999' into null without a
     # branch, so the text is parsed only once.
-    return f"nanvl({value} + 0 * {value}, NULL)"
+    return f"nanvl({value} + ({value} - {value}), NULL)"
 
 
 def number(text: str) -> Column:

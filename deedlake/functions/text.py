@@ -3,35 +3,31 @@
 import unicodedata
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def fold(text: str) -> str:
-    """Lower case, decomposed, without combining marks."""
-    if text.isascii():
-        return text.lower()
-    decomposed = unicodedata.normalize("NFD", text.lower())
-    marks = {ord(sign): None for sign in set(decomposed) if unicodedata.category(sign) == "Mn"}
-    return decomposed.translate(marks)
-
-
 def normalise_name(name: str) -> str:
     """The name by which a column is known: ' Surface réelle bâti ' is surface_reelle_bati."""
-    return fold(name.strip()).replace(" ", "_")
+    signs = unicodedata.normalize("NFD", name.strip().lower())
+    marks = [sign for sign in signs if sign > "~" and unicodedata.category(sign) == "Mn"]
+    return signs.translate(str.maketrans(" ", "_", "".join(marks)))
 
 
 def fold_streets(streets: pa.Array) -> pa.Array:
     """The Arrow kernel of ``street``. It folds each distinct spelling of a batch once."""
     encoded = streets.dictionary_encode()
-    words = (filter(None, fold(text).split(" ")) for text in encoded.dictionary.to_pylist())
-    return pa.array([" ".join(kept) or None for kept in words], pa.string()).take(encoded.indices)
+    decomposed = pc.utf8_normalize(pc.utf8_lower(encoded.dictionary), "NFD")
+    bare = pc.replace_substring_regex(decomposed, r"\p{Mn}+", "")
+    tidy = pc.utf8_trim(pc.replace_substring_regex(bare, " {2,}", " "), " ")
+    return pc.if_else(pc.equal(tidy, ""), None, tidy).take(encoded.indices)
 
 
 def street(text: str) -> Column:
     """A street name without regard to case, accents or spacing; null if nothing is left.
 
-    Spark has no Unicode decomposition, so this is an Arrow UDF.
+    Spark has no Unicode decomposition, so this runs Arrow's vectorised kernels in a UDF.
     """
-    return F.arrow_udf(fold_streets, StringType())(text)
+    return F.arrow_udf(fold_streets, StringType())(F.expr(f"make_valid_utf8({text})"))

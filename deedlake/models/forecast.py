@@ -22,7 +22,7 @@ _DISCOUNT = 0.5
 _DAMPING = 0.5
 # The furthest, in logs, that one code's quarter may pull the index.
 _MAX_PULL = 0.4
-# A quarter with fewer sales than this has too noisy a median to judge a forecast by.
+# A quarter with fewer sales than this has too noisy a median to score a forecast by.
 _RELIABLE_SALES = 30
 
 

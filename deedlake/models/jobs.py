@@ -28,7 +28,9 @@ def estimate_sale_prices(
     return valuation.train_and_estimate(read_lines(spark, data_dir), store, test_year)
 
 
-def infer_property_type(spark: SparkSession, data_dir: str, test_year: int = TEST_YEAR) -> DataFrame:
+def infer_property_type(
+    spark: SparkSession, data_dir: str, test_year: int = TEST_YEAR
+) -> DataFrame:
     """Learn to tell property types apart, and fill in the type where it is missing."""
     return property_type.infer_types(read_lines(spark, data_dir), test_year)
 

@@ -52,7 +52,8 @@ def _norms(sales: DataFrame, min_sales: int) -> DataFrame:
     )
     country = quartiles.where("code_postal = ''").selectExpr("struct(*) AS country")
     return side_by_side(quartiles.where("code_postal <> ''"), country, []).selectExpr(
-        "code_postal", *(f"coalesce({trait}, country.{trait}) AS usual_{trait}" for trait in _TRAITS)
+        "code_postal",
+        *(f"coalesce({trait}, country.{trait}) AS usual_{trait}" for trait in _TRAITS),
     )
 
 

@@ -63,25 +63,25 @@ def salted_join(
     if n_hot > max_broadcast_rows(spark):
         # Any key beyond the hottest holds a negligible share of the rows and joins unsalted.
         hot = hot.orderBy(F.desc("_group_rows"), *keys).limit(max_broadcast_rows(spark))
+    # Keys are compared as a struct, so that a null key is spread like any other.
+    key = f"struct({', '.join(keys)}) AS _key"
     shares = f"ceil(_group_rows / {max_group_rows(spark)}) AS _shares"
-    spread = F.broadcast(hot.selectExpr(*keys, shares))
+    spread = F.broadcast(hot.selectExpr(key, shares))
+
+    def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+        beside_shares = rows.selectExpr("*", key).join(spread, "_key", "left")
+        return beside_shares.withColumn("_salt", F.expr(salt)).drop("_key", "_shares")
 
     # The salt ignores row order, so a retried task sends every row where the lost one did. The
     # partition id separates identical rows.
-    salted = (
-        facts.withColumn("_salt", F.expr("xxhash64(spark_partition_id(), *)"))
-        .join(spread, keys, "left")
-        .withColumn("_salt", F.expr("pmod(_salt, coalesce(_shares, 1))"))
-    )
-    copied = other.join(spread, keys, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))")
-    )
-    joined = salted.drop("_shares").join(copied.drop("_shares"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    hashed = facts.withColumn("_salt", F.expr("xxhash64(spark_partition_id(), *)"))
+    salted = with_salt(hashed, "pmod(_salt, coalesce(_shares, 1))")
+    copied = with_salt(other, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put together two summaries that each have one row per key, or one row if there are no keys."""
+    """Put a summary with one row per key beside ``left``. Without keys it has one row at most."""
     if keys:
         return left.join(right, list(keys), "left")
     beside = left.withColumn("_right", right.selectExpr("struct(*)").scalar())

@@ -22,10 +22,11 @@ from deedlake.sources.scratch import checkpoint, checkpoint_counted
 EARTH_RADIUS_M = 6_371_000
 
 _SPOT_DAY = ("lon", "lat", "day")
-_CELL = ("band", "cell", "span")
+# A cell's three numbers travel as one hash. A collision only adds pairs that are too far apart.
+_CELL = "xxhash64(band, column, span) AS cell"
 _WIDENING = 4
 # With more candidates than this in a searcher's cell, a narrower search first pays for itself.
-_CROWDED_CELL = 100
+_CROWDED_CELL = 60
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class _Grid:
         banded = candidates.withColumn("band", F.expr(f"floor(lat / {2 * self._reach}D)"))
         spans = f"sequence(floor((day + 1) / {self.days}), floor(last_day / {self.days}))"
         return self._with_cells_in_band(banded).selectExpr(
-            "*", "pmod(floor(lon / 360 * around), around) AS cell", f"explode({spans}) AS span"
+            "*", "pmod(floor(lon / 360 * around), around) AS column", f"explode({spans}) AS span"
         )
 
     def cover(self, searchers: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ class _Grid:
         west = "floor(lon / 360 * around - 0.5)"
         return self._with_cells_in_band(banded).selectExpr(
             "*",
-            f"explode(array(pmod({west}, around), pmod({west} + 1, around))) AS cell",
+            f"explode(array(pmod({west}, around), pmod({west} + 1, around))) AS column",
             f"floor(day / {self.days}) AS span",
         )
 
@@ -114,7 +115,7 @@ def _radii(candidates: DataFrame, radius_m: int, days: int) -> list[int]:
     """Rising radii up to ``radius_m``, from the widest at which cells are not crowded."""
     radii = [radius_m]
     while radii[0] > 0:
-        loads = _Grid(radii[0], days).place(candidates).groupBy(*_CELL).count()
+        loads = _Grid(radii[0], days).place(candidates).groupBy(F.expr(_CELL)).count()
         crowding = loads.selectExpr("sum(double(count) * count) / sum(count)").head()[0]
         if (crowding or 0) <= _CROWDED_CELL:
             break
@@ -127,10 +128,10 @@ def _search(
 ) -> DataFrame:
     """The ``neighbours`` within the grid's radius of each spot and day that has any."""
     offered = grid.place(candidates).selectExpr(
-        *_CELL, "id", "value", "day AS since", "last_day", "x AS x2", "y AS y2", "z AS z2"
+        _CELL, "id", "value", "day AS since", "last_day", "x AS x2", "y AS y2", "z AS z2"
     )
-    asking = grid.cover(searchers).select(*_CELL, *_SPOT_DAY, "x", "y", "z")
-    pairs = salted_join(offered, asking, _CELL, size_bound=n_candidates)
+    asking = grid.cover(searchers).selectExpr(_CELL, *_SPOT_DAY, "x", "y", "z")
+    pairs = salted_join(offered, asking, ["cell"], size_bound=n_candidates)
 
     squared_chord = " + ".join(f"({axis} - {axis}2) * ({axis} - {axis}2)" for axis in "xyz")
     reach = ((grid.radius_m + 0.51) / EARTH_RADIUS_M) ** 2

@@ -18,7 +18,7 @@ from deedlake.sources.scratch import checkpoint, checkpoint_counted
 
 
 def month_end_snapshots(sales: DataFrame, first_year: int, last_year: int) -> DataFrame:
-    """The zone figures of each sale year's file as it was known at the end of each of its months."""
+    """The zone figures of each sale year's file as it was known at the end of each month."""
     first_month = "greatest((year(created_at) - annee) * 12 + month(created_at), 1)"
     known, n_known = checkpoint_counted(
         dated(sales)
@@ -28,7 +28,8 @@ def month_end_snapshots(sales: DataFrame, first_year: int, last_year: int) -> Da
         )
     )
     in_snapshots = known.withColumn("mois", F.expr("explode(sequence(since, 12))"))
-    return zone_figures(in_snapshots, ["code_postal", "arrondissement", *PERIOD], size_bound=n_known)
+    keys = ["code_postal", "arrondissement", *PERIOD]
+    return zone_figures(in_snapshots, keys, size_bound=n_known)
 
 
 def touched_figures(sales: DataFrame, n_sales: int) -> DataFrame:
@@ -77,7 +78,8 @@ def incremental_month_refresh(
 
     def build_if_absent() -> None:
         if not table.has_rows():
-            table.replace_partitions(zone_figures(sales.where("NOT is_new"), keys, size_bound=n_sales))
+            earlier = sales.where("NOT is_new")
+            table.replace_partitions(zone_figures(earlier, keys, size_bound=n_sales))
 
     changed, _ = run_together(
         spark, lambda: checkpoint(touched_figures(sales, n_sales)), build_if_absent

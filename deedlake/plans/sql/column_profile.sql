@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT unnest([
+    SELECT line_id, unnest([
         {'name': 'date_mutation', 'text': date_mutation, 'unread': sale_date IS NULL},
         ('nature_mutation', nature_mutation, false),
         ('valeur_fonciere', valeur_fonciere, price IS NULL),
@@ -15,10 +15,11 @@ WITH cells AS (
         ('longitude', longitude, lon IS NULL),
         ('latitude', latitude, lat IS NULL)
     ], recursive := true)
-    FROM (${parsed_lines})
+    -- The outer join keeps the column names when there are no lines.
+    FROM (SELECT 1) LEFT JOIN (${parsed_lines}) ON true
 )
 SELECT name AS column_name,
-       count(*) - count(text) AS n_null,
+       count(line_id) - count(text) AS n_null,
        count(DISTINCT text) AS n_distinct,
        max(length(text))::INT AS max_length,
        count(text) FILTER (unread) AS n_unreadable

@@ -1,4 +1,5 @@
-WITH zones AS (FROM zone_snapshots), periods (annee, mois) AS (VALUES (2025, 5), (2025, 8), (2026, 1))
+WITH zones AS (FROM zone_snapshots),
+periods (annee, mois) AS (VALUES (2025, 5), (2025, 8), (2026, 1))
 SELECT * FROM market_snapshots ANTI JOIN periods USING (annee, mois)
 UNION ALL BY NAME
 SELECT *

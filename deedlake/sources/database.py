@@ -2,14 +2,15 @@
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.errors import DeedlakeError
 from deedlake.schemas import TableSpec
+from deedlake.sources.scratch import checkpoint_counted
 from deedlake.sources.stored import checked_batch
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,7 @@ def _column_definitions(spec: TableSpec) -> str:
 
 def _transact(connection, *statements: str) -> None:
     """Run ``statements`` so that all of them take effect, or none."""
+    connection.setAutoCommit(False)
     try:
         with closing(connection.createStatement()) as cursor:
             for statement in statements:
@@ -34,6 +36,8 @@ def _transact(connection, *statements: str) -> None:
     except BaseException:
         connection.rollback()
         raise
+    finally:
+        connection.setAutoCommit(True)
 
 
 def _has_table(connection, name: str) -> bool:
@@ -62,37 +66,48 @@ class Database:
             raise DeedlakeError("Executors cannot reach an in-process database; pass a Database.")
         java_system = getattr(spark._jvm, "java.lang.System")
         java_system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(f"jdbc:derby:memory:deedlake_{uuid.uuid4().hex};create=true", max_connections=2)
+        return cls(f"jdbc:derby:memory:deedlake_{uuid.uuid4().hex};create=true", max_connections=4)
 
     def upsert(self, rows: DataFrame, spec: TableSpec) -> int:
         """Replace or insert ``rows`` by key, creating the table if absent. Returns their number.
 
-        Executors fill a staging table in parallel, and one transaction then moves it in. Analysts
-        never see half a load, and rows that a retried task staged twice are loaded once.
+        The database is the slow end, so Spark first sets apart the rows that it already holds.
         """
+        spark = rows.sparkSession
         rows, n_rows, _ = checked_batch(rows, spec)
+        with self._connect(spark) as connection:
+            if _has_table(connection, spec.name):
+                held = self.read(spark, spec).select(*rows.columns)
+                changed, n_changed = checkpoint_counted(rows.exceptAll(held))
+            else:
+                definition = f"{_column_definitions(spec)}, PRIMARY KEY ({', '.join(spec.keys)})"
+                _transact(connection, f"CREATE TABLE {spec.name} ({definition})")
+                changed, n_changed = rows, n_rows
+            if n_changed:
+                self._load(connection, changed, spec)
+        log.info("Published %d row(s) to %s, %d of them changed.", n_rows, spec.name, n_changed)
+        return n_rows
+
+    def _load(self, connection, rows: DataFrame, spec: TableSpec) -> None:
+        """Fill a staging table from the executors, then move it in with one transaction.
+
+        Analysts never see half a load, and rows that a retried task staged twice go in once.
+        """
         table, staging = spec.name, f"staging_{uuid.uuid4().hex}"
-        columns, keys = ", ".join(spec.columns), ", ".join(spec.keys)
-        definitions = _column_definitions(spec)
+        columns = ", ".join(spec.columns)
         same_key = " AND ".join(f"{staging}.{key} = {table}.{key}" for key in spec.keys)
-
-        with self._connect(rows.sparkSession) as connection:
-            if not _has_table(connection, table):
-                _transact(connection, f"CREATE TABLE {table} ({definitions}, PRIMARY KEY ({keys}))")
-            _transact(connection, f"CREATE TABLE {staging} ({definitions})")
-            try:
-                writer = rows.write.option("numPartitions", self.max_connections)
-                writer.jdbc(self.url, staging, "append", dict(self.properties))
-                _transact(
-                    connection,
-                    f"CREATE INDEX {staging}_key ON {staging} ({keys})",
-                    f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
-                    f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
-                )
-            finally:
-                _transact(connection, f"DROP TABLE {staging}")
-        log.info("Published %d row(s) to %s.", n_rows, table)
-        return n_rows
+        _transact(connection, f"CREATE TABLE {staging} ({_column_definitions(spec)})")
+        try:
+            writer = rows.write.option("numPartitions", self.max_connections)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            _transact(
+                connection,
+                f"CREATE INDEX {staging}_key ON {staging} ({', '.join(spec.keys)})",
+                f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}",
+            )
+        finally:
+            _transact(connection, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """A published table under its own schema, read over several connections by month."""
@@ -109,12 +124,9 @@ class Database:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items())
         )
 
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator:
+    def _connect(self, spark: SparkSession) -> closing:
         settings = getattr(spark._jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
         manager = getattr(spark._jvm, "java.sql.DriverManager")
-        with closing(manager.getConnection(self.url, settings)) as connection:
-            connection.setAutoCommit(False)
-            yield connection
+        return closing(manager.getConnection(self.url, settings))

@@ -76,7 +76,7 @@ def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
 def sound_lines(
     files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """``annee``, ``dept`` and ``columns`` of every line of the ``data_files`` with a sound header."""
+    """``annee``, ``dept`` and ``columns`` of each line of those ``data_files`` that are sound."""
 
     def read_range(file: Record) -> Iterator[Record]:
         with open_file(file) as stream:

@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from deedlake.errors import NothingLandedError
 from deedlake.functions.literals import identifier, is_one_of, quoted
-from deedlake.functions.text import normalise_name
 from deedlake.operators.columns import normalise_columns, require_columns
 from deedlake.sources.delimited import PIPE, SEPARATORS, Header
 from deedlake.sources.scratch import observed
@@ -54,24 +52,26 @@ def read_extract(
 
 def on_single_lines(lines: DataFrame) -> DataFrame:
     """Turn line breaks inside values into spaces, since a record must stay on its line."""
-    return lines.selectExpr(
-        *(
-            f"replace(replace({name}, '\\n', ' '), '\\r', ' ') AS {name}"
-            if isinstance(field.dataType, StringType)
-            else name
-            for field in lines.schema
-            for name in [identifier(field.name)]
-        )
-    )
+
+    def unbroken(name: str, kind: str) -> str:
+        text = identifier(name)
+        is_broken = f"contains({text}, '\\n') OR contains({text}, '\\r')"
+        mended = f"IF({is_broken}, translate({text}, '\\n\\r', '  '), {text}) AS {text}"
+        return mended if kind == "string" else text
+
+    return lines.selectExpr(*(unbroken(name, kind) for name, kind in lines.dtypes))
 
 
 def to_land(lines: DataFrame, year: str, departments: Sequence[str]) -> DataFrame:
-    """The lines of ``departments`` with their partition: ``annee`` from the SQL ``year``, and
-    ``dept``, a copy of the department, so that the source column stays in the files.
+    """The lines of ``departments`` with their partition columns.
+
+    ``annee`` is the SQL expression ``year``. ``dept`` is a copy, so that the source column stays in
+    the files. A source column that has one of those two names gets the prefix 'source'.
     """
     names = require_columns(normalise_columns(lines), ["code_departement"]).columns
-    department = identifier(lines.columns[names.index("code_departement")])
-    clashes = {name: f"source {name}" for name in lines.columns if normalise_name(name) in PARTITION}
+    spelling = dict(zip(names, lines.columns, strict=True))
+    department = identifier(spelling["code_departement"])
+    clashes = {spelling[name]: f"source {spelling[name]}" for name in PARTITION if name in spelling}
     wanted = lines.withColumnsRenamed(clashes).where(is_one_of(department, departments))
     return on_single_lines(wanted).selectExpr("*", f"{year} AS annee", f"{department} AS dept")
 

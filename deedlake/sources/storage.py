@@ -2,6 +2,7 @@
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -16,9 +17,15 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @cached_property
+    def _hadoop(self):
+        as_path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        return as_path, as_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
     def _locate(self, name: str = ""):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        """The Hadoop file system, and the Hadoop path of this folder or of its child ``name``."""
+        as_path, system = self._hadoop
+        return system, as_path(f"{self.path}/{name}")
 
     def qualified(self) -> str:
         """The path with its scheme and authority spelt out."""

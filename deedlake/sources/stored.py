@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deedlake.errors import ConstraintError
 from deedlake.functions.literals import is_one_of
+from deedlake.operators.columns import add_missing_columns
 from deedlake.operators.merge import merge
 from deedlake.schemas import TableSpec, ddl
 from deedlake.sources.scratch import OwnFolder, checkpoint_measured
@@ -76,7 +77,7 @@ class StoredTable:
         The frame lists the files as they are now; read again after a write.
         """
         if not self.folder.exists():
-            return self.spark.createDataFrame([], ddl(self.spec.columns))
+            return add_missing_columns(self.spark.range(0).select(), self.spec.columns).limit(0)
         rows = self._scan(self.folder)
         for change in map(self._scan, self._unfinished()):
             replaced = change.select(*self.spec.partition_by).distinct()
@@ -152,7 +153,7 @@ class StoredTable:
         change = OwnFolder(self._pending, "change")
         rows.write.parquet(change.path)
         change.write_note(_READY)
-        self._write(self._scan(change))
+        self._write(self._scan(change), rebalance=False)
         # The marker goes first, so that a half-removed folder is never taken for a change.
         change.remove(_READY)
         change.remove()
@@ -164,5 +165,5 @@ class StoredTable:
     def _finish_pending(self) -> None:
         for change in self._unfinished():
             log.warning("Finishing the interrupted write %s.", change.path)
-            self._write(self._scan(change))
+            self._write(self._scan(change), rebalance=False)
             change.write_note(_FINISHED)

@@ -117,7 +117,8 @@ def raise_price_alerts(
         .where("side IS NOT NULL")
         .select(*_ALERT_COLUMNS)
     )
-    return resumable(alerts, lake, "price_alerts").format("parquet").option("path", _alerts_path(lake))
+    writer = resumable(alerts, lake, "price_alerts")
+    return writer.format("parquet").option("path", _alerts_path(lake))
 
 
 def price_alerts(lake: Lake) -> DataFrame:

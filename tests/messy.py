@@ -17,12 +17,14 @@ STREETS += ["ALLÉE FICTIVE", "Alle\u0301e Fictive", "ALLEE FICTIVES", "A", "B",
 # Places include both sides of the prime and the 180th meridian, and the pole.
 PLACES = [(2.3, 48.85), (2.3, 48.85), (-0.001, -0.001), (179.998, 10), (-179.998, 10), (5, 89.998)]
 
+LONG_STREET = "RUE " + "É" * 300
+UNREADABLE_NUMBERS = ["450 000,00", "nan", "inf", "12d", "1e999"]
 ODD_TEXTS = {
     "date_mutation": ["31/02/2023", "2023-05-01", "1/5/2023", "29/02/2024", "01/01/2020 ", ""],
     "nature_mutation": ["vente", "Vente ", "Vente sur plan", "Echange"],
-    "valeur_fonciere": ["450 000,00", "nan", "inf", "12d", "3.5e+05", "1e999", "10000", " 99999,5 "],
+    "valeur_fonciere": [*UNREADABLE_NUMBERS, "3.5e+05", "10000", " 99999,5 "],
     "adresse_numero": ["1 bis", "01", ""],
-    "adresse_nom_voie": ['RUE "X"', "RUE A|B", "RUE C\\", '"', " ", "#1, RUE D", "RUE " + "É" * 300],
+    "adresse_nom_voie": ['RUE "X"', "RUE A|B", "RUE C\\", '"', " ", "#1, RUE D", LONG_STREET],
     "code_postal": ["75116.0", "F-75001", "1011", "75021", "750011", "75 ", "７５００１"],
     "nom_commune": [" N/A ", "null", "L'Exemple"],
     "code_departement": ["75 ", "2A", "92", "75"],
@@ -45,7 +47,8 @@ def lines(rng: random.Random, count: int) -> list[dict]:
         code, (lon, lat) = rng.choice(CODES), rng.choice(PLACES)
         day = date(2021, 1, 1) + timedelta(rng.randrange(1826))
         area = rng.choice([20, 30, 45.5, 60, 100])
-        arrival = datetime(day.year, day.month, day.day) + timedelta(rng.choice([-2, 9, 90, 91, 400]))
+        delay = timedelta(rng.choice([-2, 9, 90, 91, 400]))
+        arrival = datetime(day.year, day.month, day.day) + delay
         row = line(
             date_mutation=f"{day:%d/%m/%Y}",
             valeur_fonciere=f"{round(area * rng.lognormvariate(9, 0.5), -1):.0f},00",
@@ -107,11 +110,14 @@ def catalogs(rng: random.Random) -> list[dict]:
 
 
 def raw_files(rng: random.Random, pool: list[dict]) -> list[dict]:
-    folders = ["annee=2024/dept=01", "annee=2023/dept=92", "annee=2025/dept=75", "annee=2025/dept=92"]
+    folders = ["annee=2024/dept=01", "annee=2023/dept=92"]
+    folders += ["annee=2025/dept=75", "annee=2025/dept=92"]
     folders += ["annee=2026/dept=75", "annee=2026/dept=92", "annee=2026/other", "annee=26/dept=75"]
     names = ["a.csv", "b c.csv", "_d.csv", "e.csv", "f.csv.tmp"]
     files = {
-        f"raw/{folder}/{name}": text_file(rng, pool, "||,,;") for folder in folders for name in names
+        f"raw/{folder}/{name}": text_file(rng, pool, "||,,;")
+        for folder in folders
+        for name in names
     }
     files["raw/annee=2023/dept=75/empty.csv"] = ""
     files["raw/annee=2023/dept=75/header.csv"] = delimited([])

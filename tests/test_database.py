@@ -40,7 +40,8 @@ def test_repeated_keys_are_refused_by_the_job_and_by_the_table(spark, database):
     with pytest.raises(ConstraintError):
         database.upsert(frame(spark, "zone_snapshots", FIRST * 2), ZONE_TABLE)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
-        frame(spark, "zone_snapshots", FIRST[:1]).write.jdbc(database.url, ZONE_TABLE.name, "append")
+        stored_already = frame(spark, "zone_snapshots", FIRST[:1])
+        stored_already.write.jdbc(database.url, ZONE_TABLE.name, "append")
     assert_published(spark, database, FIRST)
 
 

@@ -32,7 +32,8 @@ def applied(spark, function, values, kind="string") -> dict:
         (parsing.title_year, {"Ventes 2024": 2024, "2020-2023": 2023, "2025 S1": 251, "v12": 0}),
         (parsing.exact_date, {"29/02/2024": date(2024, 2, 29), "01/01/0001": date(1, 1, 1)}),
         (parsing.exact_date, dict.fromkeys(["29/02/2023", "1/2/2023", "2023-01-02", "01/01/0000"])),
-        (street, {" ALLÉE  Fictive ": "allee fictive", "Alle\u0301e": "allee", " ": None, None: None}),
+        (street, {" ALLÉE  Fictive ": "allee fictive", "Alle\u0301e": "allee"}),
+        (street, dict.fromkeys([" ", "\u0301", None])),
     ],
 )
 def test_text_is_read_as_documented(spark, function, cases):

@@ -50,7 +50,10 @@ def scattered_events() -> list[tuple]:
         *around(2.3, 48.85, 0.004, 250),
         *around(180, -17, 0.002, 100),
         *around(0, 0, 0.002, 100),
-        *((rng.uniform(-180, 180), 90 - rng.uniform(0, 0.003), rng.randrange(500)) for _ in range(99)),
+        *(
+            (rng.uniform(-180, 180), 90 - rng.uniform(0, 0.003), rng.randrange(500))
+            for _ in range(99)
+        ),
         *[(30.0, 30.0, day) for day in (0, 0, 365, 366, 731)],
     ]
     return [(event_id, *spot, rng.random()) for event_id, spot in enumerate(spots)]

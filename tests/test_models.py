@@ -31,7 +31,8 @@ def test_the_hedonic_fit_is_least_squares(spark, data_dir):
     expected = []
     departments = brute_force.grouped(brute_force.dated_sales(data_dir), lambda s: s.code[:2])
     for dept, sales in departments.items():
-        x = np.array([[1, math.log(s.area), (s.day - date(2021, 1, 1)).days / 365.25] for s in sales])
+        years = [(sale.day - date(2021, 1, 1)).days / 365.25 for sale in sales]
+        x = np.column_stack([np.ones(len(sales)), np.log([sale.area for sale in sales]), years])
         y = np.log([sale.prix_m2 for sale in sales])
         fit, _, rank, _ = np.linalg.lstsq(x, y)
         if len(sales) >= 30 and rank == 3:
@@ -43,7 +44,9 @@ def test_a_department_without_a_unique_fit_is_left_out(spark):
     days = ["01/01/2022", "01/07/2023"]
     one_size = [sale("01000", f"{n}0000", "37", date_mutation=days[n % 2]) for n in range(2, 42)]
     one_day = [sale("02000", f"{n}0000", f"{n + 10}") for n in range(2, 42)]
-    in_step = [sale("03000", f"{n}0000", f"{31 + n % 2}", date_mutation=days[n % 2]) for n in range(2, 42)]
+    in_step = [
+        sale("03000", f"{n}0000", f"{31 + n % 2}", date_mutation=days[n % 2]) for n in range(2, 42)
+    ]
     assert indices.hedonic_fit(frame(spark, "mutations", one_size + one_day + in_step)).isEmpty()
 
 
@@ -66,7 +69,7 @@ def test_the_repeat_sales_index_is_least_squares(spark, data_dir):
         links = {frozenset(pair[1:3]) for pair in pairs}
         groups = brute_force.components(set().union(*links), lambda *ends: frozenset(ends) in links)
         quarters = sorted(min(groups, key=min))
-        x = np.array([[(q == sold) - (q == bought) for q in quarters] for _, bought, sold, _ in pairs])
+        x = np.array([[(q == pair[2]) - (q == pair[1]) for q in quarters] for pair in pairs])
         index = [0, *np.linalg.lstsq(x[:, 1:], [pair[3] for pair in pairs])[0]]
         expected += [
             (dept, *quarter, int(n_pairs), 100 * math.exp(level))
@@ -80,7 +83,7 @@ def test_valuations_beat_the_postal_code_median(spark, sample_dir):
     past = [sale for sale in sales if sale.day.year < 2025]
     later = [sale for sale in sales if sale.day.year >= 2025]
     medians, overall = median_prices(past), statistics.median(sale.prix_m2 for sale in past)
-    found = {row.line_id: row.estimate for row in jobs.estimate_sale_prices(spark, sample_dir).collect()}
+    found = dict(jobs.estimate_sale_prices(spark, sample_dir).drop("price").collect())
 
     assert found.keys() == {sale.line_id for sale in later}
     model = statistics.median(abs(found[s.line_id] / s.price - 1) for s in later)
@@ -91,7 +94,7 @@ def test_valuations_beat_the_postal_code_median(spark, sample_dir):
 def test_valuations_do_not_see_the_prices_they_estimate(spark, messy_dir, lake):
     lines, store = read_lines(spark, messy_dir), lake.table(valuation.MODEL_TABLE)
     honest, changed = (
-        {row.line_id: row.estimate for row in valuation.train_and_estimate(given, store, 2025).collect()}
+        dict(valuation.train_and_estimate(given, store, 2025).drop("price").collect())
         for given in (lines, with_2025_changed(lines, "valeur_fonciere", "77777"))
     )
     assert all(0 < estimate < math.inf for estimate in honest.values())
@@ -111,7 +114,8 @@ def test_forecasts_beat_the_past_median(spark, large_sample_dir):
     past = [sale for sale in sales if sale.day.year < 2025]
     baseline, n_past = median_prices(past), Counter(sale.code for sale in past)
     followed = brute_force.grouped(
-        (sale for sale in sales if sale.day.year == 2025), lambda s: (s.code, (s.day.month + 2) // 3)
+        (sale for sale in sales if sale.day.year == 2025),
+        lambda sale: (sale.code, (sale.day.month + 2) // 3),
     )
     forecasts = jobs.forecast_zone_prices(spark, large_sample_dir)
 
@@ -123,15 +127,16 @@ def test_forecasts_beat_the_past_median(spark, large_sample_dir):
         if n_past[code] >= 20
     ]
     assert_rows(forecasts.drop("forecast"), expected)
-    judged = forecasts.where("n_sales >= 30").collect()
-    assert len(judged) >= 100
-    model_error = sum(abs(row.forecast / row.actual - 1) for row in judged)
-    assert model_error < sum(abs(baseline[row.code_postal] / row.actual - 1) for row in judged)
+    scored = forecasts.where("n_sales >= 30").collect()
+    assert len(scored) >= 100
+    model_error = sum(abs(row.forecast / row.actual - 1) for row in scored)
+    assert model_error < sum(abs(baseline[row.code_postal] / row.actual - 1) for row in scored)
 
 
 def test_one_flat_quarter_is_forecast_to_stay_whatever_follows(spark):
     past = [line(date_mutation="01/06/2019")] * 20
-    forecasts = forecast.forecast_year(frame(spark, "mutations", [*past, sale("75001", "1e6", "10")]), 2025)
+    lines = frame(spark, "mutations", [*past, sale("75001", "1e6", "10")])
+    forecasts = forecast.forecast_year(lines, 2025)
     assert_rows(
         forecasts.select("quarter", "forecast", "actual"),
         [(1, 1e4, 1e5), (2, 1e4, None), (3, 1e4, None), (4, 1e4, None)],
@@ -154,7 +159,7 @@ def test_types_are_inferred_better_than_by_the_commonest(spark, sample_dir):
 def test_inferred_types_do_not_see_the_types_they_predict(spark, messy_dir):
     lines = read_lines(spark, messy_dir)
     honest, changed = (
-        {row.line_id: row.predicted_type for row in property_type.infer_types(given, 2025).collect()}
+        dict(property_type.infer_types(given, 2025).drop("type_local").collect())
         for given in (lines, with_2025_changed(lines, "type_local", "Maison"))
     )
     assert set(honest.values()) <= set(property_type.PROPERTY_TYPES)

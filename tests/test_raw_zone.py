@@ -37,7 +37,8 @@ def folder_dir(messy_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("sep", ["|", ","])
 def test_text_survives_landing(lake, extract, sep):
-    texts = [" outer ", "007", 'a "b"', '"', '""', '"x" y', "a|b", "a,b", "c:\\", '\\"', "nan", "#é"]
+    texts = [" outer ", "007", "a|b", "a,b", "c:\\", "nan", "#é"]
+    texts += ['a "b"', '"', '""', '"x" y', '\\"']
     lines = [line(date_mutation=text, latitude=text) for text in [*texts, "", None]]
     delivery = extract("\ufeff" + delimited(lines, sep=sep, end="\r\n"))
     landed = lake.raw.read_landed(land_extract(lake, delivery, RUN_TIME))
@@ -102,7 +103,9 @@ def test_headers_match_a_plain_reader(spark, data_dir):
 
 def raw_lines(data_dir: str) -> list[tuple]:
     partitions = brute_force.raw_partitions(data_dir)
-    return [(*key, *brute_force.source_values(row)) for key in partitions for row in partitions[key]]
+    return [
+        (*key, *brute_force.source_values(row)) for key, rows in partitions.items() for row in rows
+    ]
 
 
 def test_compaction_matches_a_plain_reader(spark, data_dir):
@@ -115,7 +118,8 @@ def test_compacting_a_folder_twice_adds_nothing(spark, messy_dir, folder_dir, la
         assert_rows(compacted, raw_lines(messy_dir))
     recorded = spark.read.parquet(f"{lake.root.path}/audit/raw_files").collect()
     assert len({row.file_path for row in recorded}) == len(recorded)
-    assert ("missing_columns", "code_postal,type_local") in {(r.status, r.missing) for r in recorded}
+    verdicts = {(row.status, row.missing) for row in recorded}
+    assert ("missing_columns", "code_postal,type_local") in verdicts
 
 
 def test_each_line_is_read_once_wherever_ranges_are_cut(spark, messy_dir, folder_dir):

@@ -77,7 +77,7 @@ def test_a_batch_that_fails_to_compute_loses_nothing(zones, batch):
 
 
 def test_a_write_that_stops_halfway_loses_nothing(spark, zones, batch, monkeypatch):
-    def lose_the_partition_and_stop(*_):
+    def lose_the_partition_and_stop(table, rows, rebalance):
         for file in Path(zones.folder.path, "annee=2026").iterdir():
             file.unlink()
         raise KeyboardInterrupt

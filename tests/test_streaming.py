@@ -57,8 +57,8 @@ def test_archives_land_exactly_once_and_bad_ones_are_recorded(spark, feed, lake,
     expected = [
         (url, dept, len(rows), sum(brute_force.parsed(row).is_sale for row in rows))
         for url, file in brute_force.extracts(messy_dir).items()
-        for dept, rows in brute_force.grouped(file.rows, lambda r: r.get("code_departement")).items()
-        if dept in ("75", "92")
+        for dept in ("75", "92")
+        if (rows := [row for row in file.rows if row.get("code_departement") == dept])
     ]
     assert_rows(landing.landed_per_archive(lake), expected)
     recorded = spark.read.parquet(f"{lake.root.path}/audit/archives").select("url", "status")
@@ -98,11 +98,13 @@ def test_late_lines_count_in_their_own_week(feed, lake, messy_dir):
         day = line.created_at.date()
         return day - timedelta(day.weekday()), line.code_departement
 
-    known = [x for x in brute_force.lines(messy_dir) if None not in (x.created_at, x.code_departement)]
+    arrived = [line for line in brute_force.lines(messy_dir) if line.created_at]
+    known = [line for line in arrived if line.code_departement is not None]
     expected = []
     for key, lines in brute_force.grouped(known, week_and_department).items():
         prices = [line.prix_m2 for line in lines if line.is_sale]
-        expected.append((*key, len(lines), len(prices), statistics.fmean(prices) if prices else None))
+        mean = statistics.fmean(prices) if prices else None
+        expected.append((*key, len(lines), len(prices), mean))
     assert_rows(monitoring.weekly_arrivals(lake), expected)
 
 
@@ -110,7 +112,7 @@ def test_each_far_priced_sale_raises_one_alert(spark, feed, lake, messy_dir):
     stored = read_table(spark, messy_dir, "zone_snapshots")
     feed("mutations", lambda lines: monitoring.raise_price_alerts(lines, stored, lake))
 
-    by_period = sorted(stored.where("prix_m2_median > 0").collect(), key=lambda z: (z.annee, z.mois))
+    by_period = stored.where("prix_m2_median > 0").orderBy("annee", "mois").collect()
     latest = {zone.code_postal: zone.prix_m2_median for zone in by_period}
     expected = [
         (sale.line_id, sale.code, sale.prix_m2, median, "high" if sale.prix_m2 > median else "low")

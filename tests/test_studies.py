@@ -1,5 +1,6 @@
 """The studies that no SQL statement describes, against plain Python."""
 
+import math
 import statistics
 from collections import Counter
 
@@ -74,6 +75,6 @@ def test_dear_areas(spark, data_dir):
         for cell, inside in cells.items()
         if 2 * sum(sale.prix_m2 > medians[sale.code] for sale in inside) > len(inside)
     ]
-    clusters = brute_force.components(dear, lambda a, b: max(abs(a[0] - b[0]), abs(a[1] - b[1])) < 2)
+    clusters = brute_force.components(dear, lambda a, b: math.dist(a, b) < 1.5)
     expected = [(*c, len(cells[c]), *min(group), len(group)) for group in clusters for c in group]
     assert_rows(jobs.expensive_area_clusters(spark, data_dir), expected)
