@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.market import APARTMENT_SALES, SaleRules
-from deedlake.operators.joins import lookup_join
+from deedlake.operators.joins import checkpoint_lookup, lookup_join
 from deedlake.operators.ordering import top_k
 from deedlake.operators.quantiles import median, summarise
 from deedlake.operators.sales import (
@@ -19,7 +19,7 @@ from deedlake.operators.sales import (
 from deedlake.schemas import REQUIRED_COLUMNS, SOURCE_COLUMNS
 from deedlake.sources.archives import AuditedArchives
 from deedlake.sources.catalogs import resources
-from deedlake.sources.scratch import checkpoint, checkpoint_counted
+from deedlake.sources.scratch import checkpoint
 
 
 def repeated_line_impact(lines: DataFrame) -> DataFrame:
@@ -105,8 +105,9 @@ def _last_two_editions(catalogs: DataFrame, sound: DataFrame) -> DataFrame:
         .groupBy(*release, "url")
         .agg(F.expr("max(pos) AS last_place"))
     )
+    editions = lookup_join(listed, sound.select("url", "n_lines"), ["url"])
     return (
-        top_k(listed.join(sound.select("url", "n_lines"), "url"), release, "last_place DESC", 2)
+        top_k(editions, release, "last_place DESC", 2)
         .groupBy(*release)
         .agg(
             F.expr("max(IF(position = 2, struct(n_lines, url), NULL)) AS old"),
@@ -123,12 +124,12 @@ def release_diff(catalogs: DataFrame, archives: DataFrame) -> DataFrame:
     longer. A large archive that many datasets share is therefore never copied.
     """
     found = AuditedArchives(archives)
-    releases, n_releases = checkpoint_counted(
+    releases, n_releases = checkpoint_lookup(
         _last_two_editions(catalogs, found.sound).selectExpr(
             "*", "least(old, new).url AS shorter", "greatest(old, new).url AS longer"
         )
     )
-    compared = releases.selectExpr("explode(array(shorter, longer)) AS url")
+    compared = releases.selectExpr("explode(array(shorter, longer)) AS url").distinct()
     counts = checkpoint(
         found.lines(found.sound.join(compared, "url", "left_semi"), REQUIRED_COLUMNS, keep=["url"])
         .groupBy("url", F.expr(f"struct({', '.join(REQUIRED_COLUMNS)}) AS line"))

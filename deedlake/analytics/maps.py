@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedlake.functions.text import street
 from deedlake.operators.components import connected_components
-from deedlake.operators.joins import lookup_join
+from deedlake.operators.joins import checkpoint_lookup, lookup_join
 from deedlake.operators.neighbours import nearest_earlier
 from deedlake.operators.quantiles import median, quantile_of_sorted, summarise
 from deedlake.operators.sales import (
@@ -125,7 +125,7 @@ def filled_coordinates(lines: DataFrame) -> DataFrame:
     )
     asking = _in_places(rows.where(f"NOT {IS_LOCATED}"), "line_id")
     # Numbering the places lets their donors be grouped on one number rather than on four texts.
-    asked, n_asked = checkpoint_counted(
+    asked, n_asked = checkpoint_lookup(
         asking.select(*_PLACE)
         .dropna()
         .distinct()

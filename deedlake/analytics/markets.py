@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedlake.functions.parsing import department, whole_number
 from deedlake.operators.columns import compute_once
 from deedlake.operators.figures import MARKET_MEASURES, market_summary, zone_figures
-from deedlake.operators.joins import lookup_join, side_by_side
+from deedlake.operators.joins import checkpoint_lookup, lookup_join, side_by_side
 from deedlake.operators.quantiles import Quantile, median, summarise
 from deedlake.operators.sales import dated_sales, sales_of
 from deedlake.schemas import ZONE_FIGURES
@@ -33,7 +33,7 @@ def department_figures(lines: DataFrame) -> DataFrame:
 def watchlist_figures(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Whole-market measures of many overlapping markets, each a list of postal codes."""
     sales, n_sales = checkpoint_counted(sales_of(lines).select("code_postal", "area", "prix_m2"))
-    members, n_members = checkpoint_counted(watchlists.select("market", "code_postal").distinct())
+    members, n_members = checkpoint_lookup(watchlists.select("market", "code_postal").distinct())
     listed = lookup_join(sales, members, ["code_postal"], lookup_rows=n_members)
     # A sale's code has five digits, which bounds the set.
     measures = {**MARKET_MEASURES, "n_zones": "size(collect_set(code_postal))"}

@@ -20,15 +20,18 @@ from deedlake.plans.refresh import Refresh
 from deedlake.session import build_session
 from deedlake.sources.database import Database
 from deedlake.sources.inputs import read_archives, read_table
+from deedlake.streaming import jobs as streams
 
 PASSWORD_VARIABLE = "DEEDLAKE_DB_PASSWORD"
 
+_JOB_MODULES = (refresh, ingest, upkeep, curate, load, report, backfill, studies, models, streams)
 
-def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function of ``(spark, data_dir)`` that returns a DataFrame, by name."""
     return {
         name: job
-        for module in (refresh, ingest, upkeep, curate, load, report, backfill, studies, models)
+        for module in _JOB_MODULES
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
@@ -75,7 +78,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = batch_jobs()[args.job]
+    job = all_jobs()[args.job]
     given = {"lake_dir": args.lake, "run_time": args.run_time}
     options = {name: value for name, value in given.items() if value}
     if unknown := set(options) - set(inspect.signature(job).parameters):
@@ -117,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
 
     run = command("run", _run, "run one job on a data folder", needs_lake=False)
-    run.add_argument("job", choices=sorted(batch_jobs()), metavar="JOB", help="%(choices)s")
+    run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="%(choices)s")
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--output", help="new folder for the result; without it a preview is printed")
     run.add_argument("--run-time", type=datetime.fromisoformat)

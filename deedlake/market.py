@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 # No job reads the clock. Jobs that are not given a run time use this one, so results repeat.
 DEFAULT_RUN_TIME = datetime(2026, 1, 15, 6, 0)
@@ -34,6 +34,12 @@ class Market:
     postal_codes: tuple[str, ...]
     rules: SaleRules = APARTMENT_SALES
 
+    @classmethod
+    def from_dict(cls, fields: dict) -> Self:
+        """The inverse of ``dataclasses.asdict``."""
+        rules = SaleRules(**fields["rules"])
+        return cls(tuple(fields["departments"]), tuple(fields["postal_codes"]), rules)
+
 
 # The twenty districts of Paris; the sixteenth has a second postal code.
 PARIS = Market(

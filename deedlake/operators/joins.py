@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.session import max_broadcast_rows, max_group_rows
-from deedlake.sources.scratch import checkpoint_counted
+from deedlake.sources.scratch import checkpoint_counted, checkpoint_measured
 
 
 def hot_groups(
@@ -22,6 +22,18 @@ def hot_groups(
     return checkpoint_counted(hot) if size_bound > limit else (hot, 0)
 
 
+def lookup_size(lookup: DataFrame) -> str:
+    """Aggregate: a table's rows, counting one more for every hundred bytes of text in them."""
+    texts = "".join(f", {name}" for name, kind in lookup.dtypes if kind == "string")
+    return f"count(*) + coalesce(sum(octet_length(concat_ws(''{texts}))) DIV 100, 0)"
+
+
+def checkpoint_lookup(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table and measure it for ``lookup_join``."""
+    lookup, measured = checkpoint_measured(lookup, size=lookup_size(lookup))
+    return lookup, measured["size"]
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -32,11 +44,11 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key: broadcast if it is small, else salted.
 
-    ``lookup`` is checkpointed and counted, unless ``lookup_rows`` already bounds its size.
+    ``lookup`` is checkpointed and measured, unless ``lookup_rows`` already bounds its size.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
     """
     if lookup_rows is None:
-        lookup, lookup_rows = checkpoint_counted(lookup)
+        lookup, lookup_rows = checkpoint_lookup(lookup)
     if lookup_rows <= max_broadcast_rows(facts.sparkSession):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return salted_join(facts, lookup, keys, how)

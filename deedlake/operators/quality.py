@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedlake.functions import parsing
 from deedlake.functions.literals import is_one_of, quoted
 from deedlake.market import APARTMENT_SALES, PARIS, Market, SaleRules
-from deedlake.operators.sales import sale_candidates, sale_tests, with_amounts
+from deedlake.operators.sales import sale_candidates, sale_tests, sales_of, with_amounts
 from deedlake.schemas import SOURCE_COLUMNS
 
 # The source columns that hold a value, and how each is read.
@@ -89,6 +89,25 @@ def quarantined(lines: DataFrame, rules: SaleRules = APARTMENT_SALES) -> DataFra
     )
 
 
+def misfiled_sales(lines: DataFrame, rules: SaleRules = APARTMENT_SALES) -> DataFrame:
+    """Per postal code, its sales filed under a department that the code does not lie in.
+
+    Landing goes by the department column, so these sales are missing from their own code's
+    figures. ``share`` is their part of the code's sales.
+    """
+    # Corsica's two departments share the prefix 20, and overseas departments have three digits.
+    agrees = """
+        CASE WHEN code_postal LIKE '20%' THEN code_departement IN ('2A', '2B')
+             ELSE code_departement = left(code_postal, IF(code_postal >= '97', 3, 2)) END"""
+    return (
+        sales_of(lines, rules)
+        .groupBy("code_postal", "code_departement")
+        .agg(F.expr("count(*) AS n_sales"))
+        .selectExpr("*", "n_sales / sum(n_sales) OVER (PARTITION BY code_postal) AS share")
+        .where(f"({agrees}) IS NOT TRUE")
+    )
+
+
 def column_profile(lines: DataFrame) -> DataFrame:
     """Null, distinct, longest and unreadable values of each source column.
 

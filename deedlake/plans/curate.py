@@ -19,7 +19,7 @@ from deedlake.operators.sales import (
 )
 from deedlake.schemas import MARKET_FIGURES, PERIOD, TRANSACTION_TABLE, ZONE_FIGURES
 from deedlake.session import run_together
-from deedlake.sources.inputs import read_lines
+from deedlake.sources.inputs import read_lines, table_path
 
 
 def checked_sales(
@@ -29,7 +29,7 @@ def checked_sales(
 
     Fails, naming them all, if required columns are missing.
     """
-    stored = spark.read.parquet(f"{data_dir}/mutations.parquet")
+    stored = spark.read.parquet(table_path(data_dir, "mutations"))
     lines = require_columns(normalise_columns(stored))
     return checkpoint_sales_in(analysed_lines(lines, market), market)
 
@@ -84,6 +84,11 @@ def filter_funnel(spark: SparkSession, data_dir: str, market: Market = PARIS) ->
     return quality.funnel(read_lines(spark, data_dir), market)
 
 
+def misfiled_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the sales that landing misplaces because their department and postal code disagree."""
+    return quality.misfiled_sales(read_lines(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column of the extract."""
     return quality.column_profile(read_lines(spark, data_dir))

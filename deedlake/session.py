@@ -17,7 +17,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def max_broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a lookup table may have and still be broadcast."""
+    """The most rows that a lookup may have and still be broadcast. Long text counts as more."""
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 

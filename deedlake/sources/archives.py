@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 
-from deedlake.operators.joins import lookup_join
+from deedlake.operators.joins import lookup_join, lookup_size
 from deedlake.schemas import DEPARTMENT_HEADER, SOURCE_COLUMNS
 from deedlake.session import max_group_rows
 from deedlake.sources import delimited
@@ -111,9 +111,10 @@ class AuditedArchives:
 
     def __init__(self, archives: DataFrame):
         self._archives = archives
+        audit = audit_archives(archives)
         self.audit, self._size = checkpoint_measured(
-            audit_archives(archives),
-            n_archives="count(*)",
+            audit,
+            as_lookup=lookup_size(audit),
             n_lines="coalesce(sum(n_lines), 0)",
             most_lines="coalesce(max(n_lines), 0)",
         )
@@ -141,7 +142,7 @@ class AuditedArchives:
         """
         spark = chosen.sparkSession
         sizes = chosen.select("url", "n_lines")
-        archives = lookup_join(self._archives, sizes, ["url"], lookup_rows=self._size["n_archives"])
+        archives = lookup_join(self._archives, sizes, ["url"], lookup_rows=self._size["as_lookup"])
         fair_share = self._size["n_lines"] // spark.sparkContext.defaultParallelism
         limit = max(fair_share, max_group_rows(spark))
         if self._size["most_lines"] <= limit:

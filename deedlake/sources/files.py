@@ -24,6 +24,7 @@ Record = dict[str, Any]
 
 _LOCATION = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_CONNECTED: dict[str, tuple[fs.FileSystem, str]] = {}
 _LISTING = "name string, n_bytes bigint, is_folder boolean"
 _ROWS_PER_BATCH = 128
 
@@ -49,7 +50,10 @@ def flat_map(
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a fully qualified path, and the path within it."""
     scheme, authority, path = _LOCATION.fullmatch(location).groups("")
-    system, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if root not in _CONNECTED:
+        _CONNECTED[root] = fs.FileSystem.from_uri(root)
+    system, base = _CONNECTED[root]
     return system, base.rstrip("/") + path
 
 

@@ -32,9 +32,14 @@ INPUT_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(INPUT_SCHEMAS[name])).parquet(table_path(data_dir, name))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:

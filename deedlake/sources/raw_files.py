@@ -13,6 +13,8 @@ from deedlake.sources.raw_zone import PARTITION
 from deedlake.sources.scratch import checkpoint_measured
 
 RANGE_BYTES = 64 * 1024 * 1024
+# Opening a file counts as reading this many bytes, so that many tiny files still make many tasks.
+_OPEN_COST = 64 * 1024
 
 _DATA_FILE = quoted(r"\Araw/annee=([0-9]{4})/dept=([^/]+)/[^/]+\.csv\z")
 _HEADER_SCHEMA = (
@@ -64,12 +66,12 @@ def headers(files: DataFrame) -> DataFrame:
 
 def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
     """Cut files into ranges and deal those out, so that a large file is read by many tasks."""
-    files, measured = checkpoint_measured(files, n_bytes="coalesce(sum(n_bytes), 0)")
+    files, measured = checkpoint_measured(files, cost=f"nvl(sum(n_bytes + {_OPEN_COST}), 0)")
     parallelism = files.sparkSession.sparkContext.defaultParallelism
     return (
         files.withColumn("start", F.expr(f"explode(sequence(0L, n_bytes, {range_bytes}L))"))
         .withColumn("end", F.expr(f"start + {range_bytes}"))
-        .repartition(max(parallelism, measured["n_bytes"] // range_bytes))
+        .repartition(max(parallelism, measured["cost"] // RANGE_BYTES))
     )
 
 

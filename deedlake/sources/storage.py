@@ -36,6 +36,10 @@ class Folder:
         system, path = self._locate(name)
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._locate()
+        return system.getFileStatus(path).isFile()
+
     def create(self) -> None:
         system, path = self._locate()
         system.mkdirs(path)

@@ -3,5 +3,5 @@
 Each takes a streaming DataFrame and a ``Lake`` and returns a ``DataStreamWriter`` whose progress is
 kept in the lake; the caller picks the trigger and starts it. Every sink is idempotent, so batch
 boundaries, arrival order and restarts do not change what is stored. Lines may be years late, so no
-job has a watermark and none drops a late row.
+job has a watermark and none drops a late row. ``jobs`` runs each of them on a data folder.
 """

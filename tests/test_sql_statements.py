@@ -4,11 +4,11 @@ from importlib.resources import files
 
 import pytest
 
-from deedlake.cli import batch_jobs
+from deedlake.cli import all_jobs
 from deedlake.sql import load_sql
 from tests.comparing import assert_matches_sql
 
-JOBS = batch_jobs()
+JOBS = all_jobs()
 PACKAGES = {name: job.__module__.rpartition(".")[0] for name, job in JOBS.items()}
 STATED = [name for name in JOBS if (files(PACKAGES[name]) / "sql" / f"{name}.sql").is_file()]
 

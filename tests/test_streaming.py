@@ -12,10 +12,11 @@ from deedlake.plans.load import adopt_zones
 from deedlake.schemas import ddl
 from deedlake.sources.inputs import INPUT_SCHEMAS, read_table
 from deedlake.sql import load_sql
-from deedlake.streaming import landing, monitoring, zones
+from deedlake.streaming import jobs, landing, monitoring, zones
 from deedlake.streaming.sinks import run_available
+from deedlake.streaming.sources import BATCHES
 from tests import brute_force
-from tests.building import RUN_TIME, arrow_table
+from tests.building import RUN_TIME, arrow_table, line
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 
@@ -52,15 +53,34 @@ def test_lines_land_exactly_once(feed, lake):
     assert_rows(landing.landed_lines(lake), expected)
 
 
-def test_archives_land_exactly_once_and_bad_ones_are_recorded(spark, feed, lake, messy_dir):
-    feed("archives", lambda archives: landing.land_archives(archives, lake, 2026))
-    expected = [
+def landed_per_archive(data_dir: str) -> list[tuple]:
+    return [
         (url, dept, len(rows), sum(brute_force.parsed(row).is_sale for row in rows))
-        for url, file in brute_force.extracts(messy_dir).items()
+        for url, file in brute_force.extracts(data_dir).items()
         for dept in ("75", "92")
         if (rows := [row for row in file.rows if row.get("code_departement") == dept])
     ]
-    assert_rows(landing.landed_per_archive(lake), expected)
+
+
+def test_a_one_file_table_takes_several_batches_and_is_not_taken_twice(spark, sample_dir, lake):
+    for _ in range(2):
+        landed = jobs.stream_archive_ingest(spark, sample_dir, lake.root.path)
+        assert_rows(landed, landed_per_archive(sample_dir))
+    assert len(list(Path(lake.root.path).glob("streams/*/commits/[0-9]*"))) == BATCHES
+
+
+def test_a_table_that_is_a_folder_is_followed_as_it_grows(spark, lake, tmp_path):
+    table = tmp_path / "mutations.parquet"
+    table.mkdir()
+    for line_id in (1, 2):
+        pq.write_table(arrow_table("mutations", [line(line_id)]), table / f"{line_id}.parquet")
+        landed = jobs.stream_land_raw(spark, str(tmp_path), lake.root.path)
+    assert_rows(landed.select("line_id"), [(1,), (2,)])
+
+
+def test_archives_land_exactly_once_and_bad_ones_are_recorded(spark, feed, lake, messy_dir):
+    feed("archives", lambda archives: landing.land_archives(archives, lake, 2026))
+    assert_rows(landing.landed_per_archive(lake), landed_per_archive(messy_dir))
     recorded = spark.read.parquet(f"{lake.root.path}/audit/archives").select("url", "status")
     assert_rows(recorded, [(url, a.status) for url, a in brute_force.archives(messy_dir).items()])
 
