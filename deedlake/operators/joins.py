@@ -11,15 +11,21 @@ from deedlake.sources.scratch import checkpoint_counted, checkpoint_measured
 
 
 def hot_groups(
-    rows: DataFrame, keys: Sequence[str], size_bound: float = math.inf
+    rows: DataFrame,
+    keys: Sequence[str],
+    size_bound: float = math.inf,
+    aggregates: Sequence[str] = (),
 ) -> tuple[DataFrame, int]:
-    """The groups too large for one task, with their size in ``_group_rows``, and their number.
+    """The groups too large for one task, and their number.
 
-    Nothing is counted if ``size_bound``, which no group exceeds, already rules them out.
+    Each has its size in ``_group_rows`` and any further SQL ``aggregates``. Nothing is counted if
+    ``size_bound``, a number of rows that no group exceeds, already rules them out.
     """
     limit = max_group_rows(rows.sparkSession)
-    hot = rows.groupBy(*keys).agg(F.expr("count(*) AS _group_rows")).where(f"_group_rows > {limit}")
-    return checkpoint_counted(hot) if size_bound > limit else (hot, 0)
+    if size_bound <= limit:
+        return rows.selectExpr(*keys).limit(0), 0
+    sizes = rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS _group_rows", *aggregates]))
+    return checkpoint_counted(sizes.where(f"_group_rows > {limit}"))
 
 
 def lookup_size(lookup: DataFrame) -> str:

@@ -2,8 +2,9 @@
 
 Spark's own ``percentile`` keeps all the values of a group in one aggregation buffer. Here only
 groups of a checked size are gathered and sorted. For a hot group, histograms that combine on the
-map side narrow a bracket around the wanted ranks until few values lie strictly inside it. Those
-few are gathered and the rest are only counted, so the rows of a hot group are never shuffled.
+map side narrow a bracket around the wanted position until it holds few values. Only those are
+gathered, so the rows of a hot group are never shuffled. One histogram is enough for some ten
+million prices, and each further one for a thousand times more.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,15 +17,12 @@ from deedlake.operators.joins import hot_groups, lookup_join, side_by_side
 from deedlake.session import max_group_rows
 from deedlake.sources.scratch import checkpoint_counted, checkpoint_measured
 
-_LOWEST, _HIGHEST = "double('-inf')", "double('inf')"
-
 # The first histogram knows no range, so its bins are about 1% wide on a logarithmic scale, which
-# absurd values cannot stretch. Later ones cut the bracket into 1024 equal bins.
-_BIN = f"""
-    CASE WHEN _low = {_LOWEST} THEN floor(signum(_value) * log1p(abs(_value)) * 100)
-         WHEN _value <= _low THEN -1
-         WHEN _value >= _high THEN 1025
-         ELSE floor((_value - _low) / (_high - _low) * 1024) END"""
+# absurd values cannot stretch. Later ones cut the bracket into equal bins.
+_BIN = """
+    floor(IF(_low = double('-inf'),
+             signum(_value) * log1p(abs(_value)) * 100,
+             (_value - _low) / (_high - _low) * 1024))"""
 
 
 class Quantile(NamedTuple):
@@ -59,142 +57,122 @@ def summarise(
     quantiles = {name: m for name, m in measures.items() if isinstance(m, Quantile)}
     aggregates = [f"{m} AS {name}" for name, m in measures.items() if name not in quantiles]
 
-    hot, n_hot = hot_groups(rows, keys, size_bound)
-    if n_hot:
-        rows = _beside_brackets(rows, _brackets(rows, hot, n_hot, keys, quantiles), n_hot, keys)
-        gathered, picked = _pick_within_brackets(quantiles)
-    else:
-        gathered, picked = _pick_among_all(quantiles)
-
-    grouped = rows.groupBy(*keys).agg(*map(F.expr, aggregates + gathered))
-    return grouped.selectExpr(*keys, *(f"{picked.get(name, name)} AS {name}" for name in measures))
+    hot, n_hot = hot_groups(rows, keys, size_bound, aggregates)
+    if not n_hot:
+        return _by_sorting(rows, keys, quantiles, aggregates).selectExpr(*keys, *measures)
 
-
-def _interpolated(value_at: str, count: str, p: float) -> str:
-    """The quantile ``p`` of ``count`` values; ``value_at`` reads the value at ``{rank}``."""
-    position = f"({p}D * ({count} - 1))"
-    below = value_at.format(rank=f"floor({position})")
-    above = value_at.format(rank=f"ceil({position})")
-    share = f"({position} - floor({position}))"
-    return f"IF({below} = {above}, double({below}), {below} * (1 - {share}) + {above} * {share})"
+    summary = side_by_side(hot, _by_narrowing(rows, keys, quantiles, hot, n_hot), keys)
+    if keys:
+        others = lookup_join(rows, hot.select(*keys), keys, "left_anti", lookup_rows=n_hot)
+        of_others = _by_sorting(others, keys, quantiles, aggregates)
+        summary = summary.unionByName(of_others, allowMissingColumns=True)
+    return summary.selectExpr(*keys, *measures)
 
 
 def quantile_of_sorted(array: str, p: float) -> str:
     """SQL for the quantile ``p`` of a sorted array; null if it is empty."""
-    return _interpolated(f"get({array}, int({{rank}}))", f"size({array})", p)
+    return _value_at(array, f"({p}D * (size({array}) - 1))")
+
 
+def _value_at(array: str, position: str) -> str:
+    below, above = (f"get({array}, int({side}({position})))" for side in ("floor", "ceil"))
+    return _interpolated(below, above, position)
 
-def _pick_among_all(quantiles: Mapping[str, Quantile]) -> tuple[list[str], dict[str, str]]:
-    """The aggregates to gather, and each quantile in terms of them, when no group is hot."""
+
+def _interpolated(below: str, above: str, position: str) -> str:
+    share = f"({position} - floor({position}))"
+    return f"IF({below} = {above}, double({below}), {below} * (1 - {share}) + {above} * {share})"
+
+
+def _by_sorting(
+    rows: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, Quantile],
+    aggregates: Sequence[str],
+) -> DataFrame:
+    """Summarise groups that are known not to be hot, so that their values fit one task."""
     columns = dict.fromkeys(column for column, _ in quantiles.values())
     gathered = [f"sort_array(collect_list({column})) AS _sorted_{column}" for column in columns]
-    picked = {
-        name: quantile_of_sorted(f"_sorted_{column}", p) for name, (column, p) in quantiles.items()
-    }
-    return gathered, picked
-
-
-def _pick_within_brackets(quantiles: Mapping[str, Quantile]) -> tuple[list[str], dict[str, str]]:
-    """The same when rows carry brackets. A rank outside the gathered values is a bracket's end."""
-    gathered, picked, inside = [], {}, {}
-    for name, (column, p) in quantiles.items():
-        low, high = f"_low_{name}", f"_high_{name}"
-        inside.setdefault(column, []).append(f"({column} > {low} AND {column} < {high})")
-        gathered += [
-            f"count_if({column} <= {low}) AS _skipped_{name}",
-            f"min({low}) AS {low}",
-            f"min({high}) AS {high}",
-        ]
-        offset = f"{{rank}} - _skipped_{name}"
-        above_low = f"filter(_sorted_{column}, value -> value > {low})"
-        value_at = (
-            f"IF({offset} < 0, {low}, least(get({above_low}, try_cast({offset} AS INT)), {high}))"
-        )
-        picked[name] = f"IF(_n_{column} > 0, {_interpolated(value_at, f'_n_{column}', p)}, NULL)"
-    for column, conditions in inside.items():
-        wanted = f"IF({' OR '.join(conditions)}, {column}, NULL)"
-        gathered += [
-            f"sort_array(collect_list({wanted})) AS _sorted_{column}",
-            f"count({column}) AS _n_{column}",
-        ]
-    return gathered, picked
-
-
-def _beside_brackets(
-    rows: DataFrame, brackets: DataFrame, n_hot: int, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Give each row its group's brackets. Groups that are not hot get boundless ones."""
-    if not keys:
-        return side_by_side(rows, brackets, keys)
-    ends = {
-        name: F.expr(f"coalesce({name}, {_LOWEST if name.startswith('_low_') else _HIGHEST})")
-        for name in brackets.columns
-        if name not in keys
-    }
-    return lookup_join(rows, brackets, keys, how, lookup_rows=n_hot).withColumns(ends)
-
-
-def _brackets(
+    picked = [
+        f"{quantile_of_sorted(f'_sorted_{column}', p)} AS {name}"
+        for name, (column, p) in quantiles.items()
+    ]
+    return rows.groupBy(*keys).agg(*map(F.expr, [*aggregates, *gathered])).selectExpr("*", *picked)
+
+
+def _by_narrowing(
     rows: DataFrame,
-    hot: DataFrame,
-    n_hot: int,
     keys: Sequence[str],
     quantiles: Mapping[str, Quantile],
+    hot: DataFrame,
+    n_hot: int,
 ) -> DataFrame:
-    """For each hot group and quantile, ends that enclose it with few values strictly between."""
-    limit = max_group_rows(rows.sparkSession)
-    brackets = hot.selectExpr(
+    """The quantiles of the ``hot`` groups.
+
+    Each group has one search per quantile, numbered by ``_target``. A search holds a bracket from
+    ``_low`` to ``_high``, the number of values ``_inside`` it, and the wanted ``_position`` among
+    those, until it has its ``_answer``.
+    """
+    search, n_targets = [*keys, "_target"], len(quantiles)
+    columns = ", ".join(f"{i}, double({q.column})" for i, q in enumerate(quantiles.values()))
+    shares = ", ".join(f"{i}, {q.p}D" for i, q in enumerate(quantiles.values()))
+    values = rows.selectExpr(*keys, f"stack({n_targets}, {columns}) AS (_target, _value)")
+
+    def inside(searches: DataFrame) -> DataFrame:
+        beside = lookup_join(values, searches, search, lookup_rows=n_hot * n_targets)
+        return beside.where("_value >= _low AND _value <= _high")
+
+    searches = hot.selectExpr(
         *keys,
-        *(f"{_LOWEST} AS _low_{name}" for name in quantiles),
-        *(f"{_HIGHEST} AS _high_{name}" for name in quantiles),
+        f"stack({n_targets}, {shares}) AS (_target, _p)",
+        "double('-inf') AS _low",
+        "double('inf') AS _high",
+        "_group_rows AS _inside",
+        "double(NULL) AS _position",
+        "double(NULL) AS _answer",
     )
-    while True:
-        narrowed = _narrow(_beside_brackets(rows, brackets, n_hot, keys, "inner"), keys, quantiles)
-        narrowed, measured = checkpoint_measured(narrowed, fullest="max(_inside)")
-        brackets = narrowed.drop("_inside")
-        if (measured["fullest"] or 0) <= limit:
-            return brackets
-
-
-def _narrow(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
-    """One histogram pass: shrink every bracket to the bin that holds its two middle ranks."""
-    targets = ", ".join(
-        f"{target}, {p}D, double({column}), _low_{name}, _high_{name}"
-        for target, (name, (column, p)) in enumerate(quantiles.items())
-    )
-    clamped = "least(greatest(_value, _low), _high)"
-    bins = (
-        rows.selectExpr(
-            *keys, f"stack({len(quantiles)}, {targets}) AS (_target, _p, _value, _low, _high)"
+    is_wide, n_wide = f"_answer IS NULL AND _inside > {max_group_rows(rows.sparkSession)}", n_hot
+    while n_wide:
+        narrowed = _narrow(inside(searches.where(is_wide)), search)
+        searches, measured = checkpoint_measured(
+            narrowed.unionByName(searches.where(f"NOT ({is_wide})")), n_wide=f"count_if({is_wide})"
         )
-        .where("_value IS NOT NULL")
-        .groupBy(*keys, "_target", "_p", F.expr(f"{_BIN} AS _bin"))
+        n_wide = measured["n_wide"]
+
+    answered = searches.where("_answer IS NOT NULL").select(*search, "_answer")
+    answers = _gather(inside(searches.where("_answer IS NULL")), search).union(answered)
+    pivot = [f"max(IF(_target = {i}, _answer, NULL)) AS {name}" for i, name in enumerate(quantiles)]
+    return answers.groupBy(*keys).agg(*map(F.expr, pivot))
+
+
+def _narrow(inside: DataFrame, search: Sequence[str]) -> DataFrame:
+    """One histogram pass: shrink each bracket to the bins of the two ranks around its position."""
+    histogram = f"PARTITION BY {', '.join(search)}"
+    position = f"coalesce(_position, _p * (sum(_n) OVER ({histogram}) - 1))"
+    through = f"sum(_n) OVER ({histogram} ORDER BY _bin)"
+    # The answer is known if the ranks are the top of one bin and the bottom of the next, or share
+    # a bin whose values are all equal.
+    answer = _interpolated("min(_most)", "max(_least)", "min(_position)")
+    return (
+        inside.groupBy(*search, "_p", "_position", F.expr(f"{_BIN} AS _bin"))
+        .agg(*map(F.expr, ["count(*) AS _n", "min(_value) AS _least", "max(_value) AS _most"]))
+        .withColumns({"_position": F.expr(position), "_through": F.expr(through)})
+        .where("_through > floor(_position) AND _through - _n <= ceil(_position)")
+        .groupBy(*search, "_p")
         .agg(
-            F.expr("count(*) AS _n"),
-            F.expr(f"min({clamped}) AS _least"),
-            F.expr(f"max({clamped}) AS _most"),
+            F.expr("min(_least) AS _low"),
+            F.expr("max(_most) AS _high"),
+            F.expr("sum(_n) AS _inside"),
+            F.expr("max(_position - (_through - _n)) AS _position"),
+            F.expr(f"IF(min(_most) <= max(_least), {answer}, NULL) AS _answer"),
         )
     )
 
-    histogram = f"PARTITION BY {', '.join([*keys, '_target'])}"
-    holding = bins.selectExpr(
-        "*",
-        f"sum(_n) OVER ({histogram} ORDER BY _bin) AS _through",
-        f"_p * (sum(_n) OVER ({histogram}) - 1) AS _position",
-    ).where("_through > floor(_position) AND _through - _n <= ceil(_position)")
-
-    # If the two ranks fall in different bins, they are the top of one and the bottom of the next,
-    # and nothing lies between them.
-    ends = holding.groupBy(*keys, "_target").agg(
-        F.expr("least(min(_most), max(_least)) AS _low"),
-        F.expr("greatest(min(_most), max(_least)) AS _high"),
-        F.expr("IF(max(_least) < min(_most), sum(_n) - 2, 0) AS _inside"),
-    )
-    return ends.groupBy(*keys).agg(
-        *(
-            F.expr(f"max(IF(_target = {target}, {end}, NULL)) AS {end}_{name}")
-            for target, name in enumerate(quantiles)
-            for end in ("_low", "_high")
-        ),
-        F.expr("max(_inside) AS _inside"),
+
+def _gather(inside: DataFrame, search: Sequence[str]) -> DataFrame:
+    """Finish the searches whose brackets hold few enough values to sort."""
+    return (
+        inside.groupBy(*search, "_position")
+        .agg(F.expr("sort_array(collect_list(_value)) AS _sorted"))
+        .selectExpr(*search, f"{_value_at('_sorted', '_position')} AS _answer")
     )

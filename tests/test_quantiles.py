@@ -53,9 +53,11 @@ def test_quantiles_are_exact_on_every_path(rows, limits, group_rows, broadcast_r
 
 def test_a_hot_group_gathers_no_more_than_the_limit(rows, limits, monkeypatch):
     limits(25)
-    monkeypatch.setattr(quantiles, "_interpolated", lambda *_: "size(_sorted_x)")
+    # Every answer now tells how many values were gathered to find it.
+    monkeypatch.setattr(quantiles, "_value_at", lambda array, _: f"double(size({array}))")
+    monkeypatch.setattr(quantiles, "_interpolated", lambda *_: "0D")
     sizes = summarise(rows, ["name"], {"gathered": median("x")})
-    assert sizes.selectExpr("max(gathered)").head()[0] <= 25
+    assert 2 < sizes.selectExpr("max(gathered)").head()[0] <= 25
 
 
 def test_several_columns_of_one_hot_group(spark, limits):
