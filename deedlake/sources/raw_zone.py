@@ -18,12 +18,13 @@ log = logging.getLogger(__name__)
 
 PARTITION = ("annee", "dept")
 
-# Spark's defaults would trim values and treat backslashes as escapes.
+# Spark's defaults would trim values, and treat backslashes and NUL characters as escapes.
 TEXT_FORMAT = {
     "sep": PIPE,
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

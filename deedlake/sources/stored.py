@@ -98,7 +98,7 @@ class StoredTable:
     def adopt(self, rows: DataFrame) -> None:
         """Take over an exported copy of the table. Keys that are already stored keep their rows."""
         if self.has_rows():
-            self.upsert(rows, update=())
+            self.upsert(rows.join(self.read(), list(self.spec.keys), "left_anti"))
         else:
             self._write(rows)
 

@@ -37,7 +37,7 @@ def folder_dir(messy_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("sep", ["|", ","])
 def test_text_survives_landing(lake, extract, sep):
-    texts = [" outer ", "007", "a|b", "a,b", "c:\\", "nan", "#é"]
+    texts = [" outer ", "007", "a|b", "a,b", "c:\\", "nan", "#é", "a\0|"]
     texts += ['a "b"', '"', '""', '"x" y', '\\"']
     lines = [line(date_mutation=text, latitude=text) for text in [*texts, "", None]]
     delivery = extract("\ufeff" + delimited(lines, sep=sep, end="\r\n"))

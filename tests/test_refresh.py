@@ -4,13 +4,15 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from deedlake.cli import main
-from deedlake.errors import HeaderError
+from deedlake.errors import DeedlakeError, HeaderError, NothingLandedError
 from deedlake.lake import Lake
 from deedlake.market import Period
 from deedlake.plans import load
 from deedlake.plans.refresh import Refresh, daily_refresh
+from deedlake.plans.report import reconciliation
 from tests import brute_force
 from tests.building import HEADER, RUN_TIME, WORKED_EXAMPLE, delimited, frame, without, zone
 from tests.comparing import assert_rows
@@ -75,6 +77,41 @@ def test_a_run_that_stops_at_every_step_ends_like_one_that_does_not(spark, lake,
     assert "5 row(s) loaded" in lake.read_report("ranking", Period(2026, 1))
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_lines(spark, lake):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    lines = frame(spark, "mutations", WORKED_EXAMPLE).repartition(3)
+    shaky = lines.mapInArrow(die_on_first_attempt, lines.schema)
+    run = Refresh.from_lines(lake, shaky, RUN_TIME).finish()
+    assert run.landing.lines == {"75": 16, "92": 1}
+    assert_rows(reconciliation(lake.market.read(), lake.zones.read()), [(2026, 1, 4, 7, 7, "ok")])
+
+
+def test_reconciliation_names_each_way_in_which_the_tables_drift(spark):
+    zones = [zone("75001", 2025, month, f"{month}000", nb_transactions=3) for month in (1, 2, 3, 4)]
+    market = [
+        {"annee": 2025, "mois": month, "nb_transactions_total": total}
+        for month, total in {1: 3, 2: 3, 3: 2}.items()
+    ]
+    found = reconciliation(
+        frame(spark, "market_snapshots", market), frame(spark, "zone_snapshots", zones)
+    )
+    expected = enumerate(["ok", "stale_trend", "counts_differ", "no_market_row"], 1)
+    assert_rows(found.select("mois", "status"), expected)
+
+
+def test_an_older_run_is_not_resumed_once_a_newer_one_began_to_land(spark, lake):
+    lines = frame(spark, "mutations", WORKED_EXAMPLE)
+    Refresh.from_lines(lake, lines, RUN_TIME)
+    with pytest.raises(NothingLandedError):
+        Refresh.from_lines(lake, lines.where("code_departement = '69'"), RUN_TIME)
+    with pytest.raises(DeedlakeError, match="from its source"):
+        Refresh.latest(lake)
+
+
 def test_missing_columns_stop_a_refresh_before_it_lands(lake, tmp_path):
     extract = tmp_path / "extract.txt"
     extract.write_text(delimited(WORKED_EXAMPLE, without(HEADER, "type_local", "code_postal")))
