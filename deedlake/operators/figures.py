@@ -43,7 +43,12 @@ def zone_figures(
     }
     if size_bound is None:
         sales = sales.select(*keys, "area", "prix_m2")
-    return summarise(sales, keys, measures, size_bound=size_bound).withColumns(
+    return in_cents(summarise(sales, keys, measures, size_bound=size_bound))
+
+
+def in_cents(figures: DataFrame) -> DataFrame:
+    """Turn unrounded zone figures into the amounts that are stored."""
+    return figures.withColumns(
         {name: cents(name) for name, kind in ZONE_FIGURES.items() if kind == MONEY}
     )
 

@@ -48,7 +48,7 @@ def lookup_join(
     *,
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a table with few rows per key: broadcast if it is small, else salted.
+    """Join ``facts``, whose keys may be hot, to ``lookup``: broadcast if small, else salted.
 
     ``lookup`` is checkpointed and measured, unless ``lookup_rows`` already bounds its size.
     ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
@@ -61,22 +61,17 @@ def lookup_join(
 
 
 def salted_join(
-    facts: DataFrame,
-    other: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    size_bound: float = math.inf,
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Shuffle join that spreads each hot key of ``facts`` over as many tasks as its size needs.
 
     Only the rows of ``other`` that belong to a hot key are copied, once for each of those tasks.
-    ``size_bound`` is as for ``hot_groups``.
     """
     spark, keys = facts.sparkSession, list(keys)
-    hot, n_hot = hot_groups(facts, keys, size_bound)
+    hot, n_hot = hot_groups(facts, keys)
     if not n_hot:
-        return facts.join(other, keys, how)
+        # Spark's size estimates ignore generators, so it must not choose a broadcast by itself.
+        return facts.join(other.hint("merge"), keys, how)
 
     if n_hot > max_broadcast_rows(spark):
         # Any key beyond the hottest holds a negligible share of the rows and joins unsalted.
@@ -95,7 +90,7 @@ def salted_join(
     hashed = facts.withColumn("_salt", F.expr("xxhash64(spark_partition_id(), *)"))
     salted = with_salt(hashed, "pmod(_salt, coalesce(_shares, 1))")
     copied = with_salt(other, "explode(sequence(0L, coalesce(_shares, 1) - 1))")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,22 +1,24 @@
 """Exact nearest earlier neighbours on the globe, without pairing everything within reach.
 
-Three things keep the pairs few, however dense a city is:
+Three things keep the pairs few in a dense city:
 
 * Events at one spot on one day have the same neighbours, so only the first of them searches.
 * An event stops being a candidate once ``k`` newer ones stand on its very spot.
 * The search starts at a radius that suits the density, and widens only for the events that have
-  not found ``k`` neighbours yet. Those are, by that fact, in sparse places.
+  not found ``k`` neighbours yet. Those have, by that fact, few earlier events near them.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.operators.joins import lookup_join, salted_join
+from deedlake.operators.joins import lookup_join
 from deedlake.operators.ordering import top_k
+from deedlake.session import tasks_for
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
 
 EARTH_RADIUS_M = 6_371_000
@@ -26,7 +28,7 @@ _SPOT_DAY = ("lon", "lat", "day")
 _CELL = "xxhash64(band, column, span) AS cell"
 _WIDENING = 4
 # With more candidates than this in a searcher's cell, a narrower search first pays for itself.
-_CROWDED_CELL = 60
+_CROWDED_CELL = 80
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,12 @@ class _Grid:
     radius_m: int
     days: int
 
+    def narrower(self) -> Self | None:
+        """A smaller search whose full answers are final. At distance 0 only age still ranks."""
+        if self.radius_m > 0:
+            return replace(self, radius_m=(self.radius_m + 1) // _WIDENING)
+        return replace(self, days=math.ceil(self.days / _WIDENING**2)) if self.days > 1 else None
+
     @property
     def _reach(self) -> float:
         """The radius in degrees, with room for distances that round down to it."""
@@ -53,7 +61,12 @@ class _Grid:
 
     def place(self, candidates: DataFrame) -> DataFrame:
         """Each candidate in its own cell, in every span in which it can be found."""
-        banded = candidates.withColumn("band", F.expr(f"floor(lat / {2 * self._reach}D)"))
+        banded = candidates.withColumns(
+            {
+                "band": F.expr(f"floor(lat / {2 * self._reach}D)"),
+                "last_day": F.expr(f"least(last_day, day + {self.days})"),
+            }
+        )
         spans = f"sequence(floor((day + 1) / {self.days}), floor(last_day / {self.days}))"
         return self._with_cells_in_band(banded).selectExpr(
             "*", "pmod(floor(lon / 360 * around), around) AS column", f"explode({spans}) AS span"
@@ -79,19 +92,18 @@ def nearest_earlier(events: DataFrame, k: int, radius_m: int, days: int) -> Data
     ``(distance, age, id, value)`` with the nearest first.
     """
     events, n_events = checkpoint_counted(events.select("id", *_SPOT_DAY, "value"))
-    candidates = checkpoint(_candidates(events, k, days))
-    searchers = candidates.where("position = 1")
-
-    answers = []
-    for radius in _radii(candidates, radius_m, days):
-        found = _search(searchers, candidates, n_events, _Grid(radius, days), k)
-        if radius < radius_m:
-            found = found.where(f"size(neighbours) = {k}")
-        found, n_found = checkpoint_counted(found)
+    candidates = checkpoint(_candidates(events, k, tasks_for(events.sparkSession, n_events)))
+    searchers, n_searchers = candidates.where("position = 1"), n_events
+
+    answers, widest = [], _Grid(radius_m, days)
+    for grid in _narrower_searches(candidates, widest):
+        found = _search(searchers, n_searchers, candidates, grid, k)
+        found, n_found = checkpoint_counted(found.where(f"size(neighbours) = {k}"))
         answers.append(found)
-        searchers = lookup_join(
-            searchers, found.select(*_SPOT_DAY), _SPOT_DAY, "left_anti", lookup_rows=n_found
+        searchers, n_searchers = checkpoint_counted(
+            lookup_join(searchers, found, _SPOT_DAY, "left_anti", lookup_rows=n_found)
         )
+    answers.append(_search(searchers, n_searchers, candidates, widest, k))
 
     answered = reduce(DataFrame.union, answers)
     return lookup_join(events, answered, _SPOT_DAY, "left", lookup_rows=n_events * k).selectExpr(
@@ -99,39 +111,38 @@ def nearest_earlier(events: DataFrame, k: int, radius_m: int, days: int) -> Data
     )
 
 
-def _candidates(events: DataFrame, k: int, days: int) -> DataFrame:
-    """The first ``k`` events of each spot and day, each with the ``last_day`` it can be found."""
+def _candidates(events: DataFrame, k: int, n_tasks: int) -> DataFrame:
+    """The first ``k`` events of each spot and day, with the ``last_day`` they rank, if any."""
     superseded = f"lead(day, {k}) OVER (PARTITION BY lon, lat ORDER BY day, id DESC)"
-    return top_k(events, _SPOT_DAY, "id", k).selectExpr(
+    # Searching costs far more than these rows' size suggests, so the number of tasks is fixed.
+    firsts = top_k(events, _SPOT_DAY, "id", k).repartition(n_tasks, "lon", "lat")
+    return firsts.selectExpr(
         "*",
-        f"least(day + {days}, {superseded}) AS last_day",
+        f"{superseded} AS last_day",
         "cos(radians(lat)) * cos(radians(lon)) AS x",
         "cos(radians(lat)) * sin(radians(lon)) AS y",
         "sin(radians(lat)) AS z",
     )
 
 
-def _radii(candidates: DataFrame, radius_m: int, days: int) -> list[int]:
-    """Rising radii up to ``radius_m``, from the widest at which cells are not crowded."""
-    radii = [radius_m]
-    while radii[0] > 0:
-        loads = _Grid(radii[0], days).place(candidates).groupBy(F.expr(_CELL)).count()
-        crowding = loads.selectExpr("sum(double(count) * count) / sum(count)").head()[0]
-        if (crowding or 0) <= _CROWDED_CELL:
-            break
-        radii.insert(0, radii[0] // _WIDENING)
-    return radii
+def _narrower_searches(candidates: DataFrame, grid: _Grid) -> list[_Grid]:
+    """The searches to run before ``grid``, starting from the widest whose cells are not crowded."""
+    if (narrower := grid.narrower()) is None:
+        return []
+    loads = grid.place(candidates).groupBy(F.expr(_CELL)).count()
+    crowding = loads.selectExpr("sum(double(count) * count) / sum(count)").head()[0] or 0
+    return [*_narrower_searches(candidates, narrower), narrower] if crowding > _CROWDED_CELL else []
 
 
 def _search(
-    searchers: DataFrame, candidates: DataFrame, n_candidates: int, grid: _Grid, k: int
+    searchers: DataFrame, n_searchers: int, candidates: DataFrame, grid: _Grid, k: int
 ) -> DataFrame:
     """The ``neighbours`` within the grid's radius of each spot and day that has any."""
     offered = grid.place(candidates).selectExpr(
         _CELL, "id", "value", "day AS since", "last_day", "x AS x2", "y AS y2", "z AS z2"
     )
     asking = grid.cover(searchers).selectExpr(_CELL, *_SPOT_DAY, "x", "y", "z")
-    pairs = salted_join(offered, asking, ["cell"], size_bound=n_candidates)
+    pairs = lookup_join(offered, asking, ["cell"], lookup_rows=4 * n_searchers)
 
     squared_chord = " + ".join(f"({axis} - {axis}2) * ({axis} - {axis}2)" for axis in "xyz")
     reach = ((grid.radius_m + 0.51) / EARTH_RADIUS_M) ** 2

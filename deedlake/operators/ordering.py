@@ -1,12 +1,11 @@
 """Order-dependent operators that never sort a whole table, or a whole hot group, in one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.session import max_group_rows
+from deedlake.session import tasks_for
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
 
 _MAX_RANGES = 10_000
@@ -33,13 +32,10 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
     totals of the ranges before it, which are at most ``_MAX_RANGES`` numbers.
     """
     rows, n_rows = checkpoint_counted(rows)
-    spark = rows.sparkSession
-    needed = max(math.ceil(n_rows / max_group_rows(spark)), spark.sparkContext.defaultParallelism)
+    n_ranges = min(tasks_for(rows.sparkSession, n_rows), _MAX_RANGES)
     # Range bounds come from a sample; the checkpoint makes both readers below see the same ones.
     ranged = checkpoint(
-        rows.repartitionByRange(min(needed, _MAX_RANGES), *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
+        rows.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
     )
     starts = (
         ranged.groupBy("_range")

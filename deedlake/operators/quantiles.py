@@ -7,22 +7,25 @@ gathered, so the rows of a hot group are never shuffled. One histogram is enough
 million prices, and each further one for a thousand times more.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedlake.functions.literals import quoted
 from deedlake.operators.joins import hot_groups, lookup_join, side_by_side
 from deedlake.session import max_group_rows
 from deedlake.sources.scratch import checkpoint_counted, checkpoint_measured
 
 # The first histogram knows no range, so its bins are about 1% wide on a logarithmic scale, which
 # absurd values cannot stretch. Later ones cut the bracket into equal bins.
-_BIN = """
-    floor(IF(_low = double('-inf'),
-             signum(_value) * log1p(abs(_value)) * 100,
-             (_value - _low) / (_high - _low) * 1024))"""
+_LOG_BIN = "floor(signum(_value) * log1p(abs(_value)) * 100)"
+_BIN = f"IF(_low = double('-inf'), {_LOG_BIN}, floor((_value - _low) / (_high - _low) * 1024))"
+_BIN_AGGREGATES = ("count(*) AS n", "min(_value) AS least", "max(_value) AS most")
+
+HISTOGRAM_COLUMNS = {"bin": "bigint", "n": "bigint", "least": "double", "most": "double"}
 
 
 class Quantile(NamedTuple):
@@ -69,6 +72,51 @@ def summarise(
     return summary.selectExpr(*keys, *measures)
 
 
+def histogram(rows: DataFrame, keys: Sequence[str], column: str, *aggregates: str) -> DataFrame:
+    """``HISTOGRAM_COLUMNS`` and further SQL ``aggregates`` for each group's bins of ``column``.
+
+    The bins are fixed, so the histograms of successive batches can be kept and added up.
+    """
+    return (
+        rows.withColumn("_value", F.expr(f"double({column})"))
+        .where("_value IS NOT NULL")
+        .groupBy(*keys, F.expr(f"{_LOG_BIN} AS bin"))
+        .agg(*map(F.expr, [*_BIN_AGGREGATES, *aggregates]))
+    )
+
+
+def quantile_from_histograms(
+    rows: DataFrame, histograms: DataFrame, keys: Sequence[str], quantile: Quantile, name: str
+) -> DataFrame:
+    """The exact ``quantile`` of a few groups, given histograms that cover each row once.
+
+    The histograms tell which bin holds each answer. Those bins become a filter that reaches the
+    scan, so if ``rows`` are stored sorted by the column, little else of them is read. The filter
+    has a term per group, which is why the groups must be few.
+    """
+    bins = (
+        histograms.groupBy(*keys, "bin")
+        .agg(*map(F.expr, ["sum(n) AS n", "min(least) AS least", "max(most) AS most"]))
+        .selectExpr("*", f"{quantile.p}D AS _p", "double(NULL) AS _position")
+    )
+    bracket = f"array({', '.join(f'string({part})' for part in ('_low', '_high', *keys))})"
+    searches, found = checkpoint_measured(
+        _shrink(bins, keys),
+        n_searches="count(*)",
+        n_wide=f"count_if({_is_wide(rows)})",
+        brackets=f"to_json(collect_list(IF(_answer IS NULL, {bracket}, NULL)))",
+    )
+    terms = [
+        f"{quantile.column} >= {low}D AND {quantile.column} <= {high}D"
+        + "".join(f" AND {key} = {quoted(value)}" for key, value in zip(keys, group, strict=True))
+        for low, high, *group in json.loads(found["brackets"])
+    ]
+    wanted = rows.where(" OR ".join(["false", *terms]))
+    values = wanted.selectExpr(*keys, f"double({quantile.column}) AS _value")
+    answers = _finish(values, searches, keys, found["n_searches"], found["n_wide"])
+    return answers.withColumnRenamed("_answer", name)
+
+
 def quantile_of_sorted(array: str, p: float) -> str:
     """SQL for the quantile ``p`` of a sorted array; null if it is empty."""
     return _value_at(array, f"({p}D * (size({array}) - 1))")
@@ -107,21 +155,11 @@ def _by_narrowing(
     hot: DataFrame,
     n_hot: int,
 ) -> DataFrame:
-    """The quantiles of the ``hot`` groups.
-
-    Each group has one search per quantile, numbered by ``_target``. A search holds a bracket from
-    ``_low`` to ``_high``, the number of values ``_inside`` it, and the wanted ``_position`` among
-    those, until it has its ``_answer``.
-    """
-    search, n_targets = [*keys, "_target"], len(quantiles)
+    """The quantiles of the ``hot`` groups, by one search each, numbered in ``_target``."""
+    n_targets = len(quantiles)
     columns = ", ".join(f"{i}, double({q.column})" for i, q in enumerate(quantiles.values()))
     shares = ", ".join(f"{i}, {q.p}D" for i, q in enumerate(quantiles.values()))
     values = rows.selectExpr(*keys, f"stack({n_targets}, {columns}) AS (_target, _value)")
-
-    def inside(searches: DataFrame) -> DataFrame:
-        beside = lookup_join(values, searches, search, lookup_rows=n_hot * n_targets)
-        return beside.where("_value >= _low AND _value <= _high")
-
     searches = hot.selectExpr(
         *keys,
         f"stack({n_targets}, {shares}) AS (_target, _p)",
@@ -131,48 +169,68 @@ def _by_narrowing(
         "double(NULL) AS _position",
         "double(NULL) AS _answer",
     )
-    is_wide, n_wide = f"_answer IS NULL AND _inside > {max_group_rows(rows.sparkSession)}", n_hot
+    n_searches = n_hot * n_targets
+    answers = _finish(values, searches, [*keys, "_target"], n_searches, n_wide=n_searches)
+    pivot = [f"max(IF(_target = {i}, _answer, NULL)) AS {name}" for i, name in enumerate(quantiles)]
+    return answers.groupBy(*keys).agg(*map(F.expr, pivot))
+
+
+def _is_wide(rows: DataFrame) -> str:
+    return f"_answer IS NULL AND _inside > {max_group_rows(rows.sparkSession)}"
+
+
+def _finish(
+    values: DataFrame, searches: DataFrame, keys: Sequence[str], n_searches: int, n_wide: int
+) -> DataFrame:
+    """Narrow ``searches`` until each has its ``_answer`` or few enough values to sort.
+
+    A search holds a bracket from ``_low`` to ``_high``, the number of values ``_inside`` it, and
+    the wanted ``_position`` among those.
+    """
+
+    def inside(chosen: DataFrame) -> DataFrame:
+        beside = lookup_join(values, chosen, keys, lookup_rows=n_searches)
+        return beside.where("_value >= _low AND _value <= _high")
+
+    is_wide = _is_wide(values)
     while n_wide:
-        narrowed = _narrow(inside(searches.where(is_wide)), search)
+        bins = (
+            inside(searches.where(is_wide))
+            .groupBy(*keys, "_p", "_position", F.expr(f"{_BIN} AS bin"))
+            .agg(*map(F.expr, _BIN_AGGREGATES))
+        )
         searches, measured = checkpoint_measured(
-            narrowed.unionByName(searches.where(f"NOT ({is_wide})")), n_wide=f"count_if({is_wide})"
+            _shrink(bins, keys).unionByName(searches.where(f"NOT ({is_wide})")),
+            n_wide=f"count_if({is_wide})",
         )
         n_wide = measured["n_wide"]
 
-    answered = searches.where("_answer IS NOT NULL").select(*search, "_answer")
-    answers = _gather(inside(searches.where("_answer IS NULL")), search).union(answered)
-    pivot = [f"max(IF(_target = {i}, _answer, NULL)) AS {name}" for i, name in enumerate(quantiles)]
-    return answers.groupBy(*keys).agg(*map(F.expr, pivot))
+    return (
+        inside(searches.where("_answer IS NULL"))
+        .groupBy(*keys, "_position")
+        .agg(F.expr("sort_array(collect_list(_value)) AS _sorted"))
+        .selectExpr(*keys, f"{_value_at('_sorted', '_position')} AS _answer")
+        .union(searches.where("_answer IS NOT NULL").select(*keys, "_answer"))
+    )
 
 
-def _narrow(inside: DataFrame, search: Sequence[str]) -> DataFrame:
-    """One histogram pass: shrink each bracket to the bins of the two ranks around its position."""
-    histogram = f"PARTITION BY {', '.join(search)}"
-    position = f"coalesce(_position, _p * (sum(_n) OVER ({histogram}) - 1))"
-    through = f"sum(_n) OVER ({histogram} ORDER BY _bin)"
+def _shrink(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Searches whose brackets are the bins of the two ranks around each wanted position."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    position = f"coalesce(_position, _p * (sum(n) OVER ({group}) - 1))"
+    through = f"sum(n) OVER ({group} ORDER BY bin)"
     # The answer is known if the ranks are the top of one bin and the bottom of the next, or share
     # a bin whose values are all equal.
-    answer = _interpolated("min(_most)", "max(_least)", "min(_position)")
+    answer = _interpolated("min(most)", "max(least)", "min(_position)")
     return (
-        inside.groupBy(*search, "_p", "_position", F.expr(f"{_BIN} AS _bin"))
-        .agg(*map(F.expr, ["count(*) AS _n", "min(_value) AS _least", "max(_value) AS _most"]))
-        .withColumns({"_position": F.expr(position), "_through": F.expr(through)})
-        .where("_through > floor(_position) AND _through - _n <= ceil(_position)")
-        .groupBy(*search, "_p")
+        bins.withColumns({"_position": F.expr(position), "_through": F.expr(through)})
+        .where("_through > floor(_position) AND _through - n <= ceil(_position)")
+        .groupBy(*keys, "_p")
         .agg(
-            F.expr("min(_least) AS _low"),
-            F.expr("max(_most) AS _high"),
-            F.expr("sum(_n) AS _inside"),
-            F.expr("max(_position - (_through - _n)) AS _position"),
-            F.expr(f"IF(min(_most) <= max(_least), {answer}, NULL) AS _answer"),
+            F.expr("min(least) AS _low"),
+            F.expr("max(most) AS _high"),
+            F.expr("sum(n) AS _inside"),
+            F.expr("max(_position - (_through - n)) AS _position"),
+            F.expr(f"IF(min(most) <= max(least), {answer}, NULL) AS _answer"),
         )
     )
-
-
-def _gather(inside: DataFrame, search: Sequence[str]) -> DataFrame:
-    """Finish the searches whose brackets hold few enough values to sort."""
-    return (
-        inside.groupBy(*search, "_position")
-        .agg(F.expr("sort_array(collect_list(_value)) AS _sorted"))
-        .selectExpr(*search, f"{_value_at('_sorted', '_position')} AS _answer")
-    )

@@ -1,5 +1,6 @@
 """The Spark session: building one, the size limits read from it, and running jobs side by side."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -21,6 +22,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to use every core and to give none more rows than a group may have."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / max_group_rows(spark)))
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the command line. The library also works in any session it is given."""
     defaults = {
@@ -28,6 +34,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A refresh compiles a few hundred small stages, more than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression dominates planning time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

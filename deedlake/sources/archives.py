@@ -11,6 +11,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -54,7 +55,7 @@ def _find_extract(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     return next((m for m in archive.infolist() if m.filename.lower().endswith(".txt")), None)
 
 
-def _inspect(content: bytes) -> Record:
+def _inspect(content: bytes, min_bytes: int) -> Record:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         member = _find_extract(archive)
         if member is None:
@@ -64,7 +65,7 @@ def _inspect(content: bytes) -> Record:
             n_lines = sum(map(len, delimited.read_line_blocks(stream)))
 
     found = {"member": member.filename, "n_bytes": member.file_size}
-    if member.file_size < MIN_EXTRACT_BYTES:
+    if member.file_size < min_bytes:
         return {**found, "status": "too_small"}
     if DEPARTMENT_HEADER not in header.spelt or header.has_collision:
         return {**found, "status": "bad_header"}
@@ -77,21 +78,22 @@ def _inspect(content: bytes) -> Record:
     }
 
 
-def _audit_one(archive: Record) -> list[Record]:
+def _audit_one(archive: Record, min_bytes: int) -> list[Record]:
     try:
-        found = _inspect(archive["content"] or b"")
+        found = _inspect(archive["content"] or b"", min_bytes)
     except _DAMAGE:
         found = {"status": "unreadable"}
     return [{"url": archive["url"], **found}]
 
 
-def audit_archives(archives: DataFrame) -> DataFrame:
+def audit_archives(archives: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> DataFrame:
     """One row per archive. A bad archive never stops the job.
 
     ``status`` is 'unreadable', 'no_text', 'too_small', 'bad_header' or 'ok'. An 'ok' archive can
     be landed; ``missing`` lists the required columns that it would still need to be analysed.
     """
-    return flat_map(archives.select("url", "content"), _audit_one, _AUDIT_SCHEMA)
+    audit = partial(_audit_one, min_bytes=min_bytes)
+    return flat_map(archives.select("url", "content"), audit, _AUDIT_SCHEMA)
 
 
 def _blocks(archives: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -109,9 +111,9 @@ def _blocks(archives: DataFrame, columns: Sequence[str]) -> DataFrame:
 class AuditedArchives:
     """Archives together with their checkpointed ``audit``, ready to be read."""
 
-    def __init__(self, archives: DataFrame):
+    def __init__(self, archives: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES):
         self._archives = archives
-        audit = audit_archives(archives)
+        audit = audit_archives(archives, min_bytes)
         self.audit, self._size = checkpoint_measured(
             audit,
             as_lookup=lookup_size(audit),

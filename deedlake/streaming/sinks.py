@@ -1,6 +1,6 @@
 """What the streaming jobs share: progress in the lake, and appends that a replay cannot double."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,11 @@ class BatchLog:
     def __init__(self, lake: Lake, name: str, columns: Mapping[str, str]):
         self._table = lake.table(TableSpec(name, {**columns, "batch": "bigint"}, (), ("batch",)))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.replace_partitions(rows.withColumn("batch", F.lit(batch_id)), rebalance=False)
+    def append(self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+        """Store a batch. ``sort_by`` orders each file, so that filters can skip most of it."""
+        stamped = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        ordered = stamped.sortWithinPartitions("batch", *sort_by)
+        self._table.replace_partitions(ordered, rebalance=False)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")

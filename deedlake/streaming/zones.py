@@ -3,13 +3,20 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deedlake.functions.literals import quoted
 from deedlake.lake import Lake
 from deedlake.market import PARIS, Market
 from deedlake.operators import zone_records
-from deedlake.operators.figures import zone_figures
+from deedlake.operators.figures import in_cents
+from deedlake.operators.quantiles import (
+    HISTOGRAM_COLUMNS,
+    histogram,
+    median,
+    quantile_from_histograms,
+)
 from deedlake.operators.sales import sales_in
 from deedlake.plans.load import set_aside_records, store_zone_figures
 from deedlake.schemas import ZONE_FIGURES, ZONE_TABLE, TableSpec
@@ -17,12 +24,9 @@ from deedlake.session import run_together
 from deedlake.sources.scratch import checkpoint
 from deedlake.streaming.sinks import BatchLog, resumable
 
-_SALE_COLUMNS = {
-    "code_postal": "string",
-    "arrondissement": "int",
-    "area": "double",
-    "prix_m2": "double",
-}
+_ZONE = {"code_postal": "string", "arrondissement": "int"}
+_PRICE_COLUMNS = {"code_postal": "string", "prix_m2": "double"}
+_BIN_COLUMNS = {**_ZONE, **HISTOGRAM_COLUMNS, "total_prix_m2": "double", "total_area": "double"}
 
 _TURN = "produced_at: timestamp_ntz, record_id: bigint"
 _FIGURES = ", ".join(f"{name}: {kind}" for name, kind in ZONE_FIGURES.items())
@@ -41,24 +45,46 @@ _STANDINGS = TableSpec(
 )
 
 
+def _figures_so_far(prices: DataFrame, bins: DataFrame) -> DataFrame:
+    """The zone figures from the batches' histograms, and from one bin of prices for the median."""
+    medians = quantile_from_histograms(
+        prices, bins, ["code_postal"], median("prix_m2"), "prix_m2_median"
+    )
+    sums = bins.groupBy(*_ZONE).agg(
+        F.expr("sum(total_prix_m2) / sum(n) AS prix_m2_moyen"),
+        F.expr("min(least) AS prix_m2_min"),
+        F.expr("max(most) AS prix_m2_max"),
+        F.expr("sum(n) AS nb_transactions"),
+        F.expr("sum(total_area) / sum(n) AS surface_moyenne"),
+    )
+    return in_cents(sums.join(medians, "code_postal"))
+
+
 def refresh_zones(
     lines: DataFrame, lake: Lake, run_time: datetime, market: Market = PARIS
 ) -> DataStreamWriter:
     """After each batch, upsert the figures of all the market's sales so far as the run's period.
 
-    Medians of batches cannot be combined, so the cleaned sales are kept in a narrow table and the
-    figures are computed from that. Only the market's first department counts, since a stream
-    cannot know that it will never have a line.
+    Medians of batches cannot be combined, so each batch stores its prices, sorted, and a histogram
+    of them. A refresh then reads the histograms and only the prices near each median. Only the
+    market's first department counts, since a stream cannot know that it will never have a line.
     """
     sales = sales_in(lines.where(f"code_departement = {quoted(market.departments[0])}"), market)
-    history = BatchLog(lake, "streamed_sales", _SALE_COLUMNS)
+    prices = BatchLog(lake, "streamed_prices", _PRICE_COLUMNS)
+    bins = BatchLog(lake, "streamed_price_bins", _BIN_COLUMNS)
+    totals = ("sum(prix_m2) AS total_prix_m2", "sum(area) AS total_area")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch, batch_id)
-        so_far = history.read()
-        store_zone_figures(lake, zone_figures(so_far, size_bound=so_far.count()), run_time)
+        batch = checkpoint(batch)
+        run_together(
+            lake.spark,
+            lambda: prices.append(batch, batch_id, sort_by=list(_PRICE_COLUMNS)),
+            lambda: bins.append(histogram(batch, list(_ZONE), "prix_m2", *totals), batch_id),
+        )
+        store_zone_figures(lake, _figures_so_far(prices.read(), bins.read()), run_time)
 
-    return resumable(sales.select(*_SALE_COLUMNS), lake, "refresh_zones").foreachBatch(refresh)
+    narrow = sales.select(*_ZONE, "area", "prix_m2")
+    return resumable(narrow, lake, "refresh_zones").foreachBatch(refresh)
 
 
 def apply_records(records: DataFrame, lake: Lake) -> DataStreamWriter:

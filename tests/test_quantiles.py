@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from deedlake.operators import quantiles
-from deedlake.operators.quantiles import Quantile, median, summarise
+from deedlake.operators.quantiles import (
+    Quantile,
+    histogram,
+    median,
+    quantile_from_histograms,
+    summarise,
+)
 from tests.comparing import assert_rows
 
 PS = (0, 0.25, 0.5, 0.9, 1)
@@ -60,6 +66,16 @@ def test_a_hot_group_gathers_no_more_than_the_limit(rows, limits, monkeypatch):
     assert 2 < sizes.selectExpr("max(gathered)").head()[0] <= 25
 
 
+@pytest.mark.parametrize("group_rows", [10_000, 25])
+def test_histograms_of_batches_lead_to_the_exact_median(rows, limits, group_rows):
+    limits(group_rows)
+    batches = [rows.where(f"pmod(hash(x), 2) = {half}") for half in (0, 1)]
+    first, second = (histogram(batch, ["name"], "x") for batch in batches)
+    found = quantile_from_histograms(rows, first.union(second), ["name"], median("x"), "middle")
+    medians = {name: expected(values)[PS.index(0.5)] for name, values in awkward_groups().items()}
+    assert {"all null": None, **dict(found.collect())} == medians
+
+
 def test_several_columns_of_one_hot_group(spark, limits):
     limits(50)
     rows = spark.range(1000).selectExpr("int(id) AS a", "IF(id < 10, -id * 1.5D, NULL) AS b")
