@@ -1,10 +1,15 @@
-"""Telling apartments, houses and business premises apart where the source leaves the type out."""
+"""Telling apartments, houses and business premises apart where the source leaves the type out.
+
+Every feature is cut into a few fixed classes, so the training lines collapse into counted cells.
+The tree learns from those: its work does not grow with the data, and its result does not depend on
+how the lines were partitioned.
+"""
 
 import logging
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.functions.literals import is_one_of, quoted
@@ -18,58 +23,74 @@ log = logging.getLogger(__name__)
 PROPERTY_TYPES = ("Appartement", "Maison", "Local commercial")
 
 _TYPES = f"array({', '.join(map(quoted, PROPERTY_TYPES))})"
-_SHARES = [f"share_{label}" for label in range(len(PROPERTY_TYPES))]
-_FEATURES = ["area", "rooms", "area_per_room", "price", "prix_m2", *_SHARES]
-# A code's shares are shrunk as if it had this many more lines of each type.
+# Each feature as a scale on which one class is one unit wide, and its highest class.
+_FEATURES = {
+    "area": ("ln(area) * 6", 40),
+    "rooms": ("rooms", 10),
+    "area per room": ("ln(try_divide(area, rooms)) * 4", 20),
+    "price per m2": ("ln(prix_m2) * 2", 22),
+    "houses in the postal code": ("house_share * 10", 10),
+}
+# A code's share of houses is shrunk as if it had this many more lines of each type.
 _PRIOR_LINES = 3
+_TRAINING_TASKS = 4
+
 
+def _classes() -> Column:
+    """A line's class in each feature. A missing value is -1, which a tree can split off."""
+    classes = (
+        f"IF({scale} IS NULL, -1, floor(least(greatest({scale}, 0), {top})))"
+        for scale, top in _FEATURES.values()
+    )
+    return F.expr(f"CAST(array({', '.join(classes)}) AS array<double>)")
 
-def _with_features(rows: DataFrame, mix: DataFrame) -> DataFrame:
-    """Add the ``features`` vector. A missing value is -1, which a tree can split off."""
-    known = (
-        lookup_join(rows, mix, ["code_postal"], "left", lookup_rows=POSTAL_CODES + 1)
-        .withColumn("area_per_room", F.expr("try_divide(area, rooms)"))
-        .fillna(-1, _FEATURES)
+
+def _fit(training: DataFrame) -> DecisionTreeClassificationModel:
+    cells = checkpoint(
+        training.groupBy("classes", "label")
+        .count()
+        .repartition(_TRAINING_TASKS, "classes")
+        .sortWithinPartitions("classes", "label")
+    )
+    labels = {"ml_attr": {"type": "nominal", "vals": list(PROPERTY_TYPES)}}
+    tree = DecisionTreeClassifier(
+        weightCol="count", maxDepth=7, maxBins=64, minWeightFractionPerNode=0.001, seed=1
     )
-    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(known)
+    vectors = cells.withColumn("features", array_to_vector("classes"))
+    return tree.fit(vectors.withMetadata("label", labels))
 
 
 def infer_types(lines: DataFrame, test_year: int) -> DataFrame:
     """Predict the type of the untyped lines, and of the typed ones from ``test_year`` on.
 
-    A decision tree learns from the earlier typed lines: their size, rooms and price, and the mix
-    of types in their postal code. Its accuracy on the later typed lines is logged.
+    The earlier typed lines are the training set. Accuracy on the later ones is logged.
     """
     rows, measured = checkpoint_measured(
         with_sale_date(with_amounts(lines).where("area > 0"))
         .where(f"type_local IS NULL OR ({is_one_of('type_local', PROPERTY_TYPES)} AND annee > 0)")
         .withColumn("rooms", whole_number("nombre_pieces_principales"))
         .selectExpr(
-            *("line_id", "type_local", "code_postal", "area", "rooms", "price"),
-            "IF(prix_m2 < double('inf'), prix_m2, NULL) AS prix_m2",
+            *("line_id", "type_local", "code_postal", "area", "rooms", "prix_m2"),
             f"IF(annee < {test_year}, array_position({_TYPES}, type_local) - 1D, NULL) AS label",
         ),
         n_training="count(label)",
     )
-    training, asked = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
     if not measured["n_training"]:
-        return training.selectExpr("line_id", "type_local", "type_local AS predicted_type")
+        return rows.selectExpr("line_id", "type_local", "'' AS predicted_type").limit(0)
 
-    lines_with_prior = f"(count(*) + {_PRIOR_LINES * len(PROPERTY_TYPES)})"
+    houses = f"count_if(type_local = 'Maison') + {_PRIOR_LINES}"
     mix = checkpoint(
-        training.groupBy("code_postal").agg(
-            *(
-                F.expr(f"(count_if(label = {label}) + {_PRIOR_LINES}) / {lines_with_prior} {share}")
-                for label, share in enumerate(_SHARES)
-            )
-        )
+        rows.where("label IS NOT NULL")
+        .groupBy("code_postal")
+        .agg(F.expr(f"({houses}) / (count(*) + {_PRIOR_LINES * len(PROPERTY_TYPES)}) house_share"))
     )
-    classes = {"ml_attr": {"type": "nominal", "vals": list(PROPERTY_TYPES)}}
-    tree = DecisionTreeClassifier(maxDepth=7, maxBins=48, minInstancesPerNode=10, seed=1)
-    model = tree.fit(_with_features(training, mix).withMetadata("label", classes))
+    placed = lookup_join(rows, mix, ["code_postal"], "left", lookup_rows=POSTAL_CODES + 1)
+    classed = placed.withColumn("classes", _classes())
+    model = _fit(classed.where("label IS NOT NULL"))
 
+    asked = classed.where("label IS NULL").withColumn("features", array_to_vector("classes"))
     predicted, score = checkpoint_measured(
-        model.transform(_with_features(asked, mix)).selectExpr(
+        model.transform(asked).selectExpr(
             "line_id", "type_local", f"{_TYPES}[int(prediction)] AS predicted_type"
         ),
         n_typed="count(type_local)",

@@ -156,11 +156,11 @@ def test_types_are_inferred_better_than_by_the_commonest(spark, sample_dir):
     assert wrong <= 0.7 * sum(x.type_local != commonest for x in held_out)
 
 
-def test_inferred_types_do_not_see_the_types_they_predict(spark, messy_dir):
+def test_inferred_types_depend_on_neither_held_out_types_nor_partitioning(spark, messy_dir):
     lines = read_lines(spark, messy_dir)
     honest, changed = (
         dict(property_type.infer_types(given, 2025).drop("type_local").collect())
-        for given in (lines, with_2025_changed(lines, "type_local", "Maison"))
+        for given in (lines, with_2025_changed(lines, "type_local", "Maison").repartition(5))
     )
     assert set(honest.values()) <= set(property_type.PROPERTY_TYPES)
     assert honest.items() <= changed.items()
