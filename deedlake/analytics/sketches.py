@@ -31,18 +31,30 @@ SUMMARY_TABLE = TableSpec(
     partition_by=("annee",),
 )
 
+# Every scan task makes a sketch of a hot key. Merging them by shard first keeps any one task from
+# having to merge them all.
+_SHARD = "spark_partition_id() DIV 500 AS shard"
+
 # Each bucket of a summary starts 1.5% above the last, so its middle is within 0.75% of any member.
 _BUCKET_RATIO = 1.015
 
 
-def approximate_quantiles(lines: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The 10th, 50th and 90th price percentiles of each code and of 'all', in a single pass."""
-    estimate = f"percentile_approx(prix_m2, array(0.1, 0.5, 0.9), {round(1 / rank_error)})"
+def approximate_quantiles(lines: DataFrame, k: int = 8192) -> DataFrame:
+    """The 10th, 50th and 90th price percentiles of each code and of 'all', in a single pass.
+
+    A KLL sketch of size ``k`` is exact up to that many sales. Beyond, the default errs by under
+    0.05% of the ranks 99 times in 100.
+    """
+    percentiles = "kll_sketch_get_quantile_double(sketch, array(0.1D, 0.5D, 0.9D))"
     return (
         sales_of(lines)
-        .selectExpr("explode(array(code_postal, 'all')) AS place", "prix_m2")
+        .selectExpr("code_postal", "prix_m2", _SHARD)
+        .groupBy("code_postal", "shard")
+        .agg(F.expr("count(*) AS n"), F.expr(f"kll_sketch_agg_double(prix_m2, {k}) AS sketch"))
+        .withColumn("place", F.expr("explode(array(code_postal, 'all'))"))
         .groupBy("place")
-        .agg(F.expr("count(*) AS n_sales"), F.expr(f"{estimate} AS p"))
+        .agg(F.expr("sum(n) AS n_sales"), F.expr(f"kll_merge_agg_double(sketch, {k}) AS sketch"))
+        .withColumn("p", F.expr(percentiles))
         .selectExpr("place", "n_sales", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")
     )
 
@@ -91,12 +103,14 @@ def distinct_addresses(lines: DataFrame) -> DataFrame:
     return (
         at_addresses(dated(with_postal_code(lines)))
         .withColumn("dept", department("code_postal"))
-        .selectExpr("dept", "annee", f"xxhash64({', '.join(ADDRESS)}) AS address")
+        .selectExpr("dept", "annee", f"xxhash64({', '.join(ADDRESS)}) AS address", _SHARD)
+        .groupBy("dept", "annee", "shard")
+        .agg(F.expr("count(*) AS n"), F.expr("theta_sketch_agg(address, 14) AS sketch"))
         .withColumn("annee", F.expr("explode(array(annee, 0))"))
         .groupBy("dept", "annee")
         .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("theta_sketch_estimate(theta_sketch_agg(address, 14)) AS n_addresses"),
+            F.expr("sum(n) AS n_lines"),
+            F.expr("theta_sketch_estimate(theta_union_agg(sketch, 14)) AS n_addresses"),
         )
     )
 

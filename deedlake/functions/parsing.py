@@ -13,12 +13,8 @@ DATE_PATTERN = "dd/MM/yyyy"
 _NUMBER = quoted(r"\A *+[+-]?+(?:[0-9]++[.,]?+[0-9]*+|[.,][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z")
 
 
-def _number_text(text: str) -> str:
-    return f"IF({text} RLIKE {_NUMBER}, replace({text}, ',', '.'), NULL)"
-
-
 def _number(text: str) -> str:
-    value = f"CAST({_number_text(text)} AS DOUBLE)"
+    value = f"CAST(IF({text} RLIKE {_NUMBER}, replace({text}, ',', '.'), NULL) AS DOUBLE)"
     # Infinity minus itself is NaN, which turns an overflow such as '1e999' into null without a
     # branch, so the text is parsed only once.
     return f"nanvl({value} + ({value} - {value}), NULL)"
@@ -29,16 +25,15 @@ def number(text: str) -> Column:
     return F.expr(_number(text))
 
 
-def decimal(text: str, kind: str) -> Column:
+def decimal(text: str, kind: str, parsed: str | None = None) -> Column:
     """The number as written, rounded half away from zero to the decimal type ``kind``.
 
     The digits are not passed through a double, so '1,005' gives 1.01. Too large gives null.
+    ``parsed`` may name a column that already holds ``number(text)``, to save checking it again.
     """
-    value = _number(text)
-    return F.expr(
-        f"try_cast(CASE WHEN {value} = 0 THEN '0' WHEN {value} <> 0 THEN {_number_text(text)} END"
-        f" AS {kind})"
-    )
+    value = parsed or _number(text)
+    digits = f"CASE WHEN {value} = 0 THEN '0' WHEN {value} <> 0 THEN replace({text}, ',', '.') END"
+    return F.expr(f"try_cast({digits} AS {kind})")
 
 
 def whole_number(text: str) -> Column:

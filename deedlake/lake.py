@@ -5,9 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from deedlake.functions.literals import quoted
 from deedlake.functions.periods import period_columns
 from deedlake.market import Period
 from deedlake.schemas import MARKET_TABLE, PERIOD, ZONE_TABLE, TableSpec
@@ -19,10 +17,6 @@ from deedlake.sources.stored import StoredTable, replacing
 log = logging.getLogger(__name__)
 
 
-def _run_label(run: datetime | str) -> str:
-    return f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run
-
-
 class Lake:
     """Everything that the jobs store, under one root in shared storage.
 
@@ -55,16 +49,15 @@ class Lake:
         folder = self.root / "reports" / name / f"annee={period.year}/mois={period.month}"
         return self.spark.read.text(folder.path, wholetext=True).head().value
 
-    def write_audit(self, name: str, run: datetime | str, rows: DataFrame) -> None:
-        """Store audit rows under their run, so that running it again adds none."""
-        stamped = rows.withColumn("run", F.lit(_run_label(run)))
-        replacing(stamped, ["run"]).parquet((self.root / "audit" / name).path)
-
-    def read_audit(self, name: str, run: datetime | str, schema: StructType) -> DataFrame:
-        """The audit rows of one run. The schema is given, since there may be none."""
-        reader = self.spark.read.schema(StructType([*schema, StructField("run", StringType())]))
-        rows = reader.parquet((self.root / "audit" / name).path)
-        return rows.where(f"run = {quoted(_run_label(run))}").drop("run")
+    def write_audit(self, name: str, run: datetime | str, rows: DataFrame) -> DataFrame:
+        """Store audit rows under their run, so that running it again adds none; read them back."""
+        folder = self.root / "audit" / name
+        label = f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run
+        stamped, written = observed(rows.withColumn("run", F.lit(label)), n_rows="count(*)")
+        replacing(stamped, ["run"]).parquet(folder.path)
+        if not written.get["n_rows"]:
+            return rows.limit(0)
+        return self.spark.read.schema(rows.schema).parquet((folder / f"run={label}").path)
 
     def record_sources(self, name: str, run: datetime | str, sources: DataFrame) -> None:
         """Store what became of each source. Any ``status`` but 'ok' says why it was set aside."""

@@ -35,23 +35,39 @@ _FACTORS = {
 _NORMAL_IQR = 1.349
 
 
+def _quartiles(sales: DataFrame) -> DataFrame:
+    """Each trait's count and quartiles per postal code, and for the country as code ''.
+
+    They are read off histograms in steps of a tenth of the trait's least spread, which add up
+    exactly, so the scores do not depend on partitioning.
+    """
+    steps = ", ".join(f"'{name}', {name}, {spread / 10}D" for name, (_, spread) in _TRAITS.items())
+    group = "PARTITION BY code_postal, trait"
+    quartiles = ", ".join(f"min(IF(share >= {p}, value, NULL))" for p in (0.25, 0.5, 0.75))
+    return (
+        sales.selectExpr("code_postal", f"stack({len(_TRAITS)}, {steps}) AS (trait, value, step)")
+        .where("value IS NOT NULL")
+        .groupBy("code_postal", "trait", F.expr("rint(value / step) * step AS value"))
+        .count()
+        .withColumn("code_postal", F.expr("explode(array(code_postal, ''))"))
+        .groupBy("code_postal", "trait", "value")
+        .agg(F.expr("sum(count) AS n"))
+        .selectExpr("*", f"sum(n) OVER ({group} ORDER BY value) / sum(n) OVER ({group}) AS share")
+        .groupBy("code_postal", "trait")
+        .agg(F.expr("sum(n) AS n"), F.expr(f"array({quartiles}) AS quartiles"))
+    )
+
+
 def _norms(sales: DataFrame, min_sales: int) -> DataFrame:
     """The quartiles of each trait in each code; the country's where the code has too few values."""
-    quartiles = checkpoint(
-        sales.withColumn("code_postal", F.expr("explode(array(code_postal, ''))"))
+    usual = checkpoint(
+        _quartiles(sales)
         .groupBy("code_postal")
-        .agg(
-            *(
-                F.expr(
-                    f"IF(count({trait}) >= {min_sales} OR code_postal = '',"
-                    f" percentile_approx({trait}, array(0.25, 0.5, 0.75), 200), NULL) AS {trait}"
-                )
-                for trait in _TRAITS
-            )
-        )
+        .pivot("trait", list(_TRAITS))
+        .agg(F.expr(f"max(IF(n >= {min_sales} OR code_postal = '', quartiles, NULL))"))
     )
-    country = quartiles.where("code_postal = ''").selectExpr("struct(*) AS country")
-    return side_by_side(quartiles.where("code_postal <> ''"), country, []).selectExpr(
+    country = usual.where("code_postal = ''").selectExpr("struct(*) AS country")
+    return side_by_side(usual.where("code_postal <> ''"), country, []).selectExpr(
         "code_postal",
         *(f"coalesce({trait}, country.{trait}) AS usual_{trait}" for trait in _TRAITS),
     )

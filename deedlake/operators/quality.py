@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deedlake.functions import parsing
 from deedlake.functions.literals import is_one_of, quoted
 from deedlake.market import APARTMENT_SALES, PARIS, Market, SaleRules
+from deedlake.operators.joins import side_by_side
 from deedlake.operators.sales import sale_candidates, sale_tests, sales_of, with_amounts
 from deedlake.schemas import SOURCE_COLUMNS
 
@@ -25,6 +26,7 @@ def funnel(lines: DataFrame, market: Market = PARIS) -> DataFrame:
     """Lines left and dropped by each filter in turn, from the extract to the market's sales.
 
     One pass counts the funnel of every target department; the analysed one is picked afterwards.
+    The lines of other departments are counted without reading any column.
     """
     tests = {
         **sale_tests(market.rules),
@@ -33,7 +35,8 @@ def funnel(lines: DataFrame, market: Market = PARIS) -> DataFrame:
     first_failed = " ".join(
         f"WHEN ({test}) IS NOT TRUE THEN {passed}" for passed, test in enumerate(tests.values())
     )
-    scored = with_amounts(lines).selectExpr(
+    targeted = lines.where(is_one_of("code_departement", market.departments))
+    scored = with_amounts(targeted).selectExpr(
         "code_departement", f"CASE {first_failed} ELSE {len(tests)} END AS passed"
     )
 
@@ -46,9 +49,11 @@ def funnel(lines: DataFrame, market: Market = PARIS) -> DataFrame:
 
     analysed = " ".join(map(left_after_each_step, market.departments))
     nothing = f"array_repeat(0L, {len(tests) + 1})"
+    filtered = scored.selectExpr(f"CASE {analysed} ELSE {nothing} END AS counts")
     steps = ", ".join(map(quoted, ["input", "department", *tests]))
     return (
-        scored.selectExpr(f"array(count(*)) || CASE {analysed} ELSE {nothing} END AS counts")
+        side_by_side(filtered, lines.selectExpr("count(*) AS n_lines"), [])
+        .selectExpr("array(n_lines) || counts AS counts")
         .selectExpr("counts", f"posexplode(array({steps})) AS (step_no, step)")
         .selectExpr(
             "step_no",

@@ -162,13 +162,18 @@ def typed_transactions(lines: DataFrame, date_pattern: str = parsing.DATE_PATTER
     """
     kinds = TRANSACTION_TABLE.columns
     complete = add_missing_columns(lines, {**kinds, **dict.fromkeys(SOURCE_COLUMNS, "string")})
-    decimals = ("valeur_fonciere", "surface_reelle_bati", "longitude", "latitude")
-    typed = with_amounts(complete).withColumns(
+    doubles = {
+        "valeur_fonciere": "price",
+        "surface_reelle_bati": "area",
+        "longitude": "lon",
+        "latitude": "lat",
+    }
+    typed = with_coordinates(with_amounts(complete)).withColumns(
         {
             "date_mutation": parsing.exact_date("date_mutation", date_pattern),
             "nombre_pieces_principales": parsing.whole_number("nombre_pieces_principales"),
             "prix_m2": try_cents("prix_m2"),
-            **{name: parsing.decimal(name, kinds[name]) for name in decimals},
+            **{name: parsing.decimal(name, kinds[name], doubles[name]) for name in doubles},
         }
     )
     return typed.withColumns(

@@ -105,14 +105,12 @@ def quarantine_bad_lines(
     The tables are ``audit/accepted_sales`` and, with all source columns, ``audit/quarantine``.
     """
     lake, lines = Lake(spark, lake_dir), read_lines(spark, data_dir)
-    bad = quality.quarantined(lines)
-    run_together(
+    _, quarantine = run_together(
         spark,
         lambda: lake.write_audit("accepted_sales", run_time, sales_of(lines)),
-        lambda: lake.write_audit("quarantine", run_time, bad),
+        lambda: lake.write_audit("quarantine", run_time, quality.quarantined(lines)),
     )
-    stored = lake.read_audit("quarantine", run_time, bad.schema)
-    return stored.select("line_id", "reason", "raw_value")
+    return quarantine.select("line_id", "reason", "raw_value")
 
 
 def load_typed_transactions(

@@ -21,7 +21,6 @@ from deedlake.session import max_group_rows
 from deedlake.sources import delimited
 from deedlake.sources.files import Record, flat_map
 from deedlake.sources.scratch import checkpoint_measured
-from deedlake.sources.storage import Folder
 
 MIN_EXTRACT_BYTES = 1000
 
@@ -44,11 +43,11 @@ _DAMAGE = (
 )
 
 
-def archives_in_folder(folder: Folder) -> DataFrame:
-    """The files of a download folder. Each is named after its url, percent-encoded."""
-    name = "replace(substring_index(path, '/', -1), '+', '%2B')"
-    files = folder.spark.read.format("binaryFile").load(folder.path)
-    return files.selectExpr(f"coalesce(try_url_decode({name}), {name}) AS url", "content")
+def downloaded(files: DataFrame) -> DataFrame:
+    """Archives from ``binaryFile`` rows. Each file is named after its url, percent-encoded."""
+    name = "substring_index(path, '/', -1)"
+    url = f"coalesce(try_url_decode(replace({name}, '+', '%2B')), {name})"
+    return files.selectExpr(f"{url} AS url", "content")
 
 
 def _find_extract(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:

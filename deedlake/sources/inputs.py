@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.schemas import MARKET_TABLE, MONEY, SOURCE_COLUMNS, ZONE_FIGURES, ZONE_TABLE, ddl
-from deedlake.sources.archives import archives_in_folder
+from deedlake.sources.archives import downloaded
 from deedlake.sources.files import files_in_folder, files_in_table
 from deedlake.sources.storage import Folder
 
@@ -51,7 +51,7 @@ def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded archives: the ZIP files under ``archives/`` if it exists, else the table."""
     folder = Folder(spark, data_dir) / "archives"
     if folder.exists():
-        return archives_in_folder(folder)
+        return downloaded(spark.read.format("binaryFile").load(folder.path))
     return read_table(spark, data_dir, "archives")
 
 

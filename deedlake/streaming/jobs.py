@@ -15,7 +15,7 @@ from deedlake.session import run_together
 from deedlake.sources.inputs import read_table
 from deedlake.streaming import landing, monitoring, zones
 from deedlake.streaming.sinks import run_available
-from deedlake.streaming.sources import table_stream
+from deedlake.streaming.sources import archive_stream, table_stream
 
 
 def _stream_onto_zones(lake: Lake, data_dir: str, name: str) -> DataFrame:
@@ -46,8 +46,7 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Unzip and land archives as they arrive, and count the lines and sales landed from each."""
     lake = Lake(spark, lake_dir)
-    archives = table_stream(lake, data_dir, "archives")
-    run_available(landing.land_archives(archives, lake, run_time.year))
+    run_available(landing.land_archives(archive_stream(lake, data_dir), lake, run_time.year))
     return landing.landed_per_archive(lake)
 
 

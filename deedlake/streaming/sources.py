@@ -2,9 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from deedlake.lake import Lake
+from deedlake.sources.archives import downloaded
 from deedlake.sources.inputs import read_table, table_path
 from deedlake.sources.scratch import OwnFolder
 from deedlake.sources.storage import Folder
@@ -25,10 +27,22 @@ def table_stream(lake: Lake, data_dir: str, name: str) -> DataFrame:
     table = read_table(spark, data_dir, name)
     if Folder(spark, path).is_file():
         path = _parts_of(table, lake.root / "streams" / "inputs", name)
-    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    return _file_stream(spark, path, "parquet", table.schema)
+
+
+def archive_stream(lake: Lake, data_dir: str) -> DataFrame:
+    """The ZIP files under ``archives/`` as they are downloaded, or else the table as a stream."""
+    folder = Folder(lake.spark, data_dir) / "archives"
+    if not folder.exists():
+        return table_stream(lake, data_dir, "archives")
+    schema = lake.spark.read.format("binaryFile").load(folder.path).schema
+    return downloaded(_file_stream(lake.spark, folder.path, "binaryFile", schema))
+
+
+def _file_stream(spark: SparkSession, path: str, kind: str, schema: StructType) -> DataFrame:
+    n_files = len(spark.read.load(path, kind, schema).inputFiles())
     per_batch = min(max(math.ceil(n_files / BATCHES), 1), _MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-    return reader.parquet(path)
+    return spark.readStream.load(path, kind, schema, maxFilesPerTrigger=per_batch)
 
 
 def _parts_of(table: DataFrame, home: Folder, name: str) -> str:

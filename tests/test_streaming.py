@@ -16,7 +16,7 @@ from deedlake.streaming import jobs, landing, monitoring, zones
 from deedlake.streaming.sinks import run_available
 from deedlake.streaming.sources import BATCHES
 from tests import brute_force
-from tests.building import RUN_TIME, arrow_table, line
+from tests.building import RUN_TIME, arrow_table, delimited, line, zipped
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 
@@ -78,6 +78,14 @@ def test_a_table_that_is_a_folder_is_followed_as_it_grows(spark, lake, tmp_path)
     assert_rows(landed.select("line_id"), [(1,), (2,)])
 
 
+def test_a_download_folder_is_followed_as_it_grows(spark, lake, tmp_path):
+    (tmp_path / "archives").mkdir()
+    for name in ("a%2F1.zip", "b 2.zip"):
+        (tmp_path / "archives" / name).write_bytes(zipped({"a.txt": delimited([line()] * 12)}))
+        landed = jobs.stream_archive_ingest(spark, str(tmp_path), lake.root.path)
+    assert_rows(landed, [("a/1.zip", "75", 12, 12), ("b 2.zip", "75", 12, 12)])
+
+
 def test_archives_land_exactly_once_and_bad_ones_are_recorded(spark, feed, lake, messy_dir):
     feed("archives", lambda archives: landing.land_archives(archives, lake, 2026))
     assert_rows(landing.landed_per_archive(lake), landed_per_archive(messy_dir))
