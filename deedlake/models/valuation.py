@@ -17,7 +17,7 @@ from deedlake.operators.joins import lookup_join, side_by_side
 from deedlake.operators.quantiles import median, summarise
 from deedlake.operators.sales import POSTAL_CODES, dated_sales
 from deedlake.schemas import TableSpec
-from deedlake.sources.scratch import checkpoint, checkpoint_counted
+from deedlake.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 from deedlake.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -60,52 +60,61 @@ class Sales:
         return cls(*checkpoint_counted(dated_sales(lines).withColumns(features).select(*columns)))
 
 
-def train(sales: Sales, before_year: int) -> DataFrame:
-    """The rows of ``MODEL_TABLE`` learnt from the sales dated before ``before_year``."""
-    past = sales.rows.where(f"annee < {before_year}")
-    medians = checkpoint(
-        summarise(
-            past.selectExpr("explode(array(code_postal, '')) AS code_postal", "prix_m2"),
-            ["code_postal"],
-            {"median": median("prix_m2")},
-            size_bound=sales.count,
-        )
-    )
-    ordinary = (
-        lookup_join(past, medians, ["code_postal"], lookup_rows=POSTAL_CODES + 1)
-        .selectExpr("*", "ln(area) AS size", "ln(prix_m2 / median) AS gap")
-        .where(f"abs(gap) <= {_ORDINARY}")
-    )
-
-    # One row per month, which the calendar bounds.
-    months, n_months = checkpoint_counted(
+def _size_and_time(ordinary: DataFrame) -> tuple[float, DataFrame]:
+    """The size effect, fitted within months, and each month's price ``level`` and ``weight``."""
+    months, pooled = checkpoint_measured(
         ordinary.groupBy("month").agg(
             F.expr("count(*) AS n"),
             F.expr("avg(gap) AS mean_gap"),
             F.expr("avg(size) AS mean_size"),
             F.expr("regr_sxy(gap, size) AS covariation"),
             F.expr("regr_sxx(gap, size) AS variation"),
-        )
+        ),
+        size_effect="nvl(sum(covariation) / (sum(variation) + 1), 0)",
+        last_month="nvl(max(month), 0)",
     )
-    pooled = months.selectExpr(
-        "sum(covariation) / (sum(variation) + 1) AS size_effect", "max(month) AS last_month"
-    ).head()
-    size_effect, last_month = pooled.size_effect or 0.0, pooled.last_month or 0
-    levels = months.selectExpr(
+    return pooled["size_effect"], months.selectExpr(
         "month",
-        f"mean_gap - {size_effect}D * mean_size AS level",
-        f"n * pow(0.5, ({last_month} - month) / {_HALF_LIFE_MONTHS}) AS weight",
+        f"mean_gap - {pooled['size_effect']}D * mean_size AS level",
+        f"n * pow(0.5, ({pooled['last_month']} - month) / {_HALF_LIFE_MONTHS}) AS weight",
+    )
+
+
+def _place_adjustments(ordinary: DataFrame, unexplained: str) -> tuple[DataFrame, DataFrame]:
+    """The shrunk mean of ``unexplained`` per code, and per street the shrunk mean of the rest."""
+    sums = checkpoint(
+        ordinary.groupBy("code_postal", "street_id").agg(
+            F.expr("count(*) AS n"), F.expr(f"sum({unexplained}) AS total")
+        )
     )
-    recent = levels.selectExpr("coalesce(sum(weight * level) / sum(weight), 0) AS adjustment")
+    zones = sums.groupBy("code_postal").agg(
+        F.expr(f"sum(total) / (sum(n) + {_PRIOR_SALES['zone']}) AS adjustment")
+    )
+    streets = lookup_join(sums, zones, ["code_postal"], lookup_rows=POSTAL_CODES).selectExpr(
+        "code_postal",
+        "street_id",
+        f"(total - n * adjustment) / (n + {_PRIOR_SALES['street']}) AS adjustment",
+    )
+    return zones, streets
+
 
-    streets = (
-        lookup_join(ordinary, levels, ["month"], lookup_rows=n_months)
-        .groupBy("code_postal", "street_id")
-        .agg(F.expr("count(*) AS n"), F.expr(f"sum(gap - {size_effect}D * size - level) AS left"))
+def train(sales: Sales, before_year: int) -> DataFrame:
+    """The rows of ``MODEL_TABLE`` learnt from the sales dated before ``before_year``."""
+    past = sales.rows.where(f"annee < {before_year}")
+    # The code '' stands for the whole country.
+    in_both = past.selectExpr("explode(array(code_postal, '')) AS code_postal", "prix_m2")
+    medians = checkpoint(
+        summarise(in_both, ["code_postal"], {"median": median("prix_m2")}, size_bound=sales.count)
     )
-    streets = checkpoint(streets)
-    zones = streets.groupBy("code_postal").agg(
-        F.expr(f"sum(left) / (sum(n) + {_PRIOR_SALES['zone']}) AS adjustment")
+    ordinary = (
+        lookup_join(past, medians, ["code_postal"], lookup_rows=POSTAL_CODES + 1)
+        .selectExpr("*", "ln(area) AS size", "ln(prix_m2 / median) AS gap")
+        .where(f"abs(gap) <= {_ORDINARY}")
+    )
+    size_effect, levels = _size_and_time(ordinary)
+    recent = levels.selectExpr("nvl(sum(weight * level) / sum(weight), 0) AS adjustment")
+    zones, streets = _place_adjustments(
+        lookup_join(ordinary, levels, ["month"]), f"gap - {size_effect}D * size - level"
     )
 
     of_country = side_by_side(medians.where("code_postal = ''"), recent, []).selectExpr(
@@ -116,12 +125,7 @@ def train(sales: Sales, before_year: int) -> DataFrame:
         .join(zones, "code_postal", "left")
         .selectExpr("'zone' AS scope", "*")
     )
-    of_streets = lookup_join(streets, zones, ["code_postal"], lookup_rows=POSTAL_CODES).selectExpr(
-        "'street' AS scope",
-        "code_postal",
-        "street_id",
-        f"(left - n * adjustment) / (n + {_PRIOR_SALES['street']}) AS adjustment",
-    )
+    of_streets = streets.selectExpr("'street' AS scope", "*")
     return (
         of_country.unionByName(of_zones, allowMissingColumns=True)
         .unionByName(of_streets, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """Every job that has a plain SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -13,11 +14,28 @@ PACKAGES = {name: job.__module__.rpartition(".")[0] for name, job in JOBS.items(
 STATED = [name for name in JOBS if (files(PACKAGES[name]) / "sql" / f"{name}.sql").is_file()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_a_job_matches_its_statement(spark, data_dir, name):
+def compare(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(JOBS[name](spark, data_dir), load_sql(PACKAGES[name], name), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, run a few at a time, since each leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, folder): pool.submit(compare, spark, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("folder", ["sample_dir", "messy_dir"])
+def test_a_job_matches_its_statement(comparisons, name, folder):
+    comparisons[name, folder].result()
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -33,4 +51,4 @@ def test_a_job_matches_its_statement(spark, data_dir, name):
 )
 def test_hot_groups_and_large_lookups_change_no_result(spark, messy_dir, limits, name):
     limits(group_rows=100, broadcast_rows=10)
-    assert_matches_sql(JOBS[name](spark, messy_dir), load_sql(PACKAGES[name], name), messy_dir)
+    compare(spark, name, messy_dir)
