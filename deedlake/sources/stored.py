@@ -33,7 +33,9 @@ def replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
 
 
 def _partition_name(spec: TableSpec) -> str:
-    return f"concat_ws('/', {', '.join(spec.partition_by)})"
+    """SQL for the subfolder of a row, such as 'annee=2026'. Keyed tables partition by numbers."""
+    levels = ", ".join(f"concat('{name}=', {name})" for name in spec.partition_by)
+    return f"concat_ws('/', {levels})"
 
 
 def checked_batch(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, int, list[str]]:
@@ -129,11 +131,14 @@ class StoredTable:
         batch, n_rows, touched = checked_batch(batch, self.spec)
         self.folder.create()
         self._finish_pending()
-        if n_rows:
+        if any(map(self.folder.exists, touched)):
             if update is None:
                 update = set(batch.columns) - set(self.spec.keys)
             stored = self._scan(self.folder).where(is_one_of(_partition_name(self.spec), touched))
             self._rewrite(merge(stored, batch, self.spec.keys, update, insert=insert))
+        elif insert and n_rows:
+            # No stored row is at stake, so the pending copy is not needed.
+            self._write(add_missing_columns(batch, self.spec.columns), rebalance=False)
         log.info("Merged %d row(s) into %s.", n_rows, self.spec.name)
         return n_rows
 
