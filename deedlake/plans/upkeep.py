@@ -35,7 +35,7 @@ def compact(lake: Lake, files: DataFrame, run_time: datetime) -> DataFrame:
     files, table = raw_files.data_files(files), lake.table(COMPACT_TABLE)
     run_together(
         lake.spark,
-        lambda: table.replace_partitions(raw_files.sound_lines(files)),
+        lambda: table.replace_partitions(raw_files.sound_lines(files), rebalance=False),
         lambda: record_files(lake, files, run_time),
     )
     return table.read()

@@ -1,20 +1,24 @@
 """A raw zone as many runs and tools left it: files of differing headers, with strays among them."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.functions.literals import quoted
+from deedlake.operators.joins import lookup_join, lookup_size
 from deedlake.schemas import SOURCE_COLUMNS
 from deedlake.sources.delimited import BLOCK_SCHEMA, Header, cut_blocks, parse_blocks
 from deedlake.sources.files import Record, flat_map, open_file
 from deedlake.sources.raw_zone import PARTITION
-from deedlake.sources.scratch import checkpoint_measured
+from deedlake.sources.scratch import checkpoint, checkpoint_measured
 
-RANGE_BYTES = 64 * 1024 * 1024
+RANGE_BYTES = 32 * 2**20
+# The least and the most text to give one task.
+_TASK_BYTES = (2**19, 512 * 2**20)
 # Opening a file counts as reading this many bytes, so that many tiny files still make many tasks.
-_OPEN_COST = 64 * 1024
+_OPEN_COST = 2**14
 
 _DATA_FILE = quoted(r"\Araw/annee=([0-9]{4})/dept=([^/]+)/[^/]+\.csv\z")
 _HEADER_SCHEMA = (
@@ -64,21 +68,33 @@ def headers(files: DataFrame) -> DataFrame:
     return flat_map(files, _describe_header, _HEADER_SCHEMA)
 
 
-def _byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
-    """Cut files into ranges and deal those out, so that a large file is read by many tasks."""
-    files, measured = checkpoint_measured(files, cost=f"nvl(sum(n_bytes + {_OPEN_COST}), 0)")
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    return (
-        files.withColumn("start", F.expr(f"explode(sequence(0L, n_bytes, {range_bytes}L))"))
-        .withColumn("end", F.expr(f"start + {range_bytes}"))
-        .repartition(max(parallelism, measured["cost"] // RANGE_BYTES))
-    )
+def _with_shares(files: DataFrame, open_cost: int) -> tuple[DataFrame, int]:
+    """Add ``shares``, the tasks that each file's partition needs, and count the tasks in all."""
+    sizes = files.groupBy(*PARTITION).agg(F.expr(f"sum(n_bytes + {open_cost}) + 1 AS cost"))
+    sizes, measured = checkpoint_measured(sizes, size=lookup_size(sizes), cost="nvl(sum(cost), 1)")
+    least, most = _TASK_BYTES
+    two_per_core = 2 * files.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(math.ceil(measured["cost"] / two_per_core), least), most)
+    shares = sizes.selectExpr(*PARTITION, f"ceil(cost / {task_bytes}) AS shares")
+    shared = lookup_join(files, shares, PARTITION, lookup_rows=measured["size"])
+    return shared, math.ceil(measured["cost"] / task_bytes)
+
+
+def _deal(pieces: DataFrame, n_tasks: int, offset: str) -> DataFrame:
+    """Spread the pieces of each partition's files over its ``shares`` of consecutive tasks."""
+    share = f"pmod(xxhash64(file_path, {offset}), shares)"
+    task = F.expr(f"int(pmod(hash(annee, dept) + {share}, {n_tasks}))")
+    return pieces.repartitionById(n_tasks, task)
 
 
 def sound_lines(
     files: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS, range_bytes: int = RANGE_BYTES
 ) -> DataFrame:
-    """``annee``, ``dept`` and ``columns`` of each line of those ``data_files`` that are sound."""
+    """``annee``, ``dept`` and ``columns`` of each line of those ``data_files`` that are sound.
+
+    A small partition is parsed by one task and a large one, or a large file, by many. The lines can
+    therefore be written by partition, into few files, without being shuffled.
+    """
 
     def read_range(file: Record) -> Iterator[Record]:
         with open_file(file) as stream:
@@ -90,13 +106,17 @@ def sound_lines(
                 stream.seek(file["start"] - 1)
                 stream.readline()
             for block in cut_blocks(stream, header, columns, file["end"]):
-                yield {"annee": file["annee"], "dept": file["dept"], **block}
+                yield {**file, **block}
 
-    schema = f"annee int, dept string, {BLOCK_SCHEMA}"
+    schema = f"file_path string, annee int, dept string, shares bigint, {BLOCK_SCHEMA}"
     if "location" in files.columns:
-        blocks = flat_map(_byte_ranges(files, range_bytes), read_range, schema)
+        files, n_tasks = _with_shares(checkpoint(files), _OPEN_COST)
+        starts = files.selectExpr("*", f"explode(sequence(0L, n_bytes, {range_bytes}L)) AS start")
+        ranges = starts.selectExpr("*", f"start + {range_bytes} AS end")
+        blocks = flat_map(_deal(ranges, n_tasks, "start"), read_range, schema)
     else:
-        # A table cell reaches one task whole, so it is the blocks that are dealt out.
+        # A table cell reaches one task whole, so it is its blocks that are dealt out.
+        files, n_tasks = _with_shares(files, open_cost=0)
         whole = files.selectExpr("*", "0L AS start", "n_bytes AS end")
-        blocks = flat_map(whole, read_range, schema).hint("rebalance")
+        blocks = _deal(flat_map(whole, read_range, schema), n_tasks, "lines_before")
     return parse_blocks(blocks, columns, PARTITION)

@@ -116,6 +116,7 @@ def test_compacting_a_folder_twice_adds_nothing(spark, messy_dir, folder_dir, la
     for _ in range(2):
         compacted = upkeep.compact_raw_files(spark, folder_dir, lake.root.path)
         assert_rows(compacted, raw_lines(messy_dir))
+    assert len(compacted.inputFiles()) == len(brute_force.raw_partitions(messy_dir))
     recorded = spark.read.parquet(f"{lake.root.path}/audit/raw_files").collect()
     assert len({row.file_path for row in recorded}) == len(recorded)
     verdicts = {(row.status, row.missing) for row in recorded}
