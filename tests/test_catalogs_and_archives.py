@@ -51,6 +51,7 @@ def test_an_odd_entry_keeps_its_place(spark):
 
 
 def test_each_fault_of_an_archive_has_its_status(spark):
+    # Made-up archives, all but two of them broken on purpose.
     stored = zipped({"a.txt": EXTRACT}, zipfile.ZIP_STORED)
     audit = audit_archives(
         archives(

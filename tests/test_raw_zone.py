@@ -37,6 +37,7 @@ def folder_dir(messy_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("sep", ["|", ","])
 def test_text_survives_landing(lake, extract, sep):
+    # Made-up values that a careless writer or reader would alter.
     texts = [" outer ", "007", "a|b", "a,b", "c:\\", "nan", "#é", "a\0|"]
     texts += ['a "b"', '"', '""', '"x" y', '\\"']
     lines = [line(date_mutation=text, latitude=text) for text in [*texts, "", None]]
