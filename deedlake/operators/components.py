@@ -32,9 +32,9 @@ def connected_components(edges: DataFrame) -> tuple[DataFrame, int]:
 def _label(edges: DataFrame, n_edges: int, depth: int) -> tuple[DataFrame, int]:
     n_ranges = max(1, math.ceil(n_edges / max_group_rows(edges.sparkSession)))
     kind = edges.schema["a"].dataType.simpleString()
+    ranges = edges.repartitionByRange(n_ranges, "a", "b") if n_ranges > 1 else edges.coalesce(1)
     labels, n_nodes = checkpoint_counted(
-        edges.repartitionByRange(n_ranges, "a", "b")
-        .selectExpr("*", f"xxhash64({depth}, a) AS hash_a", f"xxhash64({depth}, b) AS hash_b")
+        ranges.selectExpr("*", f"xxhash64({depth}, a) AS hash_a", f"xxhash64({depth}, b) AS hash_b")
         .mapInPandas(_merge_range, f"node {kind}, component {kind}, hash bigint")
         .groupBy("node")
         .agg(F.expr("min_by(component, hash) AS component"))

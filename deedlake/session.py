@@ -1,8 +1,11 @@
 """The Spark session: building one, the size limits read from it, and running jobs side by side."""
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,6 +14,8 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.deedlake.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.deedlake.maxBroadcastRows"
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a task may gather. Larger groups are hot and get split."""
@@ -42,11 +47,29 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the moment in which Spark reads them, then put the old ones back."""
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that small jobs do not leave the cluster idle.
 
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(step)) for step in steps]
     return [step.result() for step in running]

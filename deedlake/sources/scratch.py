@@ -1,21 +1,28 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.errors import DeedlakeError
+from deedlake.session import using_settings
 from deedlake.sources.storage import Folder
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SHORT_LIVED: ContextVar[list["OwnFolder"] | None] = ContextVar("short_lived", default=None)
+
 
 class OwnFolder(Folder):
-    """A new, uniquely named folder. These are the only paths that the library ever removes."""
+    """A folder that this run made. These are the only paths that the library ever removes."""
 
-    def __init__(self, parent: Folder, purpose: str):
-        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+    @classmethod
+    def new(cls, parent: Folder, purpose: str) -> "OwnFolder":
+        return cls(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
 
     def remove(self, name: str = "") -> None:
         system, path = self._locate(name)
@@ -29,18 +36,26 @@ class OwnFolder(Folder):
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if folder := context.getCheckpointDir():
-        return folder
-    named = spark.conf.get("spark.checkpoint.dir", None)
-    if not named and not context.master.startswith("local"):
-        raise DeedlakeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(named or tempfile.mkdtemp(prefix="deedlake-"))
+    if not context.getCheckpointDir():
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        context.setCheckpointDir(named or _default_checkpoint_folder(spark))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def _default_checkpoint_folder(spark: SparkSession) -> str:
+    """A new folder on the session's default file system, provided that executors share it."""
+    parent = Folder(spark, spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
+    on_one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if parent.qualified().startswith("file:") and not on_one_machine:
+        raise DeedlakeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    folder = OwnFolder.new(parent, "deedlake")
+    folder.remove_on_exit()
+    return folder.qualified()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new shared folder that lasts until the application ends."""
-    folder = OwnFolder(Folder(spark, _checkpoint_folder(spark)), purpose)
+    folder = OwnFolder.new(Folder(spark, _checkpoint_folder(spark)), purpose)
     folder.remove_on_exit()
     return folder
 
@@ -53,9 +68,29 @@ def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now and keep its rows in shared storage."""
-    _checkpoint_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """Compute ``frame`` now, keep its rows in shared storage and free its shuffle files."""
+    spark = frame.sparkSession
+    _checkpoint_folder(spark)
+    with using_settings(spark, _DROP_SHUFFLE_FILES):
+        once = frame.select("*")
+    saved = once.checkpoint()
+    if (short_lived := _SHORT_LIVED.get()) is not None:
+        rows = saved._jdf.logicalPlan().rdd()
+        short_lived.append(OwnFolder(spark, rows.getCheckpointFile().get()))
+    return saved
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove the checkpoints made inside the block when it ends, as a micro-batch must."""
+    made: list[OwnFolder] = []
+    outer = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def checkpoint_measured(frame: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:

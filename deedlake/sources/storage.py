@@ -40,6 +40,12 @@ class Folder:
         system, path = self._locate()
         return system.getFileStatus(path).isFile()
 
+    def status(self) -> tuple[int, int]:
+        """The size of a file in bytes, and the time of its last change in milliseconds."""
+        system, path = self._locate()
+        status = system.getFileStatus(path)
+        return status.getLen(), status.getModificationTime()
+
     def create(self) -> None:
         system, path = self._locate()
         system.mkdirs(path)

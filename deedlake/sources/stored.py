@@ -155,7 +155,7 @@ class StoredTable:
         replacing(sized, self.spec.partition_by).parquet(self.folder.path)
 
     def _rewrite(self, rows: DataFrame) -> None:
-        change = OwnFolder(self._pending, "change")
+        change = OwnFolder.new(self._pending, "change")
         rows.write.parquet(change.path)
         change.write_note(_READY)
         self._write(self._scan(change), rebalance=False)

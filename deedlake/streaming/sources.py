@@ -51,7 +51,7 @@ def _parts_of(table: DataFrame, home: Folder, name: str) -> str:
         batch_rows = math.ceil(table.count() / BATCHES)
         cores = home.spark.sparkContext.defaultParallelism
         tasks = min(cores, 1 + batch_rows // _MIN_ROWS_PER_TASK)
-        parts = OwnFolder(home, name)
+        parts = OwnFolder.new(home, name)
         table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(parts.path)
         home.write_note(name, parts.path)
     return home.read_note(name)
