@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 
 def quoted(text: str) -> str:
-    """A string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. Dollar signs are escaped, since Spark expands ``${...}`` in SQL text."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
 
 
-def identifier(name: str) -> str:
-    """A column name that may hold spaces, dots or other punctuation."""
-    return "`" + name.replace("`", "``") + "`"
+def column(name: str) -> Column:
+    """The column of any name. Names from outside must never go into SQL text; see ``quoted``."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def is_one_of(column: str, texts: Iterable[str]) -> str:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.errors import HeaderError
-from deedlake.functions.literals import identifier
 from deedlake.functions.text import normalise_name
 from deedlake.schemas import REQUIRED_COLUMNS
 
@@ -45,6 +44,6 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
     kept is parsed three times. Filters do not pass through a generator, and one that yields a
     single row costs far less than parsing. Filters on the other columns still reach the scan.
     """
-    others = [identifier(name) for name in frame.columns if name not in columns]
-    one_row = f"inline(array(struct({', '.join(columns)})))"
-    return frame.withColumns(columns).selectExpr(*others, one_row)
+    names = ", ".join(columns)
+    one_row = f"inline(array(struct({names})))"
+    return frame.withColumns(columns).selectExpr(f"* EXCEPT ({names})", one_row)

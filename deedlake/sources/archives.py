@@ -5,13 +5,16 @@ at its end, so archives are audited first and only good ones yield lines. Both p
 member, and neither holds it unzipped.
 """
 
+import hashlib
 import io
 import lzma
 import struct
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +29,7 @@ MIN_EXTRACT_BYTES = 1000
 
 _AUDIT_SCHEMA = (
     "url string, status string, member string, n_bytes bigint, n_lines bigint,"
-    " missing string, extra_columns array<string>"
+    " missing string, header_id binary"
 )
 
 # What the standard library raises on damaged, encrypted or unsupported archives held in memory.
@@ -54,6 +57,14 @@ def _find_extract(archive: zipfile.ZipFile) -> zipfile.ZipInfo | None:
     return next((m for m in archive.infolist() if m.filename.lower().endswith(".txt")), None)
 
 
+@contextmanager
+def opened_extract(content: bytes) -> Iterator[tuple[BinaryIO, delimited.Header]]:
+    """A usable archive's extract, read up to the end of its header, and that header."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        with archive.open(_find_extract(archive)) as stream:
+            yield stream, delimited.Header.read(stream, [delimited.PIPE])
+
+
 def _inspect(content: bytes, min_bytes: int) -> Record:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         member = _find_extract(archive)
@@ -73,7 +84,7 @@ def _inspect(content: bytes, min_bytes: int) -> Record:
         "status": "ok",
         "n_lines": n_lines,
         "missing": ",".join(header.missing),
-        "extra_columns": [name for name in header.names if name not in SOURCE_COLUMNS],
+        "header_id": hashlib.sha256(header.line.encode()).digest(),
     }
 
 
@@ -97,11 +108,9 @@ def audit_archives(archives: DataFrame, min_bytes: int = MIN_EXTRACT_BYTES) -> D
 
 def _blocks(archives: DataFrame, columns: Sequence[str]) -> DataFrame:
     def unzip(archive: Record) -> Iterator[Record]:
-        with zipfile.ZipFile(io.BytesIO(archive["content"])) as opened:
-            with opened.open(_find_extract(opened)) as stream:
-                header = delimited.Header.read(stream, [delimited.PIPE])
-                for block in delimited.cut_blocks(stream, header, columns):
-                    yield {"url": archive["url"], **block}
+        with opened_extract(archive["content"]) as (stream, header):
+            for block in delimited.cut_blocks(stream, header, columns):
+                yield {"url": archive["url"], **block}
 
     schema = f"url string, {delimited.BLOCK_SCHEMA}"
     return flat_map(archives.select("url", "content"), unzip, schema)
@@ -130,6 +139,10 @@ class AuditedArchives:
         """The audit rows of the archives that can also be analysed."""
         return self.usable.where("missing = ''")
 
+    def contents(self, chosen: DataFrame) -> DataFrame:
+        """``chosen``, a selection of the audit's rows and columns, with each one's ``content``."""
+        return lookup_join(self._archives, chosen, ["url"], lookup_rows=self._size["as_lookup"])
+
     def lines(
         self,
         chosen: DataFrame,
@@ -142,8 +155,7 @@ class AuditedArchives:
         up, its blocks are dealt out to other tasks for parsing. The rest need no shuffle.
         """
         spark = chosen.sparkSession
-        sizes = chosen.select("url", "n_lines")
-        archives = lookup_join(self._archives, sizes, ["url"], lookup_rows=self._size["as_lookup"])
+        archives = self.contents(chosen.select("url", "n_lines"))
         fair_share = self._size["n_lines"] // spark.sparkContext.defaultParallelism
         limit = max(fair_share, max_group_rows(spark))
         if self._size["most_lines"] <= limit:

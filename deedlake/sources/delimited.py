@@ -14,7 +14,7 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from deedlake.functions.literals import identifier, quoted
+from deedlake.functions.literals import quoted
 from deedlake.functions.text import normalise_name
 from deedlake.schemas import REQUIRED_COLUMNS
 from deedlake.sources.files import Record
@@ -23,6 +23,7 @@ PIPE = "|"
 SEPARATORS = (PIPE, ",")
 
 BLOCK_SCHEMA = "separator string, positions array<int>, lines_before bigint, lines array<string>"
+RANGE_BYTES = 32 * 2**20
 _BLOCK_BYTES = 256 * 1024
 
 # One field, quoted or plain, and the separator after it. SEP stands for the separator.
@@ -33,6 +34,7 @@ _FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^SEP]*+)[SEP]'
 class Header:
     """The first record of a file."""
 
+    line: str
     separator: str
     spelt: tuple[str, ...]
     names: tuple[str, ...]
@@ -53,12 +55,17 @@ class Header:
 
     @classmethod
     def _split(cls, line: str, separator: str) -> "Header":
-        fields = re.findall(_FIELD.replace("SEP", separator), line + separator) if line else []
-        spelt = tuple(
-            field[1:-1].replace('""', '"') if re.fullmatch('".*"', field) else field
-            for field in fields
+        spelt = tuple(_fields(line, separator)) if line else ()
+        return cls(line, separator, spelt, tuple(map(normalise_name, spelt)))
+
+    def column(self, lines: Sequence[str], name: str) -> list[str]:
+        """One field of each of ``lines``, empty where a line is too short."""
+        at, separator = self.names.index(name), self.separator
+        split = (
+            _fields(line, separator) if '"' in line else line.split(separator, at + 1)
+            for line in lines
         )
-        return cls(separator, spelt, tuple(map(normalise_name, spelt)))
+        return [fields[at] if at < len(fields) else "" for fields in split]
 
     @property
     def missing(self) -> list[str]:
@@ -74,6 +81,18 @@ class Header:
         return not self.missing and not self.has_collision
 
 
+def _fields(line: str, separator: str) -> list[str]:
+    return [
+        field[1:-1].replace('""', '"') if len(field) > 1 and field[0] == field[-1] == '"' else field
+        for field in re.findall(_FIELD.replace("SEP", separator), line + separator)
+    ]
+
+
+def joined_lines(lines: Sequence[str]) -> bytes:
+    """Bytes that read back as ``lines``. One that ends in a carriage return needs a second."""
+    return "\n".join([*lines, ""]).replace("\r\n", "\r\r\n").encode()
+
+
 def _split_lines(block: bytes) -> list[str]:
     return list(filter(None, block.decode(errors="replace").replace("\r\n", "\n").split("\n")))
 
@@ -85,9 +104,15 @@ def read_line_blocks(stream: BinaryIO, end: float = math.inf) -> Iterator[list[s
 
 
 def cut_blocks(
-    stream: BinaryIO, header: Header, columns: Sequence[str], end: float = math.inf
+    stream: BinaryIO, header: Header, columns: Sequence[str], start: int = 0, end: float = math.inf
 ) -> Iterator[Record]:
-    """Rows of ``BLOCK_SCHEMA``. Each says where ``columns`` lie, so any task can parse it."""
+    """Rows of ``BLOCK_SCHEMA`` for the lines after the header that start in a range of bytes.
+
+    Each says where ``columns`` lie, so any task can parse it.
+    """
+    if start > stream.tell():
+        stream.seek(start - 1)
+        stream.readline()
     positions = [header.names.index(name) if name in header.names else None for name in columns]
     lines_before = 0
     for lines in read_line_blocks(stream, end):
@@ -117,9 +142,8 @@ def parse_blocks(blocks: DataFrame, columns: Sequence[str], keep: Sequence[str])
     picked = fields.selectExpr(
         *keep, *(f"get(_fields, positions[{i}]) AS _{i}" for i in range(len(columns)))
     )
-    return picked.selectExpr(
-        *keep, *(f"{_unquoted(f'_{i}')} AS {identifier(name)}" for i, name in enumerate(columns))
-    )
+    values = (_unquoted(f"_{i}") for i in range(len(columns)))
+    return picked.selectExpr(*keep, *values).toDF(*keep, *columns)
 
 
 def _unquoted(field: str) -> str:

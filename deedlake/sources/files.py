@@ -29,10 +29,10 @@ _LISTING = "name string, n_bytes bigint, is_folder boolean"
 _ROWS_PER_BATCH = 128
 
 
-def flat_map(
-    rows: DataFrame, expand: Callable[[Record], Iterable[Record]], schema: str
+def map_rows(
+    rows: DataFrame, transform: Callable[[Iterator[Record]], Iterable[Record]], schema: str
 ) -> DataFrame:
-    """Turn each row into any number of rows inside tasks, a small Arrow batch at a time.
+    """Turn the rows of each task into any number of others, a small Arrow batch at a time.
 
     Meant for rows that stand for whole files or blocks, not for single lines.
     """
@@ -40,13 +40,20 @@ def flat_map(
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (out for batch in batches for row in batch.to_pylist() for out in expand(row))
+        found = iter(transform(row for batch in batches for row in batch.to_pylist()))
         while chunk := list(itertools.islice(found, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return rows.mapInArrow(run, result)
 
 
+def flat_map(
+    rows: DataFrame, expand: Callable[[Record], Iterable[Record]], schema: str
+) -> DataFrame:
+    """Like ``map_rows``, for one row at a time."""
+    return map_rows(rows, lambda own: itertools.chain.from_iterable(map(expand, own)), schema)
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a fully qualified path, and the path within it."""
     scheme, authority, path = _LOCATION.fullmatch(location).groups("")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedlake.errors import DeedlakeError
 from deedlake.schemas import MARKET_TABLE, MONEY, SOURCE_COLUMNS, ZONE_FIGURES, ZONE_TABLE, ddl
 from deedlake.sources.archives import downloaded
+from deedlake.sources.catalogs import catalogs_in
 from deedlake.sources.files import files_in_folder, files_in_table
 from deedlake.sources.storage import Folder
 
@@ -47,17 +49,32 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mutations")
 
 
+def folder_of_files(spark: SparkSession, data_dir: str, name: str, table: str) -> Folder | None:
+    """The folder ``name`` if it stands in for ``table``. With both, one would go unread."""
+    folder = Folder(spark, data_dir) / name
+    if not folder.exists():
+        return None
+    if Folder(spark, table_path(data_dir, table)).exists():
+        raise DeedlakeError(f"{data_dir} has both {name}/ and {table}.parquet; keep one of them.")
+    return folder
+
+
+def read_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogs: the JSON files under ``catalogs/``, or else the table."""
+    if folder := folder_of_files(spark, data_dir, "catalogs", "catalogs"):
+        return catalogs_in(files_in_folder(folder))
+    return read_table(spark, data_dir, "catalogs")
+
+
 def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloaded archives: the ZIP files under ``archives/`` if it exists, else the table."""
-    folder = Folder(spark, data_dir) / "archives"
-    if folder.exists():
+    """The downloaded archives: the ZIP files under ``archives/``, or else the table."""
+    if folder := folder_of_files(spark, data_dir, "archives", "archives"):
         return downloaded(spark.read.format("binaryFile").load(folder.path))
     return read_table(spark, data_dir, "archives")
 
 
 def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw zone's files: those under ``raw/`` if it exists, else the ``raw_files`` table."""
-    folder = Folder(spark, data_dir) / "raw"
-    if folder.exists():
+    """The raw zone's files: those under ``raw/``, or else the ``raw_files`` table."""
+    if folder := folder_of_files(spark, data_dir, "raw", "raw_files"):
         return files_in_folder(folder)
     return files_in_table(read_table(spark, data_dir, "raw_files"))

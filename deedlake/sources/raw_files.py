@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from deedlake.functions.literals import quoted
 from deedlake.operators.joins import lookup_join, lookup_size
 from deedlake.schemas import SOURCE_COLUMNS
-from deedlake.sources.delimited import BLOCK_SCHEMA, Header, cut_blocks, parse_blocks
+from deedlake.sources.delimited import BLOCK_SCHEMA, RANGE_BYTES, Header, cut_blocks, parse_blocks
 from deedlake.sources.files import Record, flat_map, open_file
 from deedlake.sources.raw_zone import PARTITION
 from deedlake.sources.scratch import checkpoint, checkpoint_measured
 
-RANGE_BYTES = 32 * 2**20
 # The least and the most text to give one task.
 _TASK_BYTES = (2**19, 512 * 2**20)
 # Opening a file counts as reading this many bytes, so that many tiny files still make many tasks.
@@ -99,14 +98,9 @@ def sound_lines(
     def read_range(file: Record) -> Iterator[Record]:
         with open_file(file) as stream:
             header = Header.read(stream)
-            if not header.is_sound:
-                return
-            if file["start"] > stream.tell():
-                # A line belongs to the range in which it starts.
-                stream.seek(file["start"] - 1)
-                stream.readline()
-            for block in cut_blocks(stream, header, columns, file["end"]):
-                yield {**file, **block}
+            if header.is_sound:
+                for block in cut_blocks(stream, header, columns, file["start"], file["end"]):
+                    yield {**file, **block}
 
     schema = f"file_path string, annee int, dept string, shares bigint, {BLOCK_SCHEMA}"
     if "location" in files.columns:

@@ -2,17 +2,21 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from deedlake.errors import NothingLandedError
-from deedlake.functions.literals import identifier, is_one_of, quoted
+from deedlake.errors import DeedlakeError, NothingLandedError
+from deedlake.functions.literals import column, quoted
+from deedlake.functions.text import normalise_name
 from deedlake.operators.columns import normalise_columns, require_columns
 from deedlake.sources.delimited import PIPE, SEPARATORS, Header
 from deedlake.sources.scratch import observed
 from deedlake.sources.storage import Folder
 from deedlake.sources.stored import replacing
+from deedlake.sources.verbatim import land_verbatim, read_verbatim
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +34,11 @@ TEXT_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_STREAM_NOTE = "_STREAM"
 
-def _text_schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{identifier(name)} string" for name in columns)
+
+def _text_schema(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in columns])
 
 
 def read_extract(
@@ -54,40 +60,51 @@ def read_extract(
 def on_single_lines(lines: DataFrame) -> DataFrame:
     """Turn line breaks inside values into spaces, since a record must stay on its line."""
 
-    def unbroken(name: str, kind: str) -> str:
-        text = identifier(name)
+    def unbroken(text: str, kind: str) -> str:
         is_broken = f"contains({text}, '\\n') OR contains({text}, '\\r')"
-        mended = f"IF({is_broken}, translate({text}, '\\n\\r', '  '), {text}) AS {text}"
+        mended = f"IF({is_broken}, translate({text}, '\\n\\r', '  '), {text})"
         return mended if kind == "string" else text
 
-    return lines.selectExpr(*(unbroken(name, kind) for name, kind in lines.dtypes))
+    by_place = lines.toDF(*(f"_{place}" for place in range(len(lines.columns))))
+    return by_place.selectExpr(*(unbroken(*own) for own in by_place.dtypes)).toDF(*lines.columns)
 
 
 def to_land(lines: DataFrame, year: str, departments: Sequence[str]) -> DataFrame:
     """The lines of ``departments`` with their partition columns.
 
     ``annee`` is the SQL expression ``year``. ``dept`` is a copy, so that the source column stays in
-    the files. A source column that has one of those two names gets the prefix 'source'.
+    the files. A source column that has one of those two names gets the prefix 'source', as often
+    as it takes to make its name unique.
     """
     names = require_columns(normalise_columns(lines), ["code_departement"]).columns
-    spelling = dict(zip(names, lines.columns, strict=True))
-    department = identifier(spelling["code_departement"])
-    clashes = {spelling[name]: f"source {spelling[name]}" for name in PARTITION if name in spelling}
-    wanted = lines.withColumnsRenamed(clashes).where(is_one_of(department, departments))
-    return on_single_lines(wanted).selectExpr("*", f"{year} AS annee", f"{department} AS dept")
+    department = column(lines.columns[names.index("code_departement")])
+
+    def unique(spelt: str) -> str:
+        return unique(f"source {spelt}") if normalise_name(spelt) in names else spelt
+
+    pairs = zip(names, lines.columns, strict=True)
+    renamed = lines.toDF(*(unique(spelt) if name in PARTITION else spelt for name, spelt in pairs))
+    wanted = on_single_lines(renamed.where(department.isin(*departments)))
+    return wanted.withColumns({"annee": F.expr(year), "dept": department})
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What one landing wrote. ``lines`` counts the departments that had any, in target order."""
+    """What one landing wrote. ``lines`` counts the departments that had any, in target order.
+
+    ``columns`` is the header that its files share, or None if each has its own.
+    """
 
     year: int
-    columns: Sequence[str]
+    columns: Sequence[str] | None
     lines: dict[str, int]
 
 
 class RawZone:
-    """The raw zone in ``folder``. Landing is a scan, a filter and a write, with no shuffle."""
+    """The raw zone in ``folder``. Landing is a scan, a filter and a write; no line is shuffled.
+
+    A zone is filled either by landings, which replace partitions, or by one stream, which appends.
+    """
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -98,35 +115,60 @@ class RawZone:
         A department without lines keeps its files. If none has any, nothing changes and the job
         fails.
         """
+        self._refuse_other_stream()
         counters = {f"n_{i}": f"count_if(dept = {quoted(d)})" for i, d in enumerate(departments)}
         rows, written = observed(to_land(lines, str(year), departments), **counters)
         replacing(rows, PARTITION).options(**TEXT_FORMAT).csv(self.folder.path)
-
         counts = dict(zip(departments, map(written.get.get, counters), strict=True))
-        if not any(counts.values()):
-            raise NothingLandedError(f"No line is in department {' or '.join(departments)}.")
-        for department, n_lines in counts.items():
-            if n_lines:
-                log.info("Landed %d lines in annee=%d/dept=%s.", n_lines, year, department)
-            else:
-                log.warning("No line for department %s; its partition is kept.", department)
-        columns = [name for name in rows.columns if name not in PARTITION]
-        return Landing(year, columns, {department: n for department, n in counts.items() if n})
+        return _reported(year, [name for name in rows.columns if name not in PARTITION], counts)
+
+    def land_archives(self, archives: DataFrame, year: int, departments: Sequence[str]) -> Landing:
+        """Like ``land``, for usable archives, whose lines each stay under their own header."""
+        self._refuse_other_stream()
+        return _reported(year, None, land_verbatim(self.folder, archives, year, departments))
+
+    def claim(self, stream: str) -> None:
+        """Reserve the zone for ``stream``, unless a landing or another stream has filled it."""
+        self._refuse_other_stream(stream)
+        if not self.folder.exists(_STREAM_NOTE):
+            if self.folder.holds("annee=*"):
+                raise DeedlakeError(f"{self.folder.path} holds landed files; stream to a new lake.")
+            self.folder.write_note(_STREAM_NOTE, stream)
 
     def read(self, columns: Sequence[str], partitions: Sequence[str] = ("",)) -> DataFrame:
         """Files that this library wrote with ``columns``, in the given subfolders or in all."""
+        schema = _text_schema(columns).add("annee", "integer").add("dept", "string")
         return (
-            self.folder.spark.read.schema(f"{_text_schema(columns)}, annee int, dept string")
+            self.folder.spark.read.schema(schema)
             .options(**TEXT_FORMAT, basePath=self.folder.path)
             .csv([(self.folder / partition).path for partition in partitions])
         )
 
     def read_landed(self, landing: Landing) -> DataFrame:
-        """All the lines of a landing, read back."""
+        """All lines of a landing, read back. If headers differ, only the source columns."""
+        if landing.columns is None:
+            n_lines = sum(landing.lines.values())
+            return read_verbatim(self.folder, landing.year, landing.lines, n_lines)
         partitions = [f"annee={landing.year}/dept={department}" for department in landing.lines]
         return self.read(landing.columns, partitions)
 
     def read_analysed(self, landing: Landing) -> DataFrame:
         """The first department of a landing, under normalised names and fit for analysis."""
-        partition = f"annee={landing.year}/dept={next(iter(landing.lines))}"
-        return require_columns(normalise_columns(self.read(landing.columns, [partition])))
+        first = replace(landing, lines=dict([next(iter(landing.lines.items()))]))
+        return require_columns(normalise_columns(self.read_landed(first)))
+
+    def _refuse_other_stream(self, own: str | None = None) -> None:
+        name = self.folder.read_note(_STREAM_NOTE) if self.folder.exists(_STREAM_NOTE) else own
+        if name != own:
+            raise DeedlakeError(f"{self.folder.path} belongs to the stream {name}.")
+
+
+def _reported(year: int, columns: Sequence[str] | None, counts: dict[str, int]) -> Landing:
+    if not any(counts.values()):
+        raise NothingLandedError(f"No line is in department {' or '.join(counts)}.")
+    for department, n_lines in counts.items():
+        if n_lines:
+            log.info("Landed %d lines in annee=%d/dept=%s.", n_lines, year, department)
+        else:
+            log.warning("No line for department %s; its partition is kept.", department)
+    return Landing(year, columns, {department: n for department, n in counts.items() if n})

@@ -57,10 +57,19 @@ class Folder:
             return []
         return sorted(child.getPath().getName() for child in system.listStatus(path))
 
-    def holds(self, pattern: str) -> bool:
-        """Whether a child's name matches the glob ``pattern``."""
+    def count(self, pattern: str) -> int:
+        """How many paths below this folder match the glob ``pattern``."""
         system, path = self._locate(pattern)
-        return bool(system.globStatus(path))
+        return len(system.globStatus(path) or ())
+
+    def holds(self, pattern: str) -> bool:
+        return self.count(pattern) > 0
+
+    def rename_to(self, target: "Folder") -> None:
+        """Move this file or folder to ``target``, which must not exist."""
+        system, path = self._locate()
+        if not system.rename(path, target._locate()[1]):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def write_note(self, name: str, text: str = "") -> None:
         """Write a small new file, which appears whole or not at all."""

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -70,6 +71,12 @@ def zone(code: str, year: int, month: int, median: str | None, **changes) -> dic
     }
 
 
+def record(record_id: int, day: int, median: float | None, **changes) -> dict:
+    """A zone record for January 2026, produced on that month's ``day``."""
+    turn = {"record_id": record_id, "run_id": 1, "produced_at": datetime(2026, 1, day)}
+    return {**zone("75001", 2026, 1, None), **turn, "prix_m2_median": median, **changes}
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     schema = pa.schema({c: _ARROW_TYPES[kind] for c, kind in INPUT_SCHEMAS[name].items()})
     return pa.Table.from_pylist(list(rows), schema)
@@ -80,6 +87,18 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def catalogs(spark, **payloads):
+    return frame(spark, "catalogs", [{"dataset": d, "payload": p} for d, p in payloads.items()])
+
+
+def archives(spark, **contents):
+    return frame(spark, "archives", [{"url": url, "content": c} for url, c in contents.items()])
+
+
+def listing(*entries: tuple[str, str]) -> str:
+    return json.dumps({"resources": [{"title": title, "url": url} for title, url in entries]})
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make ``folder`` a data folder. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from deedlake.sources.inputs import INPUT_SCHEMAS
-
 # A mean that lies on half a cent may fall either way, depending on the order of adding doubles.
 _MEANS_IN_CENTS = {"prix_m2_moyen", "surface_moyenne", "prix_m2_moyen_paris"}
 
@@ -43,9 +41,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives on the tables of ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            if (file := Path(data_dir, f"{name}.parquet")).exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{file}')")
+        for file in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM read_parquet('{file}')")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 

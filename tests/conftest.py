@@ -1,13 +1,15 @@
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 from pyspark.sql import SparkSession
 
 from deedlake.lake import Lake
 from deedlake.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session
-from tests import messy
+from tests import brute_force, messy
 
 
 @pytest.fixture(scope="session")
@@ -27,15 +29,21 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +52,20 @@ def messy_dir(tmp_path_factory) -> str:
     return messy.write(tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture(scope="session")
+def downloads_dir(messy_dir, tmp_path_factory) -> str:
+    """The messy folder with its catalogs and archives as files."""
+    folder = tmp_path_factory.mktemp("downloads")
+    for name, suffix in {"catalogs": ".json", "archives": ""}.items():
+        (folder / name).mkdir()
+        for key, content in map(dict.values, brute_force.table(messy_dir, name)):
+            data = content.encode() if isinstance(content, str) else content or b"-"
+            (folder / name / (quote(key, safe="") + suffix)).write_bytes(data)
+    for name in ("zone_snapshots", "market_snapshots"):
+        shutil.copy(Path(messy_dir, f"{name}.parquet"), folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "messy_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)

@@ -1,35 +1,35 @@
-import json
 import zipfile
 from collections import Counter
-from urllib.parse import quote
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from deedlake.analytics import deeds
 from deedlake.analytics.jobs import release_diff
-from deedlake.errors import NothingLandedError
+from deedlake.errors import DeedlakeError, NothingLandedError
 from deedlake.plans import ingest
 from deedlake.schemas import REQUIRED_COLUMNS
-from deedlake.sources.archives import audit_archives
+from deedlake.sources.archives import AuditedArchives, audit_archives
 from deedlake.sources.catalogs import picks, resources
 from tests import brute_force
-from tests.building import HEADER, RUN_TIME, delimited, frame, line, without, zipped
+from tests.building import (
+    HEADER,
+    RUN_TIME,
+    archives,
+    catalogs,
+    delimited,
+    line,
+    listing,
+    without,
+    write_tables,
+    zipped,
+)
 from tests.comparing import assert_rows
 
 EXTRACT = delimited([line()] * 12)
 
 
-def catalogs(spark, **payloads):
-    return frame(spark, "catalogs", [{"dataset": d, "payload": p} for d, p in payloads.items()])
-
-
-def archives(spark, **contents):
-    return frame(spark, "archives", [{"url": url, "content": c} for url, c in contents.items()])
-
-
-def listing(*entries: tuple[str, str]) -> str:
-    return json.dumps({"resources": [{"title": title, "url": url} for title, url in entries]})
-
-
 def test_this_years_file_wins_and_else_the_last_of_the_greatest_year(spark):
     listed = catalogs(spark, d=listing(("2025", "a"), ("2024", "b"), ("2025", "c"), ("2027", "")))
     assert_rows(picks(listed, 2026), [("d", "ok", "c", 2025)])
@@ -40,6 +40,7 @@ def test_only_whole_valid_json_lists_anything(spark):
     whole = listing(("2025", "a"))
     # Made-up payloads, each damaged in its own way.
     damaged = [whole[:-1], whole[:-1] + ', "n": 1', whole + "x", whole.replace('"', "'"), "[]"]
+    damaged += [whole + ', "x": 1', whole[:-1] + ', "n": NaN}', whole + ', "complete": true}']
     listed = catalogs(spark, **{f"d{n}": payload for n, payload in enumerate(damaged)})
     assert resources(listed).isEmpty()
     assert {row.status for row in picks(listed, 2026).collect()} == {"no_resources"}
@@ -96,11 +97,8 @@ def test_lines_match_plain_unzipping(spark, data_dir):
     assert_rows(ingest.unzip_extracts(spark, data_dir), unzipped(data_dir))
 
 
-def test_a_folder_of_zip_files_reads_like_the_table(spark, messy_dir, lake, tmp_path):
-    (tmp_path / "archives").mkdir()
-    for row in brute_force.table(messy_dir, "archives"):
-        (tmp_path / "archives" / quote(row["url"], safe="")).write_bytes(row["content"] or b"-")
-    assert_rows(ingest.unzip_extracts(spark, str(tmp_path), lake.root.path), unzipped(messy_dir))
+def test_a_folder_of_zip_files_reads_like_the_table(spark, messy_dir, downloads_dir, lake):
+    assert_rows(ingest.unzip_extracts(spark, downloads_dir, lake.root.path), unzipped(messy_dir))
 
     recorded = spark.read.parquet(f"{lake.root.path}/audit/archives").select("url", "status")
     assert_rows(recorded, [(url, a.status) for url, a in brute_force.archives(messy_dir).items()])
@@ -125,6 +123,60 @@ def test_landed_lines_match_plain_picking(spark, data_dir):
     assert_rows(ingest.ingest_catalog_to_raw(spark, data_dir), expected)
 
 
+def landed_texts(lake) -> list[str]:
+    files = Path(lake.raw.folder.path, "annee=2026/dept=75").glob("*.csv")
+    return sorted(file.read_bytes().decode() for file in files)
+
+
+def land_all(spark, lake, texts: list[str]):
+    listed = catalogs(spark, **{f"d{n}": listing(("2026", f"u{n}")) for n in range(len(texts))})
+    zips = archives(spark, **{f"u{n}": zipped({"a.txt": text}) for n, text in enumerate(texts)})
+    return ingest.land_published(lake, listed, zips, RUN_TIME, for_analysis=True)
+
+
+def test_each_archive_lands_verbatim_under_its_own_header(spark, lake):
+    # Made-up names and values that must not be interpreted.
+    extras = [{"a": "${env:PATH}"}, {"a": "${a}", "b": "${b}"}]
+    extras += [{"a": "annee"}, {"a": "Source annee"}]
+    odd = line(nom_commune="aCRb", adresse_nom_voie='"92"|92', latitude="endCR")
+    texts = [delimited([odd] * 12, extra | HEADER) for extra in extras]
+    texts = [text.replace("CR\n", "\r\r\n").replace("CR", "\r") for text in texts]
+    land_all(spark, lake, [EXTRACT])
+    landing = land_all(spark, lake, texts)
+    assert landed_texts(lake) == sorted(texts)
+    landed = lake.raw.read_analysed(landing).select("nom_commune", "adresse_nom_voie", "latitude")
+    assert_rows(landed, [("a\rb", '"92"|92', "end\r")] * 48)
+
+    next(Path(lake.raw.folder.path).rglob("*.csv")).unlink()
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        lake.raw.read_landed(landing).count()
+
+
+def test_a_folder_of_catalogs_gives_the_picks_of_the_table(spark, messy_dir, downloads_dir):
+    expected = ingest.pick_resource(spark, messy_dir).collect()
+    assert_rows(ingest.pick_resource(spark, downloads_dir), expected)
+
+
+def test_a_folder_beside_its_table_is_refused(spark, tmp_path):
+    (tmp_path / "archives").mkdir()
+    with pytest.raises(DeedlakeError, match="both archives/ and archives.parquet"):
+        ingest.archive_audit(spark, write_tables(tmp_path))
+
+
+def test_only_archives_with_a_rival_edition_are_opened(spark, monkeypatch):
+    opened = []
+
+    def audit(chosen):
+        opened.extend(row.url for row in chosen.collect())
+        return AuditedArchives(chosen)
+
+    monkeypatch.setattr(deeds, "AuditedArchives", audit)
+    listed = catalogs(spark, d=listing(("2025", "old"), ("2025", "new"), ("2024", "alone")))
+    contents = dict.fromkeys(["old", "new", "alone", "unlisted"], zipped({"a.txt": EXTRACT}))
+    assert deeds.release_diff(listed, archives(spark, **contents)).head().n_kept == 12
+    assert sorted(opened) == ["new", "old"]
+
+
 def test_landing_keeps_extra_columns_and_records_what_it_sets_aside(spark, lake):
     extras = {"a": "Réf.  d'acte", "b": "Année", "c": "URL", "d": "", "e": "Price"}
     text = delimited([line(a="A1", b="1999", c="u", d="?", e="0")] * 12, HEADER | extras)
@@ -143,7 +195,7 @@ def test_landing_keeps_extra_columns_and_records_what_it_sets_aside(spark, lake)
     )
 
     assert landing.lines == {"75": 12}
-    assert sorted(lake.raw.read_analysed(landing).head()[14:19]) == ["0", "1999", "?", "A1", "u"]
+    assert landed_texts(lake) == [text]
     recorded = spark.read.parquet(f"{lake.root.path}/audit/published").where("status <> 'ok'")
     assert_rows(
         recorded.select("source", "status", "missing"),

@@ -4,6 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from deedlake.errors import HeaderError, NothingLandedError
+from deedlake.operators.sales import sales_of
 from deedlake.plans import upkeep
 from deedlake.plans.ingest import land_extract
 from deedlake.sources.inputs import read_raw_files
@@ -52,6 +53,17 @@ def test_text_survives_landing(lake, extract, sep):
     assert [(row["date_mutation"], row["latitude"]) for row in on_disk.rows] == expected
 
 
+def test_header_names_are_never_interpreted_and_never_collide(lake, extract):
+    # Made-up names that SQL text would expand, or that clash with the partition columns.
+    extras = {"a": "${env:PATH}", "b": "${b}", "c": "x.`y`", "d": "annee", "e": "Source annee"}
+    delivery = extract(delimited([line(a="1", d="2")], HEADER | extras))
+    landing = land_extract(lake, delivery, RUN_TIME)
+    (file,) = Path(lake.raw.folder.path).rglob("*.csv")
+    spelt = brute_force.text_file(file.read_text()).spelt
+    assert spelt[14:] == ["${env:PATH}", "${b}", "x.`y`", "source source annee", "Source annee"]
+    assert sales_of(lake.raw.read_analysed(landing)).head()["${env:path}"] == "1"
+
+
 def test_a_line_break_in_a_value_does_not_make_a_second_line(spark, lake):
     lines = frame(spark, "mutations", [line(nom_commune="a\r\nb")])
     landed = lake.raw.read_landed(lake.raw.land(lines, 2026, ["75"]))
