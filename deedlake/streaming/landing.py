@@ -1,7 +1,7 @@
 """Landing lines and archives in the raw zone as they arrive.
 
-Each of these streams needs a lake of its own: their raw zones are only appended to, whereas a
-batch landing replaces whole partitions.
+Each of these streams claims its lake's raw zone. It only appends there, so a batch landing, which
+replaces whole partitions, is refused from then on.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,8 @@ from deedlake.schemas import SOURCE_COLUMNS
 from deedlake.session import run_together
 from deedlake.sources.archives import AuditedArchives
 from deedlake.sources.raw_zone import PARTITION, TEXT_FORMAT, to_land
-from deedlake.sources.stored import replacing
+from deedlake.sources.scratch import OwnFolder
+from deedlake.sources.storage import Folder
 from deedlake.streaming.sinks import resumable
 
 _LINE_COLUMNS = ("line_id", *SOURCE_COLUMNS)
@@ -29,6 +30,7 @@ def land_lines(
 
     The file sink's own log makes each line count exactly once.
     """
+    lake.raw.claim("land_lines")
     year = f"coalesce(year(created_at), {default_year})"
     rows = to_land(lines, year, market.departments).select(*_LINE_COLUMNS, *PARTITION)
     writer = resumable(rows, lake, "land_lines").format("csv").partitionBy(*PARTITION)
@@ -46,23 +48,43 @@ def land_archives(
 ) -> DataStreamWriter:
     """Unzip each archive and append its lines, marked with its url, to the year's partitions.
 
-    Each micro-batch has a subfolder in them. Bad archives are recorded in ``audit/archives``.
+    File names start with their micro-batch. Bad archives are recorded in ``audit/archives``.
     """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         found = AuditedArchives(batch)
         lines = to_land(found.lines(found.usable, keep=["url"]), str(year), market.departments)
-        writer = replacing(lines.withColumn("batch", F.lit(batch_id)), [*PARTITION, "batch"])
         run_together(
             lake.spark,
-            lambda: writer.options(**TEXT_FORMAT).csv(lake.raw.folder.path),
+            lambda: _append_once(lake, lines, f"batch-{batch_id}"),
             lambda: lake.record_sources("archives", f"batch-{batch_id}", found.audit),
         )
 
-    lake.raw.folder.create()
+    lake.raw.claim("land_archives")
     return resumable(archives, lake, "land_archives").foreachBatch(land)
 
 
+def _append_once(lake: Lake, lines: DataFrame, batch: str) -> None:
+    """Write a batch aside, note that it is whole, and move its files into the raw zone.
+
+    A replay that finds the note writes nothing; it only moves the files that are still aside.
+    """
+    notes, made = lake.root / "streams" / "staged_archives", None
+    if not notes.exists(batch):
+        made = OwnFolder.new(notes, "files")
+        lines.write.partitionBy(*PARTITION).options(**TEXT_FORMAT).csv(made.path)
+        notes.write_note(batch, made.path)
+    staged = Folder(lake.spark, notes.read_note(batch))
+    for year in (name for name in staged.names() if name.startswith("annee=")):
+        for department in (staged / year).names():
+            source, target = staged / year / department, lake.raw.folder / year / department
+            target.create()
+            for name in source.names():
+                (source / name).rename_to(target / f"{batch}-{name}")
+    if made:
+        made.remove()
+
+
 def landed_per_archive(lake: Lake, market: Market = PARIS) -> DataFrame:
     """The lines and sales that ``land_archives`` has stored, per archive and department."""
     return (

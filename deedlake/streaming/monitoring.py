@@ -1,5 +1,8 @@
 """Watching deliveries: first sightings of lines, weekly volumes and price alerts."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,7 +12,7 @@ from deedlake.lake import Lake
 from deedlake.operators.sales import is_sale, sales_of, with_amounts
 from deedlake.schemas import MONEY, SOURCE_COLUMNS, TableSpec, ddl
 from deedlake.sources.scratch import checkpoint
-from deedlake.streaming.sinks import BatchLog, resumable
+from deedlake.streaming.sinks import STATE_ON_DISK, BatchLog, resumable
 
 WEEKLY_TABLE = TableSpec(
     name="weekly_arrivals",
@@ -42,21 +45,21 @@ def new_lines(lake: Lake) -> BatchLog:
 def pass_new_lines(lines: DataFrame, lake: Lake) -> DataStreamWriter:
     """Append each distinct source line the first time it is seen, and never again.
 
-    ``dropDuplicates`` would send every copy of a line to one task. An aggregate merges copies
-    before the shuffle: it keeps the times of the first and last batch that held the line, and the
-    line is new while they are the same. Spark logs a batch's time, so a replay sees the same one.
-    The state holds every distinct line; give a large stream the RocksDB state store.
+    The state holds every distinct line, whole, in RocksDB, so a batch costs one lookup per line.
+    Copies are merged before the shuffle, or those of a hot line would all go to one task.
     """
-    first_sightings = (
-        lines.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*SOURCE_COLUMNS)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-    )
-    writer = resumable(first_sightings, lake, "new_lines").outputMode("update")
+    lines = lines.select(*SOURCE_COLUMNS)
+    first_sightings = lines.mapInArrow(_without_copies, lines.schema).dropDuplicates()
+    writer = resumable(first_sightings, lake, "new_lines", STATE_ON_DISK)
     return writer.foreachBatch(new_lines(lake).append)
 
 
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from grouped.aggregate([]).to_batches()
+
+
 def count_weekly_arrivals(lines: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep lines, sales and mean price per department and week of arrival in ``WEEKLY_TABLE``.
 

@@ -1,18 +1,48 @@
 """What the streaming jobs share: progress in the lake, and appends that a replay cannot double."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from deedlake.lake import Lake
 from deedlake.schemas import TableSpec
+from deedlake.session import using_settings
+from deedlake.sources.scratch import short_lived_checkpoints
 
+# State that grows with the data lives on the executors' disks, and each batch uploads its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def resumable(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
+
+class _LakeWriter(DataStreamWriter):
+    """Starts its stream under settings of its own, and leaves no checkpoint of a batch behind."""
+
+    def __init__(self, stream: DataFrame, settings: Mapping[str, str]):
+        super().__init__(stream)
+        self._session = stream.sparkSession
+        self._settings = settings
+
+    def foreachBatch(self, func: Callable[[DataFrame, int], None]) -> Self:
+        return super().foreachBatch(short_lived_checkpoints()(func))
+
+    def start(self, *args, **options) -> StreamingQuery:
+        with using_settings(self._session, self._settings):
+            return super().start(*args, **options)
+
+
+def resumable(
+    stream: DataFrame, lake: Lake, name: str, settings: Mapping[str, str] | None = None
+) -> DataStreamWriter:
     """A writer that keeps its offsets and state in ``streams/NAME``, and resumes from there."""
-    return stream.writeStream.option("checkpointLocation", (lake.root / "streams" / name).path)
+    writer = _LakeWriter(stream, settings or {})
+    return writer.option("checkpointLocation", (lake.root / "streams" / name).path)
 
 
 def run_available(writer: DataStreamWriter) -> None:
@@ -32,5 +62,7 @@ class BatchLog:
         ordered = stamped.sortWithinPartitions("batch", *sort_by)
         self._table.replace_partitions(ordered, rebalance=False)
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("batch")
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all."""
+        rows = self._table.read()
+        return (rows if batch_id is None else rows.where(f"batch = {batch_id}")).drop("batch")

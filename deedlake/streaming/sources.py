@@ -1,57 +1,69 @@
 """Reading the input tables of a data folder as streams."""
 
+import hashlib
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from deedlake.lake import Lake
 from deedlake.sources.archives import downloaded
-from deedlake.sources.inputs import read_table, table_path
-from deedlake.sources.scratch import OwnFolder
+from deedlake.sources.inputs import folder_of_files, read_table, table_path
+from deedlake.sources.scratch import OwnFolder, checkpoint_counted, short_lived_checkpoints
 from deedlake.sources.storage import Folder
 
 # A backlog is taken in this many batches, or in more if each would exceed the limit on files.
 BATCHES = 3
 _MAX_FILES_PER_BATCH = 10_000
 _MIN_ROWS_PER_TASK = 20_000
+_DELIVERIES = "delivery-*"
+# By default Spark skips a new file whose time lies a week before that of the newest one seen.
+_ANY_AGE = "36500d"
 
 
 def table_stream(lake: Lake, data_dir: str, name: str) -> DataFrame:
     """Every row of an input table, as a stream of several batches.
 
     A table that is a folder is streamed in place, and files added later are picked up. Spark cannot
-    stream part of a file, so a table that is one file is first cut into parts in the lake.
+    stream part of a file, so a table that is one file is first cut into parts in the lake. If a
+    later call finds another file, or a changed one, the rows that are new form a further delivery.
     """
-    spark, path = lake.spark, table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
-    if Folder(spark, path).is_file():
-        path = _parts_of(table, lake.root / "streams" / "inputs", name)
-    return _file_stream(spark, path, "parquet", table.schema)
+    source = Folder(lake.spark, table_path(data_dir, name))
+    table = read_table(lake.spark, data_dir, name)
+    if source.is_file():
+        source = _deliveries(source, table, lake.root / "streams" / "inputs" / name)
+    return _file_stream(source, "parquet", table.schema)
 
 
 def archive_stream(lake: Lake, data_dir: str) -> DataFrame:
     """The ZIP files under ``archives/`` as they are downloaded, or else the table as a stream."""
-    folder = Folder(lake.spark, data_dir) / "archives"
-    if not folder.exists():
+    if (folder := folder_of_files(lake.spark, data_dir, "archives", "archives")) is None:
         return table_stream(lake, data_dir, "archives")
     schema = lake.spark.read.format("binaryFile").load(folder.path).schema
-    return downloaded(_file_stream(lake.spark, folder.path, "binaryFile", schema))
+    return downloaded(_file_stream(folder, "binaryFile", schema))
 
 
-def _file_stream(spark: SparkSession, path: str, kind: str, schema: StructType) -> DataFrame:
-    n_files = len(spark.read.load(path, kind, schema).inputFiles())
-    per_batch = min(max(math.ceil(n_files / BATCHES), 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.load(path, kind, schema, maxFilesPerTrigger=per_batch)
+def _file_stream(folder: Folder, kind: str, schema: StructType) -> DataFrame:
+    per_batch = min(max(math.ceil(folder.count("[^_.]*") / BATCHES), 1), _MAX_FILES_PER_BATCH)
+    reader = folder.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=_ANY_AGE)
+    return reader.load(folder.path, kind, schema)
 
 
-def _parts_of(table: DataFrame, home: Folder, name: str) -> str:
-    """Cut ``table`` into files, only once, so that a resumed stream finds the same ones."""
-    if not home.exists(name):
-        batch_rows = math.ceil(table.count() / BATCHES)
-        cores = home.spark.sparkContext.defaultParallelism
-        tasks = min(cores, 1 + batch_rows // _MIN_ROWS_PER_TASK)
-        parts = OwnFolder.new(home, name)
-        table.write.option("maxRecordsPerFile", math.ceil(batch_rows / tasks)).parquet(parts.path)
-        home.write_note(name, parts.path)
-    return home.read_note(name)
+def _deliveries(file: Folder, table: DataFrame, home: Folder) -> Folder:
+    """Stage what is new in this version of ``file``, and return the pattern of all deliveries."""
+    version = hashlib.sha256(repr((file.qualified(), file.status())).encode()).hexdigest()
+    delivery = home / _DELIVERIES.replace("*", version)
+    if not delivery.exists():
+        with short_lived_checkpoints():
+            if home.holds(_DELIVERIES):
+                earlier = home.spark.read.schema(table.schema).parquet((home / _DELIVERIES).path)
+                rows, n_rows = checkpoint_counted(table.exceptAll(earlier))
+            else:
+                rows, n_rows = table, table.count()
+            batch_rows = math.ceil(n_rows / BATCHES)
+            cores = home.spark.sparkContext.defaultParallelism
+            file_rows = math.ceil(batch_rows / min(cores, 1 + batch_rows // _MIN_ROWS_PER_TASK))
+            draft = OwnFolder.new(home, "draft")
+            rows.write.option("maxRecordsPerFile", file_rows).parquet(draft.path)
+            draft.rename_to(delivery)
+    return home / _DELIVERIES

@@ -1,5 +1,6 @@
 """Keeping the stored zone table current, from source lines or from zone records."""
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,9 @@ from deedlake.operators.quantiles import (
 )
 from deedlake.operators.sales import sales_in
 from deedlake.plans.load import set_aside_records, store_zone_figures
-from deedlake.schemas import ZONE_FIGURES, ZONE_TABLE, TableSpec
+from deedlake.schemas import PERIOD, ZONE_FIGURES, ZONE_TABLE, TableSpec
 from deedlake.session import run_together
-from deedlake.sources.scratch import checkpoint
+from deedlake.sources.scratch import checkpoint, checkpoint_measured
 from deedlake.streaming.sinks import BatchLog, resumable
 
 _ZONE = {"code_postal": "string", "arrondissement": "int"}
@@ -60,13 +61,19 @@ def _figures_so_far(prices: DataFrame, bins: DataFrame) -> DataFrame:
     return in_cents(sums.join(medians, "code_postal"))
 
 
+def _added_up(histograms: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n", "total_prix_m2", "total_area"))
+    bounds = (F.min("least").alias("least"), F.max("most").alias("most"))
+    return histograms.groupBy(*_ZONE, "bin").agg(*sums, *bounds)
+
+
 def refresh_zones(
     lines: DataFrame, lake: Lake, run_time: datetime, market: Market = PARIS
 ) -> DataStreamWriter:
     """After each batch, upsert the figures of all the market's sales so far as the run's period.
 
-    Medians of batches cannot be combined, so each batch stores its prices, sorted, and a histogram
-    of them. A refresh then reads the histograms and only the prices near each median. Only the
+    Medians of batches cannot be combined, so each batch stores its prices, sorted, and adds them to
+    a running histogram. A refresh reads that and only the prices near each median. Only the
     market's first department counts, since a stream cannot know that it will never have a line.
     """
     sales = sales_in(lines.where(f"code_departement = {quoted(market.departments[0])}"), market)
@@ -76,17 +83,43 @@ def refresh_zones(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
+        # Two slots take turns, so a replay still finds the histogram from before its batch.
+        slot = batch_id % 2
+        both = bins.read(1 - slot).unionByName(histogram(batch, list(_ZONE), "prix_m2", *totals))
         run_together(
             lake.spark,
             lambda: prices.append(batch, batch_id, sort_by=list(_PRICE_COLUMNS)),
-            lambda: bins.append(histogram(batch, list(_ZONE), "prix_m2", *totals), batch_id),
+            lambda: bins.append(_added_up(both), slot),
         )
-        store_zone_figures(lake, _figures_so_far(prices.read(), bins.read()), run_time)
+        store_zone_figures(lake, _figures_so_far(prices.read(), bins.read(slot)), run_time)
 
     narrow = sales.select(*_ZONE, "area", "prix_m2")
     return resumable(narrow, lake, "refresh_zones").foreachBatch(refresh)
 
 
+def folded_standings(records: DataFrame, lake: Lake) -> DataFrame:
+    """The standings of the keys of ``records`` after them. Only their periods are read."""
+    keys = list(ZONE_TABLE.keys)
+    ends, seen = checkpoint_measured(
+        zone_records.first_and_last(records),
+        annee="to_json(collect_set(annee))",
+        mois="to_json(collect_set(mois))",
+    )
+    years, months = (F.col(name).isin(json.loads(seen[name])) for name in PERIOD)
+    before = lake.table(_STANDINGS).read().where(years & months)
+    stored = lake.zones.read().where(years & months).select(*keys, "arrondissement")
+    return (
+        ends.join(before.selectExpr(*keys, "struct(*) AS before"), keys, "left")
+        .join(stored, keys, "left")
+        .selectExpr(
+            *keys,
+            "least(earliest, before.earliest) AS earliest",
+            "greatest(latest, before.latest) AS latest",
+            "IF(before IS NULL, arrondissement, before.original_district) AS original_district",
+        )
+    )
+
+
 def apply_records(records: DataFrame, lake: Lake) -> DataStreamWriter:
     """Upsert zone records so that neither resending nor arrival order changes the table.
 
@@ -94,23 +127,10 @@ def apply_records(records: DataFrame, lake: Lake) -> DataStreamWriter:
     and a maximum, so a replay changes nothing. It is written before the zone table, while that
     still shows which keys are new. Bad records go to ``audit/zone_records``.
     """
-    keys, standings = list(ZONE_TABLE.keys), lake.table(_STANDINGS)
 
     def load(batch: DataFrame) -> None:
-        before = standings.read().selectExpr(*keys, "struct(*) AS before")
-        stored = lake.zones.read().select(*keys, "arrondissement")
-        folded = checkpoint(
-            zone_records.first_and_last(batch)
-            .join(before, keys, "left")
-            .join(stored, keys, "left")
-            .selectExpr(
-                *keys,
-                "least(earliest, before.earliest) AS earliest",
-                "greatest(latest, before.latest) AS latest",
-                "IF(before IS NULL, arrondissement, before.original_district) AS original_district",
-            )
-        )
-        standings.upsert(folded)
+        folded = checkpoint(folded_standings(batch, lake))
+        lake.table(_STANDINGS).upsert(folded)
         district = "coalesce(original_district, earliest.arrondissement)"
         lake.zones.upsert(zone_records.as_zone_rows(folded, district))
 

@@ -1,23 +1,30 @@
 """Each stream gets its rows in deliveries, stops after each, and replays one batch."""
 
+import re
 import statistics
 from collections import Counter
 from datetime import timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from deedlake.errors import DeedlakeError
+from deedlake.lake import Lake
+from deedlake.plans import upkeep
 from deedlake.plans.load import adopt_zones
 from deedlake.schemas import ddl
+from deedlake.session import run_together
 from deedlake.sources.inputs import INPUT_SCHEMAS, read_table
+from deedlake.sources.scratch import checkpoint
 from deedlake.sql import load_sql
 from deedlake.streaming import jobs, landing, monitoring, zones
-from deedlake.streaming.sinks import run_available
+from deedlake.streaming.sinks import STATE_ON_DISK, resumable, run_available
 from deedlake.streaming.sources import BATCHES
 from tests import brute_force
-from tests.building import RUN_TIME, arrow_table, delimited, line, zipped
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tests.building import RUN_TIME, arrow_table, delimited, frame, line, write_tables, zipped
+from tests.comparing import assert_matches_sql, assert_rows, files_below, plan_of, run_sql
 
 
 @pytest.fixture
@@ -69,6 +76,50 @@ def test_a_one_file_table_takes_several_batches_and_is_not_taken_twice(spark, sa
     assert len(list(Path(lake.root.path).glob("streams/*/commits/[0-9]*"))) == BATCHES
 
 
+def test_another_file_and_a_grown_one_each_deliver_their_new_rows(spark, lake, tmp_path):
+    for folder, line_ids, n_due in [("a", [1, 2], 2), ("b", [3], 3), ("a", [1, 2, 3, 4], 4)]:
+        data_dir = write_tables(tmp_path / folder, mutations=map(line, line_ids))
+        landed = jobs.stream_land_raw(spark, data_dir, lake.root.path)
+        assert_rows(landed.select("line_id"), [(n + 1,) for n in range(n_due)])
+
+
+def test_a_batch_landing_and_a_stream_never_share_a_raw_zone(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "in", mutations=[line(1)])
+    lines = frame(spark, "mutations", [line(2)])
+    jobs.stream_land_raw(spark, data_dir, lake.root.path)
+    streamed = files_below(Path(lake.raw.folder.path))
+    with pytest.raises(DeedlakeError, match="belongs to the stream"):
+        lake.raw.land(lines, 2025, ["75"])
+    assert files_below(Path(lake.raw.folder.path)) == streamed
+
+    landed = Lake(spark, str(tmp_path / "landed"))
+    landed.raw.land(lines, 2025, ["75"])
+    with pytest.raises(DeedlakeError, match="holds landed files"):
+        jobs.stream_land_raw(spark, data_dir, landed.root.path)
+
+
+def test_checkpoints_do_not_pile_up_over_twenty_batches(spark, lake, tmp_path):
+    checkpoint(spark.range(20, numPartitions=20)).write.parquet(str(tmp_path / "in"))
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before, held = set(folder.glob("rdd-*")), []
+
+    def work(batch, _) -> None:
+        run_together(spark, lambda: checkpoint(batch))
+        held.append(len(set(folder.glob("rdd-*")) - before))
+
+    stream = spark.readStream.load(str(tmp_path / "in"), schema="id long", maxFilesPerTrigger=1)
+    run_available(resumable(stream, lake, "work").foreachBatch(work))
+    assert held == [1] * 20
+
+
+def test_a_batch_of_records_reads_only_its_own_periods(spark, lake, messy_dir):
+    jobs.stream_zone_upserts(spark, messy_dir, lake.root.path)
+    batch = read_table(spark, messy_dir, "zone_batches").where("annee = 2025 AND mois = 7")
+    plan = plan_of(zones.folded_standings(batch, lake))
+    assert len(re.findall(r"PartitionFilters: .*annee#\d+ = 2025", plan)) == 2
+    assert len(re.findall(r"PushedFilters: .*EqualTo\(mois,7\)", plan)) == 2
+
+
 def test_a_table_that_is_a_folder_is_followed_as_it_grows(spark, lake, tmp_path):
     table = tmp_path / "mutations.parquet"
     table.mkdir()
@@ -92,6 +143,12 @@ def test_archives_land_exactly_once_and_bad_ones_are_recorded(spark, feed, lake,
     recorded = spark.read.parquet(f"{lake.root.path}/audit/archives").select("url", "status")
     assert_rows(recorded, [(url, a.status) for url, a in brute_force.archives(messy_dir).items()])
 
+    inventory = upkeep.partition_inventory(spark, lake.root.path).collect()
+    n_files = len(list(Path(lake.raw.folder.path).rglob("*.csv")))
+    assert sum(partition.n_files for partition in inventory) == n_files
+    n_lines = sum(n for _, _, n, _ in landed_per_archive(messy_dir))
+    assert upkeep.compact_raw_files(spark, lake.root.path).count() == n_lines
+
 
 def test_streamed_figures_equal_those_of_one_batch(feed, lake, messy_dir):
     adopt_zones(lake, messy_dir)
@@ -117,6 +174,8 @@ def test_a_line_is_passed_on_only_the_first_time(feed, lake):
     copies = Counter(map(brute_force.source_values, rows))
     assert max(copies.values()) > len(rows) / 4
     assert_rows(monitoring.new_lines(lake).read(), copies)
+    assert any(Path(lake.root.path, "streams/new_lines/state").rglob("*.changelog"))
+    assert not any(lake.spark.conf.get(name, None) for name in STATE_ON_DISK)
 
 
 def test_late_lines_count_in_their_own_week(feed, lake, messy_dir):
