@@ -21,6 +21,8 @@ from deedlake.sources.archives import AuditedArchives
 from deedlake.sources.catalogs import resources
 from deedlake.sources.scratch import checkpoint
 
+_RELEASE = ("dataset", "title_year")
+
 
 def repeated_line_impact(lines: DataFrame) -> DataFrame:
     """Each code's count and median with all its lines, and with each set of copies counted once."""
@@ -96,19 +98,25 @@ def resales(lines: DataFrame) -> DataFrame:
     )
 
 
-def _last_two_editions(catalogs: DataFrame, sound: DataFrame) -> DataFrame:
-    """Per dataset and title year with two editions, the ``old`` and ``new`` as (n_lines, url)."""
-    release = ["dataset", "title_year"]
+def _rival_editions(catalogs: DataFrame) -> DataFrame:
+    """The urls listed for a dataset and title year that has two or more, with their last places."""
     listed = (
         resources(catalogs)
         .where("is_candidate")
-        .groupBy(*release, "url")
+        .groupBy(*_RELEASE, "url")
         .agg(F.expr("max(pos) AS last_place"))
     )
+    # One catalog bounds the size of this window.
+    n_urls = F.expr(f"count(*) OVER (PARTITION BY {', '.join(_RELEASE)})")
+    return listed.withColumn("n_urls", n_urls).where("n_urls > 1")
+
+
+def _last_two_editions(listed: DataFrame, sound: DataFrame) -> DataFrame:
+    """Per dataset and title year with two editions, the ``old`` and ``new`` as (n_lines, url)."""
     editions = lookup_join(listed, sound.select("url", "n_lines"), ["url"])
     return (
-        top_k(editions, release, "last_place DESC", 2)
-        .groupBy(*release)
+        top_k(editions, _RELEASE, "last_place DESC", 2)
+        .groupBy(*_RELEASE)
         .agg(
             F.expr("max(IF(position = 2, struct(n_lines, url), NULL)) AS old"),
             F.expr("max(IF(position = 1, struct(n_lines, url), NULL)) AS new"),
@@ -123,9 +131,11 @@ def release_diff(catalogs: DataFrame, archives: DataFrame) -> DataFrame:
     Each distinct pair of archives is compared once, by looking up the lines of the shorter in the
     longer. A large archive that many datasets share is therefore never copied.
     """
-    found = AuditedArchives(archives)
+    listed, n_listed = checkpoint_lookup(_rival_editions(catalogs))
+    wanted = lookup_join(archives, listed, ["url"], "left_semi", lookup_rows=n_listed)
+    found = AuditedArchives(wanted)
     releases, n_releases = checkpoint_lookup(
-        _last_two_editions(catalogs, found.sound).selectExpr(
+        _last_two_editions(listed, found.sound).selectExpr(
             "*", "least(old, new).url AS shorter", "greatest(old, new).url AS longer"
         )
     )

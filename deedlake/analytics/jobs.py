@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.analytics import deeds, history, maps, markets, outliers, series, sketches, streets
 from deedlake.lake import Lake
-from deedlake.sources.inputs import read_archives, read_lines, read_table
+from deedlake.sources.inputs import read_archives, read_catalogs, read_lines, read_table
 
 
 def like_for_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the lines added and withdrawn between the last two editions of each year's file."""
-    catalogs = read_table(spark, data_dir, "catalogs")
+    catalogs = read_catalogs(spark, data_dir)
     return deeds.release_diff(catalogs, read_archives(spark, data_dir))
 
 

@@ -27,25 +27,44 @@ def street_rankings(lines: DataFrame, k: int = 20, min_sales: int = 5) -> DataFr
     )
 
 
+def _gapped_digests(streets: DataFrame) -> DataFrame:
+    """The 128-bit digest of each street without its character at ``gap``, or whole for gap 0.
+
+    A digest is the XOR of the hashes of each character with its place. Characters before a gap keep
+    their place and those after it move up by one, so two running XORs give all digests of a street
+    at a cost linear in its length. A closing mark is appended, whose removal leaves the street.
+    """
+
+    def half(seed: int) -> str:
+        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        before, after = (
+            f"nvl(bit_xor(xxhash64({seed}, sign, {place})) OVER"
+            f" (PARTITION BY node ORDER BY place {order} {earlier}), 0)"
+            for place, order in [("place", "ASC"), ("place - 1", "DESC")]
+        )
+        return f"{before} ^ {after} AS half_{seed}"
+
+    return (
+        streets.repartition("node")
+        .selectExpr("node", "code_postal", "length(street) AS n_signs", "street")
+        .selectExpr("* EXCEPT (street)", "posexplode(split(street || '.', '')) AS (place, sign)")
+        .selectExpr("node", "code_postal", "(place + 1) % (n_signs + 1) AS gap", half(1), half(2))
+    )
+
+
 def _one_edit_links(streets: DataFrame) -> DataFrame:
     """Edges that connect exactly the streets joined by chains of single edits, without pairing.
 
     Each street is listed whole, as ``gap`` 0, and with each one of its characters removed. Streets
     that read the same with the same gap differ by a replacement, and any that reads like a whole
-    street differs from it by an insertion. One edge to a hub connects each of them. Texts travel
-    as 128-bit digests, since a long street would otherwise be shuffled once per character. A
-    digest's window is bounded by the street's length times the alphabet.
+    street differs from it by an insertion. One edge to a hub connects each of them. A digest's
+    window is bounded by the street's length times the alphabet.
     """
-    text = "concat(code_postal, substring(street, 1, gap - 1), substring(street, gap + 1))"
-    same_text = "PARTITION BY half_1, half_2"
+    same_text = "PARTITION BY code_postal, half_1, half_2"
     whole = f"min(IF(gap = 0, node, NULL)) OVER ({same_text} ORDER BY gap)"
     same_gap = f"min(node) OVER ({same_text} ORDER BY gap RANGE CURRENT ROW)"
-    return (
-        streets.withColumn("gap", F.expr("explode(sequence(0, length(street)))"))
-        .selectExpr("node", "gap", *(f"xxhash64({seed}, {text}) AS half_{seed}" for seed in (1, 2)))
-        .selectExpr("node AS a", f"coalesce({whole}, {same_gap}) AS b")
-        .where("a <> b")
-    )
+    linked = _gapped_digests(streets).selectExpr("node AS a", f"coalesce({whole}, {same_gap}) AS b")
+    return linked.where("a <> b")
 
 
 def spelling_groups(lines: DataFrame) -> DataFrame:

@@ -1,20 +1,20 @@
 """Dividing postal codes into market segments by typical price and apartment size."""
 
-import itertools
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedlake.errors import DeedlakeError
 from deedlake.operators.quantiles import median, summarise
 from deedlake.operators.sales import sales_of
 from deedlake.sources.scratch import checkpoint_measured
 
 _AXES = {"price": "ln(median_prix_m2)", "size": "median_area"}
-# Starts stop at the first that leaves at most this share of the variance within its segments.
-_GOOD_FIT = 0.45
-_MAX_STARTS = 8
+# How much farther a code may lie from its own segment's mean than from another's.
+_MAX_EXCESS = 0.01
+# More rounds than k-means can take; it ends when no point moves.
+_UNLIMITED = 2**31 - 1
 
 
 def _points(lines: DataFrame, min_sales: int) -> tuple[DataFrame, float]:
@@ -36,24 +36,43 @@ def _points(lines: DataFrame, min_sales: int) -> tuple[DataFrame, float]:
     return zones.withColumn("point", point), scale["n_zones"] * len(varying)
 
 
-def _cluster(zones: DataFrame, k: int, total_squares: float) -> DataFrame:
-    """Add ``cluster``: k-means run until no point moves, started again if the fit is poor."""
+def _is_settled(clustered: DataFrame, k: int, max_squares: float) -> bool:
+    """Whether there are ``k`` compact clusters, each point in that of the nearest mean."""
+    axes = range(clustered.selectExpr("size(point)").head()[0])
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in axes))
+    means = dict(clustered.groupBy("cluster").agg(mean).collect())
+    if len(means) < k:
+        return False
+    distances = F.array(
+        *(F.sqrt(sum((F.col("point")[a] - means[n][a]) ** 2 for a in axes)) for n in range(k))
+    )
+    own = distances[F.col("cluster")]
+    excess, squares = clustered.agg(F.max(own - F.array_min(distances)), F.sum(own**2)).head()
+    return excess <= _MAX_EXCESS and squares <= max_squares
+
+
+def _cluster(zones: DataFrame, k: int, max_squares: float, starts: int) -> DataFrame:
+    """Add ``cluster``, from the first start of k-means whose result is settled."""
     vectors = zones.withColumn("features", array_to_vector("point"))
-    fits = []
-    for seed in itertools.count():
-        model = KMeans(k=k, predictionCol="cluster", tol=0, maxIter=1000, seed=seed).fit(vectors)
-        summary = model.summary
-        if sum(size > 0 for size in summary.clusterSizes) == k:
-            fits.append((summary.trainingCost, seed, model))
-            if summary.trainingCost <= _GOOD_FIT * total_squares or len(fits) == _MAX_STARTS:
-                return min(fits)[-1].transform(vectors)
+    for seed in range(starts):
+        k_means = KMeans(k=k, predictionCol="cluster", tol=0, maxIter=_UNLIMITED, seed=seed)
+        clustered = k_means.fit(vectors).transform(vectors)
+        if _is_settled(clustered, k, max_squares):
+            return clustered
+    raise DeedlakeError(f"None of {starts} starts found {k} compact segments.")
+
 
+def segment_zones(
+    lines: DataFrame, k: int = 4, min_sales: int = 5, max_spread: float = 0.55, starts: int = 30
+) -> DataFrame:
+    """Each code's ``segment``, numbered from 1 by rising price.
 
-def segment_zones(lines: DataFrame, k: int = 4, min_sales: int = 5) -> DataFrame:
-    """Each code's ``segment``, numbered from 1 by rising price."""
+    At most the share ``max_spread`` of the variance may remain within the segments. If none of the
+    ``starts`` achieves that, the job fails rather than return a poor division.
+    """
     zones, total_squares = _points(lines, min_sales)
     if zones.select("point").distinct().count() > k:
-        clustered = _cluster(zones, k, total_squares)
+        clustered = _cluster(zones, k, max_spread * total_squares, starts)
     else:
         clustered = zones.withColumn("cluster", F.col("point"))
     numbers = (

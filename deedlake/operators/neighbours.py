@@ -1,11 +1,12 @@
 """Exact nearest earlier neighbours on the globe, without pairing everything within reach.
 
-Three things keep the pairs few in a dense city:
+Four things keep the pairs few in a dense city:
 
 * Events at one spot on one day have the same neighbours, so only the first of them searches.
 * An event stops being a candidate once ``k`` newer ones stand on its very spot.
 * The search starts at a radius that suits the density, and widens only for the events that have
   not found ``k`` neighbours yet. Those have, by that fact, few earlier events near them.
+* Where one day crowds a cell, its events meet only the searchers for whom that day is in range.
 """
 
 import math
@@ -29,6 +30,7 @@ _CELL = "xxhash64(band, column, span) AS cell"
 _WIDENING = 4
 # With more candidates than this in a searcher's cell, a narrower search first pays for itself.
 _CROWDED_CELL = 80
+_CROWDED_DAY = 32
 
 
 @dataclass(frozen=True)
@@ -134,6 +136,28 @@ def _narrower_searches(candidates: DataFrame, grid: _Grid) -> list[_Grid]:
     return [*_narrower_searches(candidates, narrower), narrower] if crowding > _CROWDED_CELL else []
 
 
+def _pairs(offered: DataFrame, asking: DataFrame, n_asking: int) -> DataFrame:
+    """Join candidates to the searchers of their cell, but a crowded day only to those it can serve.
+
+    Such a day becomes a cell of its own, so the dates are tested once for all its events. A cell
+    has two spans of days at most, which bounds the pairs of a searcher that the dates rule out.
+    """
+    crowds, n_crowds = checkpoint_counted(
+        offered.groupBy("cell", "since")
+        .agg(F.expr("count(*) AS n_events"), F.expr("max(last_day) AS until"))
+        .where(f"n_events > {_CROWDED_DAY}")
+    )
+    if not n_crowds:
+        return lookup_join(offered, asking, ["cell"], lookup_rows=n_asking)
+
+    own_cell = F.expr("IF(until IS NULL, cell, xxhash64(cell, since))")
+    offered = lookup_join(offered, crowds, ["cell", "since"], "left", lookup_rows=n_crowds)
+    served = lookup_join(asking, crowds, ["cell"], lookup_rows=n_crowds)
+    served = served.where("since < day AND day <= until").withColumn("cell", own_cell)
+    asking = asking.union(served.select(asking.columns))
+    return lookup_join(offered.withColumn("cell", own_cell), asking, ["cell"])
+
+
 def _search(
     searchers: DataFrame, n_searchers: int, candidates: DataFrame, grid: _Grid, k: int
 ) -> DataFrame:
@@ -142,7 +166,7 @@ def _search(
         _CELL, "id", "value", "day AS since", "last_day", "x AS x2", "y AS y2", "z AS z2"
     )
     asking = grid.cover(searchers).selectExpr(_CELL, *_SPOT_DAY, "x", "y", "z")
-    pairs = lookup_join(offered, asking, ["cell"], lookup_rows=4 * n_searchers)
+    pairs = _pairs(offered, asking, 4 * n_searchers)
 
     squared_chord = " + ".join(f"({axis} - {axis}2) * ({axis} - {axis}2)" for axis in "xyz")
     reach = ((grid.radius_m + 0.51) / EARTH_RADIUS_M) ** 2

@@ -10,7 +10,7 @@ from deedlake.lake import Lake
 from deedlake.market import PARIS, Market
 from deedlake.operators.figures import zone_figures
 from deedlake.operators.joins import lookup_join
-from deedlake.operators.sales import dated, dated_sales, market_sales
+from deedlake.operators.sales import dated, dated_sales, market_sales, sales_of, with_postal_code
 from deedlake.schemas import BACKFILL_TABLE, PERIOD, SALE_MONTH_TABLE
 from deedlake.session import run_together
 from deedlake.sources.inputs import read_lines
@@ -32,16 +32,17 @@ def month_end_snapshots(sales: DataFrame, first_year: int, last_year: int) -> Da
     return zone_figures(in_snapshots, keys, size_bound=n_known)
 
 
-def touched_figures(sales: DataFrame, n_sales: int) -> DataFrame:
-    """New figures, from old and new sales together, of the months with a sale that ``is_new``.
+def touched_sales(earlier: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The dated sales that were ``delivered``, and the ``earlier`` ones of their codes and months.
 
-    Medians cannot be patched, so those months are computed afresh and all others are skipped.
-    ``outcome`` tells whether a row is 'inserted' or 'updated'. ``sales`` is a checkpoint.
+    Medians cannot be patched, so those months need all their sales. Earlier lines are matched on
+    their date and code alone; the amounts of the others are never parsed.
     """
-    keys = SALE_MONTH_TABLE.keys
-    touched = lookup_join(sales, sales.where("is_new").select(*keys).distinct(), keys, "left_semi")
-    outcome = {"outcome": "IF(bool_and(is_new), 'inserted', 'updated')"}
-    return zone_figures(touched, keys, also=outcome, size_bound=n_sales)
+    keys = list(SALE_MONTH_TABLE.keys)
+    new, n_new = checkpoint_counted(dated_sales(delivered).select(*keys, "area", "prix_m2"))
+    touched = new.select(*keys).distinct()
+    old = sales_of(lookup_join(dated(with_postal_code(earlier)), touched, keys, lookup_rows=n_new))
+    return new.selectExpr("*", "true AS is_new").union(old.selectExpr(*new.columns, "false"))
 
 
 def snapshot_backfill(
@@ -71,19 +72,20 @@ def incremental_month_refresh(
     with each row's ``outcome``: 'inserted', 'updated' or 'kept'.
     """
     table, keys = Lake(spark, lake_dir).table(SALE_MONTH_TABLE), list(SALE_MONTH_TABLE.keys)
-    is_new = F.coalesce(F.col("created_at") >= wall_clock(since), F.lit(False)).alias("is_new")
-    sales, n_sales = checkpoint_counted(
-        dated_sales(read_lines(spark, data_dir)).select(*keys, "area", "prix_m2", is_new)
-    )
+    lines = read_lines(spark, data_dir)
+    delivered = lines.where(lines.created_at >= wall_clock(since))
+    earlier = lines.where(lines.created_at.isNull() | (lines.created_at < wall_clock(since)))
 
     def build_if_absent() -> None:
         if not table.has_rows():
-            earlier = sales.where("NOT is_new")
-            table.replace_partitions(zone_figures(earlier, keys, size_bound=n_sales))
+            table.replace_partitions(zone_figures(dated_sales(earlier), keys))
 
-    changed, _ = run_together(
-        spark, lambda: checkpoint(touched_figures(sales, n_sales)), build_if_absent
-    )
+    def refreshed() -> DataFrame:
+        sales, n_sales = checkpoint_counted(touched_sales(earlier, delivered))
+        outcome = {"outcome": "IF(bool_and(is_new), 'inserted', 'updated')"}
+        return checkpoint(zone_figures(sales, keys, also=outcome, size_bound=n_sales))
+
+    changed, _ = run_together(spark, refreshed, build_if_absent)
     table.upsert(changed)
     outcomes = changed.select(*keys, "outcome")
     return table.read().join(outcomes, keys, "left").fillna({"outcome": "kept"})

@@ -48,6 +48,8 @@ def scattered_events() -> list[tuple]:
         *around(2.3, 48.85, 0, 500, days=60),
         *around(2.3, 48.85, 0.00002, 250),
         *around(2.3, 48.85, 0.004, 250),
+        *around(5.0, 45.0, 0.0005, 200, days=2),
+        *around(5.0, 45.0, 0.0005, 9),
         *around(180, -17, 0.002, 100),
         *around(0, 0, 0.002, 100),
         *(

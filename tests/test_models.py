@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from deedlake.errors import DeedlakeError
 from deedlake.models import forecast, indices, jobs, property_type, segments, unusual, valuation
 from deedlake.sources.inputs import read_lines
 from tests import brute_force
@@ -195,6 +196,12 @@ def test_fewer_distinct_zones_give_fewer_segments(spark):
     assert_rows(found, [("75001", 2), ("75002", 1), ("75003", 1)])
 
 
+def test_a_division_that_cannot_be_compact_is_an_error(spark):
+    lines = [sale(f"7500{n}", f"{n}00000", f"{20 + n * n}") for n in range(1, 8)]
+    with pytest.raises(DeedlakeError, match="None of 2 starts"):
+        segments.segment_zones(frame(spark, "mutations", lines * 5), max_spread=0, starts=2)
+
+
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
     ordinary = [sale("75001", f"{450_000 + n * 997}", f"{45 + n % 11}") for n in range(100)]
     planted = {

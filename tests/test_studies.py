@@ -8,8 +8,9 @@ import pytest
 
 from deedlake.analytics import jobs
 from deedlake.analytics.outliers import clipped_means
+from deedlake.analytics.streets import spelling_groups
 from tests import brute_force
-from tests.building import frame, sale
+from tests.building import frame, line, sale
 from tests.comparing import assert_rows
 
 
@@ -62,6 +63,13 @@ def test_spelling_groups(spark, data_dir):
     assert_rows(jobs.street_spelling_groups(spark, data_dir), expected)
 
 
+def test_long_streets_are_compared_whole(spark):
+    stem = "😀ab" * 3000
+    streets = [stem, stem + "x", stem[1:], stem[:4500] + "x" + stem[4501:], stem + "xyz"]
+    found = spelling_groups(frame(spark, "mutations", [line(adresse_nom_voie=s) for s in streets]))
+    assert_rows(found.select("street", "n_spellings"), zip(streets, [4, 4, 4, 4, 1], strict=True))
+
+
 def test_dear_areas(spark, data_dir):
     sales = brute_force.sales(data_dir)
     zones = brute_force.grouped(sales, lambda sale: sale.code)
