@@ -15,16 +15,29 @@ from deedlake.errors import DeedlakeError
 from deedlake.lake import Lake
 from deedlake.market import PARIS, Market
 from deedlake.models import jobs as models
-from deedlake.plans import backfill, curate, ingest, load, refresh, report, upkeep
+from deedlake.plans import (
+    backfill,
+    curate,
+    editions,
+    history,
+    ingest,
+    load,
+    refresh,
+    report,
+    transactions,
+    upkeep,
+)
 from deedlake.plans.refresh import Refresh
 from deedlake.session import build_session
+from deedlake.sources.catalogs import entries
 from deedlake.sources.database import Database
-from deedlake.sources.inputs import read_archives, read_table
+from deedlake.sources.inputs import read_archives, read_catalogs, read_raw_files
 from deedlake.streaming import jobs as streams
 
 PASSWORD_VARIABLE = "DEEDLAKE_DB_PASSWORD"
 
-_JOB_MODULES = (refresh, ingest, upkeep, curate, load, report, backfill, studies, models, streams)
+_PLANS = (refresh, ingest, upkeep, curate, transactions, load, history, report, backfill)
+_JOB_MODULES = (*_PLANS, studies, models, streams)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,37 +57,57 @@ def _print_reports(run: Refresh) -> None:
         print(run.lake.read_report(name, run.period))
 
 
+def _database(args: argparse.Namespace) -> Database | None:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    given = {name: value for name, value in login.items() if value}
+    return Database(args.url, given) if args.url else None
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, _database(args))
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     market = Market(tuple(args.departments), tuple(args.postal_codes))
     if args.extract:
         run = Refresh.from_extract(lake, args.extract, args.run_time, market)
     else:
-        catalogs = read_table(spark, args.published, "catalogs")
+        catalogs = read_catalogs(spark, args.published)
         archives = read_archives(spark, args.published)
         run = Refresh.from_published(lake, catalogs, archives, args.run_time, market)
     _print_reports(run.finish())
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
-    _print_reports(Refresh.latest(Lake(spark, args.lake)).finish())
+    _print_reports(Refresh.latest(_lake(spark, args)).finish())
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     report.latest_market_row(lake.market.read(), lake.zones.read()).show(vertical=True)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Lake(spark, args.lake).register_views()
-    spark.sql(args.statement).show(args.rows, truncate=False)
+    _lake(spark, args).sql(args.statement).show(args.rows, truncate=False)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     lake = Lake(spark, args.lake)
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(args.url, {name: value for name, value in login.items() if value})
-    print(f"{report.publish(database, lake.zones.read(), lake.market.read())} row(s) published")
+    n_rows = report.publish(_database(args), lake.zones.read(), lake.market.read())
+    print(f"{n_rows} row(s) published")
+
+
+def _type_raw(spark: SparkSession, args: argparse.Namespace) -> None:
+    files = read_raw_files(spark, args.lake)
+    transactions.type_raw_files(Lake(spark, args.lake), files, args.run_time)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    listed = entries(read_catalogs(spark, args.published))
+    archives = read_archives(spark, args.published)
+    synced = editions.sync_editions(Lake(spark, args.lake), listed, archives, args.run_time)
+    synced.groupBy("outcome").count().show()
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,20 +137,26 @@ def _parser() -> argparse.ArgumentParser:
     source = daily.add_mutually_exclusive_group(required=True)
     source.add_argument("--extract", help="a text extract, or a folder of its parts")
     source.add_argument("--published", help="a data folder with catalogs and archives")
-    daily.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     daily.add_argument("--departments", nargs="+", default=PARIS.departments)
     daily.add_argument("--postal-codes", nargs="+", default=PARIS.postal_codes)
 
-    command("resume", _resume, "finish the last refresh from what it stored")
-    command("status", _status, "show the newest market row and the size of the zone table")
+    resume = command("resume", _resume, "finish the last refresh from what it stored")
+    status = command("status", _status, "show the newest market row and the zone table's size")
+    typing = command("type-raw", _type_raw, "fill the transactions table from the raw zone")
+    sync = command("sync", _sync, "store the latest edition of every published year")
+    sync.add_argument("--published", required=True, help="a data folder with catalogs and archives")
 
-    query = command("sql", _sql, "query prix_m2_arrondissement and stats_marche")
+    query = command("sql", _sql, "query the zone, market, history and transaction tables")
     query.add_argument("statement")
     query.add_argument("--rows", type=int, default=100, help="how many rows to print")
-
-    publish = command("publish", _publish, "upsert both tables into a database")
-    publish.add_argument("--url", required=True, help="JDBC address")
-    publish.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    publish = command("publish", _publish, "upsert both tables of a lake into a database")
+
+    for timed in (daily, typing, sync):
+        timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+    for connected in (daily, resume, status, query, publish):
+        address = "JDBC address of the database that keeps the zone and market tables"
+        connected.add_argument("--url", required=connected is publish, help=address)
+        connected.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
 
     run = command("run", _run, "run one job on a data folder", needs_lake=False)
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB", help="%(choices)s")

@@ -4,11 +4,19 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deedlake.functions.periods import period_columns
 from deedlake.market import Period
-from deedlake.schemas import MARKET_TABLE, PERIOD, ZONE_TABLE, TableSpec
+from deedlake.schemas import (
+    LANDED_TRANSACTION_TABLE,
+    MARKET_TABLE,
+    PERIOD,
+    TRANSACTION_TABLE,
+    ZONE_HISTORY_TABLE,
+    ZONE_TABLE,
+    TableSpec,
+)
+from deedlake.sources.database import Database, DatabaseTable
 from deedlake.sources.raw_zone import RawZone
 from deedlake.sources.scratch import observed, scratch_folder
 from deedlake.sources.storage import Folder
@@ -24,21 +32,38 @@ class Lake:
     ``audit/`` what each run read or set aside, and ``runs/`` and ``streams/`` their progress.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Open the lake at ``root``, or a new one that lasts until the application ends."""
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, database: Database | None = None
+    ):
+        """Open the lake at ``root``, or a new one that lasts until the application ends.
+
+        With a ``database``, the zone and market tables are kept there instead of in ``curated/``.
+        """
         self.spark = spark
         self.root = scratch_folder(spark, "lake") if root is None else Folder(spark, root)
+        self.database = database
         self.raw = RawZone(self.root / "raw")
-        self.zones = self.table(ZONE_TABLE)
-        self.market = self.table(MARKET_TABLE)
+        self.zones, self.market = (
+            DatabaseTable(spark, database, spec) if database else self.table(spec)
+            for spec in (ZONE_TABLE, MARKET_TABLE)
+        )
 
     def table(self, spec: TableSpec) -> StoredTable:
         return StoredTable(self.root / "curated", spec)
 
-    def register_views(self) -> None:
-        """Let ``spark.sql`` query the zone and market tables, as stored now, by their names."""
-        for table in (self.zones, self.market):
+    def sql(self, statement: str) -> DataFrame:
+        """Answer a query over the tables as they are stored now.
+
+        They are ``prix_m2_arrondissement``, ``stats_marche``, ``zone_history`` and
+        ``transactions``. A transaction from the raw zone has its ``raw_annee`` and ``raw_dept``.
+        """
+        for table in (self.zones, self.market, self.table(ZONE_HISTORY_TABLE)):
             table.read().createOrReplaceTempView(table.spec.name)
+        origin = {name: f"raw_{name}" for name in LANDED_TRANSACTION_TABLE.partition_by}
+        landed = self.table(LANDED_TRANSACTION_TABLE).read().withColumnsRenamed(origin)
+        typed = self.table(TRANSACTION_TABLE).read().unionByName(landed, allowMissingColumns=True)
+        typed.createOrReplaceTempView(TRANSACTION_TABLE.name)
+        return self.spark.sql(statement)
 
     def write_report(self, name: str, period: Period, text: DataFrame) -> None:
         """Store a one-row report as a text file, in place of the period's earlier one."""
@@ -50,14 +75,11 @@ class Lake:
         return self.spark.read.text(folder.path, wholetext=True).head().value
 
     def write_audit(self, name: str, run: datetime | str, rows: DataFrame) -> DataFrame:
-        """Store audit rows under their run, so that running it again adds none; read them back."""
-        folder = self.root / "audit" / name
+        """Make ``rows``, even none, the audit rows of their run; read them back."""
         label = f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run
-        stamped, written = observed(rows.withColumn("run", F.lit(label)), n_rows="count(*)")
-        replacing(stamped, ["run"]).parquet(folder.path)
-        if not written.get["n_rows"]:
-            return rows.limit(0)
-        return self.spark.read.schema(rows.schema).parquet((folder / f"run={label}").path)
+        path = (self.root / "audit" / name / f"run={label}").path
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def record_sources(self, name: str, run: datetime | str, sources: DataFrame) -> None:
         """Store what became of each source. Any ``status`` but 'ok' says why it was set aside."""

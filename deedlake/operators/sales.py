@@ -6,6 +6,7 @@ Spark reads only those that a job goes on to use. Repeated lines all count.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,8 +156,10 @@ def with_postal_code(lines: DataFrame) -> DataFrame:
     return compute_once(lines, code_postal=parsing.postal_code("code_postal"))
 
 
-def typed_transactions(lines: DataFrame, date_pattern: str = parsing.DATE_PATTERN) -> DataFrame:
-    """Every line in the types of the transaction table.
+def typed_transactions(
+    lines: DataFrame, date_pattern: str = parsing.DATE_PATTERN, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Every line in the types of the transaction table, followed by its columns in ``keep``.
 
     Absent columns, unreadable values and values too large for their type become null.
     """
@@ -178,4 +181,4 @@ def typed_transactions(lines: DataFrame, date_pattern: str = parsing.DATE_PATTER
     )
     return typed.withColumns(
         {"annee_mutation": F.year("date_mutation"), "mois_mutation": F.month("date_mutation")}
-    ).select(*kinds)
+    ).select(*kinds, *keep)

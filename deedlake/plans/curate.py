@@ -1,4 +1,4 @@
-"""From source lines to clean sales, typed transactions and the figures of a run."""
+"""From source lines to clean sales and the figures of a run."""
 
 from datetime import datetime
 
@@ -10,14 +10,8 @@ from deedlake.market import DEFAULT_RUN_TIME, PARIS, Market, Period
 from deedlake.operators import figures, quality
 from deedlake.operators.columns import normalise_columns, require_columns
 from deedlake.operators.ordering import position_within
-from deedlake.operators.sales import (
-    analysed_lines,
-    checkpoint_sales_in,
-    market_sales,
-    sales_of,
-    typed_transactions,
-)
-from deedlake.schemas import MARKET_FIGURES, PERIOD, TRANSACTION_TABLE, ZONE_FIGURES
+from deedlake.operators.sales import analysed_lines, checkpoint_sales_in, market_sales, sales_of
+from deedlake.schemas import MARKET_FIGURES, PERIOD, ZONE_FIGURES
 from deedlake.session import run_together
 from deedlake.sources.inputs import read_lines, table_path
 
@@ -111,15 +105,3 @@ def quarantine_bad_lines(
         lambda: lake.write_audit("quarantine", run_time, quality.quarantined(lines)),
     )
     return quarantine.select("line_id", "reason", "raw_value")
-
-
-def load_typed_transactions(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None
-) -> DataFrame:
-    """Load all source lines into the typed transaction table, replacing the years they cover.
-
-    Lines are stored roughly by date, so each task writes few files and nothing is shuffled.
-    """
-    table = Lake(spark, lake_dir).table(TRANSACTION_TABLE)
-    table.replace_partitions(typed_transactions(read_lines(spark, data_dir)), rebalance=False)
-    return table.read()

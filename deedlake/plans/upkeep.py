@@ -1,5 +1,6 @@
 """Looking after a raw zone: its inventory, its headers, its compaction and its yearly figures."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from deedlake.market import DEFAULT_RUN_TIME, PARIS, Market
 from deedlake.operators.figures import market_figures
 from deedlake.operators.ordering import top_k
 from deedlake.operators.sales import TESTED_COLUMNS, is_sale, with_amounts
-from deedlake.schemas import COMPACT_TABLE
+from deedlake.schemas import COMPACT_TABLE, TableSpec
 from deedlake.session import run_together
 from deedlake.sources import raw_files
 from deedlake.sources.inputs import read_raw_files
@@ -30,14 +31,24 @@ def record_files(lake: Lake, data_files: DataFrame, run_time: datetime) -> None:
     lake.record_sources("raw_files", run_time, verdicts)
 
 
-def compact(lake: Lake, files: DataFrame, run_time: datetime) -> DataFrame:
-    """Rewrite all sound data files as one Parquet table with the raw zone's partitions."""
-    files, table = raw_files.data_files(files), lake.table(COMPACT_TABLE)
-    run_together(
-        lake.spark,
-        lambda: table.replace_partitions(raw_files.sound_lines(files), rebalance=False),
-        lambda: record_files(lake, files, run_time),
-    )
+def mirror_raw_files(
+    lake: Lake,
+    files: DataFrame,
+    spec: TableSpec,
+    run_time: datetime,
+    convert: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+) -> DataFrame:
+    """Store the converted lines of all sound data files in a table with the raw zone's partitions.
+
+    Each partition among ``files`` replaces its own rows, even if it has no sound line any more.
+    """
+    files, table = raw_files.data_files(files), lake.table(spec)
+
+    def store() -> None:
+        rows = convert(raw_files.sound_lines(files))
+        table.replace_partitions(rows, rebalance=False, also=files.select(*PARTITION))
+
+    run_together(lake.spark, store, lambda: record_files(lake, files, run_time))
     return table.read()
 
 
@@ -83,7 +94,8 @@ def compact_raw_files(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Compact a folder or table of raw text files, and return the table as read back."""
-    return compact(Lake(spark, lake_dir), read_raw_files(spark, data_dir), run_time)
+    files = read_raw_files(spark, data_dir)
+    return mirror_raw_files(Lake(spark, lake_dir), files, COMPACT_TABLE, run_time)
 
 
 def curate_raw_partitions(

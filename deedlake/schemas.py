@@ -146,6 +146,28 @@ TRANSACTION_TABLE = TableSpec(
     partition_by=("annee_mutation",),
 )
 
+# Transactions typed from the raw zone have no id, so they are kept by the partition they came from.
+LANDED_TRANSACTION_TABLE = TableSpec(
+    name="landed_transactions",
+    columns={**TRANSACTION_TABLE.columns, "annee": "int", "dept": "string"},
+    keys=(),
+    partition_by=("annee", "dept"),
+)
+
+ZONE_HISTORY_TABLE = TableSpec(
+    name="zone_history",
+    columns={
+        **{key: ZONE_TABLE.columns[key] for key in ZONE_TABLE.keys},
+        "version": "int",
+        **ZONE_FIGURES,
+        "record_id": "bigint",
+        "valid_from": "timestamp_ntz",
+        "valid_to": "timestamp_ntz",
+    },
+    keys=(*ZONE_TABLE.keys, "version"),
+    partition_by=("annee",),
+)
+
 COMPACT_TABLE = TableSpec(
     name="compact_lines",
     columns={"annee": "int", "dept": "string", **dict.fromkeys(SOURCE_COLUMNS, "string")},

@@ -2,25 +2,28 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedlake.errors import DeedlakeError
-from deedlake.schemas import TableSpec
+from deedlake.operators.merge import merge
+from deedlake.schemas import PERIOD, TableSpec
 from deedlake.sources.scratch import checkpoint_counted
-from deedlake.sources.stored import checked_batch
+from deedlake.sources.stored import checked_batch, empty_table
 
 log = logging.getLogger(__name__)
 
-_SQL_TYPES = {"string": "VARCHAR(255)", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+_SQL_TYPES = {"int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
-def _column_definitions(spec: TableSpec) -> str:
+def _column_definitions(spec: TableSpec, text_width: int) -> str:
+    types = {**_SQL_TYPES, "string": f"VARCHAR({text_width})"}
     return ", ".join(
-        f"{name} {_SQL_TYPES.get(kind, kind.upper())}{' NOT NULL' if name in spec.not_null else ''}"
+        f"{name} {types.get(kind, kind.upper())}{' NOT NULL' if name in spec.not_null else ''}"
         for name, kind in spec.columns.items()
     )
 
@@ -52,11 +55,14 @@ class Database:
     """A JDBC database. ``properties`` are Spark's connection properties, such as ``user``.
 
     The JDBC library must be on the class path of the application and of its executors.
+    ``text_width`` is the length of the text columns that are created. A longer text fails the load
+    and is never cut.
     """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    text_width: int = 255
 
     @classmethod
     def in_process(cls, spark: SparkSession) -> "Database":
@@ -73,21 +79,27 @@ class Database:
 
         The database is the slow end, so Spark first sets apart the rows that it already holds.
         """
-        spark = rows.sparkSession
         rows, n_rows, _ = checked_batch(rows, spec)
-        with self._connect(spark) as connection:
-            if _has_table(connection, spec.name):
-                held = self.read(spark, spec).select(*rows.columns)
-                changed, n_changed = checkpoint_counted(rows.exceptAll(held))
-            else:
-                definition = f"{_column_definitions(spec)}, PRIMARY KEY ({', '.join(spec.keys)})"
-                _transact(connection, f"CREATE TABLE {spec.name} ({definition})")
-                changed, n_changed = rows, n_rows
-            if n_changed:
-                self._load(connection, changed, spec)
+        held = self.read_periods_of(rows, spec).select(*rows.columns)
+        n_changed = self.replace(rows.exceptAll(held), spec)
         log.info("Published %d row(s) to %s, %d of them changed.", n_rows, spec.name, n_changed)
         return n_rows
 
+    def replace(self, rows: DataFrame, spec: TableSpec) -> int:
+        """Write ``rows``, whose keys are unique, over any of the same key. Returns their number."""
+        rows, n_rows = checkpoint_counted(rows)
+        with self._connect(rows.sparkSession) as connection:
+            if not _has_table(connection, spec.name):
+                columns, key = _column_definitions(spec, self.text_width), ", ".join(spec.keys)
+                _transact(
+                    connection,
+                    f"CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ({key}))",
+                    f"CREATE INDEX {spec.name}_period ON {spec.name} (mois, annee)",
+                )
+            if n_rows:
+                self._load(connection, rows, spec)
+        return n_rows
+
     def _load(self, connection, rows: DataFrame, spec: TableSpec) -> None:
         """Fill a staging table from the executors, then move it in with one transaction.
 
@@ -96,7 +108,8 @@ class Database:
         table, staging = spec.name, f"staging_{uuid.uuid4().hex}"
         columns = ", ".join(spec.columns)
         same_key = " AND ".join(f"{staging}.{key} = {table}.{key}" for key in spec.keys)
-        _transact(connection, f"CREATE TABLE {staging} ({_column_definitions(spec)})")
+        definition = _column_definitions(spec, self.text_width)
+        _transact(connection, f"CREATE TABLE {staging} ({definition})")
         try:
             writer = rows.write.option("numPartitions", self.max_connections)
             writer.jdbc(self.url, staging, "append", dict(self.properties))
@@ -110,7 +123,13 @@ class Database:
             _transact(connection, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        """A published table under its own schema, read over several connections by month."""
+        """A table under its own schema, read over several connections by month; empty if absent.
+
+        Filters on the frame are run by the database.
+        """
+        with self._connect(spark) as connection:
+            if not _has_table(connection, spec.name):
+                return empty_table(spark, spec)
         rows = spark.read.option("preferTimestampNTZ", "true").jdbc(
             self.url,
             spec.name,
@@ -124,9 +143,51 @@ class Database:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items())
         )
 
+    def read_periods_of(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        """The stored rows whose year and month both occur in ``rows``."""
+        seen = rows.agg(*map(F.collect_set, PERIOD)).head()
+        years, months = (F.col(name).isin(own) for name, own in zip(PERIOD, seen, strict=True))
+        return self.read(rows.sparkSession, spec).where(years & months)
+
     def _connect(self, spark: SparkSession) -> closing:
         settings = getattr(spark._jvm, "java.util.Properties")()
         for name, value in self.properties.items():
             settings.setProperty(name, value)
         manager = getattr(spark._jvm, "java.sql.DriverManager")
         return closing(manager.getConnection(self.url, settings))
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table of a ``Database`` with the keyed writes of a ``StoredTable``.
+
+    A write reads only the periods of its batch, and changes only the batch's keys.
+    """
+
+    spark: SparkSession
+    database: Database
+    spec: TableSpec
+
+    def read(self) -> DataFrame:
+        return self.database.read(self.spark, self.spec)
+
+    def adopt(self, rows: DataFrame) -> None:
+        """Take over an exported copy of the table. Keys that are already stored keep their rows."""
+        self.database.upsert(rows.join(self.read(), list(self.spec.keys), "left_anti"), self.spec)
+
+    def upsert(self, batch: DataFrame, update: Collection[str] | None = None) -> int:
+        """Insert new keys and set the ``update`` columns of stored ones, by default all offered."""
+        return self._merge(batch, update, insert=True)
+
+    def update(self, batch: DataFrame) -> None:
+        """Set the batch's columns in the rows whose key is stored; insert nothing."""
+        self._merge(batch, None, insert=False)
+
+    def _merge(self, batch: DataFrame, update: Collection[str] | None, *, insert: bool) -> int:
+        keys = list(self.spec.keys)
+        batch, n_rows, _ = checked_batch(batch, self.spec)
+        if update is None:
+            update = set(batch.columns) - set(keys)
+        held = self.database.read_periods_of(batch, self.spec).join(batch, keys, "left_semi")
+        self.database.replace(merge(held, batch, keys, update, insert=insert), self.spec)
+        return n_rows

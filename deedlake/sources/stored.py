@@ -8,22 +8,24 @@ change that readers already see and that the next write finishes. One writer at
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.errors import ConstraintError
 from deedlake.functions.literals import is_one_of
 from deedlake.operators.columns import add_missing_columns
+from deedlake.operators.joins import checkpoint_lookup, lookup_join
 from deedlake.operators.merge import merge
 from deedlake.schemas import TableSpec, ddl
-from deedlake.sources.scratch import OwnFolder, checkpoint_measured
+from deedlake.sources.scratch import OwnFolder, checkpoint_measured, observed
 from deedlake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 _READY, _FINISHED = "_READY", "_FINISHED"
+_FOLDER_NAMES = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 
 
 def replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -32,10 +34,19 @@ def replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return writer.partitionBy(*partition_by)
 
 
+def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    return add_missing_columns(spark.range(0).select(), spec.columns).limit(0)
+
+
 def _partition_name(spec: TableSpec) -> str:
-    """SQL for the subfolder of a row, such as 'annee=2026'. Keyed tables partition by numbers."""
-    levels = ", ".join(f"concat('{name}=', {name})" for name in spec.partition_by)
-    return f"concat_ws('/', {levels})"
+    """SQL for the partition of a row, such as 'annee=2026'. No value may hold a slash."""
+    level = "concat('{0}=', nvl(string({0}), '__HIVE_DEFAULT_PARTITION__'))".format
+    return f"concat_ws('/', {', '.join(map(level, spec.partition_by))})"
+
+
+def _partition_names(spec: TableSpec) -> str:
+    """Aggregate: the partitions of all rows, as a JSON list."""
+    return f"to_json(collect_set({_partition_name(spec)}))"
 
 
 def checked_batch(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, int, list[str]]:
@@ -54,7 +65,7 @@ def checked_batch(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, int, li
         n_rows="count(*)",
         n_null=f"count_if({has_null})",
         n_repeated="count_if(_copies > 1)",
-        touched=f"to_json(collect_set({_partition_name(spec)}))",
+        touched=_partition_names(spec),
     )
     if found["n_null"] or found["n_repeated"]:
         raise ConstraintError(
@@ -79,23 +90,50 @@ class StoredTable:
         The frame lists the files as they are now; read again after a write.
         """
         if not self.folder.exists():
-            return add_missing_columns(self.spark.range(0).select(), self.spec.columns).limit(0)
+            return empty_table(self.spark, self.spec)
         rows = self._scan(self.folder)
-        for change in map(self._scan, self._unfinished()):
-            replaced = change.select(*self.spec.partition_by).distinct()
-            rows = change.unionByName(rows.join(replaced, replaced.columns, "left_anti"))
+        for change in self._unfinished():
+            replaced = is_one_of(_partition_name(self.spec), json.loads(change.read_note(_READY)))
+            rows = self._scan(change).unionByName(rows.where(f"NOT ({replaced})"))
         return rows
 
     def has_rows(self) -> bool:
         return self.folder.holds(f"{self.spec.partition_by[0]}=*") or bool(self._unfinished())
 
-    def replace_partitions(self, rows: DataFrame, *, rebalance: bool = True) -> None:
-        """Make ``rows`` the contents of their partitions. They must not derive from this table.
+    def replace_partitions(
+        self, rows: DataFrame, *, rebalance: bool = True, also: DataFrame | None = None
+    ) -> None:
+        """Make ``rows`` the contents of their partitions, which they must not derive from.
 
-        Turn ``rebalance`` off to save the shuffle when each task's rows fall in few partitions.
+        The partitions listed in ``also`` end up empty if they get no rows. Turn ``rebalance`` off
+        to save the shuffle when each task's rows fall in few partitions.
         """
         self._finish_pending()
+        if also is None or not self.has_rows():
+            self._write(rows, rebalance)
+            return
+        rows, written = observed(rows, names=_partition_names(self.spec))
         self._write(rows, rebalance)
+        self._empty(self._partitions_of(also) - set(json.loads(written.get["names"])))
+
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, *, rebalance: bool = True) -> None:
+        """Store ``rows`` in place of the rows that equal one of ``groups`` in its columns.
+
+        Those may lie in any partition, so a row can move to another. Only the partitions that
+        lose or gain a row are rewritten. ``rebalance`` is as for ``replace_partitions``.
+        """
+        self._finish_pending()
+        if not self.has_rows():
+            self._write(rows, rebalance)
+            return
+        rows, gaining = checkpoint_measured(self._typed(rows), names=_partition_names(self.spec))
+        groups, size = checkpoint_lookup(groups)
+        stored, by = self._scan(self.folder), groups.columns
+        replaced = lookup_join(stored, groups, by, "left_semi", lookup_rows=size)
+        touched = self._partitions_of(replaced) | set(json.loads(gaining["names"]))
+        nearby = stored.where(is_one_of(_partition_name(self.spec), touched))
+        kept = lookup_join(nearby, groups, by, "left_anti", lookup_rows=size)
+        self._rewrite(kept.unionByName(rows).hint("rebalance", *self.spec.partition_by), touched)
 
     def adopt(self, rows: DataFrame) -> None:
         """Take over an exported copy of the table. Keys that are already stored keep their rows."""
@@ -146,23 +184,46 @@ class StoredTable:
         rows = self.spark.read.schema(ddl(self.spec.columns)).parquet(folder.path)
         return rows.selectExpr(*self.spec.columns)
 
-    def _write(self, rows: DataFrame, rebalance: bool = True) -> None:
-        typed = rows.selectExpr(
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return set(json.loads(rows.selectExpr(_partition_names(self.spec)).head()[0]))
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items())
         )
+
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> None:
+        typed = self._typed(rows)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         sized = typed.hint("rebalance", *self.spec.partition_by) if rebalance else typed
         replacing(sized, self.spec.partition_by).parquet(self.folder.path)
 
-    def _rewrite(self, rows: DataFrame) -> None:
+    def _empty(self, partitions: Iterable[str]) -> None:
+        """Overwrite each of these partitions, if it is stored, with no rows."""
+        for partition in partitions:
+            spelling = getattr(self.spark._jvm, _FOLDER_NAMES).getPartitionPathString
+            levels = (spelling(*level.split("=", 1)) for level in partition.split("/"))
+            if (folder := self.folder / "/".join(levels)).exists():
+                no_rows = empty_table(self.spark, self.spec).drop(*self.spec.partition_by)
+                no_rows.write.mode("overwrite").parquet(folder.path)
+
+    def _rewrite(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
+        """The note that a change is ready tells, for each of its partitions, if it has rows."""
         change = OwnFolder.new(self._pending, "change")
+        rows, written = observed(rows, names=_partition_names(self.spec))
         rows.write.parquet(change.path)
-        change.write_note(_READY)
-        self._write(self._scan(change), rebalance=False)
+        filled = dict.fromkeys(json.loads(written.get["names"]), True)
+        change.write_note(_READY, json.dumps(dict.fromkeys(also, False) | filled))
+        self._apply(change)
         # The marker goes first, so that a half-removed folder is never taken for a change.
         change.remove(_READY)
         change.remove()
 
+    def _apply(self, change: Folder) -> None:
+        self._write(self._scan(change), rebalance=False)
+        partitions = json.loads(change.read_note(_READY))
+        self._empty(name for name, has_rows in partitions.items() if not has_rows)
+
     def _unfinished(self) -> list[Folder]:
         changes = (self._pending / name for name in self._pending.names())
         return [c for c in changes if c.exists(_READY) and not c.exists(_FINISHED)]
@@ -170,5 +231,5 @@ class StoredTable:
     def _finish_pending(self) -> None:
         for change in self._unfinished():
             log.warning("Finishing the interrupted write %s.", change.path)
-            self._write(self._scan(change), rebalance=False)
+            self._apply(change)
             change.write_note(_FINISHED)

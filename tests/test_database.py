@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -45,6 +46,13 @@ def test_repeated_keys_are_refused_by_the_job_and_by_the_table(spark, database):
     assert_published(spark, database, FIRST)
 
 
+def test_text_columns_can_be_made_wider(spark):
+    wide = replace(Database.in_process(spark), text_width=400)
+    rows = [zone("7" * 300, 2026, 1, "1")]
+    wide.upsert(frame(spark, "zone_snapshots", rows), ZONE_TABLE)
+    assert_published(spark, wide, rows)
+
+
 def test_a_password_is_not_printed():
     # The address and the password are made up for the test.
     assert "hunter2" not in repr(Database("jdbc:example:sales", {"password": "hunter2"}))

@@ -1,3 +1,4 @@
+import re
 import statistics
 from datetime import datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
@@ -11,11 +12,12 @@ from deedlake.errors import DeedlakeError, HeaderError, NothingLandedError
 from deedlake.lake import Lake
 from deedlake.market import Period
 from deedlake.plans import load
-from deedlake.plans.refresh import Refresh, daily_refresh
+from deedlake.plans.refresh import Refresh, daily_refresh, refresh_to_database
 from deedlake.plans.report import reconciliation
+from deedlake.sources.database import Database
 from tests import brute_force
 from tests.building import HEADER, RUN_TIME, WORKED_EXAMPLE, delimited, frame, without, zone
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 CENT = Decimal("0.01")
 
@@ -58,6 +60,36 @@ def test_the_daily_refresh_matches_a_plain_version_and_can_be_repeated(spark, da
     assert "(2026-01 vs 2025-12)" in lake.read_report("trend", Period(2026, 1))
 
 
+def test_a_refresh_from_downloads_into_a_database_ends_like_one_in_the_lake(
+    spark, messy_dir, downloads_dir, lake, tmp_path
+):
+    market = daily_refresh(spark, messy_dir, lake.root.path)
+    other = Lake(spark, str(tmp_path / "other"))
+    found = refresh_to_database(spark, downloads_dir, other.root.path)
+    expected = lake.zones.read().join(market, ["annee", "mois"], "left").select(found.columns)
+    assert_rows(found, expected.collect())
+    for name in ("ranking", "trend"):
+        assert other.read_report(name, Period(2026, 1)) == lake.read_report(name, Period(2026, 1))
+    assert not other.root.exists("curated")
+
+
+def test_a_run_in_a_database_keeps_to_its_own_rows_and_resumes(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, str(tmp_path), Database.in_process(spark))
+    stored = [zone("75001", 2025, 12, "9600"), zone("75001", 2026, 1, "1", arrondissement=1)]
+    lake.zones.adopt(frame(spark, "zone_snapshots", [*stored, zone("13001", 2026, 1, "2")]))
+    written, replace = [], Database.replace
+    monkeypatch.setattr(Database, "replace", lambda *args: written.append(replace(*args)))
+
+    Refresh.from_lines(lake, frame(spark, "mutations", WORKED_EXAMPLE), RUN_TIME).store_zones()
+    with pytest.raises(DeedlakeError, match="began with one"):
+        Refresh.latest(Lake(spark, str(tmp_path)))
+    run = Refresh.latest(lake).finish()
+    assert written == [4, 1, 1] and lake.zones.read().count() == 6
+    assert_rows(lake.sql("SELECT variation_max_pct FROM stats_marche"), [(Decimal(25),)])
+    pushed = re.findall(r"PushedFilters: .*EqualTo\(mois,(\d+)\)", plan_of(run.trend()), re.I)
+    assert sorted(pushed) == ["1", "12"]
+
+
 def test_a_run_that_stops_at_every_step_ends_like_one_that_does_not(spark, lake, monkeypatch):
     def stop(*_):
         raise InterruptedError
@@ -141,6 +173,8 @@ def test_the_command_line_runs_a_lake_across_a_year_end(lake, tmp_path, capsys):
     assert years == ["annee=2025", "annee=2026"]
     assert "2026-01-15 06:00:00" in printed("status")
     assert "|8  |" in printed("sql", "SELECT count(*) AS n FROM prix_m2_arrondissement")
+    printed("type-raw")
+    assert "|34 |" in printed("sql", "SELECT count(*) AS n FROM transactions")
 
 
 def test_the_command_line_runs_any_job(spark, messy_dir, tmp_path):

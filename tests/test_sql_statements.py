@@ -47,6 +47,7 @@ def test_a_job_matches_its_statement(comparisons, name, folder):
         "repeated_line_impact",
         "sale_vs_snapshot",
         "watchlist_market_stats",
+        "zone_version_history",
     ],
 )
 def test_hot_groups_and_large_lookups_change_no_result(spark, messy_dir, limits, name):
