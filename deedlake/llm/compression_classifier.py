@@ -3,6 +3,10 @@
 One dictionary is built from good text and one from bad. A text is likelier to be good the more
 bytes the good one saves over the bad one, per byte of text. A logistic curve, fitted on labelled
 documents that neither dictionary has seen, turns that difference into a probability.
+
+A difference near zero is ambiguous: a few bytes compress under neither dictionary, and one word
+repeated compresses to nothing under both. The curve therefore shifts with the text's shortness
+and with its compressed size.
 """
 
 import base64
@@ -24,6 +28,9 @@ _LEVEL = 3
 _EXCERPT_CHARS = 2048
 _CALIBRATION_EVERY = 3
 _NEWTON_STEPS = 100
+_PADDING_BYTES = 200
+# How far each coefficient of the curve is expected to lie from zero. The difference leads.
+_SPREADS = np.array([200.0, 5.0, 5.0, 5.0])
 
 
 @dataclass(frozen=True)
@@ -34,39 +41,40 @@ class CompressionClassifier:
     good: bytes
     bad: bytes
     block_bytes: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: tuple[float, ...]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, the probability that the whole text is good.
 
-        A null or empty text scores as one on which the dictionaries tie. Only ``text`` is read.
+        A null or empty text scores as the shortest texts do. Only ``text`` is read.
         """
-        logit = self.slope * self.difference(F.col("text")) + self.intercept
-        return docs.withColumn("score", 1 / (1 + F.exp(-logit)))
 
-    def difference(self, text: Column) -> Column:
-        """Compressed size under the bad dictionary less that under the good, per byte."""
-        return map_column(self._differences, text.cast("binary"), "double")
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(_logistic(self.evidence(texts) @ self.curve))
+
+        return docs.withColumn("score", map_column(scores, F.col("text"), "double"))
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """A row per text: its normalised difference, compressed size and shortness, and a one."""
+
+        def sizes(text: bytes | None) -> list[int]:
+            blocks = _blocks(text or b"", self.block_bytes)
+            packed = (sum(map(len, map(each.compress, blocks))) for each in self._compressors)
+            return [*packed, len(text or b"")]
+
+        rows = [sizes(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        # Every text is padded with bytes that do not compress, so that none divides by zero.
+        good, bad, plain = np.array(rows).T + _PADDING_BYTES
+        return np.column_stack([part / plain for part in (bad - good, good, _PADDING_BYTES, plain)])
 
     def to_json(self) -> str:
         packed = [base64.b64encode(content).decode() for content in (self.good, self.bad)]
-        return json.dumps([*packed, self.block_bytes, self.slope, self.intercept])
+        return json.dumps([*packed, self.block_bytes, self.curve])
 
     @classmethod
     def from_json(cls, text: str) -> "CompressionClassifier":
-        good, bad, *numbers = json.loads(text)
-        return cls(base64.b64decode(good), base64.b64decode(bad), *numbers)
-
-    def _differences(self, texts: pa.Array) -> pa.Array:
-        good, bad = self._compressors
-
-        def difference(text: bytes) -> float:
-            blocks = _blocks(text, self.block_bytes)
-            saved = sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks)
-            return saved / len(text)
-
-        return pa.array([difference(text) if text else 0.0 for text in texts.to_pylist()])
+        good, bad, block_bytes, curve = json.loads(text)
+        return cls(base64.b64decode(good), base64.b64decode(bad), block_bytes, tuple(curve))
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -102,21 +110,26 @@ def fit_classifier(
     )
     usable = checkpoint(usable.select("doc_id", "label"))
     class_sizes = dict(usable.groupBy("label").count().collect())
+    flat = (0.0, 0.0, 0.0, math.log((class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)))
     if len(class_sizes) < 2:
-        odds = (class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)
-        return CompressionClassifier(b"", b"", block_bytes, intercept=math.log(odds))
+        return CompressionClassifier(b"", b"", block_bytes, flat)
 
     examples = _examples(docs, usable, rows_per_class)
     excerpts = examples.where("NOT calibrates").select("doc_id", "label", _excerpt()).collect()
     samples: dict[int, list[bytes]] = {0: [], 1: []}
     for _, label, excerpt in sorted(excerpts):
         samples[label] += _blocks(excerpt.encode(), block_bytes)
-    good, bad = (_dictionary(samples[label], dictionary_bytes) for label in (1, 0))
-    model = CompressionClassifier(good, bad, block_bytes)
+    # Both get the size that the rarer class can fill, or the other would win on any text.
+    size = min(dictionary_bytes, *(sum(map(len, blocks)) // 2 for blocks in samples.values()))
+    good, bad = (_dictionary(samples[label], size) for label in (1, 0))
+    model = CompressionClassifier(good, bad, block_bytes, flat)
+
+    def evidence(texts: pa.Array) -> pa.Array:
+        return pa.array(model.evidence(texts).tolist())
 
-    held_back = examples.where("calibrates").select("label", model.difference(F.col("text")))
-    slope, intercept = _calibrate(sorted(held_back.collect()), class_sizes)
-    return replace(model, slope=slope, intercept=intercept)
+    held_back = examples.where("calibrates")
+    points = held_back.select("label", map_column(evidence, F.col("text"), "array<double>"))
+    return replace(model, curve=_calibrate(sorted(points.collect()), class_sizes, flat))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, rows_per_class: int) -> DataFrame:
@@ -154,30 +167,33 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def _calibrate(points: list[tuple[int, float]], class_sizes: dict[int, int]) -> tuple[float, float]:
-    """Slope and intercept of a logistic curve through ``(label, difference)`` points.
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
+def _calibrate(points: list[tuple], class_sizes: dict[int, int], start: tuple) -> tuple[float, ...]:
+    """Fit the logistic curve to ``(label, evidence)`` points by Newton steps from ``start``.
 
-    Points are weighted back to the true shares of the classes. Smoothed targets keep the slope
-    finite where the classes separate (Platt, "Probabilistic outputs for support vector machines").
+    Points are weighted back to the true shares of the classes. A Gaussian prior around ``start``
+    keeps the slope finite where the classes separate.
     """
     labels = np.array([label for label, _ in points], dtype=int)
     counts, sizes = np.bincount(labels, minlength=2), np.array([class_sizes[0], class_sizes[1]])
-    curve = np.array([0.0, math.log(sizes[1] / sizes[0])])
     if not counts.all():
-        return tuple(curve.tolist())
-    inputs = np.array([(difference, 1.0) for _, difference in points])
-    targets = np.array([1 / (counts[0] + 2), (counts[1] + 1) / (counts[1] + 2)])[labels]
-    weights = (sizes / counts / sizes.sum())[labels]
+        return start
+    curve, inputs = np.array(start), np.array([evidence for _, evidence in points])
+    weights = (sizes / sizes.sum() * len(labels) / counts)[labels]
 
     def loss(trial: np.ndarray) -> float:
-        logits = inputs @ trial
-        return weights @ (np.logaddexp(0, logits) - targets * logits)
+        logits, moved = inputs @ trial, (trial - start) / _SPREADS
+        return weights @ (np.logaddexp(0, logits) - labels * logits) + moved @ moved / 2
 
     for _ in range(_NEWTON_STEPS):
-        fitted = (1 + np.tanh(inputs @ curve / 2)) / 2
-        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - fitted))
-        better = min((curve + step / 2**halvings for halvings in range(12)), key=loss)
+        fitted = _logistic(inputs @ curve)
+        gradient = inputs.T @ (weights * (fitted - labels)) + (curve - start) / _SPREADS**2
+        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + np.diag(_SPREADS**-2)
+        step = np.linalg.solve(curvature, gradient)
+        better = min((curve - step / 2**halvings for halvings in range(12)), key=loss)
         if loss(better) >= loss(curve):
             break
         curve = better
