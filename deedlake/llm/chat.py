@@ -1,9 +1,9 @@
 r"""Chat turns as prefix-target training examples.
 
 Every assistant turn becomes an example of its own, with all earlier turns as context and only that
-reply under the loss. A turn is written ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. Inside a text, ``<|``
-becomes ``<\|``, and such a sequence that has backslashes already gets one more. So no text can
-forge a marker, ordinary text stays as it is, and the escape can be undone. Roles are URL-encoded.
+reply under the loss. A turn is written ``<|im_start|>ROLE\nTEXT<|im_end|>\n``. Inside a text,
+``<|`` becomes ``<\|``, and such a sequence that has backslashes already gets one more. So no text
+can forge a marker, ordinary text stays as it is, and escaping can be undone. Roles are URL-encoded.
 
 Everything runs in Spark SQL expressions.
 """

@@ -44,7 +44,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = apply_rules(read_corpus_table(spark, data_dir, "documents"), report=_REPORTED_MEASURES)
     measures = {name: F.col(name) for name in _REPORTED_MEASURES}
     base_failed = (TOO_SHORT.rejects(measures) | REPETITIVE.rejects(measures)).alias("base_failed")
-    return judged.select("doc_id", *_REPORTED_MEASURES, base_failed, "kept", "rejected_by")
+    return judged.select("doc_id", *_REPORTED_MEASURES, base_failed, "kept")
 
 
 def sentencepiece_round_trip(

@@ -70,7 +70,9 @@ def mix_sources(
     priority = F.greatest(F.nanvl(priority.cast("double"), F.lit(0.0)), F.lit(1e-100))
     odds = _random_odds(seed)
 
-    drawn = checkpoint(docs.select("source", "size", priority.alias("priority"), odds.alias("odds")))
+    drawn = checkpoint(
+        docs.select("source", "size", priority.alias("priority"), odds.alias("odds"))
+    )
     plan = _plan(drawn, weights, Fraction(str(scale)), max_copies)
     plan = plan.join(_last_ranks(drawn, plan), "source_no", "left")
     # A struct, so that the null source joins too.
