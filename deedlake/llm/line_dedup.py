@@ -16,7 +16,9 @@ A line needs only one earlier match, so the pairs within a group of similar line
 Everything runs in Spark SQL expressions.
 """
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,26 +31,27 @@ from deedlake.sources.scratch import checkpoint, checkpoint_counted
 _LEVEL_SHIFT = 56
 _LEVELS_PER_DOUBLING = 2
 _LEVELS = 128
-_POSTING = ("line", "n_words", "n_left", "low_bits", "high_bits")
+_LONG_LINE_WORDS = 56
+_POSTING = ("line", "n_words", "n_left", "bits", "half_bits")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, percent: int = 80, counters: int = 1 << 20
+    docs: DataFrame, *, percent: int = 80, counter_bits: int = 20
 ) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of ``percent`` or more with that
     of any earlier line, whether or not that line stays.
 
     Lines end at line feeds and are ordered by document, then by position. ``text`` is replaced,
     and ``removed_lines`` lists the positions that went, from 0. Lines without words always stay,
-    so null and empty texts are unchanged. Words are compared as written. ``counters`` is the size
-    of the table of word counts; it affects speed alone. Null ids, repeated rows and other columns
-    are treated as the package describes.
+    so null and empty texts are unchanged. Words are compared as written. ``counter_bits`` sizes
+    the table of word counts and affects speed alone. Null ids, repeated rows and other columns are
+    treated as the package describes.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
     texts = docs.select("doc_id", "text")
     lines, n_lines = checkpoint_counted(
-        _distinct_lines(texts, _rarity_order(texts, counters), percent)
+        _distinct_lines(texts, _rarity_order(texts, counter_bits), percent)
     )
     places = lines.select("line", "place")
     postings, n_postings = checkpoint_counted(
@@ -65,20 +68,27 @@ def _level(count: Column) -> Column:
     return F.ceil(_LEVELS_PER_DOUBLING * F.log2(count + 1))
 
 
-def _rarity_order(texts: DataFrame, counters: int) -> Callable[[Column], Column]:
-    """Count all words, and return the map from a word's hash to a token that sorts rare first.
+def _pieces(line: Column) -> Column:
+    """The words of a line, among empty strings. Splitting on a plain space is much the faster."""
+    spaces = (line.contains(space) for space in "\t\x0b\x0c\r")
+    return F.split(line, F.when(reduce(operator.or_, spaces), r"\s").otherwise(" "))
+
+
+def _rarity_order(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
+    """Count all words, and return the map from a word to a token that sorts rare ones first.
 
     Words share a fixed number of counters, each kept as a one-byte level. The order is therefore
     a constant of that size, and lines are sorted where they are read, without a shuffle of words.
     """
 
-    def counter(word_hash: Column) -> Column:
-        return F.pmod(word_hash, F.lit(counters))
+    def counter(word: Column) -> Column:
+        return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
 
-    every_word = texts.select(F.explode(F.split("text", r"\s")).alias("word"))
-    hits = every_word.select(counter(F.xxhash64("word")).alias("id"))
     levels = (
-        hits.union(texts.sparkSession.range(counters))
+        texts.select(F.explode(F.split("text", "\n")).alias("line"))
+        .select(F.explode(_pieces(F.col("line"))).alias("word"))
+        .select(counter(F.col("word")).cast("long").alias("id"))
+        .union(texts.sparkSession.range(1 << counter_bits))
         .groupBy("id")
         .agg(_level(F.count("*") - 1).alias("level"))
         .agg(F.sort_array(F.collect_list(F.col("id") * _LEVELS + F.col("level"))).alias("all"))
@@ -86,35 +96,41 @@ def _rarity_order(texts: DataFrame, counters: int) -> Callable[[Column], Column]
     )
     table = F.lit(checkpoint(levels).first()[0].encode("ascii"))
 
-    def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(table, (counter(word_hash) + 1).cast("int"), 1).cast("string"))
-        identity = F.shiftrightunsigned(word_hash, 64 - _LEVEL_SHIFT)
+    def token(word: Column) -> Column:
+        level = F.ascii(F.substring(table, counter(word) + 1, 1).cast("string"))
+        identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _LEVEL_SHIFT)
         return F.shiftleft(level.cast("long"), _LEVEL_SHIFT).bitwiseOR(identity)
 
     return token
 
 
 def _distinct_lines(texts: DataFrame, token: Callable[[Column], Column], percent: int) -> DataFrame:
-    """One row per word set: its earliest ``place``, size, prefix and 128-bit parity bitmap."""
-    hashes = F.array_distinct(F.transform(words(F.col("text")), lambda word: F.xxhash64(word)))
-    parities = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
+    """One row per word set: its earliest ``place``, its size, its prefix and its bitmaps.
+
+    Each word flips one of the 64 ``bits``. These say little of a long line, so there half of the
+    words also flip theirs in ``half_bits``; together the two amount to a bitmap of 128.
+    """
+    flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
+    line_words = F.array_distinct(F.array_remove(_pieces(F.col("text")), ""))
     return (
         texts.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         .where(has_word(F.col("text")))
+        .select(F.struct("doc", "line_no").alias("place"), line_words.alias("words"))
         .select(
-            F.struct("doc", "line_no").alias("place"),
-            F.sort_array(F.transform(hashes, token)).alias("tokens"),
+            "place",
+            F.size("words").alias("n_words"),
+            F.sort_array(F.transform("words", token)).alias("tokens"),
         )
         .selectExpr(
             "place",
+            "n_words",
             "xxhash64(tokens) AS digest",
-            "size(tokens) AS n_words",
-            parities.format("~shiftright(token, 6) & 1") + " AS low_bits",
-            parities.format("shiftright(token, 6) & 1") + " AS high_bits",
-            f"slice(tokens, 1, int(size(tokens) * {100 - percent}L DIV 100) + 1) AS prefix",
+            f"{flipped('1L')} AS bits",
+            f"IF(n_words >= {_LONG_LINE_WORDS}, {flipped('token & 1L')}, NULL) AS half_bits",
+            f"slice(tokens, 1, int(n_words * {100 - percent}L DIV 100) + 1) AS prefix",
         )
-        .groupBy("digest", "n_words", "low_bits", "high_bits", "prefix")
+        .groupBy("digest", "n_words", "bits", "half_bits", "prefix")
         .agg(F.min("place").alias("place"))
         .withColumn("line", F.monotonically_increasing_id())
         .drop("digest")
@@ -123,8 +139,8 @@ def _distinct_lines(texts: DataFrame, token: Callable[[Column], Column], percent
 
 def _may_match(percent: int) -> Column:
     """The prefix, length, positional and bitmap filters on two postings ``a`` and ``b``."""
-    both = "(a.n_words + b.n_words)"
-    differing = "(bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits))"
+    both, in_half = "(a.n_words + b.n_words)", "coalesce(a.half_bits ^ b.half_bits, 0L)"
+    differing = f"(bit_count(a.bits ^ b.bits ^ {in_half}) + bit_count({in_half}))"
     return F.expr(
         f"""a.token = b.token
         AND 100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words)
@@ -138,10 +154,11 @@ def _plausible_postings(lines: DataFrame, n_lines: int, percent: int) -> DataFra
 
     A semi-join holds all postings of a word in one task, so those of hot words skip it.
     """
+    # The columns keep their order, so that both sides of the join can share one shuffle.
     postings = (
         lines.select("*", F.posexplode("prefix").alias("position", "token"))
         .withColumn("n_left", F.col("n_words") - F.col("position"))
-        .select("token", *_POSTING)
+        .drop("place", "prefix", "position")
     )
     hot_level = _level(F.lit(max_group_rows(lines.sparkSession)))
     frequent = postings.where(F.shiftright("token", _LEVEL_SHIFT) >= hot_level)
