@@ -8,7 +8,7 @@ Null ids and texts, repeated rows, extra columns and empty tables are all accept
 ``deedlake.llm`` for the common rules and each stage for its own.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.llm import jobs, sentence_pieces
@@ -19,9 +19,14 @@ from deedlake.llm.near_dedup import drop_near_duplicates
 from deedlake.sources.scratch import scratch_folder, short_lived_checkpoints
 
 
-def _beside_row(docs: DataFrame, *inputs: str) -> DataFrame:
-    """An operator's inputs, and the whole ``row`` where no column of its result can replace one."""
-    return docs.select(*inputs, F.struct("*").alias("row"))
+def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
+    """An operator's inputs, and the rest of each ``row`` where no result can replace it."""
+    row = F.struct("*").withField("text", F.lit(""))
+    return docs.select(*inputs, "text", row.alias("row"))
+
+
+def _whole_row() -> Column:
+    return F.col("row").withField("text", F.col("text"))
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +34,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text is judged as an empty one, and repeated rows stay or go together.
     """
-    scored = jobs.quality_classifier(docs, sf_dir).score(_beside_row(docs, "text"))
-    return scored.where(F.col("score") >= jobs.MIN_QUALITY_SCORE).select("row.*")
+    scored = jobs.quality_classifier(docs, sf_dir).score(_packed(docs))
+    kept = scored.where(F.col("score") >= jobs.MIN_QUALITY_SCORE)
+    return kept.select(F.inline(F.array(_whole_row())))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,11 +44,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the new text. Null and empty texts pass unchanged.
     """
-    changed = F.size("removed_lines") > 0
-    row = F.col("row").withField("text", F.col("text"))
+    changed, row = F.size("removed_lines") > 0, _whole_row()
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(row.n_chars))
-    cleaned = remove_repeated_lines(_beside_row(docs, "doc_id", "text"))
+    cleaned = remove_repeated_lines(_packed(docs, "doc_id"))
     # A generator, since Spark would push a filter down and rebuild each text again for it.
     return cleaned.select(F.inline(F.when(~changed | has_word(F.col("text")), F.array(row))))
 
@@ -60,8 +65,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null is a source like any other, and documents without words are never taken.
     """
-    mixed = jobs.training_mix(_beside_row(docs, "doc_id", "text", "source"))
-    return repeat_copies(mixed).select("row.*")
+    mixed = jobs.training_mix(_packed(docs, "doc_id", "source"))
+    return repeat_copies(mixed).select(F.inline(F.array(_whole_row())))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
