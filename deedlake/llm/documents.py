@@ -1,10 +1,13 @@
 """What the operators share about documents: their words, their identity and joins on it."""
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from deedlake.session import max_broadcast_rows
 from deedlake.sources.inputs import table_path
@@ -25,6 +28,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table
 
 
+def local_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a frame. By way of Arrow, reading them starts no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
+
+
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space; none for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")

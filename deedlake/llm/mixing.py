@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from deedlake.errors import DeedlakeError
-from deedlake.llm.documents import attach, document_key, words
+from deedlake.llm.documents import attach, document_key, local_table, words
 from deedlake.operators.ordering import running_total
 from deedlake.session import MAX_BROADCAST_ROWS, max_broadcast_rows
 from deedlake.sources.scratch import checkpoint
@@ -134,7 +134,7 @@ def _plan(
         chance = quota / float(priority or 1)
         rows.append((source, number, size, size_before, float(target), whole, quota, chance))
         size_before += size if quota else 0
-    return drawn.sparkSession.createDataFrame(rows, _PLAN)
+    return local_table(drawn.sparkSession, _PLAN, rows)
 
 
 def _last_ranks(drawn: DataFrame, plan: DataFrame) -> DataFrame:

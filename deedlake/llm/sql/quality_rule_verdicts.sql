@@ -1,8 +1,10 @@
 WITH docs AS (${document_words}),
 windows AS (
-    SELECT doc_id, start, words[start:start + 2] AS spelt
-    FROM docs, unnest(range(1, len(words) - 1)) AS starts(start)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, spelt) > 1
+    FROM (SELECT doc_id, generate_subscripts(words, 1) AS start,
+                 unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+          FROM docs)
+    WHERE three IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, one, two, three) > 1
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS n_repeat_words

@@ -6,12 +6,11 @@ import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from deedlake.llm.documents import local_table
 
 ODD_TEXTS = [
     None,
@@ -27,9 +26,7 @@ CLASHING = ("doc", "row", "line", "node", "key", "rank", "count", "_found0", "_s
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, fields)).coalesce(3)
+    return local_table(spark, schema, rows).coalesce(3)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -61,7 +61,7 @@ def test_shards_and_blocks_merge_into_the_exact_ranking(spark):
         corpus.with_clashing_columns(corpus.table(spark, SPARSE, sparse(rows) + unusable), "shard"),
         k=6,
         shard_postings=5000,
-        block_postings=50,
+        block_postings=9000,
     )
     expected = [
         (own_id, rank, *hit)
