@@ -73,7 +73,7 @@ class MinMaxHash:
     def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text, the sorted 64-bit hashes of its distinct shingles."""
         words, offsets = split_words(pc.ascii_lower(texts))
-        spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
+        spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         hashes = hashes[words.indices.to_numpy()]
         full = _window_hashes(hashes, self.shingle_words)
@@ -84,6 +84,10 @@ class MinMaxHash:
             for start, end in itertools.pairwise(offsets.tolist())
         ]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        sets = [shingles.view(np.int64) for shingles in self.hashed_sets(texts)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def extremes(self, shingles: np.ndarray) -> np.ndarray:
         """The minima under all permutations, then the maxima, from one evaluation of each."""
         least = np.full(self.permutations, np.iinfo(np.uint32).max, dtype=np.uint32)

@@ -4,13 +4,14 @@ Documents with equal shingle sets collapse into one node first. Nodes that share
 are candidates, and a link counts once the full sets confirm it. No bucket is capped, yet the pairs
 within a group are never listed:
 
-1. Every node is tried against the leader of each of its buckets, which joins most of a group.
-2. Only nodes outside a bucket's largest group are then tried against its other nodes.
-
-Signature bits are compared inside the joins, so pairs that merely share a passage never leave them.
+1. Every node is tried against the most central node of each of its buckets. This joins nearly all
+   of a group at a cost in proportion to its size.
+2. Only *outsiders*, the nodes not yet in their bucket's largest group, are tried against the rest.
+3. Where a bucket has many outsiders, as in a cloud of heavily edited copies, its nodes meet on
+   their rarest shingles instead, by an exact prefix filter.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.llm.batches import map_column
@@ -18,7 +19,9 @@ from deedlake.llm.documents import LAST_ID, attach, document_key
 from deedlake.llm.minmax_hash import SIGNATURE, MinMaxHash
 from deedlake.operators.components import connected_components
 from deedlake.operators.joins import lookup_join
-from deedlake.sources.scratch import checkpoint, checkpoint_counted
+from deedlake.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
+
+_FEW_OUTSIDERS = 8
 
 
 def near_duplicate_groups(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) -> DataFrame:
@@ -98,52 +101,104 @@ def _in_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 def _links(texts: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """Confirmed links ``(a, b)``, enough to connect every two alike nodes that share a bucket."""
-    cells = nodes.select("node", "n_shingles", "sketch", F.explode("buckets").alias("bucket"))
-    shared = cells.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    members = checkpoint(lookup_join(cells, shared.where("n > 1").drop("n"), ["bucket"]))
-    wanted = nodes.join(members.select("node").distinct(), "node").select("doc", "node")
-    found, name = attach(texts, wanted, "inner")
+    members, centrality = _shared_buckets(nodes)
+    found, name = attach(texts, nodes.join(centrality, "node").select("doc", "node"), "inner")
     node_texts = checkpoint(found.select(f"{name}.node", "text").dropDuplicates(["node"]))
 
-    ungrouped = members.withColumn("group", F.col("node"))
-    with_leaders = _confirmed(ungrouped.where("node = leader"), ungrouped, node_texts, hashing)
+    ungrouped, same_bucket = members.withColumn("group", F.col("node")), "a.bucket = b.bucket"
+    pairs = _candidates(ungrouped.where("node = leader"), ungrouped, same_bucket, hashing)
+    with_leaders = _confirmed(pairs, node_texts, hashing)
 
     others = checkpoint(_in_groups(members.where("node <> leader"), with_leaders))
     sizes = others.groupBy("bucket", "group").count()
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("n")
+    buckets = sizes.groupBy("bucket").agg(
+        F.expr("max(struct(count, group)).group AS largest"),
+        F.expr("sum(count) - max(count) AS n_outsiders"),
+    )
+    others, measured = checkpoint_measured(
+        lookup_join(others, buckets.where("n_outsiders > 0"), ["bucket"]).selectExpr(
+            "*", "group <> largest AS is_outsider", f"n_outsiders > {_FEW_OUTSIDERS} AS is_crowded"
+        ),
+        n_crowded="count_if(is_crowded)",
+    )
+    calm = others.where("NOT is_crowded")
+    pairs = _candidates(calm.where("is_outsider"), calm, same_bucket, hashing)
+    if measured["n_crowded"]:
+        pairs = pairs.union(_by_rare_shingles(others.where("is_crowded"), node_texts, hashing))
+    return with_leaders.union(_confirmed(pairs, node_texts, hashing))
+
+
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row per node of each bucket that has several, with its ``leader``; and one per such node.
+
+    The leader is the node whose buckets are fullest, which marks the original among its copies.
+    """
+    cells = nodes.select("node", "n_shingles", "sketch", F.explode("buckets").alias("bucket"))
+    sizes = cells.groupBy("bucket").count().where("count > 1")
+    members = checkpoint(lookup_join(cells, sizes, ["bucket"]))
+    centrality, n_nodes = checkpoint_counted(
+        members.groupBy("node").agg(F.sum("count").alias("centrality"))
     )
-    others = checkpoint(lookup_join(others, mixed.where("n > 1"), ["bucket"]))
-    outsiders = others.where("group <> largest")
-    return with_leaders.union(_confirmed(outsiders, others, node_texts, hashing))
+    leaders = (
+        lookup_join(members, centrality, ["node"], lookup_rows=n_nodes)
+        .groupBy("bucket")
+        .agg(F.expr("max(struct(centrality, node)).node AS leader"))
+    )
+    return lookup_join(members.drop("count"), leaders, ["bucket"]), centrality
+
+
+def _by_rare_shingles(members: DataFrame, node_texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    """Candidates among ``members`` that involve an outsider, without a loss of any true link.
+
+    With shingles in order of rarity, two alike nodes meet on one that leaves enough of both sets
+    after it. A node with many shingles of its own has no such shingle and meets nobody.
+    """
+    crowd = members.groupBy("node", "group", "n_shingles", "sketch").agg(
+        F.bool_or("is_outsider").alias("is_outsider")
+    )
+    sets = map_column(hashing.shingle_lists, F.col("text"), "array<long>").alias("shingles")
+    own_texts = lookup_join(node_texts, crowd.select("node"), ["node"])
+    listed = checkpoint(own_texts.select("node", sets))
+    shingles = listed.select("node", F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").count().where("count > 1")
+    n_left = "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS n_left"
+    postings = checkpoint(
+        lookup_join(shingles, shared, ["shingle"])
+        .selectExpr("node", "shingle", n_left)
+        .join(crowd, "node")
+        .where(f"100L * n_left >= {hashing.percent} * n_shingles")
+    )
+
+    suffices = f"{100 + hashing.percent}L * {{}} >= {hashing.percent} * ({{}} + {{}})".format
+    smallest = postings.groupBy("shingle").agg(F.min("n_shingles").alias("smallest"))
+    postings = lookup_join(postings, smallest, ["shingle"])
+    postings = postings.where(suffices("n_left", "n_shingles", "smallest"))
+    enough_left = suffices("least(a.n_left, b.n_left)", "a.n_shingles", "b.n_shingles")
+    meet = f"a.shingle = b.shingle AND {enough_left}"
+    return _candidates(postings.where("is_outsider"), postings, meet, hashing)
 
 
-def _may_be_alike(hashing: MinMaxHash) -> Column:
+def _candidates(probes: DataFrame, members: DataFrame, meet: str, hashing: MinMaxHash) -> DataFrame:
+    """Pairs of nodes in different groups that ``meet``, and whose sizes and sketches are close."""
     differing = " + ".join(
         f"bit_count(a.sketch[{n}] ^ b.sketch[{n}])" for n in range(hashing.sketch_longs)
     )
-    return F.expr(
-        f"""a.bucket = b.bucket AND a.group <> b.group
+    may_be_alike = F.expr(
+        f"""{meet} AND a.group <> b.group
         AND 100 * least(a.n_shingles, b.n_shingles)
             >= {hashing.percent} * greatest(a.n_shingles, b.n_shingles)
         AND {differing} <= {hashing.max_differing_bits}"""
     )
+    # Both sides of these joins are shuffled afresh, which lets Spark split a hot bucket or node.
+    pairs = probes.alias("a").join(members.alias("b").hint("merge"), may_be_alike)
+    return pairs.selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
 
 
-def _confirmed(
-    probes: DataFrame, members: DataFrame, node_texts: DataFrame, hashing: MinMaxHash
-) -> DataFrame:
-    """The links between ``probes`` and the ``members`` of other groups in their buckets.
-
-    Both sides of each join are shuffled afresh, which lets Spark split a hot bucket or node.
-    """
-    pairs = (
-        probes.alias("a")
-        .join(members.alias("b").hint("merge"), _may_be_alike(hashing))
-        .selectExpr("least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b")
-        .distinct()
+def _confirmed(pairs: DataFrame, node_texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    beside_texts = (
+        pairs.distinct()
         .join(node_texts.toDF("b", "text_b").hint("merge"), "b")
         .join(node_texts.toDF("a", "text_a").hint("merge"), "a")
     )
     alike = map_column(hashing.confirm, F.struct("text_a", "text_b"), "boolean")
-    return checkpoint(pairs.withColumn("alike", alike).where("alike").select("a", "b"))
+    return checkpoint(beside_texts.withColumn("alike", alike).where("alike").select("a", "b"))
