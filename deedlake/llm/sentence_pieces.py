@@ -42,11 +42,12 @@ def encode(docs: DataFrame, model: PieceModel, *, chunk_chars: int = 16_384) ->
     short = docs.where(~is_long).withColumn(
         "token_ids", map_column(encode_whole, F.col("text"), "array<int>")
     )
-    long, name = docs.where(is_long), unused_name(docs, "scanned")
-    scanned = _scan(long.select(document_key().alias("doc"), "text"), model, chunk_chars)
-    scanned = scanned.select(F.struct("*").alias(name)).hint("merge")
-    long = long.join(scanned, document_key() == F.col(name).doc)
-    return short.union(long.withColumn("token_ids", F.col(name).token_ids).drop(name))
+    # With its key in a column, a text is shuffled for this join only if the caller reads it again.
+    key, ids = unused_name(docs, "key"), unused_name(docs, "scanned")
+    long = docs.where(is_long).withColumn(key, document_key())
+    scanned = _scan(long.select(F.col(key).alias("doc"), "text"), model, chunk_chars)
+    long = long.join(scanned.toDF(key, ids).hint("merge"), key)
+    return short.union(long.withColumn("token_ids", F.col(ids)).drop(key, ids))
 
 
 def decode(token_ids: Column, model: PieceModel) -> Column:
