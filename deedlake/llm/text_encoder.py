@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 from deedlake.llm.batches import offsets_of, slices, split_words
 
-_REMEMBERED_BYTES = 48 << 20
-_BYTES_PER_CALL = 4 << 10
+_REMEMBERED_BYTES = 24 << 20
+_BYTES_PER_CALL = 16 << 10
 _SEPARATOR = "~"
 
 
@@ -27,7 +27,7 @@ class TextEncoder:
     def __init__(self, path: str, *, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
-        self._words = pa.array([], pa.large_string())
+        self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +35,7 @@ class TextEncoder:
         if not self._by_word:
             return self._encode_each(texts.fill_null("").to_pylist())
         words, word_offsets = split_words(texts)
-        encoded = self._look_up(words.dictionary.cast(pa.large_string())).take(words.indices)
+        encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
@@ -53,7 +53,7 @@ class TextEncoder:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """One call for many words costs half as much as one for each. A separator tells their ids
         apart, unless it is not one token or a word holds that token too."""
-        spellings = words.to_pylist()
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
         ids, _ = self._encode_each([f" {_SEPARATOR} ".join([*spellings, ""])])
         ends = np.flatnonzero(ids == self._separator_id)
         if len(ends) == len(spellings):

@@ -156,3 +156,4 @@ def _encode_file(
                 .append_column("token_ids", token_ids)
             )
             n_before += offsets[-1]
+            pa.default_memory_pool().release_unused()
