@@ -17,6 +17,8 @@ from deedlake.sources.storage import Folder
 LAST_ID = 2**63 - 1
 
 _SMALL_FILE_BYTES = 64 << 20
+# With its struct key, a finding takes the memory of this many rows of a plain lookup.
+_ROWS_PER_FINDING = 4
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,7 +84,7 @@ def attach(
     """
     name = unused_name(rows, "found")
     findings, measured = checkpoint_measured(findings, size=f"coalesce({size}, 0)")
-    is_small = measured["size"] <= max_broadcast_rows(rows.sparkSession)
+    is_small = _ROWS_PER_FINDING * measured["size"] <= max_broadcast_rows(rows.sparkSession)
     packed = findings.select(F.struct("*").alias(name))
     matches = (document_key() if key is None else key) == F.col(name)[findings.columns[0]]
     return rows.join(packed.hint("broadcast" if is_small else "shuffle_hash"), matches, how), name

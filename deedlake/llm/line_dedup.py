@@ -17,13 +17,13 @@ Everything runs in Spark SQL expressions.
 """
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.llm.documents import attach, bind, document_key, has_word, words
+from deedlake.operators.columns import compute_once
 from deedlake.operators.joins import hot_groups, lookup_join
 from deedlake.session import max_group_rows
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
@@ -50,9 +50,7 @@ def remove_repeated_lines(
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
     texts = docs.select("doc_id", "text")
-    lines, n_lines = checkpoint_counted(
-        _distinct_lines(texts, _rarity_order(texts, counter_bits), percent)
-    )
+    lines, n_lines = checkpoint_counted(_distinct_lines(texts, percent, counter_bits))
     places = lines.select("line", "place")
     postings, n_postings = checkpoint_counted(
         _plausible_postings(lines, n_lines, percent).join(places.hint("merge"), "line")
@@ -74,49 +72,53 @@ def _pieces(line: Column) -> Column:
     return F.split(line, F.when(reduce(operator.or_, spaces), r"\s").otherwise(" "))
 
 
-def _rarity_order(texts: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
-    """Count all words, and return the map from a word to a token that sorts rare ones first.
+def _counter(word: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
 
-    Words share a fixed number of counters, each kept as a one-byte level. The order is therefore
-    a constant of that size, and lines are sorted where they are read, without a shuffle of words.
-    """
 
-    def counter(word: Column) -> Column:
-        return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
+def _frequency_levels(texts: DataFrame, counter_bits: int) -> Column:
+    """Count all words into a fixed number of counters, and give each one's level as a byte.
 
+    The order of rarity is thus one array of that size, so lines can be sorted where they are read,
+    without a shuffle of their words.
+    """
     levels = (
         texts.select(F.explode(F.split("text", "\n")).alias("line"))
         .select(F.explode(_pieces(F.col("line"))).alias("word"))
-        .select(counter(F.col("word")).cast("long").alias("id"))
+        .select(_counter(F.col("word"), counter_bits).cast("long").alias("id"))
         .union(texts.sparkSession.range(1 << counter_bits))
         .groupBy("id")
         .agg(_level(F.count("*") - 1).alias("level"))
         .agg(F.sort_array(F.collect_list(F.col("id") * _LEVELS + F.col("level"))).alias("all"))
-        .select(F.array_join(F.transform("all", lambda cell: F.char(cell % _LEVELS)), ""))
+        .select(F.transform("all", lambda cell: (cell % _LEVELS).cast("byte")).alias("levels"))
     )
-    table = F.lit(checkpoint(levels).first()[0].encode("ascii"))
-
-    def token(word: Column) -> Column:
-        level = F.ascii(F.substring(table, counter(word) + 1, 1).cast("string"))
-        identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _LEVEL_SHIFT)
-        return F.shiftleft(level.cast("long"), _LEVEL_SHIFT).bitwiseOR(identity)
-
-    return token
+    return checkpoint(levels).scalar()
 
 
-def _distinct_lines(texts: DataFrame, token: Callable[[Column], Column], percent: int) -> DataFrame:
+def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFrame:
     """One row per word set: its earliest ``place``, its size, its prefix and its bitmaps.
 
-    Each word flips one of the 64 ``bits``. These say little of a long line, so there half of the
-    words also flip theirs in ``half_bits``; together the two amount to a bitmap of 128.
+    A word's *token* is its level followed by its hash, so rare words sort first. Each word flips
+    one of the 64 ``bits``. These say little of a long line, so there half of the words also flip
+    theirs in ``half_bits``; together the two amount to a bitmap of 128.
     """
+
+    def token(word: Column) -> Column:
+        level = F.col("levels")[_counter(word, counter_bits)].cast("long")
+        identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _LEVEL_SHIFT)
+        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(identity)
+
     flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
-    line_words = F.array_distinct(F.array_remove(_pieces(F.col("text")), ""))
-    return (
+    lines = (
         texts.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .where(has_word(F.col("text")))
-        .select(F.struct("doc", "line_no").alias("place"), line_words.alias("words"))
+        .select(F.struct("doc", "line_no").alias("place"), "text")
+    )
+    return (
+        compute_once(lines, words=F.array_remove(F.array_distinct(_pieces(F.col("text"))), ""))
+        .where("size(words) > 0")
+        # A lambda cannot name a subquery. Spark folds this column into it, so no row carries it.
+        .withColumn("levels", _frequency_levels(texts, counter_bits))
         .select(
             "place",
             F.size("words").alias("n_words"),

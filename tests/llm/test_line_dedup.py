@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -40,7 +41,6 @@ def test_removal_matches_a_comparison_of_all_pairs(spark, percent):
     rows = crowded_corpus(percent)
     cleaned = remove_repeated_lines(corpus.documents(spark, rows), percent=percent, counter_bits=10)
     assert_rows(cleaned, by_all_pairs(rows, percent))
-    assert "Python" not in plan_of(cleaned)
 
 
 def test_hot_words_and_large_findings_change_nothing(spark, limits):
@@ -65,5 +65,20 @@ def test_a_worked_example_with_a_chain_a_tie_and_a_very_long_line(spark):
     assert corpus.kept_their_columns(found)
 
 
+def test_the_plans_are_native_and_copy_neither_word_counts_nor_postings(spark, monkeypatch):
+    plans, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def record(frame):
+        saved = checkpoint(frame)
+        plans.append(plan_of(frame))
+        return saved
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", record)
+    docs = corpus.documents(spark, [(1, "a b c d\na b c d e")])
+    plans.append(plan_of(remove_repeated_lines(docs, counter_bits=10)))
+    assert any("ReusedExchange" in plan and "LeftSemi" in plan for plan in plans)
+    assert not any(re.search(r"Python|Arrow|Subquery .* AS levels", plan) for plan in plans)
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(corpus.documents(spark, []), counter_bits=10).isEmpty()
