@@ -8,7 +8,7 @@ Null ids and texts, repeated rows, extra columns and empty tables are all accept
 ``deedlake.llm`` for the common rules and each stage for its own.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedlake.llm import jobs, sentence_pieces
@@ -16,6 +16,7 @@ from deedlake.llm.documents import has_word, read_corpus_table
 from deedlake.llm.line_dedup import remove_repeated_lines
 from deedlake.llm.mixing import repeat_copies
 from deedlake.llm.near_dedup import drop_near_duplicates
+from deedlake.operators.columns import compute_once
 from deedlake.sources.scratch import scratch_folder, short_lived_checkpoints
 
 
@@ -25,8 +26,8 @@ def _packed(docs: DataFrame, *inputs: str) -> DataFrame:
     return docs.select(*inputs, "text", row.alias("row"))
 
 
-def _whole_row() -> Column:
-    return F.col("row").withField("text", F.col("text"))
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +36,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     A null text is judged as an empty one, and repeated rows stay or go together.
     """
     scored = jobs.quality_classifier(docs, sf_dir).score(_packed(docs))
-    kept = scored.where(F.col("score") >= jobs.MIN_QUALITY_SCORE)
-    return kept.select(F.inline(F.array(_whole_row())))
+    return _unpacked(scored.where(F.col("score") >= jobs.MIN_QUALITY_SCORE))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +44,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     ``n_chars`` follows the new text. Null and empty texts pass unchanged.
     """
-    changed, row = F.size("removed_lines") > 0, _whole_row()
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.when(changed, F.length("text")).otherwise(row.n_chars))
     cleaned = remove_repeated_lines(_packed(docs, "doc_id"))
-    # A generator, since Spark would push a filter down and rebuild each text again for it.
-    return cleaned.select(F.inline(F.when(~changed | has_word(F.col("text")), F.array(row))))
+    changed = F.size("removed_lines") > 0
+    if "n_chars" in docs.columns:
+        n_chars = F.when(changed, F.length("text")).otherwise(F.col("row.n_chars"))
+        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    judged = compute_once(cleaned, stays=~changed | has_word(F.col("text")))
+    return _unpacked(judged.where("stays"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null is a source like any other, and documents without words are never taken.
     """
     mixed = jobs.training_mix(_packed(docs, "doc_id", "source"))
-    return repeat_copies(mixed).select(F.inline(F.array(_whole_row())))
+    return _unpacked(repeat_copies(mixed))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
