@@ -32,13 +32,13 @@ def _gapped_digests(streets: DataFrame) -> DataFrame:
 
     A digest is the XOR of the hashes of each character with its place. Characters before a gap keep
     their place and those after it move up by one, so two running XORs give all digests of a street
-    at a cost linear in its length. A closing mark is appended, whose removal leaves the street.
+    at a cost linear in its length. A mark past the end, never hashed, stands for gap 0.
     """
 
     def half(seed: int) -> str:
         earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         before, after = (
-            f"nvl(bit_xor(xxhash64({seed}, sign, {place})) OVER"
+            f"nvl(bit_xor(IF(place < n_signs, xxhash64({seed}, sign, {place}), 0)) OVER"
             f" (PARTITION BY node ORDER BY place {order} {earlier}), 0)"
             for place, order in [("place", "ASC"), ("place - 1", "DESC")]
         )
