@@ -45,7 +45,7 @@ def top_inner_products(
     k: int = 10,
     *,
     shard_postings: int = 1 << 20,
-    block_postings: int = 1 << 17,
+    block_postings: int = 1 << 20,
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
