@@ -29,23 +29,23 @@ def encode(docs: DataFrame, model: PieceModel, *, chunk_chars: int = 16_384) ->
 
     A null text gives null and an empty one no ids. Every row comes back once, whatever its id, and
     with its other columns. A document of a single chunk has no cut to resolve, so it is encoded
-    where it is read.
+    where it is read. Bytes that are not UTF-8 become replacement characters.
     """
     if chunk_chars < 1:
         raise ValueError("chunk_chars must be positive")
 
     def encode_whole(texts: pa.Array) -> pa.Array:
-        encoded = model.processor.encode_as_numpy
-        return pa.array([None if t is None else encoded(t) for t in texts.to_pylist()], _IDS)
+        ids_of = model.processor.encode_as_numpy
+        return pa.array([None if t is None else ids_of(t) for t in texts.to_pylist()], _IDS)
 
     is_long = (F.length("text") > chunk_chars).eqNullSafe(True)
-    short = docs.where(~is_long).withColumn(
-        "token_ids", map_column(encode_whole, F.col("text"), "array<int>")
-    )
+    text = F.make_valid_utf8("text").alias("text")
+    encoded = map_column(encode_whole, text, "array<int>")
+    short = docs.where(~is_long).withColumn("token_ids", encoded)
     # With its key in a column, a text is shuffled for this join only if the caller reads it again.
     key, ids = unused_name(docs, "key"), unused_name(docs, "scanned")
     long = docs.where(is_long).withColumn(key, document_key())
-    scanned = _scan(long.select(F.col(key).alias("doc"), "text"), model, chunk_chars)
+    scanned = _scan(long.select(F.col(key).alias("doc"), text), model, chunk_chars)
     long = long.join(scanned.toDF(key, ids).hint("merge"), key)
     return short.union(long.withColumn("token_ids", F.col(ids)).drop(key, ids))
 
@@ -57,18 +57,12 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
     in pieces always comes back as a space.
     """
 
-    def decode_all(lists: pa.Array) -> pa.Array:
-        decoded = model.processor.decode
-        texts = [decoded(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists]
-        return pa.array(texts, pa.string())
-
-    return map_column(lambda lists: decode_all(_without_nulls(lists)), token_ids, "string")
-
+    def text_of(ids: pa.ListScalar) -> str | None:
+        if not ids.is_valid:
+            return None
+        return model.processor.decode(ids.values.drop_null().to_numpy().tolist())
 
-def _without_nulls(lists: pa.Array) -> pa.Array:
-    if not lists.values.null_count:
-        return lists
-    return pa.array([ids and [n for n in ids if n is not None] for ids in lists.to_pylist()], _IDS)
+    return map_column(lambda lists: pa.array(map(text_of, lists), pa.string()), token_ids, "string")
 
 
 def _scan(texts: DataFrame, model: PieceModel, chunk_chars: int) -> DataFrame:

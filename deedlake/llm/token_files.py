@@ -83,7 +83,7 @@ class TokenFiles:
             docs.select("doc_id", "text", *extra)
             .repartitionByRange(max(n_files, self.spark.sparkContext.defaultParallelism), *order)
             .sortWithinPartitions(*order)
-            .withColumn("file_no", F.spark_partition_id())
+            .withColumns({"text": F.make_valid_utf8("text"), "file_no": F.spark_partition_id()})
         )
         stored = ordered.drop("text").selectExpr(
             "*", "bigint(NULL) offset", "bigint(NULL) n_tokens", "array(int(NULL)) token_ids"

@@ -84,6 +84,13 @@ def test_null_ids_are_skipped_in_decoding(spark):
     assert_rows(ids.select(sentence_pieces.decode(F.col("ids"), BYTE_PAIR)), [("a",), ("",)])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    # Deliberately corrupted texts, one short and one long.
+    docs = spark.range(2).selectExpr("id AS doc_id", "repeat(string(X'61FF'), 1 + 9 * id) AS text")
+    encoded = sentence_pieces.encode(docs, BYTE_PAIR, chunk_chars=8).select("token_ids")
+    assert_rows(encoded, [(BYTE_PAIR.processor.encode("a\ufffd" * n),) for n in (1, 10)])
+
+
 def test_no_documents(spark):
     assert sentence_pieces.encode(corpus.documents(spark, []), BYTE_PAIR).isEmpty()
 
