@@ -9,7 +9,8 @@ from deedlake.operators.joins import lookup_join
 from deedlake.operators.ordering import top_k
 from deedlake.operators.quantiles import median, summarise
 from deedlake.operators.sales import on_streets, sales_of, with_postal_code
-from deedlake.sources.scratch import checkpoint
+from deedlake.session import tasks_for
+from deedlake.sources.scratch import checkpoint_measured
 
 _STREET = ("code_postal", "street")
 
@@ -45,8 +46,7 @@ def _gapped_digests(streets: DataFrame) -> DataFrame:
         return f"{before} ^ {after} AS half_{seed}"
 
     return (
-        streets.repartition("node")
-        .selectExpr("node", "code_postal", "length(street) AS n_signs", "street")
+        streets.selectExpr("node", "code_postal", "length(street) AS n_signs", "street")
         .selectExpr("* EXCEPT (street)", "posexplode(split(street || '.', '')) AS (place, sign)")
         .selectExpr("node", "code_postal", "(place + 1) % (n_signs + 1) AS gap", half(1), half(2))
     )
@@ -70,13 +70,16 @@ def _one_edit_links(streets: DataFrame) -> DataFrame:
 def spelling_groups(lines: DataFrame) -> DataFrame:
     """Each spelling of a street with the commonest one that chains of single edits link it to."""
     # Node ids start with the postal code, which keeps each group's edges next to each other.
-    streets = checkpoint(
+    streets, measured = checkpoint_measured(
         on_streets(with_postal_code(lines))
         .groupBy(*_STREET)
         .agg(F.expr("count(*) AS n_lines"))
-        .withColumn("node", F.expr("concat(code_postal, monotonically_increasing_id())"))
+        .withColumn("node", F.expr("concat(code_postal, monotonically_increasing_id())")),
+        n_signs="coalesce(sum(length(street)), 0)",
     )
-    labels, n_linked = connected_components(_one_edit_links(streets))
+    # Each character becomes a row, which Spark cannot foresee when it sizes its tasks.
+    spread = streets.repartition(tasks_for(lines.sparkSession, measured["n_signs"]), "node")
+    labels, n_linked = connected_components(_one_edit_links(spread))
     labelled = lookup_join(streets, labels, ["node"], "left", lookup_rows=n_linked)
     groups = (
         labelled.where("component IS NOT NULL")
