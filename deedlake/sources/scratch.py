@@ -14,6 +14,7 @@ from deedlake.session import using_settings
 from deedlake.sources.storage import Folder
 
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_MIN_TASK_BYTES = 4 << 20
 _SHORT_LIVED: ContextVar[list["OwnFolder"] | None] = ContextVar("short_lived", default=None)
 
 
@@ -68,16 +69,25 @@ def observed(frame: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` now, keep its rows in shared storage and free its shuffle files."""
+    """Compute ``frame`` now, keep its rows in shared storage and free its shuffle files.
+
+    A small result of many tasks, such as a few rows found in a large scan, is read back by few.
+    """
     spark = frame.sparkSession
     _checkpoint_folder(spark)
     with using_settings(spark, _DROP_SHUFFLE_FILES):
         once = frame.select("*")
     saved = once.checkpoint()
+    stored = saved._jdf.logicalPlan().rdd()
+    folder = OwnFolder(spark, stored.getCheckpointFile().get())
     if (short_lived := _SHORT_LIVED.get()) is not None:
-        rows = saved._jdf.logicalPlan().rdd()
-        short_lived.append(OwnFolder(spark, rows.getCheckpointFile().get()))
-    return saved
+        short_lived.append(folder)
+
+    cores, n_parts = spark.sparkContext.defaultParallelism, stored.getNumPartitions()
+    if n_parts <= 2 * cores:
+        return saved
+    n_tasks = max(cores, folder.total_bytes() // _MIN_TASK_BYTES)
+    return saved.coalesce(n_tasks) if 2 * n_tasks < n_parts else saved
 
 
 @contextmanager

@@ -46,6 +46,10 @@ class Folder:
         status = system.getFileStatus(path)
         return status.getLen(), status.getModificationTime()
 
+    def total_bytes(self) -> int:
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         system, path = self._locate()
         system.mkdirs(path)
