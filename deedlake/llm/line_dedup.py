@@ -16,6 +16,7 @@ A line needs only one earlier match, so the pairs within a group of similar line
 Everything runs in Spark SQL expressions.
 """
 
+import math
 import operator
 from functools import reduce
 
@@ -23,20 +24,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.llm.documents import attach, bind, document_key, has_word, words
-from deedlake.operators.columns import compute_once
 from deedlake.operators.joins import hot_groups, lookup_join
 from deedlake.session import max_group_rows
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
 
 _LEVEL_SHIFT = 56
 _LEVELS_PER_DOUBLING = 2
-_LEVELS = 128
+_COUNTERS_PER_ROW = 8
 _LONG_LINE_WORDS = 56
 _POSTING = ("line", "n_words", "n_left", "bits", "half_bits")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, percent: int = 80, counter_bits: int = 20
+    docs: DataFrame, *, percent: int = 80, counter_bits: int = 18
 ) -> DataFrame:
     """Remove each line whose word set has a Jaccard similarity of ``percent`` or more with that
     of any earlier line, whether or not that line stays.
@@ -82,17 +82,21 @@ def _frequency_levels(texts: DataFrame, counter_bits: int) -> Column:
     The order of rarity is thus one array of that size, so lines can be sorted where they are read,
     without a shuffle of their words.
     """
-    levels = (
+    # With several counters to a row, a task's rows are few enough to stay in the processor's cache.
+    width, slots = _COUNTERS_PER_ROW, range(_COUNTERS_PER_ROW)
+    every_row = texts.sparkSession.range(math.ceil(2**counter_bits / width), numPartitions=1)
+    levels = (_level(F.count_if(F.col("slot") == slot)).cast("byte") for slot in slots)
+    table = (
         texts.select(F.explode(F.split("text", "\n")).alias("line"))
         .select(F.explode(_pieces(F.col("line"))).alias("word"))
-        .select(_counter(F.col("word"), counter_bits).cast("long").alias("id"))
-        .union(texts.sparkSession.range(1 << counter_bits))
+        .select(_counter(F.col("word"), counter_bits).alias("counter"))
+        .selectExpr(f"counter DIV {width} AS id", f"counter % {width} AS slot")
+        .union(every_row.withColumn("slot", F.lit(-1)))
         .groupBy("id")
-        .agg(_level(F.count("*") - 1).alias("level"))
-        .agg(F.sort_array(F.collect_list(F.col("id") * _LEVELS + F.col("level"))).alias("all"))
-        .select(F.transform("all", lambda cell: (cell % _LEVELS).cast("byte")).alias("levels"))
+        .agg(F.array(*levels).alias("levels"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "levels"))).levels))
     )
-    return checkpoint(levels).scalar()
+    return checkpoint(table).scalar()
 
 
 def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFrame:
@@ -104,37 +108,31 @@ def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFr
     """
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[_counter(word, counter_bits)].cast("long")
+        # Knowing that no token is null, Spark sorts and hashes them as plain longs.
+        level = F.coalesce(F.col("levels")[_counter(word, counter_bits)].cast("long"), F.lit(0))
         identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _LEVEL_SHIFT)
         return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(identity)
 
     flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
-    lines = (
+    tokens = F.array_distinct(F.transform(F.array_remove(_pieces(F.col("text")), ""), token))
+    return (
         texts.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-        .select(F.struct("doc", "line_no").alias("place"), "text")
-    )
-    return (
-        compute_once(lines, words=F.array_remove(F.array_distinct(_pieces(F.col("text"))), ""))
-        .where("size(words) > 0")
         # A lambda cannot name a subquery. Spark folds this column into it, so no row carries it.
         .withColumn("levels", _frequency_levels(texts, counter_bits))
-        .select(
-            "place",
-            F.size("words").alias("n_words"),
-            F.sort_array(F.transform("words", token)).alias("tokens"),
-        )
+        .select(F.struct("doc", "line_no").alias("place"), F.sort_array(tokens).alias("tokens"))
         .selectExpr(
             "place",
-            "n_words",
+            "size(tokens) AS n_words",
             "xxhash64(tokens) AS digest",
             f"{flipped('1L')} AS bits",
-            f"IF(n_words >= {_LONG_LINE_WORDS}, {flipped('token & 1L')}, NULL) AS half_bits",
-            f"slice(tokens, 1, int(n_words * {100 - percent}L DIV 100) + 1) AS prefix",
+            f"IF(size(tokens) >= {_LONG_LINE_WORDS}, {flipped('token & 1L')}, NULL) AS half_bits",
+            f"slice(tokens, 1, int(size(tokens) * {100 - percent}L DIV 100) + 1) AS prefix",
         )
         .groupBy("digest", "n_words", "bits", "half_bits", "prefix")
         .agg(F.min("place").alias("place"))
         .withColumn("line", F.monotonically_increasing_id())
+        .where("n_words > 0")
         .drop("digest")
     )
 
@@ -145,8 +143,8 @@ def _may_match(percent: int) -> Column:
     differing = f"(bit_count(a.bits ^ b.bits ^ {in_half}) + bit_count({in_half}))"
     return F.expr(
         f"""a.token = b.token
-        AND 100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words)
         AND {100 + percent}L * least(a.n_left, b.n_left) >= {percent}L * {both}
+        AND 100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words)
         AND {100 + percent}L * {differing} <= {100 - percent}L * {both}"""
     )
 
@@ -229,14 +227,15 @@ def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     kept_nos = F.coalesce(F.col(name).line_nos, F.array())
 
     def rebuild(lines: Column) -> Column:
-        worded = F.array_compact(F.transform(lines, lambda line, no: F.when(has_word(line), no)))
+        line_nos = F.sequence(F.lit(0), F.size(lines) - 1)
 
         def without(removed: Column) -> Column:
-            staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-            text = F.array_join(F.transform(staying, lambda no: lines[no]), "\n")
+            staying = F.transform(F.array_except(line_nos, removed), lambda no: lines[no])
+            text = F.array_join(staying, "\n")
             return F.struct(text.alias("text"), F.coalesce(removed, F.array()).alias("removed"))
 
-        return bind(F.array_except(worded, kept_nos), without)
+        others = F.array_except(line_nos, kept_nos)
+        return bind(F.filter(others, lambda no: has_word(lines[no])), without)
 
     return (
         docs.withColumn(name, bind(F.split("text", "\n"), rebuild))
