@@ -18,7 +18,7 @@ LAST_ID = 2**63 - 1
 
 _SMALL_FILE_BYTES = 64 << 20
 # With its struct key, a finding takes the memory of this many rows of a plain lookup.
-_ROWS_PER_FINDING = 4
+_ROWS_PER_FINDING = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,18 +73,19 @@ def attach(
     how: str = "left",
     *,
     key: Column | None = None,
-    size: str = "count(*)",
+    size: str | None = "count(*)",
 ) -> tuple[DataFrame, str]:
     """Join wide ``rows`` to narrow ``findings``, whose first column holds their ``key``.
 
     The key defaults to ``document_key``. Returns the rows and the name of one added struct column
     with the findings. These are measured with the aggregate ``size`` and broadcast if that is
-    within the session's limit. Otherwise the rows are shuffled but not sorted, and adaptive
-    execution splits the partitions of a hot key.
+    within the session's limit; give None for findings about nearly every row. Otherwise the rows
+    are shuffled but not sorted, and adaptive execution splits the partitions of a hot key.
     """
-    name = unused_name(rows, "found")
-    findings, measured = checkpoint_measured(findings, size=f"coalesce({size}, 0)")
-    is_small = _ROWS_PER_FINDING * measured["size"] <= max_broadcast_rows(rows.sparkSession)
+    name, is_small = unused_name(rows, "found"), False
+    if size:
+        findings, measured = checkpoint_measured(findings, size=f"coalesce({size}, 0)")
+        is_small = _ROWS_PER_FINDING * measured["size"] <= max_broadcast_rows(rows.sparkSession)
     packed = findings.select(F.struct("*").alias(name))
     matches = (document_key() if key is None else key) == F.col(name)[findings.columns[0]]
     return rows.join(packed.hint("broadcast" if is_small else "shuffle_hash"), matches, how), name

@@ -223,7 +223,7 @@ def _lines_with_earlier_match(postings: DataFrame, sets: DataFrame, percent: int
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its lines in ``kept`` and those without words."""
-    docs, name = attach(docs, kept, size="sum(1 + size(line_nos) DIV 25)")
+    docs, name = attach(docs, kept, size=None)
     kept_nos = F.coalesce(F.col(name).line_nos, F.array())
 
     def rebuild(lines: Column) -> Column:
