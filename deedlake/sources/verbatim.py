@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
 
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,7 +128,9 @@ def _wanted_lines(
 
 
 def _move(staging: str, zone: str, file: Record) -> list[Record]:
+    """A retried task finds some of its files in place already, under names that only they have."""
     system, source = resolve(f"{staging}/{file['name']}")
     _, target = resolve(f"{zone}/annee={file['annee']}/dept={file['dept']}/{file['name']}")
-    system.move(source, target)
+    if system.get_file_info(target).type == fs.FileType.NotFound:
+        system.move(source, target)
     return [file]

@@ -3,6 +3,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from deedlake.analytics import deeds
@@ -10,6 +11,7 @@ from deedlake.analytics.jobs import release_diff
 from deedlake.errors import DeedlakeError, NothingLandedError
 from deedlake.plans import ingest
 from deedlake.schemas import REQUIRED_COLUMNS
+from deedlake.sources import verbatim
 from deedlake.sources.archives import AuditedArchives, audit_archives
 from deedlake.sources.catalogs import picks, resources
 from tests import brute_force
@@ -152,6 +154,20 @@ def test_each_archive_lands_verbatim_under_its_own_header(spark, lake):
         lake.raw.read_landed(landing).count()
 
 
+def test_a_landing_survives_a_task_lost_after_it_moved_a_file(spark, lake, monkeypatch):
+    move = verbatim._move
+
+    def move_and_fail_once(*where):
+        moved = move(*where)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This task is lost on purpose.")
+        return moved
+
+    monkeypatch.setattr(verbatim, "_move", move_and_fail_once)
+    assert land_all(spark, lake, [EXTRACT]).lines == {"75": 12}
+    assert landed_texts(lake) == [EXTRACT]
+
+
 def test_a_folder_of_catalogs_gives_the_picks_of_the_table(spark, messy_dir, downloads_dir):
     expected = ingest.pick_resource(spark, messy_dir).collect()
     assert_rows(ingest.pick_resource(spark, downloads_dir), expected)
