@@ -1,6 +1,6 @@
 """Order-dependent operators that never sort a whole table, or a whole hot group, in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +26,15 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame
 
 
 def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over all rows up to and including each one's ``order``.
+    """Add ``name``: the sum of ``value`` over all rows up to and including each one's ``order``."""
+    return running_totals(rows, order, {name: value})
+
+
+def running_totals(rows: DataFrame, order: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """Add a running total of each of the SQL ``values``, under its name.
 
     The rows are cut into ranges of the order. Each range sums its own rows and starts from the
-    totals of the ranges before it, which are at most ``_MAX_RANGES`` numbers.
+    totals of the ranges before it, which are at most ``_MAX_RANGES`` rows.
     """
     rows, n_rows = checkpoint_counted(rows)
     n_ranges = min(tasks_for(rows.sparkSession, n_rows), _MAX_RANGES)
@@ -37,12 +42,12 @@ def running_total(rows: DataFrame, order: Sequence[str], value: str, name: str)
     ranged = checkpoint(
         rows.repartitionByRange(n_ranges, *order).withColumn("_range", F.spark_partition_id())
     )
+    before = (f"sum({name}) OVER (ORDER BY _range) - {name} AS _before_{name}" for name in values)
     starts = (
         ranged.groupBy("_range")
-        .agg(F.expr(f"sum({value}) AS _total"))
-        .selectExpr("_range", "sum(_total) OVER (ORDER BY _range) - _total AS _start")
-    )
-    within = f"sum({value}) OVER (PARTITION BY _range ORDER BY {', '.join(order)})"
-    return ranged.join(F.broadcast(starts), "_range").selectExpr(
-        *rows.columns, f"_start + {within} AS {name}"
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in values.items()))
+        .selectExpr("_range", *before)
     )
+    within = f"OVER (PARTITION BY _range ORDER BY {', '.join(order)})"
+    totals = (f"_before_{name} + sum({value}) {within} AS {name}" for name, value in values.items())
+    return ranged.join(F.broadcast(starts), "_range").selectExpr(*rows.columns, *totals)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedlake.operators.joins import lookup_join, salted_join, side_by_side
-from deedlake.operators.ordering import running_total, top_k
+from deedlake.operators.ordering import running_total, running_totals, top_k
 from tests.comparing import assert_rows, plan_of
 
 
@@ -65,3 +65,9 @@ def test_a_running_total_spans_ranges_and_includes_ties(spark, limits):
     totals = list(itertools.accumulate(range(500)))
     expected = [(value // 2, value, totals[value | 1]) for value in range(500)]
     assert_rows(running_total(rows, ["turn"], "value", "total"), expected)
+
+
+def test_several_running_totals_share_their_ranges(spark, limits):
+    limits(10)
+    totals = running_totals(spark.range(200), ["id"], {"number": "1", "through": "id"})
+    assert_rows(totals, [(n, n + 1, n * (n + 1) // 2) for n in range(200)])
