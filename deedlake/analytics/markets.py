@@ -7,7 +7,7 @@ from deedlake.functions.parsing import department, whole_number
 from deedlake.operators.columns import compute_once
 from deedlake.operators.figures import MARKET_MEASURES, market_summary, zone_figures
 from deedlake.operators.joins import checkpoint_lookup, lookup_join, side_by_side
-from deedlake.operators.quantiles import Quantile, median, summarise
+from deedlake.operators.quantiles import Quantile, histogram, median, summarise
 from deedlake.operators.sales import dated_sales, sales_of
 from deedlake.schemas import ZONE_FIGURES
 from deedlake.sources.scratch import checkpoint_counted
@@ -54,24 +54,38 @@ def watchlist_figures(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
 
 
 def price_rollup(lines: DataFrame) -> DataFrame:
-    """Count, turnover and quartiles for country, department and code; ``annee`` 0 is all years."""
+    """Count, turnover and quartiles for country, department and code; ``annee`` 0 is all years.
+
+    Prices are binned once, per code and year, and the wider groups add those histograms up.
+    """
+
+    def in_six_groups(rows: DataFrame) -> DataFrame:
+        places = "stack(3, 'country', '', 'dept', dept, 'zone', code_postal) AS (level, place)"
+        return (
+            rows.withColumn("dept", department("code_postal"))
+            .selectExpr("*", places)
+            .withColumn("annee", F.expr("explode(array(annee, 0))"))
+            .drop("dept", "code_postal")
+        )
+
     sales, n_sales = checkpoint_counted(
         dated_sales(lines).select("code_postal", "annee", "price", "prix_m2")
     )
-    places = "stack(3, 'country', '', 'dept', dept, 'zone', code_postal)"
-    in_six_groups = (
-        sales.withColumn("dept", department("code_postal"))
-        .selectExpr("*", f"{places} AS (level, place)")
-        .withColumn("annee", F.expr("explode(array(annee, 0))"))
-    )
+    finest = histogram(sales, ["code_postal", "annee"], "prix_m2", "sum(price) AS price")
     measures = {
-        "n_sales": "count(*)",
+        "n_sales": "sum(n)",
         "total_price": "sum(price)",
         "q1": Quantile("prix_m2", 0.25),
         "median": median("prix_m2"),
         "q3": Quantile("prix_m2", 0.75),
     }
-    return summarise(in_six_groups, ["level", "place", "annee"], measures, size_bound=n_sales)
+    return summarise(
+        in_six_groups(sales.withColumn("n", F.lit(1))),
+        ["level", "place", "annee"],
+        measures,
+        size_bound=n_sales,
+        histograms=in_six_groups(finest),
+    )
 
 
 def room_price_table(lines: DataFrame, top_class: int = 5) -> DataFrame:

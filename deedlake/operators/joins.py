@@ -15,16 +15,17 @@ def hot_groups(
     keys: Sequence[str],
     size_bound: float = math.inf,
     aggregates: Sequence[str] = (),
+    size: str = "count(*)",
 ) -> tuple[DataFrame, int]:
     """The groups too large for one task, and their number.
 
-    Each has its size in ``_group_rows`` and any further SQL ``aggregates``. Nothing is counted if
-    ``size_bound``, a number of rows that no group exceeds, already rules them out.
+    Each has its ``size`` in ``_group_rows`` and any further SQL ``aggregates``. Nothing is counted
+    if ``size_bound``, a number of rows that no group exceeds, already rules them out.
     """
     limit = max_group_rows(rows.sparkSession)
     if size_bound <= limit:
         return rows.selectExpr(*keys).limit(0), 0
-    sizes = rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS _group_rows", *aggregates]))
+    sizes = rows.groupBy(*keys).agg(*map(F.expr, [f"{size} AS _group_rows", *aggregates]))
     return checkpoint_counted(sizes.where(f"_group_rows > {limit}"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deedlake.functions.literals import quoted
 from deedlake.operators.joins import hot_groups, lookup_join, side_by_side
 from deedlake.session import max_group_rows
-from deedlake.sources.scratch import checkpoint_counted, checkpoint_measured
+from deedlake.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
 # The first histogram knows no range, so its bins are about 1% wide on a logarithmic scale, which
 # absurd values cannot stretch. Later ones cut the bracket into equal bins.
@@ -45,6 +45,7 @@ def summarise(
     measures: Mapping[str, Quantile | str],
     *,
     size_bound: int | None = None,
+    histograms: DataFrame | None = None,
 ) -> DataFrame:
     """Group by ``keys`` and compute ``measures``: exact quantiles and ordinary SQL aggregates.
 
@@ -54,17 +55,25 @@ def summarise(
     The rows are read several times, so they are checkpointed first: pass only the columns that are
     needed. A caller whose rows already derive from a checkpoint skips this by giving
     ``size_bound``, a number of rows that no group exceeds.
+
+    Where all quantiles are of one column, its ``histograms`` spare hot groups two passes over the
+    rows. They may hold a bin in many parts, and are computed only if a group could be hot. The
+    other measures must then give the same on the bins as on the rows, as sums do.
     """
     if size_bound is None:
         rows, size_bound = checkpoint_counted(rows)
     quantiles = {name: m for name, m in measures.items() if isinstance(m, Quantile)}
     aggregates = [f"{m} AS {name}" for name, m in measures.items() if name not in quantiles]
 
-    hot, n_hot = hot_groups(rows, keys, size_bound, aggregates)
+    if histograms is not None and size_bound > max_group_rows(rows.sparkSession):
+        histograms = checkpoint(histograms)
+        hot, n_hot = hot_groups(histograms, keys, size_bound, aggregates, size="sum(n)")
+    else:
+        hot, n_hot = hot_groups(rows, keys, size_bound, aggregates)
     if not n_hot:
         return _by_sorting(rows, keys, quantiles, aggregates).selectExpr(*keys, *measures)
 
-    summary = side_by_side(hot, _by_narrowing(rows, keys, quantiles, hot, n_hot), keys)
+    summary = side_by_side(hot, _by_narrowing(rows, keys, quantiles, hot, n_hot, histograms), keys)
     if keys:
         others = lookup_join(rows, hot.select(*keys), keys, "left_anti", lookup_rows=n_hot)
         of_others = _by_sorting(others, keys, quantiles, aggregates)
@@ -94,10 +103,8 @@ def quantile_from_histograms(
     scan, so if ``rows`` are stored sorted by the column, little else of them is read. The filter
     has a term per group, which is why the groups must be few.
     """
-    bins = (
-        histograms.groupBy(*keys, "bin")
-        .agg(*map(F.expr, ["sum(n) AS n", "min(least) AS least", "max(most) AS most"]))
-        .selectExpr("*", f"{quantile.p}D AS _p", "double(NULL) AS _position")
+    bins = _added_up(histograms, keys).selectExpr(
+        "*", f"{quantile.p}D AS _p", "double(NULL) AS _position"
     )
     bracket = f"array({', '.join(f'string({part})' for part in ('_low', '_high', *keys))})"
     searches, found = checkpoint_measured(
@@ -132,6 +139,11 @@ def _interpolated(below: str, above: str, position: str) -> str:
     return f"IF({below} = {above}, double({below}), {below} * (1 - {share}) + {above} * {share})"
 
 
+def _added_up(histograms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = ("sum(n) AS n", "min(least) AS least", "max(most) AS most")
+    return histograms.groupBy(*keys, "bin").agg(*map(F.expr, totals))
+
+
 def _by_sorting(
     rows: DataFrame,
     keys: Sequence[str],
@@ -154,23 +166,32 @@ def _by_narrowing(
     quantiles: Mapping[str, Quantile],
     hot: DataFrame,
     n_hot: int,
+    histograms: DataFrame | None,
 ) -> DataFrame:
-    """The quantiles of the ``hot`` groups, by one search each, numbered in ``_target``."""
-    n_targets = len(quantiles)
-    columns = ", ".join(f"{i}, double({q.column})" for i, q in enumerate(quantiles.values()))
-    shares = ", ".join(f"{i}, {q.p}D" for i, q in enumerate(quantiles.values()))
-    values = rows.selectExpr(*keys, f"stack({n_targets}, {columns}) AS (_target, _value)")
-    searches = hot.selectExpr(
-        *keys,
-        f"stack({n_targets}, {shares}) AS (_target, _p)",
-        "double('-inf') AS _low",
-        "double('inf') AS _high",
-        "_group_rows AS _inside",
-        "double(NULL) AS _position",
-        "double(NULL) AS _answer",
-    )
-    n_searches = n_hot * n_targets
-    answers = _finish(values, searches, [*keys, "_target"], n_searches, n_wide=n_searches)
+    """The quantiles of the ``hot`` groups, by one search each, numbered in ``_target``.
+
+    The searches of one ``_column`` start from the same histogram and read each value together.
+    """
+
+    def of_hot(frame: DataFrame) -> DataFrame:
+        if not keys:
+            return frame
+        return lookup_join(frame, hot.select(*keys), keys, "left_semi", lookup_rows=n_hot)
+
+    columns = list(dict.fromkeys(column for column, _ in quantiles.values()))
+    stacked = ", ".join(f"{i}, double({column})" for i, column in enumerate(columns))
+    values = rows.selectExpr(*keys, f"stack({len(columns)}, {stacked}) AS (_column, _value)")
+    if histograms is None:
+        bins = histogram(of_hot(values), [*keys, "_column"], "_value")
+    else:
+        bins = _added_up(of_hot(histograms), keys).withColumn("_column", F.lit(0))
+
+    targets = [f"{i}, {columns.index(q.column)}, {q.p}D" for i, q in enumerate(quantiles.values())]
+    for_each = f"stack({len(targets)}, {', '.join(targets)}) AS (_target, _wanted, _p)"
+    bins = bins.selectExpr("*", for_each, "double(NULL) AS _position").where("_wanted = _column")
+    search_keys, n_wide = [*keys, "_column", "_target"], f"count_if({_is_wide(rows)})"
+    searches, measured = checkpoint_measured(_shrink(bins, search_keys), n_wide=n_wide)
+    answers = _finish(values, searches, search_keys, n_hot * len(targets), measured["n_wide"])
     pivot = [f"max(IF(_target = {i}, _answer, NULL)) AS {name}" for i, name in enumerate(quantiles)]
     return answers.groupBy(*keys).agg(*map(F.expr, pivot))
 
@@ -185,11 +206,13 @@ def _finish(
     """Narrow ``searches`` until each has its ``_answer`` or few enough values to sort.
 
     A search holds a bracket from ``_low`` to ``_high``, the number of values ``_inside`` it, and
-    the wanted ``_position`` among those.
+    the wanted ``_position`` among those. Searches share their values if they differ only in
+    ``keys`` that ``values`` lacks.
     """
+    shared = [key for key in keys if key in values.columns]
 
     def inside(chosen: DataFrame) -> DataFrame:
-        beside = lookup_join(values, chosen, keys, lookup_rows=n_searches)
+        beside = lookup_join(values, chosen, shared, lookup_rows=n_searches)
         return beside.where("_value >= _low AND _value <= _high")
 
     is_wide = _is_wide(values)

@@ -76,6 +76,18 @@ def test_histograms_of_batches_lead_to_the_exact_median(rows, limits, group_rows
     assert {"all null": None, **dict(found.collect())} == medians
 
 
+@pytest.mark.parametrize(("group_rows", "broadcast_rows"), [(25, 1000), (250, 2)])
+def test_histograms_of_finer_groups_give_the_same_summary(rows, limits, group_rows, broadcast_rows):
+    limits(group_rows, broadcast_rows)
+    rows = rows.dropna().selectExpr("*", "1 AS n", "pmod(hash(x), 3) AS part")
+    finer = histogram(rows, ["name", "part"], "x")
+    found = summarise(rows, ["name"], {"size": "sum(n)", **MEASURES}, histograms=finer).collect()
+    assert len(found) == len(awkward_groups()) - 1
+    for name, size, *values in found:
+        assert size == sum(value is not None for value in awkward_groups()[name])
+        assert values == expected(awkward_groups()[name])
+
+
 def test_several_columns_of_one_hot_group(spark, limits):
     limits(50)
     rows = spark.range(1000).selectExpr("int(id) AS a", "IF(id < 10, -id * 1.5D, NULL) AS b")

@@ -44,6 +44,7 @@ def test_a_job_matches_its_statement(comparisons, name, folder):
         "late_line_revisions",
         "load_counts",
         "price_outliers",
+        "price_rollup",
         "repeated_line_impact",
         "sale_vs_snapshot",
         "watchlist_market_stats",
