@@ -5,10 +5,8 @@ and ``embeddings`` (vec_id, embedding). Tokenizer files lie in ``tokenizer_dir``
 the environment variable TOKENIZER_DIR.
 """
 
-import itertools
 import os
 import zlib
-from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +20,7 @@ from deedlake.llm.lattice import PieceModel
 from deedlake.llm.line_dedup import remove_repeated_lines
 from deedlake.llm.maxscore import quantize, top_inner_products
 from deedlake.llm.minmax_hash import MinMaxHash
-from deedlake.llm.mixing import Source, Weights, mix_sources
+from deedlake.llm.mixing import mix_sources
 from deedlake.llm.near_dedup import near_duplicate_groups
 from deedlake.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_rules
 from deedlake.llm.text_encoder import TextEncoder
@@ -159,18 +157,18 @@ def quality_classifier(docs: DataFrame, data_dir: str) -> CompressionClassifier:
 
 
 def training_mix(docs: DataFrame) -> DataFrame:
-    """One and a half times the corpus, with no document more than twice."""
-    return mix_sources(docs, _rotating_weights, scale=1.5, max_copies=2)
+    """One and a half times the corpus, with no document more than twice.
+
+    In order of their names, the sources weigh 3, 1, 2, 3, 1, 2 and so on.
+    """
+    weights = F.lit([3, 1, 2])[(F.col("source_no") - 1) % 3]
+    return mix_sources(docs, weights, scale=1.5, max_copies=2)
 
 
 def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return PieceModel.from_file(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
 
 
-def _rotating_weights(sources: Sequence[Source]) -> Weights:
-    return dict(zip(sources, itertools.cycle([3, 1, 2])))
-
-
 def _tokenizer_file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 

@@ -7,44 +7,43 @@ of lowest ranks that fills the quota (Rosén, "On sampling with probability prop
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.errors import DeedlakeError
 from deedlake.llm.documents import attach, document_key, local_table, words
-from deedlake.operators.ordering import running_total
-from deedlake.session import MAX_BROADCAST_ROWS, max_broadcast_rows
-from deedlake.sources.scratch import checkpoint
+from deedlake.operators.joins import lookup_join, lookup_size
+from deedlake.operators.ordering import running_total, running_totals
+from deedlake.sources.scratch import checkpoint, checkpoint_measured
 
-Source = str | None
-Weights = Mapping[Source, float]
+Weights = Mapping[str | None, float] | Column
 
-_PLAN = """source string, source_no int, source_size long, size_before long, target double,
-    whole_copies long, quota double, chance_per_priority double"""
+# Decimals add up exactly. With doubles, the order of adding could move a rank between runs.
+_WEIGHT = "decimal(28, 12)"
+_PRIORITY = "decimal(24, 6)"
 
 
-def source_targets(
-    sizes: Mapping[Source, int], weights: Weights, total: Fraction, max_copies: int
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. A source stops at ``max_copies`` times its size, and the others
-    share its excess. A source without a weight gets nothing."""
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    open_shares = sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        fair = total * shares[source] / open_shares
-        targets[source] = min(fair, Fraction(max_copies * sizes[source]))
-        total -= targets[source]
-        open_shares -= shares[source]
-    return targets
+def source_targets(sources: DataFrame, total: float, max_copies: int) -> DataFrame:
+    """Add ``target`` to rows of ``source_size`` and ``weight``: their share of ``total``.
+
+    A source stops at ``max_copies`` times its size, and the others share its excess until none is
+    above. Each sharing reads back just two sums, however many sources there are.
+    """
+    most, weight = max_copies * F.col("source_size"), F.col("weight")
+    share, shared_by = F.lit(0.0), math.inf
+    while True:
+        given, open_weight = sources.agg(
+            F.sum(F.when(share >= most, most).otherwise(0)), F.sum(F.when(share < most, weight))
+        ).first()
+        if not open_weight or open_weight >= shared_by:
+            return sources.withColumn("target", F.least(share, most))
+        share, shared_by = (total - given) * weight.cast("double") / float(open_weight), open_weight
 
 
 def mix_sources(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
+    weights: Weights,
     *,
     scale: float = 1.0,
     max_copies: int = 2,
@@ -54,12 +53,15 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how many ``copies`` of each document go into a mix of ``scale`` times the corpus.
 
-    Also adds ``size``, and the ``source_size`` and ``target`` of the document's ``source``.
-    ``weights`` may be a function of the sources in code point order, null last; null is a source
-    like any other. ``size`` defaults to the number of words; with a size of 1 the samples have a
-    fixed number of documents. Chances of inclusion are in proportion to ``priority``, which may
-    read ``size`` and defaults to its logarithm, so that a stub is drawn less often than an
-    article. A null or zero priority ranks last.
+    Also adds ``size``, and the ``source_size`` and ``target`` of the document's ``source``; null
+    is a source like any other. ``weights`` maps sources to weights, or is an expression of
+    ``source``, ``source_size`` and ``source_no``, which counts from 1 in code point order, null
+    last. A source without a positive weight gets nothing. Sources may be as many as documents.
+
+    ``size`` defaults to the number of words; with a size of 1 the samples have a fixed number of
+    documents. Chances of inclusion are in proportion to ``priority``, which may read ``size`` and
+    defaults to its logarithm, so that a stub is drawn less often than an article. A null or zero
+    priority ranks last.
 
     Every source ends within half a document of its target, and reruns agree. Documents of null or
     zero size get no copy. Repeated rows all count; they share a draw, so they are taken together.
@@ -67,17 +69,19 @@ def mix_sources(
     size = F.size(words(F.col("text"))) if size is None else size
     priority = F.log1p("size") if priority is None else priority
     docs = docs.withColumn("size", F.coalesce(size.cast("long"), F.lit(0)))
-    priority = F.greatest(F.nanvl(priority.cast("double"), F.lit(0.0)), F.lit(1e-100))
-    odds = _random_odds(seed)
+    priority, odds = _at_least(priority, 1e-100).alias("priority"), _random_odds(seed)
 
-    drawn = checkpoint(
-        docs.select("source", "size", priority.alias("priority"), odds.alias("odds"))
+    drawn = checkpoint(docs.select(_source_key(), "size", priority, odds.alias("odds")))
+    sources = _weighted(_source_totals(drawn), weights)
+    sources, measured = checkpoint_measured(
+        sources, total="coalesce(sum(source_size), 0)", as_lookup=lookup_size(sources)
     )
-    plan = _plan(drawn, weights, Fraction(str(scale)), max_copies)
-    plan = plan.join(_last_ranks(drawn, plan), "source_no", "left")
-    # A struct, so that the null source joins too.
-    key = F.struct("source")
-    docs, name = attach(docs, plan.select(key.alias("key"), "*"), "inner", key=key)
+    plan = _with_quotas(source_targets(sources, scale * measured["total"], max_copies))
+    last_ranks = _last_ranks(lookup_join(drawn, plan, ["key"], lookup_rows=measured["as_lookup"]))
+    plan = lookup_join(plan, last_ranks, ["source_no"], "left", lookup_rows=measured["as_lookup"])
+
+    by_key = plan.select("key", *plan.drop("key").columns)
+    docs, name = attach(docs, by_key, "inner", key=_source_key(), size=lookup_size(by_key))
     own = F.col(name)
     sampled = (_rank(odds, priority * own.chance_per_priority) <= own.last_rank).eqNullSafe(True)
     copies = F.when(F.col("size") > 0, own.whole_copies + sampled.cast("long")).otherwise(0)
@@ -102,52 +106,56 @@ def _rank(odds: Column, chance: Column) -> Column:
     return odds * (1 - chance) / F.nullif(chance, F.lit(0.0))
 
 
-def _source_totals(drawn: DataFrame) -> list[Row]:
-    limit = max_broadcast_rows(drawn.sparkSession)
-    totals = drawn.groupBy("source").agg(
-        F.sum("size").alias("size"),
-        # Summed exactly, or the order of adding could move a rank between runs.
-        F.expr("sum(size * CAST(priority AS decimal(24, 6))) AS priority"),
+def _source_key() -> Column:
+    """A struct, so that the null source joins too."""
+    return F.struct("source").alias("key")
+
+
+def _at_least(value: Column, least: float) -> Column:
+    """``value``, or ``least`` where it is smaller, null or not a number."""
+    return F.greatest(F.nanvl(value.cast("double"), F.lit(least)), F.lit(least))
+
+
+def _source_totals(drawn: DataFrame) -> DataFrame:
+    """A row per source, with its number and with ``source_end``, the size of all up to it."""
+    totals = drawn.groupBy("key").agg(
+        F.sum("size").alias("source_size"),
+        F.sum(F.col("size") * F.col("priority").cast(_PRIORITY)).alias("source_priority"),
+    )
+    named = totals.selectExpr("*", "key.source", "key.source IS NULL AS unnamed")
+    sums = {"source_no": "1", "source_end": "source_size"}
+    return running_totals(named, ["unnamed", "source"], sums).drop("unnamed")
+
+
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    if isinstance(weights, Mapping):
+        listed = local_table(sources.sparkSession, "source string, weight double", weights.items())
+        sources = lookup_join(sources, listed.select(_source_key(), "weight"), ["key"], "left")
+        weights = F.col("weight")
+    return sources.withColumn("weight", _at_least(weights, 0.0).cast(_WEIGHT))
+
+
+def _with_quotas(sources: DataFrame) -> DataFrame:
+    """Add each source's whole copies, the quota left to sample, and the scale of its chances."""
+    return sources.selectExpr(
+        "*",
+        "coalesce(floor(try_divide(target, source_size)), 0) AS whole_copies",
+        "target - whole_copies * source_size AS quota",
+        "quota / IF(source_priority > 0, double(source_priority), 1) AS chance_per_priority",
     )
-    rows = totals.orderBy(F.asc_nulls_last("source")).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise DeedlakeError(f"More than {limit} sources; group them or raise {MAX_BROADCAST_ROWS}.")
-    return rows
 
 
-def _plan(
-    drawn: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
-    scale: Fraction,
-    max_copies: int,
-) -> DataFrame:
-    """Per source: its whole copies, the quota left to sample, and the scale of its chances."""
-    totals = _source_totals(drawn)
-    sizes = {total.source: total.size for total in totals}
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = source_targets(sizes, weights, scale * sum(sizes.values()), max_copies)
-    rows, size_before = [], 0
-    for number, (source, size, priority) in enumerate(totals):
-        target = targets[source]
-        whole = math.floor(target / size) if size else 0
-        quota = float(target - whole * size)
-        chance = quota / float(priority or 1)
-        rows.append((source, number, size, size_before, float(target), whole, quota, chance))
-        size_before += size if quota else 0
-    return local_table(drawn.sparkSession, _PLAN, rows)
-
-
-def _last_ranks(drawn: DataFrame, plan: DataFrame) -> DataFrame:
+def _last_ranks(planned: DataFrame) -> DataFrame:
     """Per source, the rank at which its sample comes nearest to the quota.
 
     The running size is summed over ranges of ranks, so a hot source is spread over many tasks.
+    Without a quota all ranks are null, and the source shrinks to one row before it is shuffled.
     """
-    sampling = F.broadcast(plan.where("quota > 0"))
     rank = _rank(F.col("odds"), F.col("priority") * F.col("chance_per_priority"))
+    size_before = F.col("source_end") - F.col("source_size")
     ranked = (
-        drawn.where("size > 0")
-        .join(sampling, drawn.source.eqNullSafe(sampling.source))
-        .groupBy("source_no", "size_before", "quota", rank.alias("rank"))
+        planned.where("size > 0")
+        .groupBy("source_no", size_before.alias("size_before"), "quota", rank.alias("rank"))
         .agg(F.sum("size").alias("size"))
     )
     return (

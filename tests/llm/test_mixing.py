@@ -1,6 +1,5 @@
 import random
 from collections import Counter
-from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +11,42 @@ from tests.comparing import assert_rows
 from tests.llm import corpus
 
 
-def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above():
-    sizes = {"a": 10, "b": 45, "c": 145, "empty": 0, "unweighted": 7}
-    targets = source_targets(sizes, {"a": 3, "b": 1, "c": 2, "empty": 5}, Fraction(300), 2)
+def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark):
+    rows = [("a", 10, 3), ("b", 45, 1), ("c", 145, 2), ("empty", 0, 5), ("unweighted", 7, 0)]
+    sources = corpus.table(spark, "source string, source_size long, weight long", rows)
+    targets = dict(source_targets(sources, 300, 2).select("source", "target").collect())
     assert targets == {"a": 20, "b": 90, "c": 190, "empty": 0, "unweighted": 0}
+    targets = dict(source_targets(sources, 999, 2).select("source", "target").collect())
+    assert targets == {"a": 20, "b": 90, "c": 290, "empty": 0, "unweighted": 0}
+
+
+def test_more_sources_than_may_be_broadcast_beside_a_hot_one(spark, limits):
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', 1 + id % 17) AS text",
+        "IF(id % 3 = 0, NULL, concat('site', id % 700)) AS source",
+    )
+    columns = ("doc_id", "source", "size", "source_size", "target", "copies")
+    broadcast = jobs.training_mix(docs).select(*columns).collect()
+    limits(group_rows=100, broadcast_rows=10)
+    assert_rows(jobs.training_mix(docs).select(*columns), broadcast)
+
+    by_source = grouped(broadcast, lambda row: row.source)
+    names = [*sorted(filter(None, by_source)), None]
+    weights = {name: (3, 1, 2)[place % 3] for place, name in enumerate(names)}
+    sizes = {name: sum(row.size for row in own) for name, own in by_source.items()}
+    left = 1.5 * sum(sizes.values())
+    for name in sorted(names, key=lambda name: sizes[name] / weights[name]):
+        target = min(2 * sizes[name], left / sum(weights.values()) * weights.pop(name))
+        left -= target
+        assert by_source[name][0].target == pytest.approx(target)
+        assert abs(sum(row.size * row.copies for row in by_source[name]) - target) <= 17 / 2
+
+
+def test_weights_may_follow_the_sizes_of_the_sources(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS text", "string(id < 100) AS source")
+    mixed = mix_sources(docs, F.sqrt("source_size"), max_copies=3)
+    assert_rows(mixed.groupBy("source").sum("copies"), [("true", 250), ("false", 750)])
 
 
 def test_every_source_ends_within_half_a_document_of_its_target(spark, sample_dir):
