@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.llm.documents import attach, bind, document_key, has_word, words
+from deedlake.operators.columns import compute_once
 from deedlake.operators.joins import hot_groups, lookup_join
 from deedlake.session import max_group_rows
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
@@ -84,16 +85,21 @@ def _frequency_levels(texts: DataFrame, counter_bits: int) -> Column:
     """
     # With several counters to a row, a task's rows are few enough to stay in the processor's cache.
     width, slots = _COUNTERS_PER_ROW, range(_COUNTERS_PER_ROW)
-    every_row = texts.sparkSession.range(math.ceil(2**counter_bits / width), numPartitions=1)
     levels = (_level(F.count_if(F.col("slot") == slot)).cast("byte") for slot in slots)
-    table = (
-        texts.select(F.explode(F.split("text", "\n")).alias("line"))
+    counted = (
+        texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
         .select(F.explode(_pieces(F.col("line"))).alias("word"))
         .select(_counter(F.col("word"), counter_bits).alias("counter"))
         .selectExpr(f"counter DIV {width} AS id", f"counter % {width} AS slot")
-        .union(every_row.withColumn("slot", F.lit(-1)))
         .groupBy("id")
         .agg(F.array(*levels).alias("levels"))
+    )
+    # Unused rows are added afterwards: a union before the count would copy every word.
+    every_row = texts.sparkSession.range(math.ceil(2**counter_bits / width), numPartitions=1)
+    table = (
+        counted.union(every_row.withColumn("levels", F.array_repeat(F.lit(0).cast("byte"), width)))
+        .groupBy("id")
+        .agg(F.max("levels").alias("levels"))
         .agg(F.flatten(F.sort_array(F.collect_list(F.struct("id", "levels"))).levels))
     )
     return checkpoint(table).scalar()
@@ -115,8 +121,9 @@ def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFr
 
     flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
     tokens = F.array_distinct(F.transform(F.array_remove(_pieces(F.col("text")), ""), token))
+    # Left to itself, Spark would hash the whole text again for each of its lines.
     return (
-        texts.select(document_key().alias("doc"), "text")
+        compute_once(texts, doc=document_key())
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
         # A lambda cannot name a subquery. Spark folds this column into it, so no row carries it.
         .withColumn("levels", _frequency_levels(texts, counter_bits))
@@ -138,11 +145,15 @@ def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFr
 
 
 def _may_match(percent: int) -> Column:
-    """The prefix, length, positional and bitmap filters on two postings ``a`` and ``b``."""
+    """The prefix, length, positional and bitmap filters on two postings ``a`` and ``b``.
+
+    The short bitmap leads, because it rejects nearly every pair with a single test.
+    """
     both, in_half = "(a.n_words + b.n_words)", "coalesce(a.half_bits ^ b.half_bits, 0L)"
     differing = f"(bit_count(a.bits ^ b.bits ^ {in_half}) + bit_count({in_half}))"
     return F.expr(
         f"""a.token = b.token
+        AND {100 + percent}L * bit_count(a.bits ^ b.bits) <= {100 - percent}L * {both}
         AND {100 + percent}L * least(a.n_left, b.n_left) >= {percent}L * {both}
         AND 100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words)
         AND {100 + percent}L * {differing} <= {100 - percent}L * {both}"""
