@@ -99,7 +99,7 @@ def test_a_batch_landing_and_a_stream_never_share_a_raw_zone(spark, lake, tmp_pa
 
 
 def test_checkpoints_do_not_pile_up_over_twenty_batches(spark, lake, tmp_path):
-    checkpoint(spark.range(20, numPartitions=20)).write.parquet(str(tmp_path / "in"))
+    checkpoint(spark.range(20)).write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
     folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
     before, held = set(folder.glob("rdd-*")), []
 
