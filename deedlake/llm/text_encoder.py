@@ -21,7 +21,7 @@ class TextEncoder:
     """Encodes whole texts without special tokens, truncation or padding.
 
     Set ``by_word`` only for a tokenizer that splits at white space and drops it. The ids are then
-    the same, but each task encodes a word once and remembers it, which is several times faster.
+    the same, but each task remembers the ids of its latest words, which is several times faster.
     """
 
     def __init__(self, path: str, *, by_word: bool = False):
@@ -39,16 +39,26 @@ class TextEncoder:
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Frequent words come early, so a full memory stays as it is."""
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        parts = map(self._encode_words, slices(new, _BYTES_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *parts])
-        if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
-        return word_ids.take(places)
+        """The ids of distinct words, which are encoded unless they are remembered."""
+        # This way round, the hash table holds the words of one call, not all remembered ones.
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        is_asked = places >= 0
+        known = places[is_asked]
+        new = np.delete(np.arange(len(words)), known)
+        parts = map(self._encode_words, slices(words.take(new), _BYTES_PER_CALL))
+        word_ids = pa.concat_arrays([self._word_ids.filter(is_asked), *parts])
+        word_ids = word_ids.take(np.argsort(np.concatenate([known, new])))
+        self._remember(words, word_ids, ~is_asked)
+        return word_ids
+
+    def _remember(self, words: pa.Array, word_ids: pa.ListArray, is_other: np.ndarray) -> None:
+        """Put ``words`` before the other remembered ones, and forget those that no longer fit."""
+        sizes = _sizes(words, word_ids)
+        n_fitting = np.searchsorted(sizes.cumsum(), _REMEMBERED_BYTES)
+        room = _REMEMBERED_BYTES - sizes.sum()
+        stays = is_other & (np.cumsum(_sizes(self._words, self._word_ids) * is_other) < room)
+        self._words = pa.concat_arrays([words[:n_fitting], self._words.filter(stays)])
+        self._word_ids = pa.concat_arrays([word_ids[:n_fitting], self._word_ids.filter(stays)])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """One call for many words costs half as much as one for each. A separator tells their ids
@@ -81,3 +91,8 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _sizes(words: pa.Array, word_ids: pa.ListArray) -> np.ndarray:
+    """The bytes that each word takes with its ids and the offsets of both."""
+    return pc.binary_length(words).to_numpy() + 4 * np.diff(word_ids.offsets.to_numpy()) + 8

@@ -3,6 +3,7 @@ import struct
 import zlib
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from deedlake.llm import jobs
+from deedlake.llm import jobs, text_encoder
 from deedlake.llm.text_encoder import TextEncoder
 from deedlake.llm.token_files import Layout, TokenFiles
 from tests.comparing import assert_rows, plan_of
@@ -34,6 +35,30 @@ def test_encoding_by_word_changes_no_id(texts):
     assert found == [ids_of(text) for text in texts]
 
 
+def test_a_full_word_memory_keeps_its_size_and_changes_no_id(monkeypatch):
+    monkeypatch.setattr(text_encoder, "_REMEMBERED_BYTES", 2000)
+    rng, encoder = random.Random(2), TextEncoder(WORD_FILE, by_word=True)
+    for n_words in [30, 30, 30, 0, 900, 30, 30]:
+        text = " ".join(f"w{rng.randrange(500)}" for _ in range(n_words))
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+        assert 0 < encoder._words.nbytes + encoder._word_ids.nbytes <= 2000
+
+
+def test_the_texts_of_a_file_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    class BatchSizes:
+        """Gives each text one id: the bytes of the batch that it arrived in."""
+
+        def encode(self, texts):
+            sizes = np.full(len(texts), texts.get_total_buffer_size(), np.int32)
+            return sizes, np.arange(len(texts) + 1)
+
+    # Equal rows go to one file.
+    docs = spark.range(3000).selectExpr("id DIV 3000 AS doc_id", "repeat('word ', 1000) AS text")
+    stored = TokenFiles(spark, str(tmp_path)).write(docs, BatchSizes(), end_id=1).documents()
+    n_documents, largest = stored.selectExpr("count(*)", "max(token_ids[0])").first()
+    assert n_documents == 3000 and largest <= 4 << 20
+
+
 def test_the_sample_corpus_is_read_back_in_order(spark, sample_dir):
     expected, start = [], 0
     for doc_id, text in sorted(corpus.sample_rows(sample_dir, "documents", "doc_id", "text")):
