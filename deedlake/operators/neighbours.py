@@ -1,12 +1,13 @@
 """Exact nearest earlier neighbours on the globe, without pairing everything within reach.
 
-Four things keep the pairs few in a dense city:
-
-* Events at one spot on one day have the same neighbours, so only the first of them searches.
-* An event stops being a candidate once ``k`` newer ones stand on its very spot.
-* The search starts at a radius that suits the density, and widens only for the events that have
-  not found ``k`` neighbours yet. Those have, by that fact, few earlier events near them.
-* Where one day crowds a cell, its events meet only the searchers for whom that day is in range.
+Events are shuffled into tiles much wider than the search, so few are copied across a border, and
+pairs are formed and ranked inside a tile. No pair is shuffled, however dense a city is:
+
+* Events at one spot on one day have the same neighbours, so only the first of them searches, and
+  only the first ``k`` can be found.
+* A tile too full for one task is searched at a smaller radius, in smaller tiles.
+* The events that find too few there search again, against only the events around them. If that
+  still overfills a tile, it is cut into blocks whose answers are merged.
 """
 
 import math
@@ -14,75 +15,96 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.operators.joins import lookup_join
+from deedlake.operators.joins import hot_groups, lookup_join
 from deedlake.operators.ordering import top_k
-from deedlake.session import tasks_for
-from deedlake.sources.scratch import checkpoint, checkpoint_counted
+from deedlake.session import max_group_rows, tasks_for
+from deedlake.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
 EARTH_RADIUS_M = 6_371_000
 
 _SPOT_DAY = ("lon", "lat", "day")
-# A cell's three numbers travel as one hash. A collision only adds pairs that are too far apart.
-_CELL = "xxhash64(band, column, span) AS cell"
-_WIDENING = 4
-# With more candidates than this in a searcher's cell, a narrower search first pays for itself.
-_CROWDED_CELL = 80
-_CROWDED_DAY = 32
+_POINT = {
+    "x": "cos(radians(lat)) * cos(radians(lon))",
+    "y": "cos(radians(lat)) * sin(radians(lon))",
+    "z": "sin(radians(lat))",
+}
+_REACHES_PER_TILE = 16
+_TILE_NARROWING = 4
+# With more candidates than this around a searcher, a narrower search first pays for itself.
+_CROWDED = 100
+_PAIRS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
-class _Grid:
-    """Cells at least twice as wide as the radius, so that four of them cover any search circle.
-
-    Bands of latitude are each cut into a whole number of cells, fewer towards the poles, so the
-    grid also closes across the 180th meridian. Time is cut into spans of ``days``.
-    """
+class _Reach:
+    """How far a search looks, around and back."""
 
     radius_m: int
     days: int
 
-    def narrower(self) -> Self | None:
+    def narrower(self, factor: int) -> Self | None:
         """A smaller search whose full answers are final. At distance 0 only age still ranks."""
         if self.radius_m > 0:
-            return replace(self, radius_m=(self.radius_m + 1) // _WIDENING)
-        return replace(self, days=math.ceil(self.days / _WIDENING**2)) if self.days > 1 else None
+            return replace(self, radius_m=self.radius_m // factor)
+        return replace(self, days=math.ceil(self.days / factor**2)) if self.days > 1 else None
 
     @property
-    def _reach(self) -> float:
-        """The radius in degrees, with room for distances that round down to it."""
-        return math.degrees((self.radius_m + 0.51) / EARTH_RADIUS_M)
-
-    def _with_cells_in_band(self, rows: DataFrame) -> DataFrame:
-        height = 2 * self._reach
-        poleward = f"least(greatest(band + 1, -band) * {height}D + {self._reach}D, 90)"
-        around = f"greatest(floor(360 * cos(radians({poleward})) / {height}D), 2)"
-        return rows.withColumn("around", F.expr(around))
-
-    def place(self, candidates: DataFrame) -> DataFrame:
-        """Each candidate in its own cell, in every span in which it can be found."""
-        banded = candidates.withColumns(
-            {
-                "band": F.expr(f"floor(lat / {2 * self._reach}D)"),
-                "last_day": F.expr(f"least(last_day, day + {self.days})"),
-            }
-        )
-        spans = f"sequence(floor((day + 1) / {self.days}), floor(last_day / {self.days}))"
-        return self._with_cells_in_band(banded).selectExpr(
-            "*", "pmod(floor(lon / 360 * around), around) AS column", f"explode({spans}) AS span"
-        )
+    def angle(self) -> float:
+        """The radius in radians, with room for distances that round down to it."""
+        return min((self.radius_m + 0.51) / EARTH_RADIUS_M, math.pi)
+
+
+@dataclass(frozen=True)
+class _Tiles:
+    """Tiles that are ``scale`` times as wide, and last ``scale`` times as long, as ``reach``.
+
+    Bands of latitude are each cut into a whole number of tiles, fewer towards the poles, so the
+    tiles also close across the 180th meridian.
+    """
+
+    reach: _Reach
+    scale: int = _REACHES_PER_TILE
+
+    @property
+    def _height(self) -> str:
+        return f"{math.degrees(self.scale * self.reach.angle)}D"
+
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat}) / {self._height})"
 
-    def cover(self, searchers: DataFrame) -> DataFrame:
-        """Each searcher in the four cells around it, in its own span."""
-        south = f"floor(lat / {2 * self._reach}D - 0.5)"
-        banded = searchers.withColumn("band", F.expr(f"explode(array({south}, {south} + 1))"))
-        west = "floor(lon / 360 * around - 0.5)"
-        return self._with_cells_in_band(banded).selectExpr(
-            "*",
-            f"explode(array(pmod({west}, around), pmod({west} + 1, around))) AS column",
-            f"floor(day / {self.days}) AS span",
+    def _span(self, day: str) -> str:
+        return f"floor(({day}) / {self.scale * self.reach.days})"
+
+    def _around(self, band: str) -> str:
+        poleward = f"least(greatest({band} + 1, -{band}) * {self._height}, 90)"
+        return f"greatest(floor(360 * cos(radians({poleward})) / {self._height}), 1)"
+
+    @property
+    def own(self) -> Column:
+        """The tile in which an event lies. Its three numbers travel as one hash."""
+        band = self._band("lat")
+        column = f"pmod(floor(lon / 360 * {self._around(band)}), {self._around(band)})"
+        return F.expr(f"xxhash64({band}, {column}, {self._span('day')})")
+
+    def cover(self, events: DataFrame, reach: _Reach) -> DataFrame:
+        """Each event in every ``tile`` from which a search of ``reach`` could find it."""
+        north = f"{math.degrees(reach.angle)}D"
+        shrink = f"cos(radians(least(abs(lat) + {north}, 90)))"
+        east = f"degrees(2 * asin(least({math.sin(reach.angle / 2)}D / {shrink}, 1)))"
+        first, last = (f"floor((lon {sign} _east) / 360 * _around)" for sign in "-+")
+        bands = f"sequence({self._band(f'lat - {north}')}, {self._band(f'lat + {north}')})"
+        spans = f"sequence({self._span('day')}, {self._span(f'day + {reach.days}')})"
+        return (
+            events.selectExpr("*", f"explode({bands}) AS _band")
+            .selectExpr("*", f"{self._around('_band')} AS _around", f"{east} AS _east")
+            .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + _around - 1))) _x")
+            .selectExpr("*", f"explode({spans}) AS _span")
+            .selectExpr(*events.columns, "xxhash64(_band, pmod(_x, _around), _span) AS tile")
         )
 
 
@@ -94,90 +116,171 @@ def nearest_earlier(events: DataFrame, k: int, radius_m: int, days: int) -> Data
     ``(distance, age, id, value)`` with the nearest first.
     """
     events, n_events = checkpoint_counted(events.select("id", *_SPOT_DAY, "value"))
-    candidates = checkpoint(_candidates(events, k, tasks_for(events.sparkSession, n_events)))
-    searchers, n_searchers = candidates.where("position = 1"), n_events
-
-    answers, widest = [], _Grid(radius_m, days)
-    for grid in _narrower_searches(candidates, widest):
-        found = _search(searchers, n_searchers, candidates, grid, k)
-        found, n_found = checkpoint_counted(found.where(f"size(neighbours) = {k}"))
-        answers.append(found)
-        searchers, n_searchers = checkpoint_counted(
-            lookup_join(searchers, found, _SPOT_DAY, "left_anti", lookup_rows=n_found)
-        )
-    answers.append(_search(searchers, n_searchers, candidates, widest, k))
-
-    answered = reduce(DataFrame.union, answers)
+    candidates = checkpoint(top_k(events.dropna(subset=_SPOT_DAY), _SPOT_DAY, "id", k))
+    candidates = candidates.withColumn("asks", F.expr("position = 1"))
+    answered = reduce(DataFrame.union, _search(candidates, n_events, _Reach(radius_m, days), k))
     return lookup_join(events, answered, _SPOT_DAY, "left", lookup_rows=n_events * k).selectExpr(
         "id", "coalesce(neighbours, array()) AS neighbours"
     )
 
 
-def _candidates(events: DataFrame, k: int, n_tasks: int) -> DataFrame:
-    """The first ``k`` events of each spot and day, with the ``last_day`` they rank, if any."""
-    superseded = f"lead(day, {k}) OVER (PARTITION BY lon, lat ORDER BY day, id DESC)"
-    # Searching costs far more than these rows' size suggests, so the number of tasks is fixed.
-    firsts = top_k(events, _SPOT_DAY, "id", k).repartition(n_tasks, "lon", "lat")
-    return firsts.selectExpr(
-        "*",
-        f"{superseded} AS last_day",
-        "cos(radians(lat)) * cos(radians(lon)) AS x",
-        "cos(radians(lat)) * sin(radians(lon)) AS y",
-        "sin(radians(lat)) AS z",
-    )
-
-
-def _narrower_searches(candidates: DataFrame, grid: _Grid) -> list[_Grid]:
-    """The searches to run before ``grid``, starting from the widest whose cells are not crowded."""
-    if (narrower := grid.narrower()) is None:
-        return []
-    loads = grid.place(candidates).groupBy(F.expr(_CELL)).count()
-    crowding = loads.selectExpr("sum(double(count) * count) / sum(count)").head()[0] or 0
-    return [*_narrower_searches(candidates, narrower), narrower] if crowding > _CROWDED_CELL else []
-
+def _search(events: DataFrame, n_events: int, reach: _Reach, k: int) -> list[DataFrame]:
+    """The spot, day and ``neighbours`` within ``reach`` of each event that ``asks``.
 
-def _pairs(offered: DataFrame, asking: DataFrame, n_asking: int) -> DataFrame:
-    """Join candidates to the searchers of their cell, but a crowded day only to those it can serve.
-
-    Such a day becomes a cell of its own, so the dates are tested once for all its events. A cell
-    has two spans of days at most, which bounds the pairs of a searcher that the dates rule out.
+    All parts but the last are full answers from narrower searches, and are already checkpointed.
     """
-    crowds, n_crowds = checkpoint_counted(
-        offered.groupBy("cell", "since")
-        .agg(F.expr("count(*) AS n_events"), F.expr("max(last_day) AS until"))
-        .where(f"n_events > {_CROWDED_DAY}")
+    tiles = _Tiles(reach)
+    placed = tiles.cover(events, reach).withColumns(
+        {"asks": F.col("asks") & (F.col("tile") == tiles.own), "offers": F.lit(True)}
     )
-    if not n_crowds:
-        return lookup_join(offered, asking, ["cell"], lookup_rows=n_asking)
-
-    own_cell = F.expr("IF(until IS NULL, cell, xxhash64(cell, since))")
-    offered = lookup_join(offered, crowds, ["cell", "since"], "left", lookup_rows=n_crowds)
-    served = lookup_join(asking, crowds, ["cell"], lookup_rows=n_crowds)
-    served = served.where("since < day AND day <= until").withColumn("cell", own_cell)
-    asking = asking.union(served.select(asking.columns))
-    return lookup_join(offered.withColumn("cell", own_cell), asking, ["cell"])
-
-
-def _search(
-    searchers: DataFrame, n_searchers: int, candidates: DataFrame, grid: _Grid, k: int
+    hot, n_hot = hot_groups(placed, ["tile"], n_events)
+    if not n_hot:
+        return [_search_groups(placed, ["tile"], n_events, reach, k)]
+
+    def join_hot(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, hot, ["tile"], how, lookup_rows=n_hot)
+
+    answers = _search_groups(join_hot(placed, "left_anti"), ["tile"], n_events, reach, k)
+    at_home = events.withColumn("tile", tiles.own)
+    inside = join_hot(at_home, "left_semi").drop("tile")
+    full, waiting = [], inside.where("asks")
+    if narrower := reach.narrower(_TILE_NARROWING):
+        outside = join_hot(at_home, "left_anti").drop("tile").withColumn("asks", F.lit(False))
+        rim = join_hot(tiles.cover(outside, narrower), "left_semi").drop("tile").distinct()
+        *full, found = _search(*checkpoint_counted(inside.unionByName(rim)), narrower, k)
+        found = checkpoint(found)
+        full.append(found.where(f"size(neighbours) = {k}"))
+        waiting = found.where(f"size(neighbours) < {k}")
+    waiting, n_waiting = checkpoint_counted(waiting.select(*_SPOT_DAY))
+    if n_waiting:
+        answers = answers.union(_search_blocks(waiting, events, reach, k))
+    return [*full, answers]
+
+
+def _findable(searchers: DataFrame, events: DataFrame, reach: _Reach) -> DataFrame:
+    """The events that ``searchers`` might find: earlier ones in the small tiles around them."""
+    tiles = _Tiles(reach, scale=1)
+    windows = searchers.selectExpr("lon", "lat", f"day - {reach.days} AS day", "day AS until")
+    wanted = tiles.cover(windows, reach).groupBy("tile").agg(F.max("until").alias("until"))
+    near = lookup_join(events.withColumn("tile", tiles.own), wanted, ["tile"])
+    return near.where("day < until").select(events.columns)
+
+
+def _search_blocks(searchers: DataFrame, events: DataFrame, reach: _Reach, k: int) -> DataFrame:
+    """Search tiles of any size. Each block of a tile's searchers meets each block of its events."""
+    tiles, limit = _Tiles(reach), max_group_rows(events.sparkSession)
+    asking = searchers.withColumns({"tile": tiles.own, "asks": F.lit(True)})
+    near = _findable(searchers, events, reach)
+    offered = tiles.cover(near, reach).withColumn("asks", F.lit(False))
+    rows = checkpoint(offered.unionByName(asking, allowMissingColumns=True))
+
+    sizes = rows.groupBy("tile").agg(
+        F.expr(f"ceil(2 * count_if(asks) / {limit}) AS n_asking"),
+        F.expr(f"ceil(2 * count_if(NOT asks) / {limit}) AS n_offered"),
+    )
+    sizes, n = checkpoint_measured(sizes, tiles="count(*)", blocks="sum(n_asking * n_offered)")
+    rows = lookup_join(rows, sizes, ["tile"], lookup_rows=n["tiles"]).where("n_asking > 0")
+    rows = rows.withColumn("offers", ~F.col("asks"))
+    # Searchers with no event around them still get a block, and so an empty answer.
+    for side, count in {"asks": "n_asking", "offers": "greatest(n_offered, 1)"}.items():
+        own, every = f"array(pmod(xxhash64(lon, lat, day), {count}))", f"sequence(0L, {count} - 1)"
+        rows = rows.withColumn(f"{side}_block", F.expr(f"explode(IF({side}, {own}, {every}))"))
+
+    keys = ["tile", "asks_block", "offers_block"]
+    merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours"
+    parts = _search_groups(rows, keys, n["blocks"] * limit, reach, k)
+    return parts.groupBy(*_SPOT_DAY).agg(F.expr(merged))
+
+
+def _search_groups(
+    rows: DataFrame, keys: list[str], n_rows: int, reach: _Reach, k: int
 ) -> DataFrame:
-    """The ``neighbours`` within the grid's radius of each spot and day that has any."""
-    offered = grid.place(candidates).selectExpr(
-        _CELL, "id", "value", "day AS since", "last_day", "x AS x2", "y AS y2", "z AS z2"
+    """Answer each row that ``asks`` from the rows of its group that are marked ``offers``."""
+    kinds = dict(rows.dtypes)
+    neighbour = f"distance: int, age: {kinds['day']}, id: {kinds['id']}, value: {kinds['value']}"
+    spot_day = ", ".join(f"{name} {kinds[name]}" for name in _SPOT_DAY)
+    schema = f"{spot_day}, neighbours array<struct<{neighbour}>>"
+    return (
+        rows.select(*keys, *_SPOT_DAY, "id", "value", "asks", "offers")
+        # Searching costs far more than these rows' size suggests, so the number of tasks is fixed.
+        .repartition(tasks_for(rows.sparkSession, n_rows), *keys)
+        .withColumns({axis: F.expr(value) for axis, value in _POINT.items()})
+        .groupBy(*keys)
+        .applyInArrow(lambda group: _answer_group(group, reach, k), schema)
     )
-    asking = grid.cover(searchers).selectExpr(_CELL, *_SPOT_DAY, "x", "y", "z")
-    pairs = _pairs(offered, asking, 4 * n_searchers)
-
-    squared_chord = " + ".join(f"({axis} - {axis}2) * ({axis} - {axis}2)" for axis in "xyz")
-    reach = ((grid.radius_m + 0.51) / EARTH_RADIUS_M) ** 2
-    metres = f"int(floor({2 * EARTH_RADIUS_M} * asin(sqrt({squared_chord}) / 2) + 0.5))"
-    near = (
-        pairs.where(f"since < day AND day <= last_day AND {squared_chord} <= {reach}D")
-        .selectExpr(*_SPOT_DAY, f"{metres} AS distance", "day - since AS age", "id", "value")
-        .where(f"distance <= {grid.radius_m}")
+
+
+def _answer_group(group: pa.Table, reach: _Reach, k: int) -> pa.Table:
+    """Candidates are sorted as ties are broken, so that their index settles equal distances."""
+    ties = [("day", "descending"), ("id", "ascending")]
+    asking = group.filter(group["asks"]).combine_chunks()
+    offered = group.filter(group["offers"]).sort_by(ties, null_placement="at_start")
+    searchers, candidates = (
+        np.array([side[name].to_numpy() for name in (*_POINT, "day")]) for side in (asking, offered)
     )
-    return (
-        top_k(near, _SPOT_DAY, "distance, age, id", k)
-        .groupBy(*_SPOT_DAY)
-        .agg(F.expr("sort_array(collect_list(struct(distance, age, id, value))) AS neighbours"))
+    chosen, metres = _nearest(searchers, candidates, reach, k)
+    who, rank = np.nonzero(chosen >= 0)
+    found = offered.take(chosen[who, rank])
+    fields = {
+        "distance": metres[who, rank],
+        "age": asking["day"].to_numpy()[who] - found["day"].to_numpy(),
+        "id": found["id"].combine_chunks(),
+        "value": found["value"].combine_chunks(),
+    }
+    neighbours = pa.ListArray.from_arrays(
+        np.searchsorted(who, np.arange(len(asking) + 1)),
+        pa.StructArray.from_arrays(list(fields.values()), list(fields)),
     )
+    return asking.select(_SPOT_DAY).append_column("neighbours", neighbours)
+
+
+def _nearest(searchers: np.ndarray, candidates: np.ndarray, reach: _Reach, k: int) -> np.ndarray:
+    """For columns ``(x, y, z, day)``, each searcher's ``k`` candidates by index, and their metres.
+
+    Ties go to the lower index, and -1 fills the places that no candidate takes.
+    """
+    best = np.full((2, searchers.shape[1], k), -1, np.int32)
+    if not searchers.size or not candidates.size:
+        return best
+    order, starts, lengths = _runs_nearby(searchers, candidates, reach)
+    loads = lengths.sum(axis=1)
+    if narrower := reach.narrower(2):
+        crowded = loads > _CROWDED
+        best[:, crowded] = _nearest(searchers[:, crowded], candidates, narrower, k)
+
+    waiting = np.flatnonzero(best[0, :, -1] < 0)
+    cuts = np.flatnonzero(np.diff(loads[waiting].cumsum() // _PAIRS_AT_ONCE)) + 1
+    shape = (searchers.shape[1], int(reach.radius_m) + 1, candidates.shape[1])
+    for part in np.split(waiting, cuts):
+        who, runs = part.repeat(loads[part]), lengths[part].ravel()
+        shifts = starts[part].ravel() - (runs.cumsum() - runs)
+        whom = order[shifts.repeat(runs) + np.arange(len(who))]
+        squared_chord = sum((searchers[i][who] - candidates[i][whom]) ** 2 for i in range(3))
+        metres = np.floor(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(squared_chord) / 2) + 0.5)
+        near = metres <= reach.radius_m
+        pairs = np.ravel_multi_index((who[near], metres[near].astype(np.int64), whom[near]), shape)
+        who, metres, whom = np.unravel_index(np.sort(pairs), shape)
+        rank = np.arange(len(who)) - np.searchsorted(who, who)
+        top = rank < k
+        best[:, who[top], rank[top]] = whom[top], metres[top]
+    return best
+
+
+def _runs_nearby(
+    searchers: np.ndarray, candidates: np.ndarray, reach: _Reach
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of the candidates by cell and day, and the starts and lengths of four runs in it
+    for each searcher: the candidates of the right days in the cells that cover its circle."""
+    # Leaving out the axis that points most nearly up brings no two points farther apart.
+    plane = np.argsort(np.abs(searchers[:3, 0]))[:2]
+
+    def keys(points: np.ndarray, shift: float) -> np.ndarray:
+        across, along = np.floor(points[plane] / (2 * reach.angle) - shift).astype(np.int64)
+        return (across << 48) + (along << 33) + points[3].astype(np.int64) + (1 << 32)
+
+    # Keys wrap around. Cells that thereby share one only add pairs that are too far apart.
+    placed = keys(candidates, 0)
+    order = np.argsort(placed)
+    today = keys(searchers, 0.5)[:, None] + [0, 1 << 33, 1 << 48, (1 << 48) + (1 << 33)]
+    starts, ends = np.searchsorted(placed[order], [today - reach.days, today])
+    return order, starts, ends - starts

@@ -1,11 +1,13 @@
 import math
 import random
+import re
 
 import pytest
 
 from deedlake.operators.components import connected_components
 from deedlake.operators.neighbours import nearest_earlier
 from tests import brute_force
+from tests.comparing import plan_of
 
 
 @pytest.mark.parametrize("range_rows", [10_000, 60])
@@ -74,3 +76,40 @@ def test_neighbours_match_a_search_of_all_pairs(spark, limits, size_limit):
         earlier = [other for other in events if 1 <= event[3] - other[3] <= 365]
         ranked = sorted((metres(event, o), event[3] - o[3], o[0], o[4]) for o in earlier)
         assert list(map(tuple, row.neighbours)) == [near for near in ranked[:5] if near[0] <= 200]
+
+
+def test_a_dense_city_shuffles_few_rows_per_event(spark, limits, monkeypatch):
+    limits(100_000, 100)
+    events = spark.range(10_000).selectExpr(
+        "id",
+        "2.3 + rand(1) / 100 AS lon",
+        "48.85 + rand(2) / 100 AS lat",
+        "19000 + int(rand(3) * 1500) AS day",
+        "rand(4) AS value",
+    )
+    computed, save = [], type(events).checkpoint
+    monkeypatch.setattr(type(events), "checkpoint", lambda df: computed.append(df) or save(df))
+    found = nearest_earlier(events, k=5, radius_m=200, days=365)
+    assert len(found.collect()) == 10_000
+
+    plans = "".join(map(plan_of, [*computed, found]))
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plans)
+    assert 10_000 <= sum(map(float, shuffled)) <= 70_000
+
+
+def test_a_crowd_in_the_smallest_tile_is_searched_whole_beside_odd_rows(spark, limits):
+    limits(40)
+    rng = random.Random(4)
+    events = [(n, 2.3 + rng.random() / 50_000, 48.85, n % 3, rng.random()) for n in range(200)]
+    events += [events[0], events[1], (None, *events[0][1:4], None)]
+    unplaced = [(900, None, 48.85, 2, 1.0), (901, 2.3, 48.85, None, 1.0)]
+    schema = "id long, lon double, lat double, day int, value double"
+    found = nearest_earlier(spark.createDataFrame(events + unplaced, schema), 5, 1, 2).collect()
+
+    expected = [(900, []), (901, [])]
+    for event in events:
+        near = [(metres(event, o), event[3] - o[3], o[0], o[4]) for o in events if o[3] < event[3]]
+        near.sort(key=lambda one: (*one[:2], -1 if one[2] is None else one[2]))
+        expected.append((event[0], [one for one in near[:5] if one[0] <= 1]))
+    actual = [(row.id, list(map(tuple, row.neighbours))) for row in found]
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
