@@ -1,6 +1,7 @@
 """Texts to token ids with a tokenizer file of the ``tokenizers`` library."""
 
 import itertools
+import json
 import os
 from functools import cached_property
 from pathlib import Path
@@ -10,7 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from deedlake.llm.batches import offsets_of, slices, split_words
+from deedlake.llm import plain_words
+from deedlake.llm.batches import offsets_of, slices
 
 _REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CALL = 16 << 10
@@ -27,6 +29,7 @@ class TextEncoder:
     def __init__(self, path: str, *, by_word: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
+        self._splits_words = by_word and plain_words.can_split(json.loads(self._definition))
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -34,31 +37,62 @@ class TextEncoder:
         """The ids of all ``texts`` in one array, and each text's offset in it. Null is empty."""
         if not self._by_word:
             return self._encode_each(texts.fill_null("").to_pylist())
-        words, word_offsets = split_words(texts)
-        encoded = self._look_up(words.dictionary.cast(pa.string())).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[word_offsets].astype(np.int64)
+        # Adjacent spaces leave empty words, which have no ids.
+        lists = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = lists.flatten().dictionary_encode()
+        encoded = self._ids_of(words.dictionary.cast(pa.string())).take(words.indices)
+        offsets = encoded.offsets.to_numpy()[lists.offsets.to_numpy()]
+        return encoded.values.to_numpy(), offsets.astype(np.int64)
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, put together from their pieces if the tokenizer allows it."""
+        if not self._splits_words:
+            return self._look_up(words)
+        pieces = plain_words.split(words).dictionary_encode()
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.to_numpy()[::2], encoded.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, which are encoded unless they are remembered."""
         # This way round, the hash table holds the words of one call, not all remembered ones.
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        is_asked = places >= 0
-        known = places[is_asked]
-        new = np.delete(np.arange(len(words)), known)
-        parts = map(self._encode_words, slices(words.take(new), _BYTES_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids.filter(is_asked), *parts])
-        word_ids = word_ids.take(np.argsort(np.concatenate([known, new])))
-        self._remember(words, word_ids, ~is_asked)
+        asked = np.flatnonzero(places >= 0)
+        rows = np.full(len(words), -1)
+        rows[places[asked]] = asked
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._words) + np.arange(len(new))
+        new_words = words.take(new)
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        word_ids = self._word_ids.take(rows)
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._make_room(rows)
         return word_ids
 
-    def _remember(self, words: pa.Array, word_ids: pa.ListArray, is_other: np.ndarray) -> None:
-        """Put ``words`` before the other remembered ones, and forget those that no longer fit."""
-        sizes = _sizes(words, word_ids)
-        n_fitting = np.searchsorted(sizes.cumsum(), _REMEMBERED_BYTES)
-        room = _REMEMBERED_BYTES - sizes.sum()
-        stays = is_other & (np.cumsum(_sizes(self._words, self._word_ids) * is_other) < room)
-        self._words = pa.concat_arrays([words[:n_fitting], self._words.filter(stays)])
-        self._word_ids = pa.concat_arrays([word_ids[:n_fitting], self._word_ids.filter(stays)])
+    def _make_room(self, in_use: np.ndarray) -> None:
+        """Free a quarter of the memory, oldest words first. The rows ``in_use`` count as newest."""
+        by_age = np.concatenate([np.delete(np.arange(len(self._words)), in_use), in_use])
+        sizes = _sizes(self._words, self._word_ids)[by_age]
+        kept = by_age[sizes[::-1].cumsum()[::-1] <= _REMEMBERED_BYTES * 3 // 4]
+        self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        is_letters = plain_words.is_letters(words) & self._splits_words
+        parts = [
+            *map(self._encode_words, slices(words.filter(~is_letters), _BYTES_PER_CALL)),
+            *map(self._encode_letters, slices(words.filter(is_letters), _BYTES_PER_CALL)),
+        ]
+        return pa.concat_arrays(parts).take(is_letters.argsort(kind="stable").argsort())
+
+    def _encode_letters(self, runs: pa.Array) -> pa.ListArray:
+        """Runs of lower-case letters go straight to the tokenizer's model. Its earlier steps cost
+        more than the model does, and would only spell them in its alphabet."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for run in runs.to_numpy(zero_copy_only=False).tolist():
+            spelled = run if run.isascii() else run.translate(self._alphabet)
+            ids += [token.id for token in tokenize(spelled)]
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """One call for many words costs half as much as one for each. A separator tells their ids
@@ -78,6 +112,11 @@ class TextEncoder:
         ids = np.fromiter(itertools.chain.from_iterable(lists), np.int32)
         return ids, offsets_of([len(ids) for ids in lists])
 
+    @cached_property
+    def _alphabet(self) -> dict[int, str]:
+        pre_tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        return {ord(letter): pre_tokenize(letter)[0][0] for letter in plain_words.LETTERS}
+
     @cached_property
     def _separator_id(self) -> int:
         ids, _ = self._encode_each([_SEPARATOR])

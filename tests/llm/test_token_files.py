@@ -1,4 +1,5 @@
 import random
+import string
 import struct
 import zlib
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from deedlake.llm import jobs, text_encoder
 from deedlake.llm.text_encoder import TextEncoder
@@ -44,6 +45,45 @@ def test_a_full_word_memory_keeps_its_size_and_changes_no_id(monkeypatch):
         assert 0 < encoder._words.nbytes + encoder._word_ids.nbytes <= 2000
 
 
+def test_spellings_of_a_word_share_one_encoding_by_the_model_alone(monkeypatch):
+    encoder, fully_processed = TextEncoder(WORD_FILE, by_word=True), []
+    encode_each = encoder._encode_each
+    monkeypatch.setattr(
+        encoder, "_encode_each", lambda texts: fully_processed.extend(texts) or encode_each(texts)
+    )
+    for text in ["Maison maison, MAISON. Été", "maison. été, ÉTÉ"]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+    assert sorted(encoder._words.to_pylist()) == ["", ",", ".", "maison", "été"]
+    assert not any(map(str.isalpha, "".join(fully_processed)))
+
+
+def test_no_character_changes_an_id_inside_or_after_a_word():
+    texts = [f"{c} {c}{c}. J{c} a{c}s, Word{c}! it'{c}" for c in map(chr, range(0x2200))]
+    texts += [f"Été{a}{b}" for a in string.punctuation for b in string.punctuation]
+    texts += ["a<|endoftext|>.", "<|ENDOFTEXT|>", "Éa" * 20_000 + "?!"]
+    ids, offsets = TextEncoder(WORD_FILE, by_word=True).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(ids_of, texts))
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.WhitespaceSplit()),
+        lambda tokenizer: tokenizer.add_tokens([AddedToken("Mr.", normalized=False)]),
+        lambda tokenizer: tokenizer.add_tokens(["e\u0301!"]),
+    ],
+    ids=["cased", "unsplit punctuation", "added word", "normalized added word"],
+)
+def test_words_stay_whole_for_tokenizers_that_read_them_differently(tmp_path, change):
+    tokenizer, path = Tokenizer.from_file(WORD_FILE), str(tmp_path / "tokenizer.json")
+    change(tokenizer)
+    tokenizer.save(path)
+    text = "Mr. Word, word été!"
+    ids, _ = TextEncoder(path, by_word=True).encode(pa.array([text]))
+    assert ids.tolist() == ids_of(text, tokenizer) != ids_of(text)
+
+
 def test_the_texts_of_a_file_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
     class BatchSizes:
         """Gives each text one id: the bytes of the batch that it arrived in."""
