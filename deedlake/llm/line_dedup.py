@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedlake.llm.documents import attach, bind, document_key, has_word, words
+from deedlake.llm.documents import attach, bind, document_key, has_word
 from deedlake.operators.columns import compute_once
 from deedlake.operators.joins import hot_groups, lookup_join
 from deedlake.session import max_group_rows
@@ -59,10 +59,24 @@ def remove_repeated_lines(
     if n_postings:
         matched = _lines_with_earlier_match(postings, _word_sets(texts, postings), percent)
         places = lookup_join(places, matched, ["line"], "left_anti")
-    kept = places.groupBy("place.doc").agg(F.collect_list("place.line_no").alias("line_nos"))
+    kept = _by_document(places, F.collect_list("line_no").alias("line_nos"))
     return _keep_lines(docs, kept)
 
 
+def _by_document(lines: DataFrame, gathered: Column) -> DataFrame:
+    """One row for each ``doc`` of ``lines``, with an aggregate of ``line`` and ``line_no``."""
+    # Spark sorts plain keys far faster than structs. The lines of a document are scattered, so
+    # gathering them before the shuffle would save no rows.
+    key = ("id", "text_hash")
+    return (
+        lines.select("place.doc.*", "place.line_no", "line")
+        .repartition(*key)
+        .groupBy(*key)
+        .agg(F.struct(*key).alias("doc"), gathered)
+        .drop(*key)
+    )
+
+
 def _level(count: Column) -> Column:
     return F.ceil(_LEVELS_PER_DOUBLING * F.log2(count + 1))
 
@@ -73,8 +87,13 @@ def _pieces(line: Column) -> Column:
     return F.split(line, F.when(reduce(operator.or_, spaces), r"\s").otherwise(" "))
 
 
-def _counter(word: Column, counter_bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
+def _word_hash(word: Column) -> Column:
+    """The one hash of a word. Its high bits choose its counter, its low ones its bit in bitmaps."""
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - _LEVEL_SHIFT)
+
+
+def _counter(word_hash: Column, counter_bits: int) -> Column:
+    return F.shiftright(word_hash, _LEVEL_SHIFT - counter_bits).cast("int")
 
 
 def _frequency_levels(texts: DataFrame, counter_bits: int) -> Column:
@@ -85,11 +104,12 @@ def _frequency_levels(texts: DataFrame, counter_bits: int) -> Column:
     """
     # With several counters to a row, a task's rows are few enough to stay in the processor's cache.
     width, slots = _COUNTERS_PER_ROW, range(_COUNTERS_PER_ROW)
-    levels = (_level(F.count_if(F.col("slot") == slot)).cast("byte") for slot in slots)
+    counts = (F.count_if(F.col("slot") == slot) for slot in slots)
+    levels = (F.coalesce(_level(count), F.lit(0)).cast("byte") for count in counts)
     counted = (
         texts.select(F.replace("text", F.lit("\n"), F.lit(" ")).alias("line"))
         .select(F.explode(_pieces(F.col("line"))).alias("word"))
-        .select(_counter(F.col("word"), counter_bits).alias("counter"))
+        .select(_counter(_word_hash(F.col("word")), counter_bits).alias("counter"))
         .selectExpr(f"counter DIV {width} AS id", f"counter % {width} AS slot")
         .groupBy("id")
         .agg(F.array(*levels).alias("levels"))
@@ -113,27 +133,36 @@ def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFr
     theirs in ``half_bits``; together the two amount to a bitmap of 128.
     """
 
-    def token(word: Column) -> Column:
-        # Knowing that no token is null, Spark sorts and hashes them as plain longs.
-        level = F.coalesce(F.col("levels")[_counter(word, counter_bits)].cast("long"), F.lit(0))
-        identity = F.shiftrightunsigned(F.xxhash64(word), 64 - _LEVEL_SHIFT)
-        return F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(identity)
+    def tokens(levels: Column) -> Column:
+        def token(word_hash: Column) -> Column:
+            level = levels[_counter(word_hash, counter_bits)].cast("long")
+            # Knowing that no token is null, Spark sorts and hashes them as plain longs.
+            return F.coalesce(F.shiftleft(level, _LEVEL_SHIFT).bitwiseOR(word_hash), F.lit(0))
 
-    flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))".format
-    tokens = F.array_distinct(F.transform(F.array_remove(_pieces(F.col("text")), ""), token))
+        return F.transform("hashes", token)
+
+    # Lambdas are interpreted, so only the hash is taken of every word; the rest, of distinct ones.
+    hashes = F.array_distinct(F.transform(_pieces(F.col("text")), _word_hash))
+    flipped = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))".format
+    half_bits = flipped("shiftright(token, 6) & 1L")
     # Left to itself, Spark would hash the whole text again for each of its lines.
-    return (
+    lines = (
         compute_once(texts, doc=document_key())
         .select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .select(F.struct("doc", "line_no").alias("place"), "text")
+    )
+    levels = F.coalesce("levels", F.array())
+    return (
+        compute_once(lines, hashes=F.array_remove(hashes, _word_hash(F.lit(""))))
         # A lambda cannot name a subquery. Spark folds this column into it, so no row carries it.
         .withColumn("levels", _frequency_levels(texts, counter_bits))
-        .select(F.struct("doc", "line_no").alias("place"), F.sort_array(tokens).alias("tokens"))
+        .select("place", F.sort_array(bind(levels, tokens)).alias("tokens"))
         .selectExpr(
             "place",
             "size(tokens) AS n_words",
             "xxhash64(tokens) AS digest",
             f"{flipped('1L')} AS bits",
-            f"IF(size(tokens) >= {_LONG_LINE_WORDS}, {flipped('token & 1L')}, NULL) AS half_bits",
+            f"IF(size(tokens) >= {_LONG_LINE_WORDS}, {half_bits}, NULL) AS half_bits",
             f"slice(tokens, 1, int(size(tokens) * {100 - percent}L DIV 100) + 1) AS prefix",
         )
         .groupBy("digest", "n_words", "bits", "half_bits", "prefix")
@@ -147,16 +176,17 @@ def _distinct_lines(texts: DataFrame, percent: int, counter_bits: int) -> DataFr
 def _may_match(percent: int) -> Column:
     """The prefix, length, positional and bitmap filters on two postings ``a`` and ``b``.
 
-    The short bitmap leads, because it rejects nearly every pair with a single test.
+    The short bitmap leads, because it rejects nearly every pair with a single test. The sums and
+    products are doubles, which hold them exactly and spare every pair the checks for overflow.
     """
-    both, in_half = "(a.n_words + b.n_words)", "coalesce(a.half_bits ^ b.half_bits, 0L)"
-    differing = f"(bit_count(a.bits ^ b.bits ^ {in_half}) + bit_count({in_half}))"
+    both, in_half = "(double(a.n_words) + b.n_words)", "coalesce(a.half_bits ^ b.half_bits, 0L)"
+    differing = f"(double(bit_count(a.bits ^ b.bits ^ {in_half})) + bit_count({in_half}))"
     return F.expr(
         f"""a.token = b.token
-        AND {100 + percent}L * bit_count(a.bits ^ b.bits) <= {100 - percent}L * {both}
-        AND {100 + percent}L * least(a.n_left, b.n_left) >= {percent}L * {both}
-        AND 100L * least(a.n_words, b.n_words) >= {percent}L * greatest(a.n_words, b.n_words)
-        AND {100 + percent}L * {differing} <= {100 - percent}L * {both}"""
+        AND {100 + percent}D * bit_count(a.bits ^ b.bits) <= {100 - percent}D * {both}
+        AND {100 + percent}D * least(a.n_left, b.n_left) >= {percent}D * {both}
+        AND 100D * least(a.n_words, b.n_words) >= {percent}D * greatest(a.n_words, b.n_words)
+        AND {100 + percent}D * {differing} <= {100 - percent}D * {both}"""
     )
 
 
@@ -188,21 +218,18 @@ def _plausible_postings(lines: DataFrame, n_lines: int, percent: int) -> DataFra
 
 def _word_sets(texts: DataFrame, postings: DataFrame) -> DataFrame:
     """The ``words`` of each ``line`` that has a posting, read again from its document."""
-    wanted = postings.groupBy("place.doc").agg(
-        F.collect_set(F.struct("line", "place.line_no")).alias("lines")
-    )
+    wanted = _by_document(postings, F.collect_set(F.struct("line", "line_no")).alias("lines"))
     found, name = attach(texts, wanted, "inner", size="sum(1 + size(lines) DIV 4)")
 
     def pick(lines: Column) -> Column:
         return F.transform(
             F.col(name).lines,
-            lambda at: F.struct(
-                at.line.alias("line"), F.array_distinct(words(lines[at.line_no])).alias("words")
-            ),
+            lambda at: F.struct(at.line.alias("line"), lines[at.line_no].alias("text")),
         )
 
-    picked = found.select(F.inline(bind(F.split("text", "\n"), pick)))
-    return checkpoint(picked.dropDuplicates(["line"]))
+    picked = found.select(F.inline(bind(F.split("text", "\n"), pick))).dropDuplicates(["line"])
+    words = F.array_remove(F.array_distinct(_pieces(F.col("text"))), "")
+    return checkpoint(picked.select("line", words.alias("words")))
 
 
 def _lines_with_earlier_match(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -80,5 +80,20 @@ def test_the_plans_are_native_and_copy_neither_word_counts_nor_postings(spark, m
     assert not any(re.search(r"Python|Arrow|Subquery .* AS levels", plan) for plan in plans)
 
 
+def test_one_hash_of_a_word_serves_its_rarity_its_token_and_both_bitmaps(spark, monkeypatch):
+    steps, checkpoint = [], type(spark.range(0)).checkpoint
+
+    def record(frame):
+        steps.extend(plan_of(frame).splitlines())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", record)
+    rows = [(1, " a b  c d\n \t"), (2, "e\td\x0bc\x0cb a a\r\n a b c \n\n")]
+    cleaned = remove_repeated_lines(corpus.documents(spark, rows), counter_bits=10)
+    assert_rows(cleaned, [(*rows[0], []), (2, " a b c \n\n", [0])])
+    hashing = {step.strip() for step in steps if re.search(r"hash\w*\(lambda", step)}
+    assert [len(re.findall(r"hash\w*\(lambda", step)) for step in hashing] == [1]
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(corpus.documents(spark, []), counter_bits=10).isEmpty()
