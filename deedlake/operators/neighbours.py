Answer each sale inside its map tile in nearby_comparables

Symptom: nearby_comparables wrote and read 161 MB of shuffle for 58 MB of input (2 million lines).
Evidence: The search itself needed 30 MB; joining the neighbour lists back to the sales took 108 MB, and thinning sales by spot and day beforehand took 23 MB.
Fix: A sale now gets its answer under its own id in its tile, where thinning shares the search's sort; only large piles in overfull tiles are still thinned first and joined back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 644 s, shuffle 1.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 2069 -> 1945 s, shuffle 10.60 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 685 -> 609 s, shuffle 1.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 84 MB.

@@ -1,11 +1,12 @@
 """Exact nearest earlier neighbours on the globe, without pairing everything within reach.
 
 Events are shuffled into tiles much wider than the search, so few are copied across a border, and
-pairs are formed and ranked inside a tile. No pair is shuffled, however dense a city is:
+each is answered inside its tile. No pair is shuffled, however dense a city is:
 
 * Events at one spot on one day have the same neighbours, so only the first of them searches, and
   only the first ``k`` can be found.
-* A tile too full for one task is searched at a smaller radius, in smaller tiles.
+* A tile too full for one task is searched at a smaller radius, in smaller tiles. Of a pile of
+  events at one spot and day there, only ``k`` travel, and the first fetches the answer for all.
 * The events that find too few there search again, against only the events around them. If that
   still overfills a tile, it is cut into blocks whose answers are merged.
 """
@@ -13,7 +14,7 @@ pairs are formed and ranked inside a tile. No pair is shuffled, however dense a
 import math
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedlake.operators.joins import hot_groups, lookup_join
-from deedlake.operators.ordering import top_k
+from deedlake.operators.ordering import position_within, top_k
 from deedlake.session import max_group_rows, tasks_for
 from deedlake.sources.scratch import checkpoint, checkpoint_counted, checkpoint_measured
 
 EARTH_RADIUS_M = 6_371_000
 
 _SPOT_DAY = ("lon", "lat", "day")
+_ASKER = (*_SPOT_DAY, "id", "leads")
+_IS_PLACED = " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in _SPOT_DAY)
 _POINT = {
     "x": "cos(radians(lat)) * cos(radians(lon))",
     "y": "cos(radians(lat)) * sin(radians(lon))",
@@ -37,6 +40,8 @@ _REACHES_PER_TILE = 16
 _TILE_NARROWING = 4
 # With more candidates than this around a searcher, a narrower search first pays for itself.
 _CROWDED = 100
+# More events than this at one spot and day are a pile, worth a join to keep them out of the search.
+_PILE = 100
 _PAIRS_AT_ONCE = 1 << 17
 
 
@@ -108,6 +113,20 @@ class _Tiles:
         )
 
 
+class _HotTiles(NamedTuple):
+    """The tiles that are too full for one task."""
+
+    tiles: DataFrame
+    n_tiles: int
+
+    @classmethod
+    def of(cls, events: DataFrame, n_events: int, reach: _Reach) -> Self:
+        return cls(*hot_groups(_Tiles(reach).cover(events, reach), ["tile"], n_events))
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows, self.tiles, ["tile"], how, lookup_rows=self.n_tiles)
+
+
 def nearest_earlier(events: DataFrame, k: int, radius_m: int, days: int) -> DataFrame:
     """For events ``(id, lon, lat, day, value)``, the ``k`` nearest of the preceding ``days`` days.
 
@@ -116,62 +135,100 @@ def nearest_earlier(events: DataFrame, k: int, radius_m: int, days: int) -> Data
     ``(distance, age, id, value)`` with the nearest first.
     """
     events, n_events = checkpoint_counted(events.select("id", *_SPOT_DAY, "value"))
-    candidates = checkpoint(top_k(events.dropna(subset=_SPOT_DAY), _SPOT_DAY, "id", k))
-    candidates = candidates.withColumn("asks", F.expr("position = 1"))
-    answered = reduce(DataFrame.union, _search(candidates, n_events, _Reach(radius_m, days), k))
-    return lookup_join(events, answered, _SPOT_DAY, "left", lookup_rows=n_events * k).selectExpr(
-        "id", "coalesce(neighbours, array()) AS neighbours"
+    reach, placed = _Reach(radius_m, days), events.where(_IS_PLACED)
+    hot = _HotTiles.of(placed, n_events, reach)
+    candidates, piled, n_piles = _thin_piles(placed, hot, reach, k)
+    *full, widened, direct = _search(candidates, n_events, hot, reach, k)
+
+    shared = direct.limit(0)
+    if n_piles:
+        # Piles lie in hot tiles only, so the search of the other tiles still has a single reader.
+        widened = checkpoint(widened)
+        shared = reduce(DataFrame.union, [*full, widened]).where("leads")
+    others = lookup_join(
+        piled.unionByName(events.where(f"NOT ({_IS_PLACED})")),
+        shared.select(*_SPOT_DAY, "neighbours"),
+        _SPOT_DAY,
+        "left",
+        lookup_rows=n_piles * k,
+    ).selectExpr("id", "coalesce(neighbours, array()) AS neighbours")
+    answered = reduce(DataFrame.union, [*full, widened, direct]).where("NOT leads")
+    return answered.select("id", "neighbours").union(others)
+
+
+def _thin_piles(
+    events: DataFrame, hot: _HotTiles, reach: _Reach, k: int
+) -> tuple[DataFrame, DataFrame, int]:
+    """The events to search, the events in the piles of ``hot`` tiles, and the number of piles.
+
+    An event ``asks`` for itself, except in a pile, where the first one ``leads``: it asks for all.
+    """
+    inside = hot.join(events.withColumn("tile", _Tiles(reach).own), "left_semi")
+    sizes = inside.groupBy(*_SPOT_DAY).count()
+    piles, n_piles = checkpoint_counted(sizes.where(f"count > {_PILE}").drop("count"))
+    piled = lookup_join(events, piles, _SPOT_DAY, "left_semi", lookup_rows=n_piles)
+    loose = lookup_join(events, piles, _SPOT_DAY, "left_anti", lookup_rows=n_piles)
+    tops = top_k(piled, _SPOT_DAY, "id", k)
+    candidates = loose.selectExpr(*events.columns, "true AS asks", "false AS leads").union(
+        tops.selectExpr(*events.columns, "position = 1 AS asks", "position = 1 AS leads")
     )
+    return checkpoint(candidates) if n_piles else candidates, piled, n_piles
 
 
-def _search(events: DataFrame, n_events: int, reach: _Reach, k: int) -> list[DataFrame]:
-    """The spot, day and ``neighbours`` within ``reach`` of each event that ``asks``.
+def _search(
+    events: DataFrame, n_events: int, hot: _HotTiles, reach: _Reach, k: int
+) -> list[DataFrame]:
+    """Each event that ``asks``, with its ``neighbours`` within ``reach``.
 
-    All parts but the last are full answers from narrower searches, and are already checkpointed.
+    The last part answers the tiles that are not ``hot``, the one before it the events that found
+    too few in narrower searches. The others are those searches' full answers, already checkpointed.
     """
     tiles = _Tiles(reach)
     placed = tiles.cover(events, reach).withColumns(
         {"asks": F.col("asks") & (F.col("tile") == tiles.own), "offers": F.lit(True)}
     )
-    hot, n_hot = hot_groups(placed, ["tile"], n_events)
-    if not n_hot:
-        return [_search_groups(placed, ["tile"], n_events, reach, k)]
+    direct = _search_groups(hot.join(placed, "left_anti"), ["tile"], n_events, reach, k)
+    if not hot.n_tiles:
+        return [direct.limit(0), direct]
 
-    def join_hot(rows: DataFrame, how: str) -> DataFrame:
-        return lookup_join(rows, hot, ["tile"], how, lookup_rows=n_hot)
-
-    answers = _search_groups(join_hot(placed, "left_anti"), ["tile"], n_events, reach, k)
     at_home = events.withColumn("tile", tiles.own)
-    inside = join_hot(at_home, "left_semi").drop("tile")
+    inside = hot.join(at_home, "left_semi").drop("tile")
     full, waiting = [], inside.where("asks")
     if narrower := reach.narrower(_TILE_NARROWING):
-        outside = join_hot(at_home, "left_anti").drop("tile").withColumn("asks", F.lit(False))
-        rim = join_hot(tiles.cover(outside, narrower), "left_semi").drop("tile").distinct()
-        *full, found = _search(*checkpoint_counted(inside.unionByName(rim)), narrower, k)
-        found = checkpoint(found)
+        outside = hot.join(at_home, "left_anti").drop("tile").withColumn("asks", F.lit(False))
+        copies = hot.join(tiles.cover(outside, narrower), "left_semi")
+        # The position tells equal events from the copies of one event in several tiles.
+        rim = top_k(copies, ["tile", *_SPOT_DAY], "id, value, leads", k).drop("tile").distinct()
+        near, n_near = checkpoint_counted(inside.unionByName(rim.drop("position")))
+        still_hot = _HotTiles.of(near, n_near, narrower)
+        *full, widened, found = _search(near, n_near, still_hot, narrower, k)
+        found = checkpoint(found.union(widened))
         full.append(found.where(f"size(neighbours) = {k}"))
         waiting = found.where(f"size(neighbours) < {k}")
-    waiting, n_waiting = checkpoint_counted(waiting.select(*_SPOT_DAY))
-    if n_waiting:
-        answers = answers.union(_search_blocks(waiting, events, reach, k))
-    return [*full, answers]
+    waiting, n_waiting = checkpoint_counted(waiting.select(*_ASKER))
+    around = hot.join(placed, "left_semi").drop("offers")
+    widened = _search_blocks(waiting, around, reach, k) if n_waiting else direct.limit(0)
+    return [*full, widened, direct]
 
 
 def _findable(searchers: DataFrame, events: DataFrame, reach: _Reach) -> DataFrame:
     """The events that ``searchers`` might find: earlier ones in the small tiles around them."""
     tiles = _Tiles(reach, scale=1)
     windows = searchers.selectExpr("lon", "lat", f"day - {reach.days} AS day", "day AS until")
-    wanted = tiles.cover(windows, reach).groupBy("tile").agg(F.max("until").alias("until"))
-    near = lookup_join(events.withColumn("tile", tiles.own), wanted, ["tile"])
+    around = tiles.cover(windows, reach).withColumnRenamed("tile", "small_tile")
+    wanted = around.groupBy("small_tile").agg(F.max("until").alias("until"))
+    near = lookup_join(events.withColumn("small_tile", tiles.own), wanted, ["small_tile"])
     return near.where("day < until").select(events.columns)
 
 
-def _search_blocks(searchers: DataFrame, events: DataFrame, reach: _Reach, k: int) -> DataFrame:
-    """Search tiles of any size. Each block of a tile's searchers meets each block of its events."""
-    tiles, limit = _Tiles(reach), max_group_rows(events.sparkSession)
+def _search_blocks(searchers: DataFrame, placed: DataFrame, reach: _Reach, k: int) -> DataFrame:
+    """Search tiles of any size. Each block of a tile's searchers meets each block of its events.
+
+    The events come ``placed`` in every ``tile`` from which they can be found.
+    """
+    tiles, limit = _Tiles(reach), max_group_rows(placed.sparkSession)
     asking = searchers.withColumns({"tile": tiles.own, "asks": F.lit(True)})
-    near = _findable(searchers, events, reach)
-    offered = tiles.cover(near, reach).withColumn("asks", F.lit(False))
+    offered = _findable(searchers, placed, reach).withColumn("asks", F.lit(False))
     rows = checkpoint(offered.unionByName(asking, allowMissingColumns=True))
 
     sizes = rows.groupBy("tile").agg(
@@ -189,21 +246,27 @@ def _search_blocks(searchers: DataFrame, events: DataFrame, reach: _Reach, k: in
     keys = ["tile", "asks_block", "offers_block"]
     merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k}) AS neighbours"
     parts = _search_groups(rows, keys, n["blocks"] * limit, reach, k)
-    return parts.groupBy(*_SPOT_DAY).agg(F.expr(merged))
+    return parts.groupBy(*_ASKER, "position").agg(F.expr(merged))
 
 
 def _search_groups(
     rows: DataFrame, keys: list[str], n_rows: int, reach: _Reach, k: int
 ) -> DataFrame:
-    """Answer each row that ``asks`` from the rows of its group that are marked ``offers``."""
+    """Answer each row that ``asks`` from the rows of its group that are marked ``offers``.
+
+    Its ``position`` among those that ask at the same spot and day keeps equal events apart.
+    """
     kinds = dict(rows.dtypes)
     neighbour = f"distance: int, age: {kinds['day']}, id: {kinds['id']}, value: {kinds['value']}"
-    spot_day = ", ".join(f"{name} {kinds[name]}" for name in _SPOT_DAY)
-    schema = f"{spot_day}, neighbours array<struct<{neighbour}>>"
+    asker = ", ".join(f"{name} {kinds[name]}" for name in _ASKER)
+    schema = f"{asker}, position int, neighbours array<struct<{neighbour}>>"
     return (
-        rows.select(*keys, *_SPOT_DAY, "id", "value", "asks", "offers")
+        rows.select(*keys, *_SPOT_DAY, "id", "value", "leads", "asks", "offers")
         # Searching costs far more than these rows' size suggests, so the number of tasks is fixed.
         .repartition(tasks_for(rows.sparkSession, n_rows), *keys)
+        .withColumn("position", position_within([*keys, *_SPOT_DAY, "offers"], "id"))
+        .withColumn("offers", F.expr(f"offers AND position <= {k}"))
+        .where("asks OR offers")
         .withColumns({axis: F.expr(value) for axis, value in _POINT.items()})
         .groupBy(*keys)
         .applyInArrow(lambda group: _answer_group(group, reach, k), schema)
@@ -218,7 +281,10 @@ def _answer_group(group: pa.Table, reach: _Reach, k: int) -> pa.Table:
     searchers, candidates = (
         np.array([side[name].to_numpy() for name in (*_POINT, "day")]) for side in (asking, offered)
     )
-    chosen, metres = _nearest(searchers, candidates, reach, k)
+    # A searcher at the same spot and day as the one before it takes over that one's answer.
+    is_first = np.diff(searchers, prepend=np.inf).any(axis=0)
+    best = _nearest(searchers[:, is_first], candidates, reach, k)
+    chosen, metres = best[:, is_first.cumsum() - 1]
     who, rank = np.nonzero(chosen >= 0)
     found = offered.take(chosen[who, rank])
     fields = {
@@ -231,7 +297,7 @@ def _answer_group(group: pa.Table, reach: _Reach, k: int) -> pa.Table:
         np.searchsorted(who, np.arange(len(asking) + 1)),
         pa.StructArray.from_arrays(list(fields.values()), list(fields)),
     )
-    return asking.select(_SPOT_DAY).append_column("neighbours", neighbours)
+    return asking.select([*_ASKER, "position"]).append_column("neighbours", neighbours)
 
 
 def _nearest(searchers: np.ndarray, candidates: np.ndarray, reach: _Reach, k: int) -> np.ndarray:

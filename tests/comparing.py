@@ -3,6 +3,7 @@
 import contextlib
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
 from pathlib import Path
@@ -59,6 +60,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frames: Iterable[DataFrame]) -> float:
+    """The rows, to three digits a stage, that computing ``frames`` has sent through shuffles."""
+    plans = "".join(map(plan_of, frames))
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plans)))
+
+
 def files_below(folder: Path) -> dict[str, bytes]:
     """The contents of every file below ``folder``, to show that a job left them untouched."""
     return {str(file): file.read_bytes() for file in folder.rglob("*") if file.is_file()}

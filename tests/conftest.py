@@ -5,7 +5,7 @@ from pathlib import Path
 from urllib.parse import quote
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from deedlake.lake import Lake
 from deedlake.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session
@@ -87,3 +87,12 @@ def limits(spark):
     yield lower
     spark.conf.unset(MAX_GROUP_ROWS)
     spark.conf.unset(MAX_BROADCAST_ROWS)
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch) -> list[DataFrame]:
+    """The frames checkpointed during the test, whose plans the final result no longer shows."""
+    frames, kind = [], type(spark.range(0))
+    save = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda frame: frames.append(frame) or save(frame))
+    return frames

@@ -7,7 +7,7 @@ import pytest
 from deedlake.operators.components import connected_components
 from deedlake.operators.neighbours import nearest_earlier
 from tests import brute_force
-from tests.comparing import plan_of
+from tests.comparing import plan_of, shuffled_rows
 
 
 @pytest.mark.parametrize("range_rows", [10_000, 60])
@@ -113,3 +113,60 @@ def test_a_crowd_in_the_smallest_tile_is_searched_whole_beside_odd_rows(spark, l
         expected.append((event[0], [one for one in near[:5] if one[0] <= 1]))
     actual = [(row.id, list(map(tuple, row.neighbours))) for row in found]
     assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
+def spread_events(spark, count: int):
+    return spark.range(count).selectExpr(
+        "id",
+        "2.3 + rand(1) / 4 AS lon",
+        "48.8 + rand(2) / 4 AS lat",
+        "19000 + int(rand(3) * 1500) AS day",
+        "rand(4) AS value",
+    )
+
+
+def test_events_are_shuffled_only_into_their_tiles(spark, limits, checkpointed):
+    limits(1500, 100)
+    found = nearest_earlier(spread_events(spark, 10_000), k=5, radius_m=200, days=365)
+
+    assert sorted(row.id for row in found.collect()) == list(range(10_000))
+    assert 10_000 <= shuffled_rows([*checkpointed, found]) <= 15_000
+
+
+def test_a_pile_at_one_spot_and_day_is_not_shuffled(spark, limits, checkpointed):
+    limits(1500, 100)
+    pile = spark.range(1000, 51_000).selectExpr("id", "2.4D", "48.9D", "19500", "rand(5)")
+    found = nearest_earlier(spread_events(spark, 1000).union(pile), k=5, radius_m=200, days=365)
+
+    assert sorted(row.id for row in found.collect()) == list(range(51_000))
+    assert 1000 <= shuffled_rows([*checkpointed, found]) <= 5000
+
+
+@pytest.mark.parametrize("size_limits", [(100_000, 1000), (300, 1000), (300, 1)])
+def test_piles_and_repeated_events_are_each_answered(spark, limits, size_limits):
+    limits(*size_limits)
+    rng = random.Random(5)
+    # Two tiles meet at the equator, so the events south of it border on the one with the piles.
+    around = [
+        (n, 10 + rng.uniform(-0.002, 0.002), rng.uniform(-0.0005, 0.0005), n % 40, rng.random())
+        for n in range(80)
+    ]
+    piles = [(100 + n, 10.0, 0.003, 20 + n % 2, rng.random()) for n in range(300)]
+    piles += [(500, 10.0005, 0.002, 30, 1.0)] * 3 + [(501, 10.0, 0.0021, 35, 2.0)] * 120
+    events = around * 2 + piles + [(None, *piles[0][1:4], None), (0, 10.001, 0.0001, 39, 3.0)]
+    unplaced = [(900, None, 0.0, 2, 1.0)] * 2 + [(901, 10.0, math.nan, 2, 1.0)]
+    schema = "id long, lon double, lat double, day int, value double"
+    found = nearest_earlier(spark.createDataFrame(events + unplaced, schema), 5, 200, 365).collect()
+
+    expected = [(event[0], []) for event in unplaced]
+    for event in events:
+        near = [(metres(event, o), event[3] - o[3], o[0], o[4]) for o in events if o[3] < event[3]]
+        near.sort(key=lambda one: (*one[:2], -1 if one[2] is None else one[2]))
+        expected.append((event[0], [one for one in near[:5] if one[0] <= 200]))
+    actual = [(row.id, list(map(tuple, row.neighbours))) for row in found]
+    assert sorted(actual, key=repr) == sorted(expected, key=repr)
+
+
+def test_no_events_give_no_answers(spark):
+    events = spark.createDataFrame([], "id long, lon double, lat double, day int, value double")
+    assert nearest_earlier(events, k=5, radius_m=200, days=365).collect() == []
