Try address, street and postal code in turn in fill_coordinates

Symptom: fill_coordinates wrote and read 55 MB of shuffle for 58 MB of input, to place 63,746 of 2 million lines.
Evidence: 46 MB were coordinates gathered for medians, because every unlocated line asked for its street and postal code even when its address already placed it.
Fix: Each level is now computed only for the lines that the level before left unplaced; lookups are still measured first and shuffled once they are too large to broadcast.
Effect: at 1 GB of input CPU 866 -> 406 s, shuffle 2.57 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 337 -> 114 MB; at 6 GB of input CPU 3145 -> 2458 s, shuffle 15.56 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 336 -> 269 MB; with hot keys, at 1 GB of input CPU 836 -> 732 s, shuffle 2.83 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 303 -> 269 MB.

@@ -1,6 +1,7 @@
 """Prices on the map: grids, dear neighbourhoods, comparable sales and missing coordinates."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ from deedlake.operators.sales import (
 from deedlake.sources.scratch import checkpoint, checkpoint_counted
 
 _CELL = ("cell_x", "cell_y")
-_PLACE = ("level", "code_postal", "road", "number")
+# The columns that name a place at each level, from the most precise.
+_PLACES = (ADDRESS, ("code_postal", "street"), ("code_postal",))
 
 
 def _cell(size: str) -> list[str]:
@@ -107,42 +109,52 @@ def comparables(lines: DataFrame, k: int = 5, radius_m: int = 200, days: int = 3
     )
 
 
-def _in_places(rows: DataFrame, *columns: str) -> DataFrame:
-    """Each row at its address, on its street and in its code; a null part matches nothing."""
-    places = "1, street, adresse_numero, 2, street, '', 3, '', ''"
-    return rows.selectExpr(*columns, "code_postal", f"stack(3, {places}) AS (level, road, number)")
+def _in_places(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
+    """Each row in the place that its ``keys`` name; a null part matches nothing."""
+    return rows.select(*keys, *columns).dropna(subset=keys)
+
+
+def _with_centres(asking: DataFrame, donors: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the median ``longitude`` and ``latitude`` of the donors in each row's place, if any."""
+    # Numbering the places lets their donors be grouped on one number rather than on texts.
+    asked, n_asked = checkpoint_lookup(
+        _in_places(asking, keys).distinct().withColumn("place", F.monotonically_increasing_id())
+    )
+    wanted = lookup_join(_in_places(donors, keys, "lon", "lat"), asked, keys, lookup_rows=n_asked)
+    centres = summarise(
+        wanted.select("place", "lon", "lat"),
+        ["place"],
+        {"longitude": median("lon"), "latitude": median("lat")},
+    )
+    numbered = lookup_join(asking, asked, keys, "left", lookup_rows=n_asked)
+    return lookup_join(numbered, centres, ["place"], "left", lookup_rows=n_asked).drop("place")
 
 
 def filled_coordinates(lines: DataFrame) -> DataFrame:
     """Place each unlocated line at the median of the located lines nearest to it by address.
 
-    Medians are computed only for the addresses, streets and codes that some line asks for.
+    Medians are computed only for the places that some line asks for. A line asks for its street
+    only if its address has no donors, and for its code only if its street has none either.
     """
     rows = checkpoint(
         with_coordinates(with_postal_code(lines))
         .withColumn("street", street("adresse_nom_voie"))
         .select("line_id", *ADDRESS, "lon", "lat")
     )
-    asking = _in_places(rows.where(f"NOT {IS_LOCATED}"), "line_id")
-    # Numbering the places lets their donors be grouped on one number rather than on four texts.
-    asked, n_asked = checkpoint_lookup(
-        asking.select(*_PLACE)
-        .dropna()
-        .distinct()
-        .withColumn("place", F.monotonically_increasing_id())
-    )
-    donors = _in_places(rows.where(IS_LOCATED), "lon", "lat")
-    centres = summarise(
-        lookup_join(donors, asked, _PLACE, lookup_rows=n_asked).select("place", "lon", "lat"),
-        ["place"],
-        {"longitude": median("lon"), "latitude": median("lat")},
-    )
+    asking, donors = rows.where(f"NOT {IS_LOCATED}"), rows.where(IS_LOCATED)
+    filled = []
+    for level, keys in enumerate(_PLACES, 1):
+        tried = checkpoint(_with_centres(asking.select("line_id", *keys), donors, keys))
+        tried = tried.withColumn("level", F.lit(level))
+        filled.append(tried.where("longitude IS NOT NULL"))
+        asking = tried.where("longitude IS NULL")
 
     offer = "IF(longitude IS NULL, NULL, struct(level, longitude, latitude))"
+    offers = [part.selectExpr("line_id", f"{offer} AS offer") for part in (*filled, asking)]
     return (
-        lookup_join(asking, asked.join(centres, "place"), _PLACE, "left", lookup_rows=n_asked)
+        reduce(DataFrame.union, offers)
         .groupBy("line_id")
-        .agg(F.expr(f"min({offer}) AS best"))
+        .agg(F.expr("min(offer) AS best"))
         .selectExpr(
             "line_id",
             "coalesce(elt(best.level, 'address', 'street', 'postal_code'), 'none') AS filled_from",

@@ -66,6 +66,13 @@ def shuffled_rows(frames: Iterable[DataFrame]) -> float:
     return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plans)))
 
 
+def shuffled_bytes(frames: Iterable[DataFrame]) -> float:
+    """The size of those rows before compression."""
+    plans = "".join(map(plan_of, frames))
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w)", plans)
+    return sum(float(size) * 1024 ** "BKMG".index(unit) for size, unit in sizes)
+
+
 def files_below(folder: Path) -> dict[str, bytes]:
     """The contents of every file below ``folder``, to show that a job left them untouched."""
     return {str(file): file.read_bytes() for file in folder.rglob("*") if file.is_file()}
